@@ -1,15 +1,16 @@
 """The DuckDB SQL that states what the queries return, for checking them against a second engine.
 
-A file may build on others, which it names in a first line such as ``-- uses: silver_store``.
+A file may build on others, which it names in a comment such as ``-- uses: silver_store``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def statement(name: str) -> str:
@@ -19,6 +20,5 @@ def statement(name: str) -> str:
 
 
 def _steps(name: str) -> list[str]:
-    first_line = SQL_FILES[name].read_text().partition("\n")[0]
-    used = first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []
+    used = " ".join(_USES.findall(SQL_FILES[name].read_text())).split()
     return [*dict.fromkeys(step for other in used for step in _steps(other)), name]
