@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.jobs.gold import GoldTable, dimensions_first
+from tillhouse.jobs.gold import dimensions_first
 from tillhouse.jobs.summaries import rebuild_summaries
-from tillhouse.lakehouse import GOLD_TABLES, Lakehouse
+from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.operators.frames import no_rows, stack
 from tillhouse.plans import facts, ledgers, silver
 from tillhouse.plans.dimensions import Dimension, build_dimension
@@ -53,10 +53,10 @@ def _fill_gold(lake: Lakehouse, table: GoldTable) -> DataFrame:
     rows, stored = lake.silver(table.entity).read(), lake.gold(table)
     if isinstance(table, Dimension):
         filled = stored.replace(build_dimension(table, rows, lake.merging))
-        return ledgers.dimension_entries(table, rows, filled)
+        return ledgers.merge_entries(table, rows, filled)
     keyed = facts.with_keys(table, rows, lake.dimensions_of(table))
     orphans = facts.orphans_of(table, keyed)
     if lake.keep_rejected:
         orphans = lake.orphans(table).replace(orphans)
     filled = stored.replace(facts.fact_changes(table, no_rows(lake.spark, table.schema), keyed))
-    return ledgers.fact_entries(table, rows, filled, orphans)
+    return ledgers.merge_entries(table, rows, filled, orphans)

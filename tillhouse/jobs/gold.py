@@ -3,57 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.lakehouse import Lakehouse
+from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans import facts, ledgers
 from tillhouse.plans.dimensions import Dimension, dimension_changes
 from tillhouse.plans.facts import Fact
 from tillhouse.session import cached, side_by_side
 
-GoldTable = Dimension | Fact
+
+class Merged(NamedTuple):
+    """The rows that a merge stored and, for a fact, the sales that it could not take."""
+
+    changes: DataFrame
+    orphans: DataFrame | None = None
+
+
+def with_dimensions(tables: Sequence[GoldTable]) -> list[GoldTable]:
+    """The ``tables`` and the dimensions that the facts among them point to, dimensions first."""
+    return [table for table in GOLD_TABLES if table in {*tables, *_needed_by(tables)}]
 
 
 def dimensions_first(
     spark: SparkSession, tables: Sequence[GoldTable], step: Callable[[GoldTable], object]
 ) -> None:
     """Run ``step`` for all tables side by side, except that a fact waits for its own dimensions."""
-    needed = {d for table in tables if isinstance(table, Fact) for d in table.dimensions}
 
     def branch(table: GoldTable) -> None:
         if isinstance(table, Fact):
             side_by_side(spark, step, table.dimensions)
         step(table)
 
-    side_by_side(spark, branch, (table for table in tables if table not in needed))
+    side_by_side(spark, branch, (table for table in tables if table not in _needed_by(tables)))
 
 
-def merge_batches(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no: int) -> DataFrame:
-    """Merge new silver batches into a gold table, and return the entries for the merge log."""
-    if isinstance(table, Fact):
-        return _merge_fact(lake, table, silver, f"run-{run_no}")
-    stored = lake.gold(table)
-    changes = dimension_changes(table, stored.read(), silver, lake.merging)
-    return ledgers.dimension_entries(table, silver, stored.upsert(changes, f"run-{run_no}"))
-
-
-def merge_and_log(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no: int) -> None:
-    """Merge new silver batches into a gold table and record what that did."""
-    lake.merge_log().append(merge_batches(lake, table, silver, run_no), f"{table.name}-{run_no}")
+def merge_batches(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no: int) -> Merged:
+    """Merge new silver batches, oldest first, into a stored gold table."""
+    stored, label = lake.gold(table), f"run-{run_no}"
+    if isinstance(table, Dimension):
+        changes = dimension_changes(table, stored.read(), silver, lake.merging)
+        return Merged(stored.upsert(changes, label))
 
-
-def _merge_fact(lake: Lakehouse, fact: Fact, silver: DataFrame, label: str) -> DataFrame:
-    stored = lake.gold(fact)
-    keyed = facts.with_keys(fact, silver, lake.dimensions_of(fact))
-    orphans = facts.orphans_of(fact, keyed)
+    keyed = facts.with_keys(table, silver, lake.dimensions_of(table))
+    orphans = facts.orphans_of(table, keyed)
     # Orphans go first: if dimension rows arrive before a retry, a sale is then in both tables
     # rather than in neither.
     if lake.keep_rejected:
-        orphans = lake.orphans(fact).append(orphans, label)
-    changes = facts.fact_changes(fact, stored.read_around(silver.select(fact.key)), keyed)
-    return ledgers.fact_entries(fact, silver, stored.upsert(changes, label), orphans)
+        orphans = lake.orphans(table).append(orphans, label)
+    changes = facts.fact_changes(table, stored.read_around(silver.select(table.key)), keyed)
+    return Merged(stored.upsert(changes, label), orphans)
+
+
+def merge_and_log(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no: int) -> None:
+    """Merge new silver batches into a gold table and record what that did."""
+    entries = ledgers.merge_entries(table, silver, *merge_batches(lake, table, silver, run_no))
+    lake.merge_log().append(entries, f"{table.name}-{run_no}")
 
 
 def replay_orphans(lake: Lakehouse, fact: Fact) -> None:
@@ -67,9 +74,13 @@ def replay_orphans(lake: Lakehouse, fact: Fact) -> None:
     hopeful = waiting.read().dropna(subset=[d.business_key for d in fact.dimensions])
     keyed = facts.with_awaited_keys(fact, hopeful, lake.dimensions_of(fact))
     with cached(keyed.where(~facts.is_orphan(fact))) as ready:
-        if not ready.count():
-            return
-        known = stored.read_around(ready.select(fact.key))
-        changes = stored.upsert(facts.fact_changes(fact, known, ready, only_newer=True), label)
-        lake.merge_log().append(ledgers.replay_entries(fact, changes), f"{fact.name}-{label}")
-        waiting.delete_matching(Lookup(ready.select(fact.key, "load_date", "run_no")))
+        if not ready.isEmpty():
+            known = stored.read_around(ready.select(fact.key))
+            changes = stored.upsert(facts.fact_changes(fact, known, ready, only_newer=True), label)
+            lake.merge_log().append(ledgers.replay_entries(fact, changes), f"{fact.name}-{label}")
+            waiting.delete_matching(Lookup(ready.select(fact.key, "load_date", "run_no")))
+    waiting.compact()
+
+
+def _needed_by(tables: Sequence[GoldTable]) -> set[Dimension]:
+    return {d for table in tables if isinstance(table, Fact) for d in table.dimensions}

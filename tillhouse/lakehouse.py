@@ -14,8 +14,10 @@ from tillhouse.plans.silver import DEFAULT_CLEANING, CleaningOptions
 from tillhouse.plans.summaries import SUMMARIES, Summary
 from tillhouse.schemas import DATE, TEXT, WHOLE, columns
 from tillhouse.session import side_by_side
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import KeyedTable, Table
 
+GoldTable = Dimension | Fact
 GOLD_TABLES = (*DIMENSIONS, *FACTS)
 
 _ORIGIN = columns(columns(entity=TEXT), LINEAGE)
@@ -40,10 +42,20 @@ class Lakehouse:
     merging: MergeOptions = DEFAULT_MERGING
     keep_rejected: bool = True
 
+    def __post_init__(self) -> None:
+        if self.merging.replay_orphans and not self.keep_rejected:
+            raise ValueError("Orphans can only be replayed if rejected rows are kept.")
+
+    def exists(self) -> bool:
+        """Whether the folder holds a lakehouse already."""
+        return Folder(self.spark, self.root).exists("bronze")
+
     def table(self, name: str, schema: StructType) -> Table:
+        """The table in the subfolder ``name``."""
         return Table(self.spark, f"{self.root}/{name}", schema)
 
     def keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
+        """The table in the subfolder ``name``, which has one row per ``key``."""
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
 
     def position(self, job: str) -> str:
@@ -63,7 +75,8 @@ class Lakehouse:
         schema = columns(entity.cleaned, LINEAGE, deliveries=WHOLE)
         return self.table(f"silver/latest_{entity.name}", schema)
 
-    def gold(self, table: Dimension | Fact) -> KeyedTable:
+    def gold(self, table: GoldTable) -> KeyedTable:
+        """A dimension or fact of the star schema."""
         return self.keyed_table(f"gold/{table.name}", table.schema, table.key)
 
     def dimensions_of(self, fact: Fact) -> Dimensions:
@@ -75,6 +88,7 @@ class Lakehouse:
         return self.table("gold/merge_log", MERGE_LOG)
 
     def summary(self, summary: Summary) -> Table:
+        """One of the six summaries, as it was last rebuilt."""
         return self.table(f"analytics/{summary.name}", summary.schema)
 
     def rejected_lines(self) -> Table:
@@ -111,6 +125,10 @@ class Lakehouse:
         """Create the layers and their typed tables, or check that the stored ones still fit."""
         side_by_side(self.spark, Table.create, self.tables())
 
+    def compact(self) -> None:
+        """Fold the small commits of each table that has many. No job may run meanwhile."""
+        side_by_side(self.spark, Table.compact, self.tables())
+
     def register_views(self) -> None:
         """Offer the present rows of each table to ``spark.sql`` as ``<layer>_<table>``."""
         for table in self.tables():

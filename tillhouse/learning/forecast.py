@@ -29,7 +29,8 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     store_day = ["clean_store_id", "sales_date"]
     dated = plausible_sales(headers, "clean_store_id", "total_amount")
     sales = materialize(dated.select(*store_day, "total_amount"), "sales")
-    training = sales.withColumn("age", F.datediff(F.lit(cutoff), "sales_date")).where(F.col("age") > 0)
+    age = F.datediff(F.lit(cutoff), "sales_date")
+    training = sales.where(age > 0).withColumn("age", age)
 
     # Shares are learned with bulk orders toned down, and recent sales weigh more.
     size = F.abs("total_amount").cast("double")
@@ -42,7 +43,7 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     total = sum(weekdays.values()) or 1.0
     level = _weekly_level(training)
     chain_by_weekday = [level * weekdays.get(weekday, 0.0) / total for weekday in range(7)]
-    forecast = F.get(F.lit(chain_by_weekday), F.weekday("sales_date")) * F.col("store_weight") / total
+    chain = F.get(F.lit(chain_by_weekday), F.weekday("sales_date"))
 
     days = F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), horizon_days - 1))
     later = sales.where(F.col("sales_date") >= cutoff)
@@ -50,7 +51,11 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     return (
         stores.withColumn("sales_date", F.explode(days))
         .join(actual, store_day, "left")
-        .select(*store_day, money_or_zero("revenue").alias("actual_revenue"), forecast.alias("forecast_revenue"))
+        .select(
+            *store_day,
+            money_or_zero("revenue").alias("actual_revenue"),
+            (chain * F.col("store_weight") / total).alias("forecast_revenue"),
+        )
     )
 
 

@@ -24,7 +24,8 @@ def lapse_scores(headers: DataFrame, cutoff: date, horizon_days: int = 28) -> Da
     """
     sales = plausible_sales(headers, "clean_customer_id")
     visits = materialize(sales.select("clean_customer_id", "sales_date").distinct(), "visits")
-    past = materialize(_customers_at(visits, cutoff - timedelta(horizon_days), horizon_days), "past")
+    earlier = cutoff - timedelta(horizon_days)
+    past = materialize(_customers_at(visits, earlier, horizon_days), "past")
     present = _customers_at(visits, cutoff, horizon_days)
 
     examples, lapses = past.agg(F.count("*"), F.count_if("lapsed")).first()
@@ -39,7 +40,7 @@ def lapse_scores(headers: DataFrame, cutoff: date, horizon_days: int = 28) -> Da
 
 
 def _customers_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """The customers known before ``day``: their habits until then, and whether they lapsed after."""
+    """The customers known before ``day``: their habits until then, and whether they lapsed."""
     days_ago = F.datediff(F.lit(day), "sales_date")
     age = F.when(days_ago > 0, days_ago)
     idle, tenure = F.min(age), F.max(age)
@@ -58,5 +59,6 @@ def _customers_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
             habits.alias("habits"),
         )
         .where(F.isnotnull("idle_days"))
-        .select("clean_customer_id", "idle_days", "lapsed", array_to_vector(F.col("habits")).alias("features"))
+        .withColumn("features", array_to_vector(F.col("habits")))
+        .drop("habits")
     )

@@ -29,10 +29,11 @@ _CUSTOMER, _PRODUCT = "clean_customer_id", "clean_product_id"
 
 
 def purchases_before(lines: DataFrame, headers: DataFrame, cutoff: date) -> DataFrame:
-    """A customer and a product for each latest line that was bought, not returned, before ``cutoff``."""
+    """Customer and product of each latest line that was bought, not returned, before ``cutoff``."""
     buyers = headers.where(sales_date() < cutoff).select("transaction_id", _CUSTOMER).dropna()
     bought = lines.where(F.col("quantity") > 0).select("transaction_id", _PRODUCT).dropna()
-    return Lookup(materialize(buyers, "buyers"), "transaction_id").join(bought).select(_CUSTOMER, _PRODUCT)
+    by_transaction = Lookup(materialize(buyers, "buyers"), "transaction_id")
+    return by_transaction.join(bought).select(_CUSTOMER, _PRODUCT)
 
 
 def recommend(purchases: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
@@ -63,7 +64,12 @@ def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
     hashing = HashingTF(inputCol="products", outputCol="features", numFeatures=TASTE_DIMENSIONS)
     vectors = hashing.transform(customers)
     k_means = KMeans(
-        k=tastes, predictionCol="taste", distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed
+        k=tastes,
+        predictionCol="taste",
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=10,
+        seed=seed,
     )
     return k_means.fit(vectors).transform(vectors).drop("features")
 

@@ -47,6 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root has no other edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    pointing = edges.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(edges.select("root", F.lit(False)))
     unsettled = F.bool_or("points") & (F.count("*") > 1)
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

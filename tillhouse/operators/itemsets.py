@@ -26,7 +26,9 @@ WIDE_BASKET = 256
 _BITS = 63
 
 
-def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_baskets: int, max_size: int | None = None
+) -> DataFrame:
     """Every ``itemset``, as a sorted array, that is in at least ``min_baskets`` ``baskets``.
 
     The input is read several times. It has a unique number ``basket`` and the sorted, distinct
@@ -86,7 +88,11 @@ def _first_items(baskets: DataFrame) -> DataFrame:
 
 def _extended(occurrences: DataFrame, frequent: Lookup, size: int) -> DataFrame:
     """Grow each occurrence by a later item, if the result is frequent without either end."""
-    heads = frequent.join(occurrences.select(F.col("itemset").alias("part"), "rest"))
+    growing = occurrences.where(F.size("rest") > 0)
+    heads = frequent.join(growing.select(F.col("itemset").alias("part"), "rest"))
+    if size > 1:
+        # Few occurrences are frequent; stored, they spare later sizes going through the pairs.
+        heads = materialize(heads, "occurrences")
     grown = heads.select("*", F.posexplode("rest")).select(
         F.array_append("part", F.col("col")).alias("itemset"),
         F.col("part_bits").alias("bits"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,23 @@ class Lookup:
         return self.join(rows, "left_anti")
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that needs no shuffle and keeps at least the rows matching the column ``keys``.
+
+    The range of the keys lets Parquet skip files. The keys themselves are only used if they are
+    few enough to broadcast.
+    """
+    (key,) = keys.columns
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    wanted = Lookup(keys)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(key).between(lowest, highest))
+        return wanted.matching(in_range) if wanted.is_small else in_range
+
+    return narrowed
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -38,13 +38,15 @@ def version_changes(
     so a single window does what one merge per batch would.
 
     A change closes the current version and opens the next. With ``reopen=False`` it only closes,
-    and the key has no current version until it is delivered again.
+    and the key has no current version until it is delivered again. A batch that is dated before
+    the current version takes effect on that version's first day, so periods never overlap.
     """
     timeline = Window.partitionBy(key).orderBy(F.asc_nulls_first("_arrival"))
     values = F.array(*map(comparable, tracked))
     current = history.where(F.col("is_current") == CURRENT)
     steps = stack([current, source.withColumn("_arrival", arrival)]).withColumns(
         {
+            "start_date": F.max("start_date").over(timeline),
             "_step": F.row_number().over(timeline),
             "_differs": F.coalesce(values != F.lag(values).over(timeline), F.lit(False)),
         }

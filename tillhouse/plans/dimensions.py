@@ -107,7 +107,7 @@ def dimension_changes(
     silver: DataFrame,
     options: MergeOptions = DEFAULT_MERGING,
 ) -> DataFrame:
-    """The rows that merging the batches in ``silver``, oldest first, adds to or alters in ``stored``.
+    """The rows that the batches in ``silver``, oldest first, add to or alter in ``stored``.
 
     Where raw ids of one batch share a business key, the greatest counts.
     """

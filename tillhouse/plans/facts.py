@@ -175,7 +175,7 @@ def build_fact(fact: Fact, silver: DataFrame, dimensions: Dimensions) -> DataFra
 
 
 def with_business_keys(fact: Fact, rows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add to fact rows the clean ids, and the customer version's start, that their keys point to."""
+    """Add the clean ids, and the customer version's start, that the fact rows' keys point to."""
     for dimension in fact.dimensions:
         stored, key = dimensions[dimension], dimension.surrogate_key
         if dimension.versioned:

@@ -21,7 +21,8 @@ from tillhouse.schemas import MONEY
 def tally(by: Sequence[str], **counted: DataFrame) -> DataFrame:
     """Count the rows of several frames side by side, in one shuffle and without a join."""
     rows = stack(frame.select(*by, F.lit(name).alias("_of")) for name, frame in counted.items())
-    return rows.groupBy(*by).agg(*(F.count_if(F.col("_of") == name).alias(name) for name in counted))
+    counts = (F.count_if(F.col("_of") == name).alias(name) for name in counted)
+    return rows.groupBy(*by).agg(*counts)
 
 
 def with_entity(tables: Mapping[Entity, DataFrame], *kept: str) -> DataFrame:
@@ -53,23 +54,41 @@ def cleaning_history(
     )
 
 
-def dimension_entries(dimension: Dimension, silver: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merge log's rows for the ``changes`` that ``silver`` made to a dimension."""
-    inserted = _inserted(changes, dimension.known_from)
-    if dimension.versioned:
-        closed = changes.select(F.col("end_date").alias("load_date")).dropna()
-        counts = tally(["load_date"], source_rows=silver, rows_inserted=inserted, closed=closed)
-        return _entries(dimension, counts, F.col("closed"))
-    written = silver.select("load_date", "run_no", dimension.business_key).distinct()
-    counts = tally(["load_date"], source_rows=silver, rows_inserted=inserted, written=written)
-    return _entries(dimension, counts, F.col("written") - F.col("rows_inserted"))
+def rejections(rejected: DataFrame) -> DataFrame:
+    """Per entity and reason, how many rows cleaning dropped, from how many files, and when."""
+    return rejected.groupBy("entity", "reason").agg(
+        F.count("*").alias("rejected_rows"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.min("load_date").alias("first_load_date"),
+        F.max("load_date").alias("last_load_date"),
+    )
 
 
-def fact_entries(fact: Fact, silver: DataFrame, changes: DataFrame, orphans: DataFrame) -> DataFrame:
-    """The merge log's rows for the ``changes`` that ``silver`` made to a fact."""
-    inserted = _inserted(changes, "inserted_on")
-    counts = tally(["load_date"], source_rows=silver, rows_inserted=inserted, orphans=orphans)
-    return _entries(fact, counts, F.col("source_rows") - F.col("orphans") - F.col("rows_inserted"))
+def merge_entries(
+    table: Dimension | Fact, silver: DataFrame, changes: DataFrame, orphans: DataFrame | None = None
+) -> DataFrame:
+    """The merge log's rows for the ``changes`` that the batches in ``silver`` made to a table.
+
+    One merge may take several batches, so its changes do not show every overwrite. These are the
+    rows that counted, less those that were inserted.
+    """
+    if isinstance(table, Fact):
+        inserted_on, others = "inserted_on", orphans
+        updated = F.col("source_rows") - F.col("others") - F.col("rows_inserted")
+    elif table.versioned:
+        inserted_on, others = "start_date", changes.select(F.col("end_date").alias("load_date"))
+        updated = F.col("others")
+    else:
+        counted = silver.select("load_date", "run_no", table.business_key).distinct()
+        inserted_on, others = "inserted_on", counted
+        updated = F.col("others") - F.col("rows_inserted")
+    counts = tally(
+        ["load_date"],
+        source_rows=silver,
+        rows_inserted=_inserted(changes, inserted_on),
+        others=others.where(F.isnotnull("load_date")),
+    )
+    return _entries(table, counts, updated)
 
 
 def replay_entries(fact: Fact, changes: DataFrame) -> DataFrame:
@@ -87,7 +106,7 @@ def merge_history(log: DataFrame) -> DataFrame:
     return by_day.withColumn("rows_after", F.sum("rows_inserted").over(so_far))
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per gold or summary table, its number of rows and, where it holds money, the sum of that."""
     amounts = {
         HEADER_FACT.name: F.col("total_amount"),

@@ -48,9 +48,9 @@ def sales_by_store(headers: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(lines: DataFrame) -> DataFrame:
-    """Units and revenue per raw product id."""
-    return lines.groupBy("product_id").agg(
+def product_sales(lines: DataFrame, *also_by: str) -> DataFrame:
+    """Units and revenue per raw product id and any further columns."""
+    return lines.groupBy("product_id", *also_by).agg(
         F.sum("quantity").alias("total_quantity_sold"), money_sum(line_amount()).alias("revenue")
     )
 
@@ -80,7 +80,8 @@ def best_products(by_name: DataFrame, k: int = 10) -> DataFrame:
     Each task passes on only its own best ``k``, and only the final ``k`` are numbered.
     """
     ranking = F.struct(-F.col("revenue"), F.isnull("product_name"), *by_name.columns)
-    best = by_name.where(F.isnotnull("revenue")).select(ranking.alias("row")).orderBy("row").limit(k)
+    ranked = by_name.where(F.isnotnull("revenue")).select(ranking.alias("row"))
+    best = ranked.orderBy("row").limit(k)
     numbered = best.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(
         F.posexplode("rows").alias("place", "row")
     )

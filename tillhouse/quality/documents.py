@@ -18,9 +18,10 @@ def field_profile(entity: Entity, bronze: DataFrame) -> DataFrame:
     types = F.transform_values(top_level_fields("raw"), lambda _, value: json_type(value))
     absent = F.array_except(F.lit(entity.cleaned.names), F.map_keys("types"))
     missing = F.map_from_arrays(absent, F.array_repeat(F.lit("missing"), F.size(absent)))
+    each_field = F.explode(F.map_concat("types", missing)).alias("field_name", "json_type")
     return (
         bronze.select("load_date", F.coalesce(types, no_fields).alias("types"))
-        .select("load_date", F.explode(F.map_concat("types", missing)).alias("field_name", "json_type"))
+        .select("load_date", each_field)
         .groupBy(F.lit(entity.name).alias("entity"), "field_name", "json_type")
         .agg(
             F.count("*").alias("documents"),

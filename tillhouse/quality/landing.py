@@ -55,4 +55,5 @@ def audit_files(lines: DataFrame, csv: CsvFormat = CsvFormat()) -> DataFrame:
 def _by_folder(value_of: Callable[[Entity], object]) -> Column:
     """A value of the entity in whose folder ``source_file`` lies; null outside all of them."""
     path = F.col("source_file")
-    return F.coalesce(*(F.when(path.startswith(f"{e.folder}/"), F.lit(value_of(e))) for e in ENTITIES))
+    cases = (F.when(path.startswith(f"{e.folder}/"), F.lit(value_of(e))) for e in ENTITIES)
+    return F.coalesce(*cases)

@@ -1,13 +1,14 @@
-"""Checks on sales: totals that disagree, late and repeated deliveries, sales without a dimension."""
+"""Checks on sales: totals that disagree, late and repeated deliveries, unknown master data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.batches import arrival
-from tillhouse.functions.sales import line_amount, money_or_zero, money_sum, sales_date
-from tillhouse.plans.facts import FACTS, HEADER_FACT, Fact, missing_flag
+from tillhouse.functions.sales import line_amount, money_or_zero, money_sum, sales_date, sales_month
+from tillhouse.operators.frames import stack
+from tillhouse.plans.facts import FACTS, HEADER_FACT, Dimensions, Fact, missing_flag
 from tillhouse.schemas import MONEY
 from tillhouse.session import materialize
 from tillhouse.sources.history import load_dates
@@ -102,12 +103,66 @@ def overstated_sales(headers: DataFrame, stores: DataFrame) -> DataFrame:
 def orphan_report(fact: Fact, orphans: DataFrame) -> DataFrame:
     """A fact's orphans in a layout that both facts share: what each lacks and what it is worth."""
     flags = [missing_flag(dimension) for table in FACTS for dimension in table.dimensions]
-    amount = F.col("total_amount") if fact is HEADER_FACT else line_amount()
     return orphans.select(
         F.lit(fact.entity.name).alias("entity"),
         F.col(fact.key).cast("string").alias("record_id"),
         "load_date",
         "source_file",
         *(flag if flag in orphans.columns else F.lit(False).alias(flag) for flag in flags),
-        amount.cast(MONEY).alias("amount"),
+        _worth(fact).cast(MONEY).alias("amount"),
     )
+
+
+def revenue_bridge(headers: DataFrame, orphans: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month, the way from the revenue in silver ``headers`` to that in the header ``fact``.
+
+    The summaries publish the former. The fact lacks the ``orphans`` and every delivery that a
+    later one overwrote.
+    """
+    parts = {"published": headers, "orphaned": orphans, "fact": fact}
+    amounts = stack(
+        rows.select(sales_month().alias("sales_month"), F.col("total_amount").alias(name))
+        for name, rows in parts.items()
+    )
+    published, orphaned, merged = (money_or_zero(F.sum(name)) for name in parts)
+    return amounts.groupBy("sales_month").agg(
+        published.alias("published_revenue"),
+        orphaned.alias("orphaned_revenue"),
+        (published - orphaned - merged).alias("overwritten_revenue"),
+        merged.alias("fact_revenue"),
+    )
+
+
+def awaited_ids(fact: Fact, orphans: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per clean id that a fact's ``orphans`` lacked, what they are worth and when its record came.
+
+    ``known_from`` is null if it has yet to come. A sale that lacks two ids counts for both.
+    """
+    lacked = (
+        F.struct(
+            F.lit(dimension.entity.name).alias("entity"),
+            F.when(F.col(missing_flag(dimension)), F.col(dimension.business_key)).alias("clean_id"),
+        )
+        for dimension in fact.dimensions
+    )
+    awaited = (
+        orphans.select(F.inline(F.array(*lacked)), "load_date", _worth(fact).alias("amount"))
+        .where(F.isnotnull("clean_id"))
+        .groupBy("entity", "clean_id")
+        .agg(
+            F.count("*").alias("orphan_rows"),
+            money_sum("amount").alias("amount"),
+            F.min("load_date").alias("needed_from"),
+        )
+    )
+    arrivals = stack(
+        dimensions[d]
+        .groupBy(F.lit(d.entity.name).alias("entity"), F.col(d.business_key).alias("clean_id"))
+        .agg(F.min(d.known_from).alias("known_from"))
+        for d in fact.dimensions
+    )
+    return awaited.join(arrivals, ["entity", "clean_id"], "left")
+
+
+def _worth(fact: Fact) -> Column:
+    return F.col("total_amount") if fact is HEADER_FACT else line_amount()

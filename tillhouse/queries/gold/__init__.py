@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
-from tillhouse.jobs.gold import GoldTable, dimensions_first, merge_batches, replay_orphans
-from tillhouse.lakehouse import Lakehouse
+from tillhouse.jobs.gold import dimensions_first, merge_batches, replay_orphans, with_dimensions
+from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.operators.frames import stack
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import (
@@ -32,6 +32,7 @@ from tillhouse.session import side_by_side
 from tillhouse.streaming.layers import refresh_gold
 
 CLOSE_ONLY = MergeOptions(reopen_changed=False)
+WITH_REPLAY = MergeOptions(replay_orphans=True)
 
 
 def dim_customer_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def fact_sales_header(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_sales_header_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The header fact over close-only customer history, which loses just-changed customers' sales."""
+    """The header fact over close-only customers, which loses just-changed customers' sales."""
     return _fact(Replay(spark, sf_dir), HEADER_FACT, CLOSE_ONLY)
 
 
@@ -97,30 +98,33 @@ def orphan_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = replay.new_lakehouse()
 
     def quarantine(fact: Fact) -> DataFrame:
-        keyed = facts.with_keys(fact, replay.silver(fact.entity), replay.gold(*fact.dimensions))
-        return orphan_report(fact, lake.orphans(fact).replace(facts.orphans_of(fact, keyed)))
+        return orphan_report(fact, lake.orphans(fact).append(replay.orphans(fact), "history"))
 
     return stack(side_by_side(spark, quarantine, FACTS))
 
 
 def orphan_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header fact when sales wait for a late customer or store instead of being lost."""
-    lake = _merged(Replay(spark, sf_dir), HEADER_FACT, MergeOptions(replay_orphans=True))
-    rows = lake.gold(HEADER_FACT).read()
-    return facts.with_business_keys(HEADER_FACT, rows, lake.dimensions_of(HEADER_FACT)).select(
-        "transaction_id",
+    return _replayed(
+        Replay(spark, sf_dir),
+        HEADER_FACT,
         "clean_customer_id",
         "customer_start_date",
         "clean_store_id",
         "transaction_timestamp",
         "total_amount",
-        "load_date",
-        "merged_on",
-        (F.col("merged_on") > F.col("load_date")).alias("replayed"),
     )
 
 
-def _dimension(replay: Replay, dimension: Dimension, merging: MergeOptions = DEFAULT_MERGING) -> DataFrame:
+def orphan_line_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The line fact when lines wait for a late product instead of being lost."""
+    shown = ["transaction_id", "clean_product_id", "quantity", "price"]
+    return _replayed(Replay(spark, sf_dir), LINE_FACT, *shown)
+
+
+def _dimension(
+    replay: Replay, dimension: Dimension, merging: MergeOptions = DEFAULT_MERGING
+) -> DataFrame:
     lake = _merged(replay, dimension, merging)
     return lake.gold(dimension).read().select(*dimension.published.names)
 
@@ -131,16 +135,23 @@ def _fact(replay: Replay, fact: Fact, merging: MergeOptions = DEFAULT_MERGING) -
     return facts.with_business_keys(fact, rows, lake.dimensions_of(fact))
 
 
+def _replayed(replay: Replay, fact: Fact, *shown: str) -> DataFrame:
+    lake = _merged(replay, fact, WITH_REPLAY)
+    rows = facts.with_business_keys(fact, lake.gold(fact).read(), lake.dimensions_of(fact))
+    replayed = (F.col("merged_on") > F.col("load_date")).alias("replayed")
+    return rows.select(fact.key, *shown, "load_date", "merged_on", replayed)
+
+
 def _merged(replay: Replay, target: GoldTable, merging: MergeOptions) -> Lakehouse:
     """Merge the history into a stored gold table and the dimensions it needs, in two runs."""
     lake = replay.new_lakehouse(merging, keep_rejected=merging.replay_orphans)
-    tables = [*target.dimensions, target] if isinstance(target, Fact) else [target]
 
     def merge(run_no: int, bronze: Delivery, table: GoldTable) -> None:
         merge_batches(lake, table, clean(table.entity, bronze[table.entity]), run_no)
         if merging.replay_orphans and isinstance(table, Fact):
             replay_orphans(lake, table)
 
-    for run_no, half in enumerate(replay.in_halves([table.entity for table in tables])):
-        dimensions_first(replay.spark, tables, partial(merge, run_no, half))
+    entities = [table.entity for table in with_dimensions([target])]
+    for run_no, half in enumerate(replay.in_halves(entities)):
+        dimensions_first(replay.spark, [target], partial(merge, run_no, half))
     return lake

@@ -1,7 +1,8 @@
 -- uses: header_readiness customer_versions
 -- The last delivery of each transaction whose customer and store ever arrive.
 WITH ready AS (
-    SELECT DISTINCT ON (transaction_id) *, greatest(load_date, customer_from, store_from) AS merged_on
+    SELECT DISTINCT ON (transaction_id)
+           *, greatest(load_date, customer_from, store_from) AS merged_on
     FROM header_readiness
     WHERE customer_from IS NOT NULL AND store_from IS NOT NULL
     ORDER BY load_date DESC

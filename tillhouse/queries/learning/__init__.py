@@ -11,37 +11,38 @@ from tillhouse.learning.forecast import forecast_store_sales
 from tillhouse.learning.lapse import lapse_scores
 from tillhouse.learning.recommendations import purchases_before, recommend
 from tillhouse.learning.segments import learn_segments
-from tillhouse.queries.replay import Replay
+from tillhouse.queries.inputs import Layers, layers_in
 from tillhouse.reports.customers import buying_behaviour
+from tillhouse.sources.history import last_load_date
 
 HELD_OUT_DAYS = 28
 
 
 def learned_customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
-    replay = Replay(spark, sf_dir)
-    today = replay.last_load_date(SALES_HEADER)
-    return learn_segments(buying_behaviour(replay.latest(SALES_HEADER), today))
+    layers = layers_in(spark, sf_dir)
+    today = last_load_date(layers.bronze(SALES_HEADER))
+    return learn_segments(buying_behaviour(layers.latest(SALES_HEADER), today))
 
 
 def store_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's forecast daily revenue for four weeks, next to what happened."""
-    replay = Replay(spark, sf_dir)
-    return forecast_store_sales(replay.latest(SALES_HEADER), _cutoff(replay), HELD_OUT_DAYS)
+    layers = layers_in(spark, sf_dir)
+    return forecast_store_sales(layers.latest(SALES_HEADER), _cutoff(layers), HELD_OUT_DAYS)
 
 
 def customer_lapse_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's risk of buying nothing for four weeks, next to what happened."""
-    replay = Replay(spark, sf_dir)
-    return lapse_scores(replay.latest(SALES_HEADER), _cutoff(replay), HELD_OUT_DAYS)
+    layers = layers_in(spark, sf_dir)
+    return lapse_scores(layers.latest(SALES_HEADER), _cutoff(layers), HELD_OUT_DAYS)
 
 
 def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought and people like them have."""
-    replay = Replay(spark, sf_dir)
-    lines, headers = replay.latest(LINE_ITEMS), replay.latest(SALES_HEADER)
-    return recommend(purchases_before(lines, headers, _cutoff(replay)))
+    layers = layers_in(spark, sf_dir)
+    lines, headers = layers.latest(LINE_ITEMS), layers.latest(SALES_HEADER)
+    return recommend(purchases_before(lines, headers, _cutoff(layers)))
 
 
-def _cutoff(replay: Replay) -> date:
-    return replay.last_load_date(SALES_HEADER) - timedelta(HELD_OUT_DAYS)
+def _cutoff(layers: Layers) -> date:
+    return last_load_date(layers.bronze(SALES_HEADER)) - timedelta(HELD_OUT_DAYS)

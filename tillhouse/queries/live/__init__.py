@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.replay import Replay
-from tillhouse.streaming.live import LiveDailySales, LiveTopProducts, LiveTotalSales
+from tillhouse.streaming.live import LiveDailySales, LiveSummary, LiveTopProducts, LiveTotalSales
 from tillhouse.streaming.matching import HeaderLineMatch
 
 
@@ -34,7 +34,7 @@ def stream_header_line_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return match.read()
 
 
-def _followed(replay: Replay, kind: type[LiveDailySales | LiveTotalSales | LiveTopProducts]) -> DataFrame:
+def _followed(replay: Replay, kind: type[LiveSummary]) -> DataFrame:
     summary = kind(replay.new_lakehouse())
     for _ in replay.into_bronze(summary.lake, summary.entities):
         summary.start().awaitTermination()

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, LINE_ITEMS, SALES_HEADER
+from tillhouse.entities import ENTITIES, LINE_ITEMS, SALES_HEADER, Entity
 from tillhouse.jobs.backfill import backfill
+from tillhouse.jobs.gold import dimensions_first, merge_batches
 from tillhouse.jobs.rollback import restate_daily_sales, roll_back
-from tillhouse.jobs.summaries import rebuild_summaries
-from tillhouse.lakehouse import GOLD_TABLES, Lakehouse
+from tillhouse.jobs.silver import clean_batches
+from tillhouse.jobs.summaries import control_totals, rebuild_summaries
+from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import snapshot_diff
 from tillhouse.plans.dimensions import MergeOptions
 from tillhouse.plans.facts import FACTS
-from tillhouse.plans.ledgers import control_totals
 from tillhouse.plans.silver import clean_latest
-from tillhouse.plans.summaries import DAILY_SALES, SUMMARIES
+from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.queries.replay import Replay
-from tillhouse.streaming.layers import catch_up, refresh_gold, refresh_silver
+from tillhouse.session import side_by_side
+from tillhouse.sources.history import last_load_date
+from tillhouse.streaming.layers import catch_up, refresh_bronze, refresh_silver
 from tillhouse.streaming.service import Service
 
 # A replay has all its files at hand, so it need not wait a minute between ticks.
@@ -26,31 +29,35 @@ REPLAY_INTERVAL = "1 second"
 
 
 def landing_to_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run every layer over the history, then again after new files land; give control totals."""
+    """Take the history and the newly landed files through every layer; give control totals.
+
+    The first run ends before gold, and the second resumes from the stored positions.
+    """
     replay = Replay(spark, sf_dir)
     lake, zone = replay.new_lakehouse(), replay.new_zone()
-    replay.deliver(lake.bronze, {entity: replay.bronze(entity) for entity in ENTITIES})
-    catch_up(lake, zone)
+    replay.fill_bronze(lake)
     zone.restore(replay.landing_lines())
+    refresh_bronze(lake, zone)
+    refresh_silver(lake)
     catch_up(lake, zone)
-    return _control_totals(lake)
+    return control_totals(lake)
 
 
 def always_on_lakehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Serve all layers side by side, with a restart and files landing meanwhile; give control totals.
+    """Serve all layers side by side, with new files landing during a restart; give control totals.
 
     Sales wait for late dimension rows, so the totals do not depend on which job ran first.
     """
     replay = Replay(spark, sf_dir)
     lake, zone = replay.new_lakehouse(MergeOptions(replay_orphans=True)), replay.new_zone()
-    replay.deliver(lake.bronze, {entity: replay.bronze(entity) for entity in ENTITIES})
+    replay.fill_bronze(lake)
     with Service(lake, zone, REPLAY_INTERVAL) as service:
         service.settle()
     zone.restore(replay.landing_lines())
     with Service(lake, zone, REPLAY_INTERVAL) as service:
         service.settle()
     rebuild_summaries(lake)
-    return _control_totals(lake)
+    return control_totals(lake)
 
 
 def initial_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,25 +65,25 @@ def initial_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(spark, sf_dir)
     lake = replay.new_lakehouse(keep_rejected=False)
     backfill(lake, replay.bronze)
-    return _control_totals(lake)
+    return control_totals(lake)
 
 
 def batch_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the requested files out of bronze, silver and the facts; count what each table lost."""
     replay = Replay(spark, sf_dir)
-    lake = replay.new_lakehouse(keep_rejected=False)
-    replay.deliver(lake.bronze, {entity: replay.bronze(entity) for entity in ENTITIES})
-    refresh_silver(lake)
-    refresh_gold(lake, FACTS)
+    lake = _with_bronze_and_silver(replay, *ENTITIES)
+
+    def fill(table: GoldTable) -> None:
+        merge_batches(lake, table, lake.silver(table.entity).read(), run_no=0)
+
+    dimensions_first(spark, FACTS, fill)
     return roll_back(lake, replay.rollback_requests())
 
 
 def rollback_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue as published, and as it would be had the requested files never been loaded."""
     replay = Replay(spark, sf_dir)
-    lake = replay.new_lakehouse(keep_rejected=False)
-    replay.deliver(lake.bronze, {SALES_HEADER: replay.bronze(SALES_HEADER)})
-    refresh_silver(lake, [SALES_HEADER])
+    lake = _with_bronze_and_silver(replay, SALES_HEADER)
     rebuild_summaries(lake, [DAILY_SALES])
     return restate_daily_sales(lake, replay.rollback_requests())
 
@@ -84,16 +91,23 @@ def rollback_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sales_line_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the last batch and the rollbacks make to the lines."""
     replay = Replay(spark, sf_dir)
-    earlier = replay.bronze(LINE_ITEMS).where(F.col("load_date") < replay.last_load_date(LINE_ITEMS))
-    withdrawn = Lookup(replay.rollback_requests().select("source_file").distinct())
+    lines = replay.bronze(LINE_ITEMS)
+    withdrawn = Lookup(replay.rollback_requests().select("source_file"))
     return snapshot_diff(
-        old=clean_latest(LINE_ITEMS, earlier),
-        new=withdrawn.not_matching(replay.latest(LINE_ITEMS)),
+        old=clean_latest(LINE_ITEMS, lines.where(F.col("load_date") < last_load_date(lines))),
+        new=withdrawn.not_matching(clean_latest(LINE_ITEMS, lines)),
         key="line_item_id",
         compared=["transaction_id", "clean_product_id", "quantity", "price"],
     )
 
 
-def _control_totals(lake: Lakehouse) -> DataFrame:
-    gold = {table.name: lake.gold(table).read() for table in GOLD_TABLES}
-    return control_totals(gold | {s.name: lake.summary(s).read() for s in SUMMARIES})
+def _with_bronze_and_silver(replay: Replay, *entities: Entity) -> Lakehouse:
+    """Stored copies for a rollback to work on."""
+    lake = replay.new_lakehouse(keep_rejected=False)
+
+    def store(entity: Entity) -> None:
+        replay.fill_bronze(lake, [entity])
+        clean_batches(lake, entity, lake.bronze(entity).read(), run_no=0)
+
+    side_by_side(replay.spark, store, entities)
+    return lake

@@ -5,53 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, LINE_ITEMS, SALES_HEADER, STORES
+from tillhouse.lakehouse import GOLD_TABLES
 from tillhouse.operators.frames import stack
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, STORE
-from tillhouse.plans.facts import FACTS
-from tillhouse.quality import documents, ids, lineage, sales
-from tillhouse.queries.replay import Replay
+from tillhouse.plans.facts import FACTS, HEADER_FACT
+from tillhouse.quality import documents, ids, lineage, sales, star
+from tillhouse.queries.inputs import layers_in
 
 
 def merge_duplicate_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches in which several silver rows would hit one dimension key."""
-    replay = Replay(spark, sf_dir)
-    return stack(ids.ambiguous_merges(d, replay.silver(d.entity)) for d in (CUSTOMER, PRODUCT, STORE))
+    layers = layers_in(spark, sf_dir)
+    return stack(
+        ids.ambiguous_merges(dimension, layers.silver(dimension.entity))
+        for dimension in (CUSTOMER, PRODUCT, STORE)
+    )
 
 
 def clean_id_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean ids that different raw ids fall onto, across master data and sales."""
-    return ids.id_collisions(map(Replay(spark, sf_dir).bronze, ENTITIES))
+    return ids.id_collisions(map(layers_in(spark, sf_dir).bronze, ENTITIES))
 
 
 def source_file_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each file's rows stand in bronze, silver and the facts."""
-    replay = Replay(spark, sf_dir)
-    gold = replay.gold(*FACTS)
+    layers = layers_in(spark, sf_dir)
+    gold = layers.gold(*FACTS)
     return lineage.file_lineage(
-        bronze={entity: replay.bronze(entity) for entity in ENTITIES},
-        silver={entity: replay.silver(entity) for entity in ENTITIES},
+        bronze={entity: layers.bronze(entity) for entity in ENTITIES},
+        silver={entity: layers.silver(entity) for entity in ENTITIES},
         facts={fact.entity: gold[fact] for fact in FACTS},
     )
 
 
 def json_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which fields the JSON feeds send with which types, and which they leave out."""
-    replay = Replay(spark, sf_dir)
-    return stack(documents.field_profile(e, replay.bronze(e)) for e in ENTITIES if e.is_document)
+    layers = layers_in(spark, sf_dir)
+    return stack(documents.field_profile(e, layers.bronze(e)) for e in ENTITIES if e.is_document)
 
 
 def header_line_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions that lack a header or lines, or whose total differs from its lines."""
-    replay = Replay(spark, sf_dir)
-    return sales.unreconciled(replay.latest(SALES_HEADER), replay.latest(LINE_ITEMS))
+    layers = layers_in(spark, sf_dir)
+    return sales.unreconciled(layers.latest(SALES_HEADER), layers.latest(LINE_ITEMS))
 
 
 def late_sales_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch, how many sales came late, came again, or are older than what they overwrite."""
-    return sales.delivery_timeliness(Replay(spark, sf_dir).silver(SALES_HEADER))
+    return sales.delivery_timeliness(layers_in(spark, sf_dir).silver(SALES_HEADER))
 
 
 def resend_inflation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per store, how far re-sent sales and store records inflate the sales-by-store summary."""
-    replay = Replay(spark, sf_dir)
-    return sales.overstated_sales(replay.silver(SALES_HEADER), replay.silver(STORES))
+    layers = layers_in(spark, sf_dir)
+    return sales.overstated_sales(layers.silver(SALES_HEADER), layers.silver(STORES))
+
+
+def revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, why the summaries show other revenue than the header fact holds."""
+    layers = layers_in(spark, sf_dir)
+    fact = layers.gold(HEADER_FACT)[HEADER_FACT]
+    return sales.revenue_bridge(layers.silver(SALES_HEADER), layers.orphans(HEADER_FACT), fact)
+
+
+def missing_master_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers, stores and products whose late or missing record cost the facts sales."""
+    layers = layers_in(spark, sf_dir)
+    gold = layers.gold(CUSTOMER, PRODUCT, STORE)
+    return stack(sales.awaited_ids(fact, layers.orphans(fact), gold) for fact in FACTS)
+
+
+def star_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each key rule of the star schema, none of which Parquet enforces, is broken."""
+    return star.integrity_audit(layers_in(spark, sf_dir).gold(*GOLD_TABLES))

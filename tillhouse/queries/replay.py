@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
-from tillhouse.jobs.gold import GoldTable, dimensions_first
-from tillhouse.lakehouse import Lakehouse
-from tillhouse.plans.dimensions import DEFAULT_MERGING, MergeOptions, build_dimension
-from tillhouse.plans.facts import Fact, build_fact
+from tillhouse.entities import ENTITIES, Entity
+from tillhouse.jobs.gold import with_dimensions
+from tillhouse.lakehouse import GoldTable, Lakehouse
+from tillhouse.plans.dimensions import DEFAULT_MERGING, Dimension, MergeOptions, build_dimension
+from tillhouse.plans.facts import Fact, build_fact, orphans_of, with_keys
 from tillhouse.plans.silver import clean, clean_latest
 from tillhouse.session import materialize, scratch_folder, side_by_side
 from tillhouse.sources.archive import RestoredZone
@@ -25,16 +24,9 @@ Delivery = dict[Entity, DataFrame]
 class Replay(History):
     """A history, the layers that follow from it, and new places to run jobs in."""
 
-    def new_lakehouse(self, merging: MergeOptions = DEFAULT_MERGING, keep_rejected: bool = True) -> Lakehouse:
-        root = scratch_folder(self.spark, "lakehouse")
-        return Lakehouse(self.spark, root, merging=merging, keep_rejected=keep_rejected)
-
-    def new_zone(self) -> RestoredZone:
-        return RestoredZone(scratch_folder(self.spark, "landing"))
-
-    def last_load_date(self, entity: Entity) -> date:
-        """The day of the entity's newest batch; today if it has none."""
-        return self.bronze(entity).agg(F.max("load_date")).first()[0] or date.today()
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._dimensions: dict[GoldTable, DataFrame] = {}
 
     def silver(self, entity: Entity) -> DataFrame:
         """The entity's silver rows after all batches."""
@@ -45,17 +37,42 @@ class Replay(History):
         return clean_latest(entity, self.bronze(entity))
 
     def gold(self, *tables: GoldTable) -> dict[GoldTable, DataFrame]:
-        """The given gold tables after all batches, and the dimensions that they point to."""
-        built: dict[GoldTable, DataFrame] = {}
+        """The given gold tables after all batches, and the dimensions that they point to.
 
-        def build(table: GoldTable) -> None:
-            silver = self.silver(table.entity)
-            is_fact = isinstance(table, Fact)
-            rows = build_fact(table, silver, built) if is_fact else build_dimension(table, silver)
-            built[table] = materialize(rows, table.name)
+        Dimensions are written once, because their surrogate keys are read from several places.
+        """
 
-        dimensions_first(self.spark, tables, build)
-        return built
+        def store(dimension: Dimension) -> None:
+            rows = build_dimension(dimension, self.silver(dimension.entity))
+            self._dimensions[dimension] = materialize(rows, dimension.name)
+
+        wanted = [table for table in with_dimensions(tables) if table not in self._dimensions]
+        side_by_side(self.spark, store, (t for t in wanted if isinstance(t, Dimension)))
+        return self._dimensions | {
+            table: build_fact(table, self.silver(table.entity), self._dimensions)
+            for table in wanted
+            if isinstance(table, Fact)
+        }
+
+    def orphans(self, fact: Fact) -> DataFrame:
+        """The silver rows that lacked a dimension row in their batch."""
+        dimensions = self.gold(*fact.dimensions)
+        return orphans_of(fact, with_keys(fact, self.silver(fact.entity), dimensions))
+
+    def new_lakehouse(
+        self, merging: MergeOptions = DEFAULT_MERGING, keep_rejected: bool = True
+    ) -> Lakehouse:
+        """An empty lakehouse in the shared scratch folder."""
+        root = scratch_folder(self.spark, "lakehouse")
+        return Lakehouse(self.spark, root, merging=merging, keep_rejected=keep_rejected)
+
+    def new_zone(self) -> RestoredZone:
+        """An empty landing zone in the shared scratch folder."""
+        return RestoredZone(scratch_folder(self.spark, "landing"))
+
+    def fill_bronze(self, lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) -> None:
+        """Append the whole history to bronze. Doing so again adds nothing."""
+        self._deliver(lake.bronze, {entity: self.bronze(entity) for entity in entities}, "history")
 
     def in_halves(self, entities: Sequence[Entity]) -> list[Delivery]:
         """The bronze rows of the older and of the newer load dates.
@@ -69,19 +86,18 @@ class Replay(History):
         older = F.col("load_date") < days[len(days) // 2]
         return [{e: rows.where(half) for e, rows in bronze.items()} for half in (older, ~older)]
 
-    def deliver(self, layer: Callable[[Entity], Table], delivery: Delivery, number: int = 0) -> None:
-        """Append each entity's rows to its table in a layer."""
-        label = f"history-{number}"
-        side_by_side(self.spark, lambda e: layer(e).append(delivery[e], label), delivery)
-
     def into_bronze(self, lake: Lakehouse, entities: Sequence[Entity]) -> Iterator[int]:
         """Append the history to bronze half by half, pausing after each for the caller's jobs."""
         for number, half in enumerate(self.in_halves(entities)):
-            self.deliver(lake.bronze, half, number)
+            self._deliver(lake.bronze, half, f"history-{number}")
             yield number
 
     def into_silver(self, lake: Lakehouse, entities: Sequence[Entity]) -> Iterator[int]:
         """As :meth:`into_bronze`, but cleaned and straight into silver."""
         for number, half in enumerate(self.in_halves(entities)):
-            self.deliver(lake.silver, {e: clean(e, rows) for e, rows in half.items()}, number)
+            cleaned = {entity: clean(entity, rows, lake.cleaning) for entity, rows in half.items()}
+            self._deliver(lake.silver, cleaned, f"history-{number}")
             yield number
+
+    def _deliver(self, layer: Callable[[Entity], Table], delivery: Delivery, label: str) -> None:
+        side_by_side(self.spark, lambda e: layer(e).append(delivery[e], label), delivery)

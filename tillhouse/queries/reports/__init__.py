@@ -4,96 +4,98 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import CUSTOMERS, LINE_ITEMS, SALES_HEADER
-from tillhouse.plans.dimensions import CUSTOMER, LOYALTY_RULE, PRODUCT, PROMOTION, STORE, build_dimension
+from tillhouse.entities import LINE_ITEMS, SALES_HEADER
+from tillhouse.plans.dimensions import CUSTOMER, LOYALTY_RULE, PRODUCT, PROMOTION, STORE
 from tillhouse.plans.facts import FACTS, HEADER_FACT, LINE_FACT
-from tillhouse.queries.replay import Replay
+from tillhouse.queries.inputs import layers_in
 from tillhouse.reports import baskets, customers, estimates, star, trends
+from tillhouse.sources.history import last_load_date
 
 
 def star_sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly sales per store, with subtotals for state, region and chain."""
-    gold = Replay(spark, sf_dir).gold(HEADER_FACT)
+    gold = layers_in(spark, sf_dir).gold(HEADER_FACT)
     return star.monthly_rollup(gold[HEADER_FACT], gold[CUSTOMER], gold[STORE])
 
 
 def category_sales_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly units and revenue per product category and store region."""
-    gold = Replay(spark, sf_dir).gold(*FACTS)
+    gold = layers_in(spark, sf_dir).gold(*FACTS)
     return star.category_sales(gold[LINE_FACT], gold[HEADER_FACT], gold[PRODUCT], gold[STORE])
 
 
 def top_products_per_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's ten products with the highest revenue."""
-    gold = Replay(spark, sf_dir).gold(*FACTS)
-    return star.best_products_per_store(gold[LINE_FACT], gold[HEADER_FACT], gold[PRODUCT], gold[STORE])
+    gold = layers_in(spark, sf_dir).gold(*FACTS)
+    lines, headers = gold[LINE_FACT], gold[HEADER_FACT]
+    return star.best_products_per_store(lines, headers, gold[PRODUCT], gold[STORE])
 
 
 def loyalty_points_earned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's spend, and the points that the loyalty rules give for it."""
-    gold = Replay(spark, sf_dir).gold(HEADER_FACT, LOYALTY_RULE)
+    gold = layers_in(spark, sf_dir).gold(HEADER_FACT, LOYALTY_RULE)
     return star.loyalty_points(gold[HEADER_FACT], gold[CUSTOMER], gold[LOYALTY_RULE])
 
 
 def store_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's daily revenue with its trailing week, a week before and the month so far."""
-    return trends.store_trend(Replay(spark, sf_dir).latest(SALES_HEADER))
+    return trends.store_trend(layers_in(spark, sf_dir).latest(SALES_HEADER))
 
 
 def promotion_period_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Chain-wide sales during each promotion against the equally long period before it."""
-    replay = Replay(spark, sf_dir)
-    return trends.promotion_sales(replay.gold(PROMOTION)[PROMOTION], replay.latest(SALES_HEADER))
+    layers = layers_in(spark, sf_dir)
+    return trends.promotion_sales(layers.gold(PROMOTION)[PROMOTION], layers.latest(SALES_HEADER))
 
 
 def customer_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change of a customer's city, email or tier, with the old and the new value."""
-    return customers.change_log(build_dimension(CUSTOMER, Replay(spark, sf_dir).silver(CUSTOMERS)))
+    return customers.change_log(layers_in(spark, sf_dir).gold(CUSTOMER)[CUSTOMER])
 
 
 def sales_by_tier_at_sale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue by the loyalty tier that was on record on the day of each sale."""
-    replay = Replay(spark, sf_dir)
-    versions = build_dimension(CUSTOMER, replay.silver(CUSTOMERS))
-    return customers.sales_by_tier(replay.latest(SALES_HEADER), versions)
+    layers = layers_in(spark, sf_dir)
+    return customers.sales_by_tier(layers.latest(SALES_HEADER), layers.gold(CUSTOMER)[CUSTOMER])
 
 
 def customer_rfm_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend, each scored from 1 to 5."""
-    replay = Replay(spark, sf_dir)
-    return customers.rfm_scores(replay.latest(SALES_HEADER), replay.last_load_date(SALES_HEADER))
+    layers = layers_in(spark, sf_dir)
+    today = last_load_date(layers.bronze(SALES_HEADER))
+    return customers.rfm_scores(layers.latest(SALES_HEADER), today)
 
 
 def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
-    return customers.cohort_retention(Replay(spark, sf_dir).latest(SALES_HEADER))
+    return customers.cohort_retention(layers_in(spark, sf_dir).latest(SALES_HEADER))
 
 
 def customer_identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts that belong to one person, by chains of shared emails and phones."""
-    return customers.identity_clusters(Replay(spark, sf_dir).silver(CUSTOMERS))
+    return customers.identity_clusters(layers_in(spark, sf_dir).silver(CUSTOMERS))
 
 
 def basket_product_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of products that are bought together, with their lift."""
-    return baskets.product_pairs(Replay(spark, sf_dir).latest(LINE_ITEMS))
+    return baskets.product_pairs(layers_in(spark, sf_dir).latest(LINE_ITEMS))
 
 
 def frequent_product_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of products that are often bought together, as candidates for bundles."""
-    return baskets.product_sets(Replay(spark, sf_dir).latest(LINE_ITEMS))
+    return baskets.product_sets(layers_in(spark, sf_dir).latest(LINE_ITEMS))
 
 
 def approx_distinct_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct transactions and customers per month, by store and for the chain."""
-    return estimates.distinct_sales(Replay(spark, sf_dir).bronze(SALES_HEADER))
+    return estimates.distinct_sales(layers_in(spark, sf_dir).bronze(SALES_HEADER))
 
 
 def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per store."""
-    return estimates.order_value_quantiles(Replay(spark, sf_dir).latest(SALES_HEADER))
+    return estimates.order_value_quantiles(layers_in(spark, sf_dir).latest(SALES_HEADER))
 
 
 def approx_best_sellers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products on at least half a percent of the raw lines, with estimated counts."""
-    return estimates.best_sellers(Replay(spark, sf_dir).bronze(LINE_ITEMS))
+    return estimates.best_sellers(layers_in(spark, sf_dir).bronze(LINE_ITEMS))

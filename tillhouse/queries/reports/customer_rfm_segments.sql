@@ -2,7 +2,8 @@
 -- Recency, frequency and spend per customer, with their scores.
 WITH behaviour AS (
     SELECT clean_customer_id,
-           ((SELECT max(load_date) FROM bronze_sales_header) - max(sales_date))::INT AS recency_days,
+           ((SELECT max(load_date) FROM bronze_sales_header) - max(sales_date))::INT
+               AS recency_days,
            count(*) AS frequency, coalesce(sum(total_amount), 0) AS monetary
     FROM plausible_sales
     WHERE clean_customer_id IS NOT NULL

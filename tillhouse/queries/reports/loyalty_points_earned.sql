@@ -9,6 +9,7 @@ WITH rated AS (
       ON v.clean_customer_id = h.clean_customer_id AND v.start_date = h.customer_start_date
 )
 SELECT clean_customer_id, count(*) AS transactions, count(rate) AS rated_transactions,
-       coalesce(sum(total_amount), 0) AS spend, coalesce(sum(total_amount * rate) * 0.01, 0) AS points
+       coalesce(sum(total_amount), 0) AS spend,
+       coalesce(sum(total_amount * rate) * 0.01, 0) AS points
 FROM rated
 GROUP BY ALL

@@ -19,7 +19,7 @@ from tillhouse.entities import (
 )
 from tillhouse.jobs.silver import build_first, compact_latest
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.plans.ledgers import cleaning_history
+from tillhouse.plans.ledgers import cleaning_history, rejections
 from tillhouse.queries.replay import Replay
 from tillhouse.streaming.layers import refresh_silver
 
@@ -84,6 +84,11 @@ def rejected_bronze_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _cleaned(Replay(spark, sf_dir), ENTITIES, keep_rejected=True).rejected_rows().read()
 
 
+def rejected_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows and files of each entity the rejected layer holds for each reason."""
+    return rejections(rejected_bronze_rows(spark, sf_dir))
+
+
 def latest_sales_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver headers compacted to each transaction's last delivery."""
     replay = Replay(spark, sf_dir)

@@ -14,7 +14,8 @@ WITH chosen AS (
                ''), left(COLUMNS('first_name|last_name|city|state'), 0))
     FROM chosen
 )
-SELECT customer_id, lpad(regexp_replace(customer_id, '[^0-9]', '', 'g'), 6, '0') AS clean_customer_id,
+SELECT customer_id,
+       lpad(regexp_replace(customer_id, '[^0-9]', '', 'g'), 6, '0') AS clean_customer_id,
        first_name, last_name, lower(trim(email, ' ')) AS email, trim(phone, ' ') AS phone,
        city, state, upper(trim(loyalty_tier, ' ')) AS loyalty_tier, created_at,
        source_file, load_date

@@ -1,4 +1,4 @@
-"""The summary tables. A record that was sent in several batches counts once for each."""
+"""The summary tables. Unless they are deduplicated, a re-sent record counts once per batch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import LINE_ITEMS, PRODUCTS
 from tillhouse.jobs.summaries import read_summary, rebuild_summaries
 from tillhouse.plans import summaries
+from tillhouse.queries.inputs import layers_in
 from tillhouse.queries.replay import Replay
 
 
@@ -42,11 +43,21 @@ def avg_order_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_k_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten product names with the highest revenue."""
-    replay = Replay(spark, sf_dir)
-    by_name = summaries.top_products(replay.silver(LINE_ITEMS), replay.silver(PRODUCTS))
+    layers = layers_in(spark, sf_dir)
+    by_name = summaries.top_products(layers.silver(LINE_ITEMS), layers.silver(PRODUCTS))
     return summaries.best_products(by_name)
 
 
+def deduplicated_sales_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue per store under its latest name, with each re-sent sale counted once."""
+    return _rebuilt(Replay(spark, sf_dir), summaries.SALES_BY_STORE, latest_only=True)
+
+
+def deduplicated_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units and revenue under each product's latest name, with each re-sent line counted once."""
+    return _rebuilt(Replay(spark, sf_dir), summaries.TOP_PRODUCTS, latest_only=True)
+
+
 def _rebuilt(replay: Replay, summary: summaries.Summary, latest_only: bool = False) -> DataFrame:
     lake = replay.new_lakehouse()
     rebuild_summaries(lake, [summary], latest_only, replay.silver)

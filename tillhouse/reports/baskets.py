@@ -18,11 +18,13 @@ def product_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     baskets = _baskets(lines)
     found = frequent_itemsets(baskets, min_baskets, max_size=2)
     itemset = F.col("itemset")
-    pairs = found.where(F.size(itemset) == 2)
-    for place, side in enumerate("ab"):
+    singles = found.where(F.size(itemset) == 1).select(F.get(itemset, 0), "baskets")
+    pairs = found.where(F.size(itemset) == 2).select(
+        F.get(itemset, 0).alias("a"), F.get(itemset, 1).alias("b"), "baskets"
+    )
+    for side in "ab":
         # One count per clean product id, so at most a million pairs of numbers.
-        singles = found.where(F.size(itemset) == 1).select(itemset[0], "baskets")
-        pairs = pairs.join(F.broadcast(singles.toDF(side, f"baskets_{side}")), F.get(itemset, place) == F.col(side))
+        pairs = pairs.join(F.broadcast(singles.toDF(side, f"baskets_{side}")), side)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.select(
         _as_clean_id(F.col("a")).alias("product_a"),
@@ -55,10 +57,14 @@ def _baskets(lines: DataFrame) -> DataFrame:
     However many lines a transaction has, they collapse before the shuffle to a set that cannot
     outgrow the million clean product ids.
     """
-    bought = lines.where(F.col("quantity") > 0).dropna(subset=["transaction_id", "clean_product_id"])
-    items = F.sort_array(F.collect_set(F.col("clean_product_id").cast("int")))
-    baskets = bought.groupBy("transaction_id").agg(items.alias("items"))
-    return materialize(baskets.select(F.monotonically_increasing_id().alias("basket"), "items"), "baskets")
+    baskets = (
+        lines.where(F.col("quantity") > 0)
+        .dropna(subset=["transaction_id", "clean_product_id"])
+        .groupBy("transaction_id")
+        .agg(F.sort_array(F.collect_set(F.col("clean_product_id").cast("int"))).alias("items"))
+        .select(F.monotonically_increasing_id().alias("basket"), "items")
+    )
+    return materialize(baskets, "baskets")
 
 
 def _as_clean_id(number: Column) -> Column:

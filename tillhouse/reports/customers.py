@@ -35,14 +35,19 @@ def change_log(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) ->
     """One row per customer, day and tracked column that changed, with the old and the new value."""
     timeline = Window.partitionBy("clean_customer_id").orderBy("start_date", "customer_sk")
     old, new = F.col("old"), F.col("new")
-    steps = versions.withColumn("new", F.struct(*tracked)).withColumn("old", F.lag(new).over(timeline))
     per_column = (
-        F.struct(F.lit(name).alias("column_name"), old[name].alias("old_value"), new[name].alias("new_value"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            old[name].alias("old_value"),
+            new[name].alias("new_value"),
+        )
         for name in tracked
     )
     return (
-        steps.where(old.isNotNull())
-        .select("clean_customer_id", F.col("start_date").alias("change_date"), F.inline(F.array(*per_column)))
+        versions.withColumns({"change_date": F.col("start_date"), "new": F.struct(*tracked)})
+        .withColumn("old", F.lag(new).over(timeline))
+        .where(old.isNotNull())
+        .select("clean_customer_id", "change_date", F.inline(F.array(*per_column)))
         .where(comparable("old_value") != comparable("new_value"))
     )
 
@@ -69,7 +74,7 @@ def sales_by_tier(headers: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def buying_behaviour(headers: DataFrame, today: date | None) -> DataFrame:
+def buying_behaviour(headers: DataFrame, today: date) -> DataFrame:
     """Per customer, the days since the last sale, the number of sales and the money spent."""
     return (
         plausible_sales(headers, "clean_customer_id")
@@ -82,26 +87,30 @@ def buying_behaviour(headers: DataFrame, today: date | None) -> DataFrame:
     )
 
 
-def rfm_scores(headers: DataFrame, today: date | None) -> DataFrame:
+def rfm_scores(headers: DataFrame, today: date) -> DataFrame:
     """:func:`buying_behaviour` with a score from 1 to 5 for each value, by the share who do worse.
 
     Equal values get equal scores, which ``ntile`` would not give, and no task ranks all customers.
     """
     customers = materialize(buying_behaviour(headers, today), "customers")
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    entries = customers.withColumns(merits).unpivot(customers.columns, list(merits), "score", "merit")
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
+    behaviour = customers.columns
+    entries = customers.withColumns(merits).unpivot(behaviour, list(merits), "score", "merit")
     tied = entries.groupBy("score", "merit").count()
     worse = with_total_before(tied, "score", "merit", magnitude_band(F.col("merit")), "count")
-    share = F.call_function("div", F.col("total_before") * SCORE_STEPS, F.lit(max(customers.count(), 1)))
-    return (
-        entries.join(worse, ["score", "merit"])
-        .groupBy(*customers.columns)
-        .agg(*(F.max(F.when(F.col("score") == name, share + 1)).cast("int").alias(name) for name in merits))
-    )
+    population = F.lit(max(customers.count(), 1))
+    steps_up = F.call_function("div", F.col("total_before") * SCORE_STEPS, population)
+    points = (steps_up + 1).cast("int")
+    scores = (F.max(F.when(F.col("score") == name, points)).alias(name) for name in merits)
+    return entries.join(worse, ["score", "merit"]).groupBy(*behaviour).agg(*scores)
 
 
 def cohort_retention(headers: DataFrame) -> DataFrame:
-    """Per first-purchase month and months since, how many of its customers bought, and for how much."""
+    """Per first-purchase month and months since, how many of its customers bought for how much."""
     months = (
         plausible_sales(headers, "clean_customer_id")
         .groupBy("clean_customer_id", F.trunc("sales_date", "month").alias("month"))
@@ -112,7 +121,8 @@ def cohort_retention(headers: DataFrame) -> DataFrame:
     cohorts = months.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_customers"), money_sum("spend").alias("revenue")
     )
-    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    from_first_month = Window.partitionBy("cohort_month").orderBy("months_since")
+    size = F.first("active_customers").over(from_first_month)
     return cohorts.select(
         "cohort_month",
         "months_since",
@@ -131,9 +141,10 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     """
     account = "clean_customer_id"
     email, phone = F.col("email"), digits("phone")
-    reachable = F.array(F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
+    usable = F.when(email.contains("@"), email), F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone)
     real = customers.where(F.col(account) != PLACEHOLDER_CUSTOMER)
-    contacts = materialize(real.select(account, F.explode(reachable).alias("contact")).distinct(), "contacts")
+    reachable = real.select(account, F.explode(F.array(*usable)).alias("contact"))
+    contacts = materialize(reachable.distinct(), "contacts")
     smallest = contacts.groupBy("contact").agg(F.min(account).alias("smallest"))
     roots = component_roots(contacts.join(smallest, "contact").select(account, "smallest"))
     sizes = roots.groupBy(F.col("root").alias("cluster_id")).count()

@@ -1,4 +1,4 @@
-"""Dashboard figures from mergeable sketches, which shuffle kilobytes where exact ones shuffle ids."""
+"""Dashboard figures from mergeable sketches, which shuffle kilobytes instead of ids."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def distinct_sales(headers: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(headers: DataFrame) -> DataFrame:
-    """Per store, the estimated median and upper percentiles of order value; each is a real amount."""
+    """Per store, the estimated median and upper percentiles of order value, as real amounts."""
     cents = (F.col("total_amount") * 100).cast("bigint")
     per_store = (
         headers.where(F.isnotnull("total_amount"))
@@ -65,14 +65,12 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
     Frequent-item sketches are merged in two steps, so that no task reads those of all partitions.
     """
     tracked = F.lit(TRACKED_PRODUCTS)
+    sketch = F.call_function("approx_top_k_accumulate", clean_id("product_id"), tracked)
     partial = (
         lines.where(F.isnotnull("product_id"))
         .withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", clean_id("product_id"), tracked).alias("sketch"),
-            F.count("*").alias("lines"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     # Grouping by a constant gives no row for empty input, on which the merge would fail.
@@ -81,5 +79,6 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.sum("lines").alias("total_lines"),
     )
     error = 3 / TRACKED_PRODUCTS
-    counted = whole.select(F.inline("products").alias("clean_product_id", "line_count"), "total_lines")
-    return counted.where(F.col("line_count") >= F.col("total_lines") * (min_share - error))
+    each_product = F.inline("products").alias("clean_product_id", "line_count")
+    may_reach_share = F.col("line_count") >= F.col("total_lines") * (min_share - error)
+    return whole.select(each_product, "total_lines").where(may_reach_share)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import line_amount, money_or_zero, money_sum, sales_month
 from tillhouse.operators.lookup import Lookup
+from tillhouse.session import materialize
 
 
 def monthly_rollup(headers: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
@@ -38,24 +39,44 @@ def monthly_rollup(headers: DataFrame, customers: DataFrame, stores: DataFrame)
 def category_sales(
     lines: DataFrame, headers: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataFrame:
-    """Monthly units, revenue and distinct transactions per product category and store region."""
-    receipts = headers.select("transaction_id", "store_sk", sales_month().alias("sales_month"))
-    sold = Lookup(receipts, "transaction_id").join(lines)
-    sold = Lookup(products.select("product_sk", "category"), "product_sk").join(sold)
-    sold = Lookup(stores.select("store_sk", "region"), "store_sk").join(sold)
-    return sold.groupBy("sales_month", "region", "category").agg(
-        F.sum("quantity").alias("units"),
-        money_sum(line_amount()).alias("revenue"),
-        F.count_distinct("transaction_id").alias("transactions"),
+    """Monthly units, revenue and distinct transactions per product category and store region.
+
+    Lines are summed per transaction and category before they meet their header. That shrinks a
+    huge receipt to a row per category, and turns the distinct count into a plain one.
+    """
+    sold = (
+        Lookup(products.select("product_sk", "category"), "product_sk")
+        .join(lines)
+        .groupBy("transaction_id", "category")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
+    )
+    receipts = (
+        Lookup(stores.select("store_sk", "region"), "store_sk")
+        .join(headers)
+        .select("transaction_id", "region", sales_month().alias("sales_month"))
+    )
+    return (
+        sold.join(receipts, "transaction_id")
+        .groupBy("sales_month", "region", "category")
+        .agg(
+            F.sum("units").alias("units"),
+            money_sum("revenue").alias("revenue"),
+            F.count("*").alias("transactions"),
+        )
     )
 
 
 def best_products_per_store(
     lines: DataFrame, headers: DataFrame, products: DataFrame, stores: DataFrame, k: int = 10
 ) -> DataFrame:
-    """Each store's ``k`` products with the highest revenue."""
+    """Each store's ``k`` products with the highest revenue.
+
+    Every task passes on only its own best ``k`` per store, so a busy store is ranked as fast as
+    a quiet one.
+    """
+    receipts = materialize(headers.select("transaction_id", "store_sk"), "receipts")
     sales = (
-        Lookup(headers.select("transaction_id", "store_sk"), "transaction_id")
+        Lookup(receipts, "transaction_id")
         .join(lines)
         .groupBy("store_sk", "product_sk")
         .agg(F.sum("quantity").alias("units"), money_sum(line_amount()).alias("revenue"))

@@ -26,13 +26,13 @@ def store_trend(headers: DataFrame) -> DataFrame:
         .agg(money_sum("total_amount").alias("revenue"))
     )
     days = Window.partitionBy("clean_store_id").orderBy(F.unix_date("sales_date"))
-    month = Window.partitionBy("clean_store_id", F.trunc("sales_date", "month")).orderBy("sales_date")
+    month = Window.partitionBy("clean_store_id", F.trunc("sales_date", "month"))
     revenue = F.sum("revenue")
     return daily.withColumns(
         {
             "revenue_7_days": revenue.over(days.rangeBetween(-6, 0)),
             "revenue_week_before": revenue.over(days.rangeBetween(-7, -7)),
-            "month_to_date": revenue.over(month),
+            "month_to_date": revenue.over(month.orderBy("sales_date")),
         }
     )
 

@@ -19,20 +19,23 @@ LINES_PER_PIECE = 250_000
 # Characters that a file system might refuse, that would hide a file from Spark, or that would
 # lead out of the zone: all but plain ones, a leading dot or underscore, a slash without a name.
 _UNSAFE = re.compile(r"[^A-Za-z0-9 ._/-]|(?<![^/])[._/]|/\Z")
+# The start of a name that encoding has brought close to the usual limit of 255 bytes.
+_TOO_LONG = re.compile(r"[^/]{200}(?=[^/]{10})")
 
 
 class RestoredZone(LandingZone):
     """A landing zone that is filled from a line archive.
 
-    Files get their own paths and landing days back, with two exceptions that the zone undoes when
-    it reads them. Unsafe characters in a path are percent-encoded. And so that no single task has
-    to write a huge ``name``, it continues in ``~1~name``, ``~2~name`` and so on.
+    Files get their own paths and landing days back, with exceptions that the zone undoes when it
+    reads them. Unsafe characters are percent-encoded and overlong names are broken by ``@/@``.
+    And so that no single task has to write a huge ``name``, it continues in ``~1~name``,
+    ``~2~name`` and so on.
     """
 
     def restore(self, archive: DataFrame) -> None:
         """Land the archive's files. Those that are there already stay as they are.
 
-        Executors write the lines; what is left to do here is one rename per file.
+        Executors write the lines. As in Spark's own job commit, one rename per file remains.
         """
         folder, draft = Folder(archive.sparkSession, self.root), f"_drafts/{uuid.uuid4().hex}"
         pieces = archive.withColumn(
@@ -56,13 +59,15 @@ class RestoredZone(LandingZone):
                 folder.publish(f"{written}/{part}", name)
 
     def _source_file(self, path: Column) -> Column:
-        return F.url_decode(F.regexp_replace(path, r"~\d+~", ""))
+        whole_file = F.regexp_replace(path, r"~\d+~", "")
+        return F.url_decode(F.replace(whole_file, F.lit("@/@")))
 
     def _in_first_split(self) -> Column:
         return super()._in_first_split() & ~F.col("_metadata.file_name").startswith("~")
 
 
 def _stored_name(source_file: str, piece: int) -> str:
-    safe = _UNSAFE.sub(lambda hit: "%" + hit[0].encode().hex("%"), source_file)
+    encoded = _UNSAFE.sub(lambda hit: "%" + hit[0].encode().hex("%"), source_file)
+    safe = _TOO_LONG.sub(r"\g<0>@/@", encoded)
     parent, slash, name = safe.rpartition("/")
     return f"{parent}{slash}~{piece}~{name}" if piece else safe

@@ -12,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
@@ -30,7 +31,10 @@ class Folder:
         if not self.exists(name):
             return []
         entries = self._system.listStatus(self._locate(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined inside the JVM, so that a long listing costs no more calls than a short one.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(posixpath.basename(path) for path in listing.split("\n") if path)
 
     def bytes_in(self, name: str) -> int:
         return self._system.getContentSummary(self._locate(name)).getLength()

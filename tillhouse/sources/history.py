@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,11 @@ LANDING_LINES = columns(source_file=TEXT, line_no=WHOLE, line_text=TEXT, load_da
 ROLLBACK_REQUESTS = columns(source_file=TEXT, requested_at=TIMESTAMP, reason=TEXT)
 
 
-@dataclass(frozen=True)
 class History:
     """A folder of ``bronze_<entity>``, ``landing_lines`` and ``rollback_requests`` tables."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
 
     def bronze(self, entity: Entity) -> DataFrame:
         """The entity's rows as they were loaded, not yet cleaned."""
@@ -43,3 +41,8 @@ def load_dates(*tables: DataFrame) -> list[date]:
     """The days on which any of ``tables`` has a batch, oldest first."""
     days = stack(rows.select("load_date") for rows in tables).distinct()
     return sorted(day for (day,) in days.collect())
+
+
+def last_load_date(rows: DataFrame) -> date:
+    """The day of the newest batch in ``rows``; today if there is none."""
+    return rows.agg(F.max("load_date")).first()[0] or date.today()

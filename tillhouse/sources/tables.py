@@ -1,6 +1,7 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Spark writes each change to a draft folder, and one rename makes it a numbered commit::
+Spark's ``overwrite`` deletes a table before it writes, and its ``append`` doubles the rows of a
+retried job. So Spark writes each change to a draft folder, and one rename makes it a commit::
 
     appended/00000000.run-0/     new rows; streams watch this folder
     rewritten/00000001.rollback/ stands in for all earlier commits but those listed in its _kept
@@ -26,7 +27,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import Lookup, key_filter
 from tillhouse.operators.merge import apply_changes
 from tillhouse.schemas import columns
 from tillhouse.sources.files import Folder
@@ -35,7 +36,7 @@ APPENDED, REWRITTEN = "appended", "rewritten"
 SMALL_TABLE_BYTES = 128 * 2**20
 COMMITS_BEFORE_COMPACTION = 16
 
-Rows = Callable[[DataFrame], DataFrame]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -43,6 +44,8 @@ class SchemaMismatch(ValueError):
 
 
 class Commit(NamedTuple):
+    """One finished write to a table."""
+
     number: int
     label: str
     kind: str
@@ -56,6 +59,10 @@ class Commit(NamedTuple):
         return f"{self.kind}/{self.name}"
 
 
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """A stored table with a declared schema."""
 
@@ -66,7 +73,7 @@ class Table:
         self.path = self._folder.path
 
     def create(self) -> None:
-        """Record the declared schema. It may only differ from an earlier one by trailing columns."""
+        """Record the declared schema, which may only add trailing columns to an earlier one."""
         declared = _layout(self.schema)
         if recorded := self._folder.names_in("schema"):
             stored = json.loads(self._folder.read_text(f"schema/{recorded[-1]}"))
@@ -79,6 +86,7 @@ class Table:
         try:
             self._folder.publish(draft, name)
         except OSError:
+            # Another job that appends to this table may have recorded it just now.
             if not self._folder.exists(name):
                 raise
 
@@ -111,12 +119,13 @@ class Table:
         return self._rows_of(self.live_commits())
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that match ``keys``, for a join that must not shuffle a large table."""
+        """At least the rows that match the one column of ``keys``.
+
+        A batch that is joined to these does not make Spark shuffle the whole of a large table.
+        """
         commits = self.live_commits()
-        rows = self._rows_of(commits)
-        if sum(self._sizes(commits)) > SMALL_TABLE_BYTES and (wanted := Lookup(keys)).is_small:
-            return wanted.matching(rows)
-        return rows
+        is_large = sum(self._sizes(commits)) > SMALL_TABLE_BYTES
+        return self._rows_of(commits, key_filter(keys) if is_large else _all)
 
     def stream(self) -> DataFrame:
         """The change feed: every appended row, starting with those that are there already."""
@@ -144,16 +153,20 @@ class Table:
         """Remove the rows that match one of ``keys``, in one step."""
         self._delete(keys.matching, keys.not_matching)
 
-    def compact(self) -> None:
-        """Fold small commits into one, sparing leading ones that outweigh all that follow."""
+    def compact(self, min_commits: int = COMMITS_BEFORE_COMPACTION) -> None:
+        """Once there are ``min_commits``, fold them into one with well-sized files.
+
+        Leading commits that outweigh all that follow are spared, so a row is rewritten only
+        each time the data behind it doubles.
+        """
         commits = self.live_commits()
-        sizes = self._sizes(commits)
-        start = 0
+        if len(commits) < max(min_commits, 2):
+            return
+        sizes, start = self._sizes(commits), 0
         while start < len(commits) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        if len(commits) > 1:
-            rows = self._rows_of(commits[start:]).hint("rebalance")
-            self._commit(rows, REWRITTEN, kept=commits[:start])
+        rows = self._rows_of(commits[start:]).hint("rebalance")
+        self._commit(rows, REWRITTEN, kept=commits[:start])
 
     def _sizes(self, commits: Sequence[Commit]) -> list[int]:
         return [self._folder.bytes_in(commit.folder) for commit in commits]
@@ -164,21 +177,23 @@ class Table:
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan(commits)
+    def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
+        return wanted(self._scan(commits))
 
-    def _delete(self, doomed: Rows, spared: Rows, replacement: DataFrame | None = None) -> None:
+    def _delete(
+        self, doomed: RowFilter, spared: RowFilter, replacement: DataFrame | None = None
+    ) -> None:
         """Rewrite only the commits that hold a doomed row."""
         commits = self.live_commits()
         touched = self._to_rewrite(commits, self._holding(commits, doomed))
+        if not touched and replacement is None:
+            return
         rows = spared(self._rows_of(touched))
         if replacement is not None:
             rows = rows.unionByName(self._checked(replacement))
-        elif not touched:
-            return
         self._commit(rows, REWRITTEN, kept=sorted(set(commits) - set(touched)))
 
-    def _holding(self, commits: list[Commit], chosen: Rows) -> list[Commit]:
+    def _holding(self, commits: list[Commit], chosen: RowFilter) -> list[Commit]:
         if not commits:
             return []
         located = self._scan(commits).withColumn("_commit", _commit_name())
@@ -192,13 +207,13 @@ class Table:
         declared, given = _layout(self.schema), _layout(rows.schema)
         if sorted(declared) != sorted(given):
             raise SchemaMismatch(f"{self.path} takes the columns {declared}, not {given}")
-        return rows.select(*self.schema.names)
+        return rows if declared == given else rows.select(*self.schema.names)
 
     def _commit(
         self, rows: DataFrame, kind: str, label: str | None = None, kept: Sequence[Commit] = ()
     ) -> DataFrame:
         rows = self._checked(rows)
-        if done := [commit for commit in self.history() if commit.label == label]:
+        if label and (done := [commit for commit in self.history() if commit.label == label]):
             return self._scan(done)
         self.create()
         draft = _new_draft()
@@ -212,7 +227,7 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert stores only its own rows; the newest version counts."""
+    """A table with one row per key. An upsert stores only its own rows, and the newest count."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
         super().__init__(spark, path, schema)
@@ -220,19 +235,20 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
         """Store whole rows, at most one per key, and return what is stored under ``label``."""
-        if len(self.live_commits()) >= COMMITS_BEFORE_COMPACTION:
-            self.compact()
+        self.compact()
         return self.append(changes, label)
 
-    def _rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The oldest commit, which compaction keeps the largest, is filtered but not regrouped."""
-        oldest, later = self._scan(commits[:1]), commits[1:]
+    def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
+        """The oldest commit, which compaction keeps the largest, is filtered but not regrouped.
+
+        ``wanted`` may only look at the key, and so applies before the versions are compared.
+        """
+        oldest, later = wanted(self._scan(commits[:1])), commits[1:]
         if not later:
             return oldest
-        changes = self._scan(later)
+        changes = wanted(self._scan(later).withColumn("_commit", _commit_name()))
         if len(later) > 1:
-            versions = changes.withColumn("_commit", _commit_name())
-            changes = greatest_per_key(versions, [self.key], ["_commit"])
+            changes = greatest_per_key(changes, [self.key], ["_commit"])
         return apply_changes(oldest, changes, self.key)
 
     def _to_rewrite(self, commits: list[Commit], holding: list[Commit]) -> list[Commit]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.lakehouse import GOLD_TABLES, Lakehouse
+from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import Lookup
-from tillhouse.plans.dimensions import Dimension
-from tillhouse.plans.facts import Fact
-from tillhouse.session import side_by_side
 from tillhouse.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
@@ -51,17 +48,28 @@ class Feed:
         return writer.trigger(**trigger).foreachBatch(run).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Block until all ``queries`` have ended. The first failure stops the others and is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def bronze_feed(lake: Lakehouse, entity: Entity) -> Feed:
     """The bronze rows that the entity's cleaning job has yet to take."""
     return Feed(lake, f"silver/{entity.name}", lake.bronze(entity).stream())
 
 
-def silver_feed(lake: Lakehouse, table: Dimension | Fact) -> Feed:
+def silver_feed(lake: Lakehouse, table: GoldTable) -> Feed:
     """The silver rows that a gold table has yet to take."""
     return Feed(lake, f"gold/{table.name}", lake.silver(table.entity).stream())
 
 
-def joint_stream(layer: Callable[[Entity], Table], *entities: Entity) -> DataFrame:
+def joint_stream(layer: Callable[[Entity], Table], entities: Sequence[Entity]) -> DataFrame:
     """Several tables as one stream, so that they advance together. :func:`rows_of` parts them."""
     return stack(layer(e).stream().withColumn("entity", F.lit(e.name)) for e in entities)
 
@@ -75,4 +83,4 @@ def skip_backlog(lake: Lakehouse) -> None:
     """Move the cleaning and merge jobs past all rows that are stored now, without running them."""
     feeds = [bronze_feed(lake, entity) for entity in ENTITIES if lake.bronze(entity).history()]
     feeds += [silver_feed(lake, t) for t in GOLD_TABLES if lake.silver(t.entity).history()]
-    side_by_side(lake.spark, lambda feed: feed.start(lambda *_: None).awaitTermination(), feeds)
+    await_all([feed.start(lambda rows, run_no: None) for feed in feeds])

@@ -1,7 +1,8 @@
 """The incremental layer jobs: landing to bronze, bronze to silver, silver to gold.
 
-The ``start_`` functions return a running query, which either keeps to the interval ``every`` or ends
-once it has caught up. The others return when their layer has caught up.
+Each runs at the interval ``every`` until it is stopped or, without one, until it has caught up.
+The ``start_`` functions return a running query; the ``refresh_`` functions run a whole layer and
+return when it has ended.
 """
 
 from __future__ import annotations
@@ -13,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.jobs.bronze import load_lines
-from tillhouse.jobs.gold import GoldTable, dimensions_first, merge_and_log, replay_orphans
+from tillhouse.jobs.gold import dimensions_first, merge_and_log, replay_orphans, with_dimensions
 from tillhouse.jobs.silver import clean_batches
 from tillhouse.jobs.summaries import rebuild_summaries
-from tillhouse.lakehouse import GOLD_TABLES, Lakehouse
+from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.plans.facts import Fact
-from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingZone
-from tillhouse.streaming.feeds import Feed, bronze_feed, silver_feed
+from tillhouse.streaming.feeds import Feed, await_all, bronze_feed, joint_stream, silver_feed
 
 
 def start_loading(
@@ -36,27 +36,44 @@ def start_cleaning(lake: Lakehouse, entity: Entity, every: str | None = None) ->
     return bronze_feed(lake, entity).start(partial(clean_batches, lake, entity), every)
 
 
+def start_merging(
+    lake: Lakehouse, tables: Sequence[GoldTable] = GOLD_TABLES, every: str | None = None
+) -> StreamingQuery:
+    """Run the gold graph whenever one of its silver tables has new rows.
+
+    This query only sets the graph off. Each merge reads its rows from a position of its own.
+    """
+    sources = [table.entity for table in with_dimensions(tables)]
+    consumer = "gold_graph/" + "+".join(entity.name for entity in sources)
+    feed = Feed(lake, consumer, joint_stream(lake.silver, sources))
+    return feed.start(lambda rows, run_no: _run_gold_graph(lake, tables), every)
+
+
 def refresh_bronze(
-    lake: Lakehouse, zone: LandingZone, entities: Sequence[Entity] = ENTITIES
+    lake: Lakehouse,
+    zone: LandingZone,
+    entities: Sequence[Entity] = ENTITIES,
+    every: str | None = None,
 ) -> None:
     """Load all files that have landed since the last run."""
-    side_by_side(lake.spark, lambda e: start_loading(lake, zone, e).awaitTermination(), entities)
+    await_all([start_loading(lake, zone, entity, every) for entity in entities])
 
 
-def refresh_silver(lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) -> None:
+def refresh_silver(
+    lake: Lakehouse, entities: Sequence[Entity] = ENTITIES, every: str | None = None
+) -> None:
     """Clean all bronze rows that have come since the last run."""
-    side_by_side(lake.spark, lambda e: start_cleaning(lake, e).awaitTermination(), entities)
+    await_all([start_cleaning(lake, entity, every) for entity in entities])
 
 
-def refresh_gold(lake: Lakehouse, tables: Sequence[GoldTable] = GOLD_TABLES) -> None:
+def refresh_gold(
+    lake: Lakehouse, tables: Sequence[GoldTable] = GOLD_TABLES, every: str | None = None
+) -> None:
     """Merge all new silver rows, each fact after its dimensions. A table without any is skipped."""
-
-    def merge(table: GoldTable) -> None:
-        silver_feed(lake, table).start(partial(merge_and_log, lake, table)).awaitTermination()
-        if lake.merging.replay_orphans and isinstance(table, Fact):
-            replay_orphans(lake, table)
-
-    dimensions_first(lake.spark, tables, merge)
+    if every:
+        await_all([start_merging(lake, tables, every)])
+    else:
+        _run_gold_graph(lake, tables)
 
 
 def catch_up(lake: Lakehouse, zone: LandingZone) -> None:
@@ -66,3 +83,12 @@ def catch_up(lake: Lakehouse, zone: LandingZone) -> None:
     refresh_silver(lake)
     refresh_gold(lake)
     rebuild_summaries(lake)
+
+
+def _run_gold_graph(lake: Lakehouse, tables: Sequence[GoldTable]) -> None:
+    def merge(table: GoldTable) -> None:
+        silver_feed(lake, table).start(partial(merge_and_log, lake, table)).awaitTermination()
+        if lake.merging.replay_orphans and isinstance(table, Fact):
+            replay_orphans(lake, table)
+
+    dimensions_first(lake.spark, tables, merge)

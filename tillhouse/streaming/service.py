@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-import time
-from collections.abc import Callable
-
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.session import scratch_folder
 from tillhouse.sources.landing import LandingZone
-from tillhouse.streaming.feeds import EVERY_MINUTE
-from tillhouse.streaming.layers import refresh_gold, start_cleaning, start_loading
-
-_HEALTH_CHECK_SECONDS = 5
+from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
+from tillhouse.streaming.layers import start_cleaning, start_loading, start_merging
 
 
 class Service:
@@ -29,7 +22,6 @@ class Service:
     def __init__(self, lake: Lakehouse, zone: LandingZone, every: str = EVERY_MINUTE) -> None:
         self.lake, self.zone, self.every = lake, zone, every
         self.queries: list[StreamingQuery] = []
-        self._gold_turn = threading.Lock()
 
     def __enter__(self) -> Service:
         self.lake.create()
@@ -38,7 +30,7 @@ class Service:
                 self.queries.append(start_loading(self.lake, self.zone, entity, self.every))
             for entity in ENTITIES:
                 self.queries.append(start_cleaning(self.lake, entity, self.every))
-            self.queries.append(self._on_every_tick(self._refresh_gold))
+            self.queries.append(start_merging(self.lake, every=self.every))
         except BaseException:
             self.stop()
             raise
@@ -49,41 +41,14 @@ class Service:
 
     def settle(self) -> None:
         """Wait until every file that has landed by now has reached gold."""
-        *layers, ticks = self.queries
-        for query in layers:
+        for query in self.queries:
             query.processAllAvailable()
-        self._refresh_gold()
-        if failure := ticks.exception():
-            raise failure
 
     def run_until_stopped(self) -> None:
-        """Block until a query ends, and raise its failure if it had one."""
-        queries = list(self.queries)
-        while all(query.isActive for query in queries):
-            time.sleep(_HEALTH_CHECK_SECONDS)
-        for query in queries:
-            if failure := query.exception():
-                raise failure
+        """Block until the queries are stopped, or one of them fails."""
+        await_all(self.queries)
 
     def stop(self) -> None:
         """Stop all queries. A micro-batch that this cuts short is repeated on the next start."""
-        with self._gold_turn:
-            running, self.queries = self.queries, []
-        for query in running:
-            query.stop()
-
-    def _refresh_gold(self) -> None:
-        with self._gold_turn:
-            if self.queries:
-                refresh_gold(self.lake)
-
-    def _on_every_tick(self, action: Callable[[], None]) -> StreamingQuery:
-        """Let Spark's trigger pace ``action``; the gold merges keep their own positions."""
-        spark = self.lake.spark
-        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        return (
-            ticks.writeStream.option("checkpointLocation", scratch_folder(spark, "ticks"))
-            .trigger(processingTime=self.every)
-            .foreachBatch(lambda *_: action())
-            .start()
-        )
+        while self.queries:
+            self.queries.pop(0).stop()
