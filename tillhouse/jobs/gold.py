@@ -70,7 +70,7 @@ def replay_orphans(lake: Lakehouse, fact: Fact) -> None:
     """
     stored, waiting = lake.gold(fact), lake.orphans(fact)
     inputs = [waiting, *map(lake.gold, fact.dimensions)]
-    label = "replay-" + "-".join(str(len(table.history())) for table in inputs)
+    label = "replay-" + "-".join(str(table.version()) for table in inputs)
     hopeful = waiting.read().dropna(subset=[d.business_key for d in fact.dimensions])
     keyed = facts.with_awaited_keys(fact, hopeful, lake.dimensions_of(fact))
     with cached(keyed.where(~facts.is_orphan(fact))) as ready:

@@ -107,17 +107,23 @@ class Lakehouse:
         """The files that were rolled back."""
         return self.table("rejected/withdrawn_files", columns(source_file=TEXT))
 
-    def tables(self) -> list[Table]:
-        """Every table that the layer jobs maintain."""
+    def append_only_tables(self) -> list[Table]:
+        """The tables that every run of a layer job adds a commit to, and that none rewrites."""
         return [
             *map(self.bronze, ENTITIES),
             *map(self.silver, ENTITIES),
-            *map(self.gold, GOLD_TABLES),
             self.merge_log(),
-            *map(self.summary, SUMMARIES),
             self.rejected_lines(),
             self.rejected_rows(),
+        ]
+
+    def tables(self) -> list[Table]:
+        """Every table that the layer jobs maintain."""
+        return [
+            *self.append_only_tables(),
+            *map(self.gold, GOLD_TABLES),
             *map(self.orphans, FACTS),
+            *map(self.summary, SUMMARIES),
             self.withdrawn_files(),
         ]
 
@@ -126,8 +132,18 @@ class Lakehouse:
         side_by_side(self.spark, Table.create, self.tables())
 
     def compact(self) -> None:
-        """Fold the small commits of each table that has many. No job may run meanwhile."""
-        side_by_side(self.spark, Table.compact, self.tables())
+        """Fold the small commits of the append-only tables; the layer jobs may run meanwhile.
+
+        The merges compact the gold tables themselves.
+        """
+        tables = self.append_only_tables()
+        if not self.merging.replay_orphans:
+            tables += map(self.orphans, FACTS)
+        side_by_side(self.spark, Table.compact, tables)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table consists of any more. The library never deletes them."""
+        return [folder for table in self.tables() for folder in table.obsolete_folders()]
 
     def register_views(self) -> None:
         """Offer the present rows of each table to ``spark.sql`` as ``<layer>_<table>``."""

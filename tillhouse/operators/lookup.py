@@ -16,8 +16,17 @@ _BYTES_PER_FIELD = 12
 
 def measured_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` in memory, found by one aggregate rather than estimated."""
+    return rows.agg(_total_bytes(rows)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if their measured size allows."""
+    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_BYTES else rows
+
+
+def _total_bytes(rows: DataFrame) -> Column:
     row_bytes = sum(map(_variable_bytes, rows.schema), F.lit(_BYTES_PER_FIELD * len(rows.schema)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.zeroifnull(F.sum(row_bytes))
 
 
 def _variable_bytes(field: StructField) -> Column | int:
@@ -63,12 +72,13 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     few enough to broadcast.
     """
     (key,) = keys.columns
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    wanted = Lookup(keys)
+    lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
 
     def narrowed(rows: DataFrame) -> DataFrame:
         in_range = rows.where(F.col(key).between(lowest, highest))
-        return wanted.matching(in_range) if wanted.is_small else in_range
+        if size > BROADCAST_BYTES:
+            return in_range
+        return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
 
     return narrowed
 

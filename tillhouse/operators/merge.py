@@ -1,7 +1,7 @@
-"""MERGE for plain Parquet: work out the rows that change, then lay them over the target.
+"""MERGE for plain Parquet.
 
-Keeping the two halves apart lets a job store only the changes, so that what a merge writes grows
-with the batch and not with the table.
+These functions give only the rows that a merge changes, so that what a job writes grows with the
+batch and not with the table.
 """
 
 from __future__ import annotations
@@ -76,12 +76,6 @@ def merge_changes(
     )
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``target`` with every changed row in place of the row of the same key."""
-    untouched = target.join(changes.select(key), key, "left_anti")
-    return changes.select(*target.columns).unionByName(untouched)
-
-
 def refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`AmbiguousMerge` if two source rows share the same non-null ``keys``."""
     repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1)

@@ -33,6 +33,8 @@ from tillhouse.schemas import PRICE, REAL
 
 FILLED_ID_PREFIX = "UNKNOWN_"
 SUPERSEDED = "superseded"
+# The run number of rows that no stream cleaned. It comes before those of all incremental runs.
+ONE_SHOT = -1
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,10 @@ _RULES = {
 
 
 def clean(
-    entity: Entity, bronze: DataFrame, options: CleaningOptions = DEFAULT_CLEANING, run_no: int = 0
+    entity: Entity,
+    bronze: DataFrame,
+    options: CleaningOptions = DEFAULT_CLEANING,
+    run_no: int = ONE_SHOT,
 ) -> DataFrame:
     """The silver rows of ``bronze``: per batch and id, the newest valid row, tidied.
 
@@ -200,7 +205,7 @@ def first_build(entity: Entity, bronze: DataFrame) -> DataFrame:
             **{name: parse_double(F.col(name)) for name in numbers},
             entity.id_column: F.coalesce(entity.id_column, filled_id),
             "bronze_rows": F.lit(1).cast("bigint"),
-            "run_no": F.lit(0).cast("bigint"),
+            "run_no": F.lit(ONE_SHOT).cast("bigint"),
         }
     )
     return typed.select(*entity.silver_schema.names)

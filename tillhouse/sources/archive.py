@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from calendar import timegm
+from collections.abc import Iterator
+from datetime import date
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import Folder
-from tillhouse.sources.landing import SECONDS_PER_DAY, LandingZone
+from tillhouse.sources.landing import LandingZone
 
 LINES_PER_PIECE = 250_000
 
@@ -32,31 +37,27 @@ class RestoredZone(LandingZone):
     ``~2~name`` and so on.
     """
 
-    def restore(self, archive: DataFrame) -> None:
-        """Land the archive's files. Those that are there already stay as they are.
+    def restore(self, archive: DataFrame) -> list[date]:
+        """Land all the archive's files, and return their load dates."""
+        return list(self.deliveries(archive))
 
-        Executors write the lines. As in Spark's own job commit, one rename per file remains.
+    def deliveries(self, archive: DataFrame) -> Iterator[date]:
+        """Land the archive's files one load date after another, and yield each when it is done.
+
+        Files that are there already stay as they are. Executors write the lines; as in Spark's
+        own job commit, one rename per file remains.
         """
         folder, draft = Folder(archive.sparkSession, self.root), f"_drafts/{uuid.uuid4().hex}"
-        pieces = archive.withColumn(
-            "piece", F.floor((F.col("line_no") - 1) / LINES_PER_PIECE)
-        ).withColumn("piece_id", F.concat_ws("-", F.md5("source_file"), "piece"))
-        (
-            pieces.repartition("piece_id")
-            .sortWithinPartitions("piece_id", "line_no")
-            .select("piece_id", "line_text")
-            .write.partitionBy("piece_id")
-            .option("maxRecordsPerFile", 0)
-            .text(f"{folder.path}/{draft}", compression="none")
-        )
-        catalogue = pieces.select("piece_id", "source_file", "piece", F.unix_date("load_date"))
-        for piece_id, source_file, piece, day in catalogue.distinct().toLocalIterator():
-            name = _stored_name(source_file, piece)
-            if not folder.exists(name):
-                written = f"{draft}/piece_id={piece_id}"
-                (part,) = folder.names_in(written)
-                folder.set_modified(f"{written}/{part}", day * SECONDS_PER_DAY)
-                folder.publish(f"{written}/{part}", name)
+        catalogue = _write_pieces(archive, f"{folder.path}/{draft}").orderBy("load_date")
+        for day, pieces in groupby(catalogue.toLocalIterator(), attrgetter("load_date")):
+            for piece in pieces:
+                name = _stored_name(piece.source_file, piece.piece_no)
+                if not folder.exists(name):
+                    written = f"{draft}/piece_id={piece.piece_id}"
+                    (part,) = folder.names_in(written)
+                    folder.set_modified(f"{written}/{part}", timegm(day.timetuple()))
+                    folder.publish(f"{written}/{part}", name)
+            yield day
 
     def _source_file(self, path: Column) -> Column:
         whole_file = F.regexp_replace(path, r"~\d+~", "")
@@ -66,8 +67,24 @@ class RestoredZone(LandingZone):
         return super()._in_first_split() & ~F.col("_metadata.file_name").startswith("~")
 
 
-def _stored_name(source_file: str, piece: int) -> str:
+def _write_pieces(archive: DataFrame, path: str) -> DataFrame:
+    """Write each piece of each file to a folder of its own, and return one row per piece."""
+    lines = archive.withColumn("piece_no", F.floor((F.col("line_no") - 1) / LINES_PER_PIECE))
+    piece_id = F.concat_ws("-", F.md5("source_file"), "piece_no").alias("piece_id")
+    (
+        lines.select(piece_id, "line_no", "line_text")
+        .repartition("piece_id")
+        .sortWithinPartitions("piece_id", "line_no")
+        .drop("line_no")
+        .write.partitionBy("piece_id")
+        .option("maxRecordsPerFile", 0)
+        .text(path, compression="none")
+    )
+    return lines.select("source_file", "piece_no", "load_date").distinct().select("*", piece_id)
+
+
+def _stored_name(source_file: str, piece_no: int) -> str:
     encoded = _UNSAFE.sub(lambda hit: "%" + hit[0].encode().hex("%"), source_file)
     safe = _TOO_LONG.sub(r"\g<0>@/@", encoded)
     parent, slash, name = safe.rpartition("/")
-    return f"{parent}{slash}~{piece}~{name}" if piece else safe
+    return f"{parent}{slash}~{piece_no}~{name}" if piece_no else safe

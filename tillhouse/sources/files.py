@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
@@ -30,7 +32,11 @@ class Folder:
         if not self.exists(name):
             return []
         entries = self._system.listStatus(self._locate(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetched as the one text "{path,path}", as a call per entry is slow for long listings.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = f"{paths[0].getParent().toString()}/" if listing else "/"
+        return sorted(f",{listing}".split(f",{parent}")[1:])
 
     def bytes_in(self, name: str) -> int:
         return self._system.getContentSummary(self._locate(name)).getLength()

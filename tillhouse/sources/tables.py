@@ -3,15 +3,16 @@
 Spark's ``overwrite`` deletes a table before it writes, and its ``append`` doubles the rows of a
 retried job. So Spark writes each change to a draft folder, and one rename makes it a commit::
 
-    appended/00000000.run-0/     new rows; streams watch this folder
-    rewritten/00000001.rollback/ stands in for all earlier commits but those listed in its _kept
-    schema/007.json              the declared columns, one file per width
+    appended/00000000.run-0/      new rows; streams watch this folder
+    rewritten/00000001.rewritten/ stands in for the commits that its _replaces file lists
+    schema/007.json               the declared columns, one file per width
 
 A commit carries its writer's label, such as the number of a micro-batch. A second write under the
 same label does nothing, which is what makes a retried job harmless. No file is ever changed or
 removed, so a DataFrame keeps showing the table as it was when it was read.
 
-Several jobs may append to a table at once. Any other write needs the table to itself.
+Any number of jobs may append to a :class:`Table` while one other job rewrites it. A
+:class:`KeyedTable` takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,16 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.lookup import Lookup, key_filter
-from tillhouse.operators.merge import apply_changes
+from tillhouse.operators.lookup import Lookup, broadcast_if_small, key_filter
+from tillhouse.operators.merge import UPDATE
 from tillhouse.schemas import columns
 from tillhouse.sources.files import Folder
 
 APPENDED, REWRITTEN = "appended", "rewritten"
-SMALL_TABLE_BYTES = 128 * 2**20
 COMMITS_BEFORE_COMPACTION = 16
+# Up to these sizes on disk, Spark broadcasts rows by itself, or shuffles them in no time.
+TINY_BYTES, SMALL_BYTES = 8 * 2**20, 128 * 2**20
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -98,21 +99,25 @@ class Table:
         self.create()
 
     def history(self) -> list[Commit]:
-        """Every commit ever made, oldest first."""
+        """All commits, live or replaced, oldest first."""
         return sorted(
             Commit(int(name.partition(".")[0]), name.partition(".")[2], kind)
-            for kind in (APPENDED, REWRITTEN)
+            for kind in (REWRITTEN, APPENDED)
             for name in self._folder.names_in(kind)
         )
 
+    def version(self) -> int:
+        """A number that starts at 0 and grows with every commit."""
+        return max((commit.number + 1 for commit in self.history()), default=0)
+
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
         history = self.history()
-        rewrites = [commit for commit in history if commit.kind == REWRITTEN]
-        if not rewrites:
-            return history
-        kept = set(self._folder.read_text(f"{rewrites[-1].folder}/_kept").splitlines())
-        return [commit for commit in history if commit >= rewrites[-1] or commit.name in kept]
+        return sorted(set(history) - self._replaced(history))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced commits, which only earlier readers and lagging streams need."""
+        return [f"{self.path}/{commit.folder}" for commit in sorted(self._replaced(self.history()))]
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
@@ -124,7 +129,7 @@ class Table:
         A batch that is joined to these does not make Spark shuffle the whole of a large table.
         """
         commits = self.live_commits()
-        is_large = sum(self._sizes(commits)) > SMALL_TABLE_BYTES
+        is_large = sum(self._sizes(commits)) > SMALL_BYTES
         return self._rows_of(commits, key_filter(keys) if is_large else _all)
 
     def stream(self) -> DataFrame:
@@ -139,7 +144,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        return self._commit(rows, REWRITTEN, label)
+        return self._commit(rows, REWRITTEN, label, replaces=self.history())
 
     def delete_where(self, condition: Column, replacement: DataFrame | None = None) -> None:
         """Remove the rows for which ``condition`` is true and add ``replacement``, in one step."""
@@ -165,8 +170,16 @@ class Table:
         sizes, start = self._sizes(commits), 0
         while start < len(commits) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        rows = self._rows_of(commits[start:]).hint("rebalance")
-        self._commit(rows, REWRITTEN, kept=commits[:start])
+        folded = commits[start:]
+        self._commit(self._arranged(self._rows_of(folded)), REWRITTEN, replaces=folded)
+
+    def _replaced(self, history: list[Commit]) -> set[Commit]:
+        """Each rewrite also lists what earlier ones replaced, so only the last must be read."""
+        rewrites = [commit for commit in history if commit.kind == REWRITTEN]
+        if not rewrites:
+            return set()
+        names = set(self._folder.read_text(f"{rewrites[-1].folder}/_replaces").splitlines())
+        return {commit for commit in history if commit.name in names}
 
     def _sizes(self, commits: Sequence[Commit]) -> list[int]:
         return [self._folder.bytes_in(commit.folder) for commit in commits]
@@ -177,31 +190,38 @@ class Table:
         folders = (f"{self.path}/{commit.folder}" for commit in commits)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _located(self, commits: Sequence[Commit]) -> DataFrame:
+        """The stored rows, each with the name of the ``_commit`` that it lies in."""
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return self._scan(commits).withColumn("_commit", F.substring_index(folder_and_file, "/", 1))
+
     def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
         return wanted(self._scan(commits))
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _holding(self, commits: list[Commit], chosen: RowFilter) -> list[Commit]:
+        if not commits:
+            return []
+        found = chosen(self._located(commits)).select("_commit").distinct()
+        names = {name for (name,) in found.collect()}
+        return [commit for commit in commits if commit.name in names]
+
+    def _to_rewrite(self, commits: list[Commit], doomed: RowFilter) -> list[Commit]:
+        return self._holding(commits, doomed)
+
     def _delete(
         self, doomed: RowFilter, spared: RowFilter, replacement: DataFrame | None = None
     ) -> None:
         """Rewrite only the commits that hold a doomed row."""
-        commits = self.live_commits()
-        touched = self._to_rewrite(commits, self._holding(commits, doomed))
+        touched = self._to_rewrite(self.live_commits(), doomed)
         if not touched and replacement is None:
             return
         rows = spared(self._rows_of(touched))
         if replacement is not None:
             rows = rows.unionByName(self._checked(replacement))
-        self._commit(rows, REWRITTEN, kept=sorted(set(commits) - set(touched)))
-
-    def _holding(self, commits: list[Commit], chosen: RowFilter) -> list[Commit]:
-        if not commits:
-            return []
-        located = self._scan(commits).withColumn("_commit", _commit_name())
-        names = {name for (name,) in chosen(located).select("_commit").distinct().collect()}
-        return [commit for commit in commits if commit.name in names]
-
-    def _to_rewrite(self, commits: list[Commit], holding: list[Commit]) -> list[Commit]:
-        return holding
+        self._commit(rows, REWRITTEN, replaces=touched)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         declared, given = _layout(self.schema), _layout(rows.schema)
@@ -210,24 +230,28 @@ class Table:
         return rows if declared == given else rows.select(*self.schema.names)
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str | None = None, kept: Sequence[Commit] = ()
+        self, rows: DataFrame, kind: str, label: str | None = None, replaces: Sequence[Commit] = ()
     ) -> DataFrame:
-        rows = self._checked(rows)
-        if label and (done := [commit for commit in self.history() if commit.label == label]):
+        rows, history = self._checked(rows), self.history()
+        if done := [commit for commit in history if commit.label == label]:
             return self._scan(done)
         self.create()
         draft = _new_draft()
         rows.write.parquet(f"{self.path}/{draft}")
         if kind == REWRITTEN:
-            self._folder.write_text(f"{draft}/_kept", "\n".join(commit.name for commit in kept))
-        number = max((commit.number + 1 for commit in self.history()), default=0)
-        commit = Commit(number, label or kind, kind)
+            names = sorted(commit.name for commit in {*replaces, *self._replaced(history)})
+            self._folder.write_text(f"{draft}/_replaces", "\n".join(names))
+        commit = Commit(self.version(), label or kind, kind)
         self._folder.publish(draft, commit.folder)
         return self._scan([commit])
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert stores only its own rows, and the newest count."""
+    """A table with one row per key, to which a merge adds only the rows that it changes.
+
+    Their ``change_type`` column must tell the updates from the inserts. Reading hides the versions
+    that were updated since, which takes no shuffle while those keys are few enough to broadcast.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
         super().__init__(spark, path, schema)
@@ -239,21 +263,31 @@ class KeyedTable(Table):
         return self.append(changes, label)
 
     def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
-        """The oldest commit, which compaction keeps the largest, is filtered but not regrouped.
-
-        ``wanted`` may only look at the key, and so applies before the versions are compared.
-        """
-        oldest, later = wanted(self._scan(commits[:1])), commits[1:]
-        if not later:
-            return oldest
-        changes = wanted(self._scan(later).withColumn("_commit", _commit_name()))
-        if len(later) > 1:
-            changes = greatest_per_key(changes, [self.key], ["_commit"])
-        return apply_changes(oldest, changes, self.key)
-
-    def _to_rewrite(self, commits: list[Commit], holding: list[Commit]) -> list[Commit]:
-        """A rewrite becomes the newest commit, so it must take in all later versions as well."""
-        return commits[commits.index(holding[0]) :] if holding else []
+        """``wanted`` may only look at the key, and so applies before versions are compared."""
+        if len(commits) < 2:
+            return super()._rows_of(commits, wanted)
+        later = commits[1:]
+        updates = wanted(self._located(later).where(F.col("change_type") == UPDATE))
+        updates = updates.select(self.key, "_commit").toDF("_updated_key", "_updated_in")
+        # Catalyst goes by the size of the files, of which the updated keys are a small part.
+        if sum(self._sizes(later)) > TINY_BYTES:
+            updates = broadcast_if_small(updates)
+        is_stale = F.expr(f"`{self.key}` = _updated_key AND _commit < _updated_in")
+        return wanted(self._located(commits)).join(updates, is_stale, "left_anti").drop("_commit")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """In key order, so that later merges can skip files by the range of their keys."""
+        return rows.orderBy(self.key)
+
+    def _to_rewrite(self, commits: list[Commit], doomed: RowFilter) -> list[Commit]:
+        """All commits from a doomed key's first version on, lest an older one show again."""
+        holding = self._holding(commits, doomed)
+        if not holding:
+            return []
+        keys = doomed(self._scan(holding)).select(self.key)
+        older = commits[: commits.index(holding[0])]
+        first, *_ = self._holding(older, lambda rows: rows.join(keys, self.key, "semi")) or holding
+        return commits[commits.index(first) :]
 
 
 def _layout(schema: StructType) -> list[str]:
@@ -262,8 +296,3 @@ def _layout(schema: StructType) -> list[str]:
 
 def _new_draft() -> str:
     return f"drafts/{uuid.uuid4().hex}"
-
-
-def _commit_name() -> Column:
-    """The name of the commit that a scanned row lies in."""
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

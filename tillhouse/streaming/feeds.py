@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,28 +21,36 @@ EVERY_MINUTE = "1 minute"
 
 BatchJob = Callable[[DataFrame, int], object]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
-    """The streaming ``rows`` that the job called ``consumer`` has not seen yet."""
+    """The streaming ``rows`` that the job called ``consumer`` has not seen yet.
+
+    With ``skips_withdrawn``, rows that were rolled back before the job got to them are left out.
+    """
 
     lake: Lakehouse
     consumer: str
     rows: DataFrame
+    skips_withdrawn: bool = True
 
     def start(self, job: BatchJob, every: str | None = None) -> StreamingQuery:
         """Call ``job(rows, run_no)`` with new rows at the interval ``every``, or until caught up.
 
-        The job is not called without rows, and never sees those of a withdrawn file. After a
-        failure it gets the same rows under the same number, which it uses to label its writes.
+        The job is not called without rows. After a failure it gets the same rows under the same
+        number, which it uses to label its writes.
         """
 
         def run(rows: DataFrame, run_no: int) -> None:
             withdrawn = self.lake.withdrawn_files()
-            if withdrawn.history():
+            if self.skips_withdrawn and withdrawn.history():
                 rows = Lookup(withdrawn.read()).not_matching(rows)
             if not rows.isEmpty():
+                started = time.monotonic()
                 job(rows, run_no)
+                log.info("%s run %d took %.1f s", self.consumer, run_no, time.monotonic() - started)
 
         position = self.lake.position(self.consumer)
         trigger = {"processingTime": every} if every else {"availableNow": True}

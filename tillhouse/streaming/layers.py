@@ -27,7 +27,8 @@ def start_loading(
     lake: Lakehouse, zone: LandingZone, entity: Entity, every: str | None = None
 ) -> StreamingQuery:
     """Load the entity's landed files into bronze, each path once."""
-    feed = Feed(lake, f"bronze/{entity.name}", zone.stream(lake.spark, entity))
+    lines = zone.stream(lake.spark, entity)
+    feed = Feed(lake, f"bronze/{entity.name}", lines, skips_withdrawn=False)
     return feed.start(partial(load_lines, lake, zone, entity), every)
 
 
