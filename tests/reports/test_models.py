@@ -1,0 +1,63 @@
+"""The models on a few hand-made sales, including odd ones."""
+
+import math
+from datetime import datetime, timedelta
+
+import pytest
+
+from tests.support import APR, MAY, bag, frame, sale, silver
+from tillhouse.entities import SALES_HEADER
+from tillhouse.learning.forecast import forecast_store_sales
+from tillhouse.learning.lapse import lapse_scores
+from tillhouse.learning.recommendations import recommend
+from tillhouse.learning.segments import learn_segments
+
+IN_MARCH = datetime(2025, 3, 1)
+ODD_SALES = (
+    sale("undated", MAY),
+    sale("wrong clock", MAY, transaction_timestamp=datetime(1970, 1, 1), store_id="S9"),
+    sale("no ids", MAY, transaction_timestamp=IN_MARCH, customer_id=None, store_id=None),
+)
+
+
+def on_day(days_from_cutoff, buyer=1, **values):
+    moment = datetime(2025, 4, 1, 12) + timedelta(days_from_cutoff)
+    name = f"{buyer} on {days_from_cutoff}"
+    return sale(name, MAY, customer_id=f"C{buyer}", transaction_timestamp=moment, **values)
+
+
+def test_the_forecast_continues_steady_sales_and_never_sees_the_future():
+    past = [on_day(day) for day in range(-70, 0)]
+    headers = silver(SALES_HEADER, *ODD_SALES, *past, on_day(0, total_amount=10**6))
+    days = sorted(forecast_store_sales(headers, APR, horizon_days=7).collect())
+    assert [day.actual_revenue for day in days] == [10**6] + [0] * 6
+    assert [day.forecast_revenue for day in days] == pytest.approx([10] * 7, rel=0.05)
+
+
+def test_the_forecast_is_finite_when_there_were_only_returns():
+    days = forecast_store_sales(silver(SALES_HEADER, on_day(-3, total_amount=-5)), APR).collect()
+    assert len(days) == 28 and all(math.isfinite(day.forecast_revenue) for day in days)
+
+
+def test_lapse_scores_rise_with_absence_and_never_see_the_future():
+    loyal = [on_day(day, buyer) for buyer in range(5) for day in range(-84, 0, 7)]
+    gone = [on_day(-60 - buyer, buyer) for buyer in range(5, 10)]
+    future = [on_day(27, 0), on_day(28, 1), on_day(0, 99)]
+    scored = lapse_scores(silver(SALES_HEADER, *ODD_SALES, *loyal, *gone, *future), APR)
+    customers = sorted(scored.collect())
+    assert [customer.lapsed for customer in customers] == [False] + [True] * 9
+    assert customers[0].lapse_score == pytest.approx(customers[1].lapse_score)
+    assert [customer.lapse_score > 0.5 for customer in customers] == [False] * 5 + [True] * 5
+
+
+def test_equal_customers_share_a_segment_even_if_there_are_few():
+    rows = [("a", 1, 1, -5.0), ("b", 1, 1, 0.0), ("c", 1, 90, 1e9)]
+    behaviour = frame("name string, recency_days int, frequency long, monetary double", *rows)
+    segments = dict(learn_segments(behaviour).select("name", "segment").collect())
+    assert segments["a"] == segments["b"] != segments["c"]
+
+
+def test_a_customer_with_few_candidates_gets_them_all():
+    bought = ["a1", "a1", "b1", "b3", "c1", "c2", "c3"]
+    purchases = frame("clean_customer_id string, clean_product_id string", *map(tuple, bought))
+    assert bag(recommend(purchases)) == bag([("a", 1, "3"), ("a", 2, "2"), ("b", 1, "2")])

@@ -24,6 +24,12 @@ def is_blank(text: Column | str) -> Column:
     return unpadded(text) == ""
 
 
+def percent_decoded(path: Column) -> Column:
+    """A path from a URI as plain text. Unlike in a query string, a plus stands for itself."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
+
+
 def title_case(text: Column | str, delimiters: str = WORD_DELIMITERS) -> Column:
     """Capitalise each word: ``o'kel-VAR`` gives ``O'kel-Var``.
 

@@ -16,6 +16,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import percent_decoded
 from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import LandingZone
 
@@ -60,8 +61,9 @@ class RestoredZone(LandingZone):
             yield day
 
     def _source_file(self, path: Column) -> Column:
-        whole_file = F.regexp_replace(path, r"~\d+~", "")
-        return F.url_decode(F.replace(whole_file, F.lit("@/@")))
+        is_altered = path.contains("~") | path.contains("@") | path.contains("%")
+        original = percent_decoded(F.regexp_replace(path, r"@/(~\d+~)?@|~\d+~", ""))
+        return F.when(is_altered, original).otherwise(path)
 
     def _in_first_split(self) -> Column:
         return super()._in_first_split() & ~F.col("_metadata.file_name").startswith("~")

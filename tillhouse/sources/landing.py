@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
+from tillhouse.functions.text import percent_decoded
 from tillhouse.sources.files import Folder
 from tillhouse.sources.formats import CsvFormat, JsonFormat
 
@@ -63,12 +64,11 @@ class LandingZone:
         root = Folder(text.sparkSession, self.root).uri_path().rstrip("/") + "/"
         uri = F.col("_metadata.file_path")
         path_start = F.call_function("locate", F.lit(root), uri, F.instr(uri, "://") + 3)
-        below_root = F.substr(uri, path_start + len(root))
-        path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        path = percent_decoded(F.substr(uri, path_start + len(root)))
         landed = F.floor(F.unix_seconds("_metadata.file_modification_time") / SECONDS_PER_DAY)
-        return text.select(
+        return text.withColumn("path", path).select(
             F.col("value").alias("line_text"),
-            self._source_file(path).alias("source_file"),
+            self._source_file(F.col("path")).alias("source_file"),
             F.date_from_unix_date(landed.cast("int")).alias("load_date"),
             self._in_first_split().alias("in_first_split"),
         )
