@@ -13,6 +13,9 @@ from tillhouse.sources.files import Folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny jobs are over before an optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

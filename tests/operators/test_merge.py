@@ -32,7 +32,7 @@ def test_a_matched_row_that_fails_the_condition_stays_as_it_is():
 def test_the_net_effect_takes_the_first_insert_and_the_last_update():
     batches = frame(f"{SOURCE}, day int", ("a", 9, "z", 2), ("a", 1, "m", 1), ("a", None, "a", 3))
     net = merge.net_effect(batches, "key", F.col("day"), insert_only=["file"])
-    assert bag(net) == bag([("a", None, "m", 3)])
+    assert bag(net) == bag([("a", None, "m", 3, 3)])
 
 
 def test_repeated_source_keys_are_refused_unless_null():

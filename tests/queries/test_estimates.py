@@ -21,19 +21,11 @@ def history(request, tmp_path):
 @pytest.fixture
 def exactly(history):
     database = connect(history)
-    database.sql("CREATE MACRO clean(id, n) AS lpad(regexp_replace(id, '\\D', '', 'g'), n, '0')")
-    return lambda sql: database.execute(sql).fetchall()
+    return lambda name: database.sql(statement(name)).fetchall()
 
 
 def test_distinct_counts_are_within_five_percent(spark, history, exactly):
-    counts = exactly("""
-        SELECT if(grouping(store) = 0, 'store', 'chain'), month, store,
-               count(DISTINCT transaction_id), count(DISTINCT clean(customer_id, 6))
-        FROM (SELECT *, date_trunc('month', transaction_timestamp)::DATE AS month,
-                     clean(store_id, 4) AS store
-              FROM bronze_sales_header WHERE transaction_id IS NOT NULL)
-        GROUP BY GROUPING SETS ((month, store), (month))
-    """)
+    counts = exactly("exact_distinct_sales")
     rows = reports.approx_distinct_sales(spark, str(history)).collect()
     estimates = {row[:3]: row[3:] for row in rows}
     assert len(rows) == len(counts)
@@ -42,12 +34,11 @@ def test_distinct_counts_are_within_five_percent(spark, history, exactly):
 
 
 def test_quantiles_are_real_amounts_of_about_the_right_rank(spark, history, exactly):
-    sales = f"({statement('latest_sales_header')}) WHERE total_amount IS NOT NULL"
-    stores = dict(exactly(f"SELECT clean_store_id, list(total_amount) FROM {sales} GROUP BY 1"))
+    stores = dict(exactly("order_values_per_store"))
     rows = reports.approx_order_value_quantiles(spark, str(history)).collect()
     assert len(rows) == len(stores)
     for store, size, *estimates in rows:
-        amounts = sorted(stores[store])
+        amounts = stores[store]
         assert size == len(amounts) and estimates == sorted(estimates)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in amounts
@@ -56,8 +47,7 @@ def test_quantiles_are_real_amounts_of_about_the_right_rank(spark, history, exac
 
 
 def test_best_sellers_include_all_frequent_and_no_rare_products(spark, history, exactly):
-    lines = "bronze_line_items WHERE product_id IS NOT NULL"
-    counts = dict(exactly(f"SELECT clean(product_id, 6), count(*) FROM {lines} GROUP BY 1"))
+    counts = dict(exactly("lines_per_product"))
     total = sum(counts.values())
     rows = reports.approx_best_sellers(spark, str(history)).collect()
     assert {p for p, count in counts.items() if count >= total * 0.005} <= {row[0] for row in rows}

@@ -34,6 +34,13 @@ def test_the_forecast_continues_steady_sales_and_never_sees_the_future():
     assert [day.forecast_revenue for day in days] == pytest.approx([10] * 7, rel=0.05)
 
 
+def test_the_forecast_follows_a_trend_but_not_a_freak_order():
+    growing = [on_day(day, total_amount=100 + day // 7) for day in range(-140, 0)]
+    headers = silver(SALES_HEADER, *growing, on_day(-2, buyer=2, total_amount=10**9))
+    forecast = forecast_store_sales(headers, APR, horizon_days=14).collect()
+    assert sum(day.forecast_revenue for day in forecast) == pytest.approx(7 * 100 + 7 * 101)
+
+
 def test_the_forecast_is_finite_when_there_were_only_returns():
     days = forecast_store_sales(silver(SALES_HEADER, on_day(-3, total_amount=-5)), APR).collect()
     assert len(days) == 28 and all(math.isfinite(day.forecast_revenue) for day in days)

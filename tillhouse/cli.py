@@ -11,14 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.backfill import backfill
+from tillhouse.jobs.bronze import adopt_history
 from tillhouse.jobs.rollback import roll_back
+from tillhouse.jobs.silver import compact_latest
 from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.plans.facts import FACTS
 from tillhouse.quality.landing import audit_files
 from tillhouse.queries import learning, quality, reports
-from tillhouse.queries.replay import Replay
-from tillhouse.session import build_session
+from tillhouse.session import build_session, side_by_side
 from tillhouse.settings import Settings
+from tillhouse.sources.history import History
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming import layers
 from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
@@ -75,6 +78,10 @@ class Commands:
         """Rebuild the six summary tables from silver."""
         rebuild_summaries(self.lake, latest_only=latest_only)
 
+    def dedupe(self) -> None:
+        """Rebuild the tables that hold only the last delivery of each header and line."""
+        side_by_side(self.lake.spark, lambda fact: compact_latest(self.lake, fact.entity), FACTS)
+
     def follow(self, name: str, every: str | None) -> DataFrame:
         """Bring a live result up to date from the new rows alone."""
         result = LIVE_RESULTS[name](self.lake)
@@ -83,17 +90,17 @@ class Commands:
 
     def adopt(self, history: str) -> None:
         """Start bronze from the tables that another system has exported."""
-        Replay(self.lake.spark, history).fill_bronze(self.lake)
+        adopt_history(self.lake, History(self.lake.spark, history))
 
     def backfill(self) -> DataFrame:
         """Replace silver, gold and the summaries from all of bronze, as one batch."""
         backfill(self.lake)
         return control_totals(self.lake)
 
-    def rollback(self, files: Sequence[str]) -> DataFrame:
+    def rollback(self, files: Sequence[str], reclean: bool) -> DataFrame:
         """Take the rows of faulty files out of bronze, silver and the facts."""
         requests = self.lake.spark.createDataFrame(list(zip(files)), "source_file string")
-        return roll_back(self.lake, requests)
+        return roll_back(self.lake, requests, reclean)
 
     def audit(self) -> DataFrame:
         """Check the landed files for wrong folders, endings, headers and widths."""
@@ -137,12 +144,15 @@ def build_parser() -> argparse.ArgumentParser:
         add(layer).add_argument("--every", help=interval)
     summarize = add(Commands.summarize)
     summarize.add_argument("--latest-only", action="store_true", help="count re-sent records once")
+    add(Commands.dedupe)
     follow = add(Commands.follow)
     follow.add_argument("name", choices=LIVE_RESULTS)
     follow.add_argument("--every", help=interval)
     add(Commands.adopt).add_argument("history", help="a folder of bronze_<entity>.parquet tables")
     add(Commands.backfill)
-    add(Commands.rollback).add_argument("files", nargs="+", help="paths below the landing folder")
+    rollback = add(Commands.rollback)
+    rollback.add_argument("files", nargs="+", help="paths below the landing folder")
+    rollback.add_argument("--reclean", action="store_true", help="bring back superseded rows")
     add(Commands.audit)
     add(Commands.compact)
     add(Commands.report).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")

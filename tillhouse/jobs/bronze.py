@@ -1,13 +1,16 @@
-"""Landed lines into bronze."""
+"""Landed lines and exported tables into bronze."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
+from tillhouse.entities import ENTITIES, Entity
 from tillhouse.lakehouse import REJECTED_LINES, Lakehouse
-from tillhouse.session import cached
+from tillhouse.session import cached, side_by_side
+from tillhouse.sources.history import History
 from tillhouse.sources.landing import LandingZone
 
 
@@ -22,3 +25,12 @@ def load_lines(
         bad = parsed.where(is_bad).withColumn("entity", F.lit(entity.name))
         lake.bronze(entity).append(good, f"load-{run_no}")
         lake.rejected_lines().append(bad.select(*REJECTED_LINES.names), f"{entity.name}-{run_no}")
+
+
+def adopt_history(lake: Lakehouse, history: History, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Append the bronze tables of another system. A lakehouse does this only once."""
+
+    def adopt(entity: Entity) -> None:
+        lake.bronze(entity).append(history.bronze(entity), "history")
+
+    side_by_side(lake.spark, adopt, entities)

@@ -121,6 +121,7 @@ class Lakehouse:
         """Every table that the layer jobs maintain."""
         return [
             *self.append_only_tables(),
+            *(self.latest(fact.entity) for fact in FACTS),
             *map(self.gold, GOLD_TABLES),
             *map(self.orphans, FACTS),
             *map(self.summary, SUMMARIES),

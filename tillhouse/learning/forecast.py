@@ -1,13 +1,14 @@
-"""Daily revenue per store, forecast as chain level times store share times weekday share.
+"""Daily revenue per store, forecast as chain trend times store share times weekday share.
 
-One store's day is mostly noise, so the level and the weekday pattern are learned from the whole
+One store's day is mostly noise, so the trend and the weekday pattern are learned from the whole
 chain. Only a few chain-wide numbers leave the cluster.
 """
 
 from __future__ import annotations
 
-import statistics
 from datetime import date
+from itertools import combinations
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillhouse.functions.sales import money_or_zero, money_sum
 from tillhouse.reports.customers import plausible_sales
 from tillhouse.session import materialize
 
-LEVEL_WEEKS = 8
+TREND_WEEKS, MIN_TREND_WEEKS = 26, 12
 HALF_LIFE_DAYS = 90
 BULK_ORDER_QUANTILE = 0.995
 
@@ -41,9 +42,9 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     weekdays = dict(training.groupBy(F.weekday("sales_date")).agg(weight).collect())
 
     total = sum(weekdays.values()) or 1.0
-    level = _weekly_level(training)
-    chain_by_weekday = [level * weekdays.get(weekday, 0.0) / total for weekday in range(7)]
-    chain = F.get(F.lit(chain_by_weekday), F.weekday("sales_date"))
+    shares = F.lit([weekdays.get(weekday, 0.0) / total for weekday in range(7)])
+    level, growth = _weekly_trend(training)
+    chain = (level + growth * F.floor(-age / 7)) * F.get(shares, F.weekday("sales_date"))
 
     days = F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), horizon_days - 1))
     later = sales.where(F.col("sales_date") >= cutoff)
@@ -59,8 +60,16 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     )
 
 
-def _weekly_level(training: DataFrame) -> float:
-    """The median revenue of the last weeks with sales, which one freak week does not move."""
-    weeks = training.groupBy(F.ceil(F.col("age") / 7).alias("weeks_ago")).sum("total_amount")
-    recent = [float(revenue) for _, revenue in weeks.orderBy("weeks_ago").take(LEVEL_WEEKS)]
-    return statistics.median(recent) if recent else 0.0
+def _weekly_trend(training: DataFrame) -> tuple[float, float]:
+    """The chain's expected revenue in the week from the cutoff, and its growth per week.
+
+    This is the Theil-Sen line through the last weeks with sales, which a freak week does not move.
+    A short history gives a flat line.
+    """
+    weeks = training.groupBy(F.floor(-F.col("age") / 7).alias("week")).sum("total_amount")
+    last = {week: float(total) for week, total in weeks.orderBy(F.desc("week")).take(TREND_WEEKS)}
+    if not last:
+        return 0.0, 0.0
+    slopes = [(last[a] - last[b]) / (a - b) for a, b in combinations(last, 2)]
+    growth = median(slopes) if len(last) >= MIN_TREND_WEEKS else 0.0
+    return median(total - growth * week for week, total in last.items()), growth

@@ -75,7 +75,10 @@ def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
 
 
 def _rankings(bought: DataFrame, tastes: int, population: int) -> DataFrame:
-    """Every product's ``place`` in every taste, by its buyers there and in the whole chain."""
+    """Every product's ``place`` in every taste, by its buyers there and in the whole chain.
+
+    A ranking has one short row per clean product id, so it does not grow with the purchases.
+    """
     buyers = (
         bought.groupBy(_PRODUCT, "taste")
         .count()

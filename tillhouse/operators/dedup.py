@@ -19,16 +19,6 @@ def newest_first(column: str, null_wins: bool = True) -> Order:
     return [F.isnull(column), column] if null_wins else [column]
 
 
-def ranked_row(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
-    """A struct of all columns but ``keys`` that compares in the ranking order."""
-    named = {*keys, *(term for term in order if isinstance(term, str))}
-    leading = [
-        term if isinstance(term, str) else term.alias(f"_order_{place}")
-        for place, term in enumerate(order)
-    ]
-    return F.struct(*leading, *(name for name in rows.columns if name not in named))
-
-
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order = (), count_as: str | None = None
 ) -> DataFrame:
@@ -39,7 +29,7 @@ def greatest_per_key(
     """
     counted = [count_as] if count_as else []
     winners = rows.groupBy(*keys).agg(
-        F.max(ranked_row(rows, keys, order)).alias("_winner"),
+        F.max(_ranked_row(rows, keys, order)).alias("_winner"),
         *(F.count("*").alias(name) for name in counted),
     )
     kept = (name if name in keys else f"_winner.{name}" for name in rows.columns)
@@ -54,7 +44,7 @@ def all_but_greatest(rows: DataFrame, keys: Sequence[str], order: Order = ()) ->
     """
 
     def place_within(heat: Column | str) -> Column:
-        ranking = ranked_row(rows, keys, order).desc()
+        ranking = _ranked_row(rows, keys, order).desc()
         return F.row_number().over(Window.partitionBy(*keys, heat).orderBy(ranking))
 
     lost_heat = F.col("_heat_place") > 1
@@ -65,3 +55,13 @@ def all_but_greatest(rows: DataFrame, keys: Sequence[str], order: Order = ()) ->
         .where(lost_heat | (F.col("_final_place") > 1))
         .select(*rows.columns)
     )
+
+
+def _ranked_row(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
+    """A struct of all columns but ``keys`` that compares in the ranking order."""
+    named = {*keys, *(term for term in order if isinstance(term, str))}
+    leading = [
+        term if isinstance(term, str) else term.alias(f"_order_{place}")
+        for place, term in enumerate(order)
+    ]
+    return F.struct(*leading, *(name for name in rows.columns if name not in named))

@@ -110,7 +110,8 @@ def salted_join(
 
     spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
+    # Catalyst would still broadcast a large lookup whose files are well compressed.
+    return _join(spread, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _join(

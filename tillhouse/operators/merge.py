@@ -8,11 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import ranked_row
-
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
@@ -21,27 +19,24 @@ class AmbiguousMerge(ValueError):
 
 
 def net_effect(
-    source: DataFrame,
-    key: str,
-    arrival: Column,
-    insert_only: Sequence[str] = (),
-    ties: Sequence[str] = (),
+    source: DataFrame, key: str, arrival: Column, insert_only: Sequence[str] = ()
 ) -> DataFrame:
     """Reduce several batches to the one row per key that merging them in turn would leave.
 
-    The ``insert_only`` columns come from the key's first arrival and the others from its last.
-    Within an arrival the greatest ``ties`` win. A backlog of any length thus takes one merge.
+    The ``insert_only`` columns come from the key's first arrival and the others from its last, and
+    ``deliveries`` counts its arrivals. A backlog of any length thus takes one merge. ``source``
+    has at most one row per key and arrival, so no key's window outgrows the number of batches.
     """
-    first = ranked_row(source.select(*insert_only), [key], [-arrival, *ties])
-    last = ranked_row(source.drop(*insert_only), [key], [arrival, *ties])
-    ends = source.groupBy(key).agg(F.max(first).alias("_first"), F.max(last).alias("_last"))
-
-    def origin(name: str) -> str:
-        if name == key:
-            return name
-        return f"_first.{name}" if name in insert_only else f"_last.{name}"
-
-    return ends.select(*map(origin, source.columns))
+    timeline = Window.partitionBy(key).orderBy("_arrival")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = source.withColumn("_arrival", arrival).withColumns(
+        {
+            **{name: F.first(name).over(so_far) for name in insert_only},
+            "deliveries": F.count("*").over(so_far),
+            "_next_arrival": F.lead("_arrival").over(timeline),
+        }
+    )
+    return marked.where(F.isnull("_next_arrival")).drop("_arrival", "_next_arrival")
 
 
 def merge_changes(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tillhouse.entities import CUSTOMERS, LOYALTY_RULES, PRODUCTS, PROMOTIONS, STORES, Entity
 from tillhouse.functions.batches import arrival
 from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import no_rows, stack
 from tillhouse.operators.keys import fill_surrogate_keys
 from tillhouse.operators.merge import merge_changes, net_effect, refuse_repeated_keys
 from tillhouse.operators.versions import version_changes
@@ -111,7 +111,7 @@ def dimension_changes(
 
     Where raw ids of one batch share a business key, the greatest counts.
     """
-    key = dimension.business_key
+    key, raw_id = dimension.business_key, dimension.entity.id_column
     if options.refuse_ambiguous:
         refuse_repeated_keys(silver, [key, "load_date", "run_no"])
     source = silver.select(
@@ -122,9 +122,13 @@ def dimension_changes(
         F.col("load_date").alias(dimension.known_from),
         arrival().alias("arrival"),
     )
+    if raw_id != key:
+        source = greatest_per_key(source, [key, "arrival"], [raw_id])
     order = [dimension.known_from, key]
     if dimension.versioned:
-        changes = _new_versions(dimension, stored, source, options)
+        changes = version_changes(
+            stored, source, key, options.tracked_columns, F.col("arrival"), options.reopen_changed
+        )
         order.append(F.asc_nulls_last("end_date"))
     else:
         changes = _overwrites(dimension, stored, source)
@@ -140,22 +144,11 @@ def build_dimension(
     return dimension_changes(dimension, empty, silver, options)
 
 
-def _new_versions(
-    dimension: Dimension, stored: DataFrame, source: DataFrame, options: MergeOptions
-) -> DataFrame:
-    key = dimension.business_key
-    deliveries = greatest_per_key(source, [key, "arrival"], [dimension.entity.id_column])
-    return version_changes(
-        stored, deliveries, key, options.tracked_columns, F.col("arrival"), options.reopen_changed
-    )
-
-
 def _overwrites(dimension: Dimension, stored: DataFrame, source: DataFrame) -> DataFrame:
-    key, raw_id = dimension.business_key, dimension.entity.id_column
-    spelling = [] if raw_id == key else [raw_id]
-    insert_only = [*spelling, "inserted_on"]
-    rows = net_effect(source.where(F.isnotnull(key)), key, F.col("arrival"), insert_only, spelling)
+    key = dimension.business_key
+    insert_only = [name for name in (dimension.entity.id_column, "inserted_on") if name != key]
+    rows = net_effect(source.where(F.isnotnull(key)), key, F.col("arrival"), insert_only)
     if dimension.entity.is_document:
         # Only documents pass cleaning with a null id. It never matches, so each is a new row.
-        rows = rows.unionByName(source.where(F.isnull(key)))
+        rows = stack([rows, source.where(F.isnull(key))])
     return merge_changes(stored, rows, key, insert_only)

@@ -29,6 +29,7 @@ from tillhouse.functions.parsing import parse_date, parse_double, parse_rounded
 from tillhouse.functions.text import WORD_DELIMITERS, title_case
 from tillhouse.operators.dedup import Order, all_but_greatest, greatest_per_key, newest_first
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.merge import net_effect
 from tillhouse.schemas import PRICE, REAL
 
 FILLED_ID_PREFIX = "UNKNOWN_"
@@ -151,9 +152,8 @@ def clean(
 
 def latest(entity: Entity, silver: DataFrame) -> DataFrame:
     """Each id's last delivered silver row, with the number of its ``deliveries``."""
-    rows = silver.select(*entity.silver_columns, "run_no")
-    newest = greatest_per_key(rows, [entity.id_column], [arrival()], count_as="deliveries")
-    return newest.drop("run_no")
+    newest = net_effect(silver, entity.id_column, arrival())
+    return newest.select(*entity.silver_columns, "deliveries")
 
 
 def clean_latest(

@@ -147,9 +147,14 @@ def _merged(replay: Replay, target: GoldTable, merging: MergeOptions) -> Lakehou
     lake = replay.new_lakehouse(merging, keep_rejected=merging.replay_orphans)
 
     def merge(run_no: int, bronze: Delivery, table: GoldTable) -> None:
-        merge_batches(lake, table, clean(table.entity, bronze[table.entity]), run_no)
+        silver = clean(table.entity, bronze[table.entity], run_no=run_no)
         if merging.replay_orphans and isinstance(table, Fact):
+            # Stored, because both the fact and its orphans are read from it.
+            silver = lake.silver(table.entity).append(silver, f"run-{run_no}")
+            merge_batches(lake, table, silver, run_no)
             replay_orphans(lake, table)
+        else:
+            merge_batches(lake, table, silver, run_no)
 
     entities = [table.entity for table in with_dimensions([target])]
     for run_no, half in enumerate(replay.in_halves(entities)):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, LINE_ITEMS, SALES_HEADER, Entity
 from tillhouse.jobs.backfill import backfill
+from tillhouse.jobs.bronze import adopt_history
 from tillhouse.jobs.gold import dimensions_first, merge_batches
 from tillhouse.jobs.rollback import restate_daily_sales, roll_back
 from tillhouse.jobs.silver import clean_batches
@@ -35,7 +36,7 @@ def landing_to_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     replay = Replay(spark, sf_dir)
     lake, zone = replay.new_lakehouse(), replay.new_zone()
-    replay.fill_bronze(lake)
+    adopt_history(lake, replay)
     zone.restore(replay.landing_lines())
     refresh_bronze(lake, zone)
     refresh_silver(lake)
@@ -50,7 +51,7 @@ def always_on_lakehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     replay = Replay(spark, sf_dir)
     lake, zone = replay.new_lakehouse(MergeOptions(replay_orphans=True)), replay.new_zone()
-    replay.fill_bronze(lake)
+    adopt_history(lake, replay)
     with Service(lake, zone, REPLAY_INTERVAL) as service:
         service.settle()
     zone.restore(replay.landing_lines())
@@ -106,7 +107,7 @@ def _with_bronze_and_silver(replay: Replay, *entities: Entity) -> Lakehouse:
     lake = replay.new_lakehouse(keep_rejected=False)
 
     def store(entity: Entity) -> None:
-        replay.fill_bronze(lake, [entity])
+        adopt_history(lake, replay, [entity])
         clean_batches(lake, entity, lake.bronze(entity).read(), run_no=0)
 
     side_by_side(replay.spark, store, entities)

@@ -1,0 +1,5 @@
+-- uses: control_totals orphan_replay orphan_line_replay
+-- The control totals when sales wait for their dimension rows.
+FROM control_totals WHERE table_name NOT LIKE 'fact%'
+UNION ALL SELECT 'fact_sales_header', count(*), sum(total_amount) FROM orphan_replay
+UNION ALL SELECT 'fact_sales_line_items', count(*), sum(quantity * price) FROM orphan_line_replay

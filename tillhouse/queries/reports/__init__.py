@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import CUSTOMERS, LINE_ITEMS, SALES_HEADER
+from tillhouse.entities import CUSTOMERS, LINE_ITEMS, PRODUCTS, SALES_HEADER
 from tillhouse.plans.dimensions import CUSTOMER, LOYALTY_RULE, PRODUCT, PROMOTION, STORE
 from tillhouse.plans.facts import FACTS, HEADER_FACT, LINE_FACT
+from tillhouse.plans.summaries import best_products, top_products
 from tillhouse.queries.inputs import layers_in
 from tillhouse.reports import baskets, customers, estimates, star, trends
 from tillhouse.sources.history import last_load_date
@@ -24,6 +25,12 @@ def category_sales_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.category_sales(gold[LINE_FACT], gold[HEADER_FACT], gold[PRODUCT], gold[STORE])
 
 
+def top_k_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten product names with the highest revenue."""
+    layers = layers_in(spark, sf_dir)
+    return best_products(top_products(layers.silver(LINE_ITEMS), layers.silver(PRODUCTS)))
+
+
 def top_products_per_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's ten products with the highest revenue."""
     gold = layers_in(spark, sf_dir).gold(*FACTS)

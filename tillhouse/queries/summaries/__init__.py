@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import LINE_ITEMS, PRODUCTS
 from tillhouse.jobs.summaries import read_summary, rebuild_summaries
 from tillhouse.plans import summaries
-from tillhouse.queries.inputs import layers_in
 from tillhouse.queries.replay import Replay
 
 
@@ -41,13 +39,6 @@ def avg_order_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _rebuilt(Replay(spark, sf_dir), summaries.AVG_ORDER_VALUE)
 
 
-def top_k_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten product names with the highest revenue."""
-    layers = layers_in(spark, sf_dir)
-    by_name = summaries.top_products(layers.silver(LINE_ITEMS), layers.silver(PRODUCTS))
-    return summaries.best_products(by_name)
-
-
 def deduplicated_sales_by_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue per store under its latest name, with each re-sent sale counted once."""
     return _rebuilt(Replay(spark, sf_dir), summaries.SALES_BY_STORE, latest_only=True)
