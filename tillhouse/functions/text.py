@@ -35,7 +35,8 @@ def title_case(text: Column | str, delimiters: str = WORD_DELIMITERS) -> Column:
 
     ``initcap`` would give ``O'kel-var``, as it only starts a word after a space.
     """
-    words = F.split(text, f"(?<=[{re.escape(delimiters)}])")
+    ends = re.escape(delimiters)
+    words = F.regexp_extract_all(text, F.lit(f"[^{ends}]+[{ends}]*|[{ends}]+"), 0)
     return F.array_join(F.transform(words, _capitalised), "")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_SETTING, BROADCAST_BYTES = "spark.tillhouse.broadcastBytes", 64 * 2**20
 ROWS_PER_SALT = 500_000
 _KEY_SLOTS = 2**22
 _BYTES_PER_FIELD = 12
@@ -21,7 +21,11 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, marked for broadcast if their measured size allows."""
-    return F.broadcast(rows) if measured_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= _broadcast_limit(rows) else rows
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -48,7 +52,7 @@ class Lookup:
         self.rows = rows
         self.keys = keys or tuple(rows.columns)
         size = measured_bytes(rows)
-        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES
+        self.is_empty, self.is_small = size == 0, size <= _broadcast_limit(rows)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``rows`` on equal keys and an optional further condition; ``inner`` or ``left``."""
@@ -76,7 +80,7 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     def narrowed(rows: DataFrame) -> DataFrame:
         in_range = rows.where(F.col(key).between(lowest, highest))
-        if size > BROADCAST_BYTES:
+        if size > _broadcast_limit(keys):
             return in_range
         return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
 

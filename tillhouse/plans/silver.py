@@ -217,7 +217,9 @@ def _validated(entity: Entity, bronze: DataFrame, options: CleaningOptions) -> D
     if entity.is_document:
         fields = F.col("_fields")
         texts = {name: field_text(fields[name]) for name in entity.cleaned.names}
-        rows = rows.withColumn("_fields", top_level_fields("raw")).withColumns(texts)
+        # Filters cannot be pushed through the explode, where they would parse a second time.
+        parsed = F.explode(F.array(top_level_fields("raw")))
+        rows = rows.withColumn("_fields", parsed).withColumns(texts)
         if options.null_id_passes:
             lacks_id = fields[entity.id_column].isNull()
     reason = F.when(lacks_id, "missing_id")

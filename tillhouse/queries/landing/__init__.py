@@ -22,7 +22,6 @@ from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans.ledgers import load_history
 from tillhouse.quality.landing import audit_files
 from tillhouse.queries.replay import Replay
-from tillhouse.sources.history import load_dates
 from tillhouse.streaming.layers import refresh_bronze
 
 
@@ -89,7 +88,6 @@ def _load(replay: Replay, entity: Entity) -> DataFrame:
 def _land_and_load(replay: Replay, archive: DataFrame, entities: Sequence[Entity]) -> Lakehouse:
     """Land the files day by day, and start the loaders anew after each delivery."""
     lake, zone = replay.new_lakehouse(), replay.new_zone()
-    for day in load_dates(archive):
-        zone.restore(archive.where(F.col("load_date") == day))
+    for _ in zone.deliveries(archive):
         refresh_bronze(lake, zone, entities)
     return lake

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
 from tillhouse.streaming.layers import start_cleaning, start_loading, start_merging
@@ -21,16 +22,16 @@ class Service:
 
     def __init__(self, lake: Lakehouse, zone: LandingZone, every: str = EVERY_MINUTE) -> None:
         self.lake, self.zone, self.every = lake, zone, every
-        self.queries: list[StreamingQuery] = []
+        self.layers: list[list[StreamingQuery]] = [[], [], []]
 
     def __enter__(self) -> Service:
         self.lake.create()
+        loading, cleaning, merging = self.layers
         try:
             for entity in ENTITIES:
-                self.queries.append(start_loading(self.lake, self.zone, entity, self.every))
-            for entity in ENTITIES:
-                self.queries.append(start_cleaning(self.lake, entity, self.every))
-            self.queries.append(start_merging(self.lake, every=self.every))
+                loading.append(start_loading(self.lake, self.zone, entity, self.every))
+                cleaning.append(start_cleaning(self.lake, entity, self.every))
+            merging.append(start_merging(self.lake, every=self.every))
         except BaseException:
             self.stop()
             raise
@@ -41,14 +42,15 @@ class Service:
 
     def settle(self) -> None:
         """Wait until every file that has landed by now has reached gold."""
-        for query in self.queries:
-            query.processAllAvailable()
+        for layer in self.layers:
+            side_by_side(self.lake.spark, StreamingQuery.processAllAvailable, layer)
 
     def run_until_stopped(self) -> None:
         """Block until the queries are stopped, or one of them fails."""
-        await_all(self.queries)
+        await_all([query for layer in self.layers for query in layer])
 
     def stop(self) -> None:
         """Stop all queries. A micro-batch that this cuts short is repeated on the next start."""
-        while self.queries:
-            self.queries.pop(0).stop()
+        for layer in self.layers:
+            while layer:
+                layer.pop().stop()
