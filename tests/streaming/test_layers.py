@@ -87,6 +87,15 @@ def test_merging_survives_a_crash_after_each_of_its_writes(lake, crash_after):
     )
 
 
+def test_a_sale_that_overtook_its_days_master_data_is_not_lost(lake):
+    deliver(lake, LINE_ITEMS, line(1, JAN), line(2, FEB))
+    refresh_gold(lake, [LINE_FACT])
+    deliver(lake, PRODUCTS, product("P1", FEB))
+    refresh_gold(lake, [LINE_FACT])
+    assert bag(lake.gold(LINE_FACT).read(), "line_item_id") == bag([(2,)])
+    assert bag(lake.orphans(LINE_FACT).read(), "line_item_id") == bag([(1,)])
+
+
 def test_a_waiting_sale_is_merged_with_the_version_of_the_day_it_became_ready(lake, crash_after):
     lake = replace(lake, merging=MergeOptions(replay_orphans=True))
     deliver(lake, CUSTOMERS, customer("C1"))
@@ -98,7 +107,7 @@ def test_a_waiting_sale_is_merged_with_the_version_of_the_day_it_became_ready(la
     deliver(lake, CUSTOMERS, customer("C1", FEB, city="A"), customer("C1", APR, city="B"))
     deliver(lake, STORES, store("S2", MAR))
     crash_after(HEADER_FACT.name)
-    with pytest.raises(RuntimeError, match="staged crash"):
+    with pytest.raises(StreamingQueryException, match="staged crash"):
         refresh_gold(lake, [HEADER_FACT])
     refresh_gold(lake, [HEADER_FACT])
 

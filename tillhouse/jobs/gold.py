@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.operators.lookup import Lookup
@@ -47,7 +49,7 @@ def merge_batches(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no:
         changes = dimension_changes(table, stored.read(), silver, lake.merging)
         return Merged(stored.upsert(changes, label))
 
-    keyed = facts.with_keys(table, silver, lake.dimensions_of(table))
+    keyed = _looked_up(lake, table, silver)
     orphans = facts.orphans_of(table, keyed)
     # Orphans go first: if dimension rows arrive before a retry, a sale is then in both tables
     # rather than in neither.
@@ -63,24 +65,32 @@ def merge_and_log(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no:
     lake.merge_log().append(entries, f"{table.name}-{run_no}")
 
 
-def replay_orphans(lake: Lakehouse, fact: Fact) -> None:
+def retry_orphans(lake: Lakehouse, fact: Fact, since: date | None = None) -> None:
     """Merge the waiting sales whose dimension rows have arrived, and clear them from waiting.
 
-    A replayed row never overwrites a newer delivery, so a repeat after a failure changes nothing.
+    Unless the lakehouse replays orphans, those are only the sales that overtook the master data of
+    their own or an earlier load date. Sales loaded before ``since`` are not looked at. A retried
+    row never overwrites a newer delivery, so a repeat after a failure changes nothing.
     """
     stored, waiting = lake.gold(fact), lake.orphans(fact)
     inputs = [waiting, *map(lake.gold, fact.dimensions)]
-    label = "replay-" + "-".join(str(table.version()) for table in inputs)
+    label = "retry-" + "-".join(str(table.version()) for table in inputs)
     hopeful = waiting.read().dropna(subset=[d.business_key for d in fact.dimensions])
-    keyed = facts.with_awaited_keys(fact, hopeful, lake.dimensions_of(fact))
-    with cached(keyed.where(~facts.is_orphan(fact))) as ready:
+    if since:
+        hopeful = hopeful.where(F.col("load_date") >= since)
+    with cached(_looked_up(lake, fact, hopeful).where(~facts.is_orphan(fact))) as ready:
         if not ready.isEmpty():
             known = stored.read_around(ready.select(fact.key))
             changes = stored.upsert(facts.fact_changes(fact, known, ready, only_newer=True), label)
-            lake.merge_log().append(ledgers.replay_entries(fact, changes), f"{fact.name}-{label}")
+            lake.merge_log().append(ledgers.retry_entries(fact, changes), f"{fact.name}-{label}")
             waiting.delete_matching(Lookup(ready.select(fact.key, "load_date", "run_no")))
     waiting.compact()
 
 
+def _looked_up(lake: Lakehouse, fact: Fact, sales: DataFrame) -> DataFrame:
+    look_up = facts.with_awaited_keys if lake.merging.replay_orphans else facts.with_keys
+    return look_up(fact, sales, lake.dimensions_of(fact))
+
+
 def _needed_by(tables: Sequence[GoldTable]) -> set[Dimension]:
     return {d for table in tables if isinstance(table, Fact) for d in table.dimensions}

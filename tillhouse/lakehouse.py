@@ -135,12 +135,9 @@ class Lakehouse:
     def compact(self) -> None:
         """Fold the small commits of the append-only tables; the layer jobs may run meanwhile.
 
-        The merges compact the gold tables themselves.
+        The merges compact the gold tables and the orphans themselves.
         """
-        tables = self.append_only_tables()
-        if not self.merging.replay_orphans:
-            tables += map(self.orphans, FACTS)
-        side_by_side(self.spark, Table.compact, tables)
+        side_by_side(self.spark, Table.compact, self.append_only_tables())
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no table consists of any more. The library never deletes them."""

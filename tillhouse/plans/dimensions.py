@@ -32,7 +32,7 @@ class MergeOptions:
             are orphans until the customer is delivered again.
         refuse_ambiguous: Stop if raw ids of one batch share a clean id, instead of keeping the
             greatest.
-        replay_orphans: Merge waiting sales once their dimension rows have arrived.
+        replay_orphans: Also merge the sales whose dimension rows come on a later load date.
     """
 
     tracked_columns: tuple[str, ...] = TRACKED_COLUMNS

@@ -22,7 +22,7 @@ from tillhouse.schemas import AMOUNT, DATE, FLAG, PRICE, TEXT, TIMESTAMP, WHOLE,
 
 Dimensions = Mapping[Dimension, DataFrame]
 
-# A fact row keeps the file and the day that first inserted it.
+# A fact row keeps the file and the load date that first inserted it.
 _INSERT_ONLY = ("source_file", "inserted_on")
 
 
@@ -120,10 +120,10 @@ def with_keys(fact: Fact, silver: DataFrame, dimensions: Dimensions) -> DataFram
     return rows
 
 
-def with_awaited_keys(fact: Fact, orphans: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_awaited_keys(fact: Fact, silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the keys of the first day, from the load date on, on which a row had them all."""
     day = F.col("merged_on")
-    rows = orphans.withColumn("merged_on", F.col("load_date"))
+    rows = silver.withColumn("merged_on", F.col("load_date"))
     # Which version applies depends on the day, so the other dimensions settle that first.
     for dimension in sorted(fact.dimensions, key=lambda dimension: dimension.versioned):
         stored, key = dimensions[dimension], dimension.business_key
@@ -161,7 +161,7 @@ def fact_changes(
     The last delivery of an id wins, whatever its timestamp says. With ``only_newer`` a stored row
     stands unless the delivery arrived after the one that the row shows.
     """
-    complete = keyed.where(~is_orphan(fact)).withColumn("inserted_on", F.col("merged_on"))
+    complete = keyed.where(~is_orphan(fact)).withColumn("inserted_on", F.col("load_date"))
     source = complete.select(*(name for name in fact.schema.names if name != "change_type"))
     rows = net_effect(source, fact.key, arrival(), _INSERT_ONLY)
     newer = _arrival_of("source") > _arrival_of("target") if only_newer else None

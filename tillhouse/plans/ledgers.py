@@ -91,8 +91,8 @@ def merge_entries(
     return _entries(table, counts, updated)
 
 
-def replay_entries(fact: Fact, changes: DataFrame) -> DataFrame:
-    """The merge log's rows for replayed orphans, on the days that they became ready."""
+def retry_entries(fact: Fact, changes: DataFrame) -> DataFrame:
+    """The merge log's rows for retried orphans, on the days that they became ready."""
     merged = changes.select(F.col("merged_on").alias("load_date"))
     counts = tally(["load_date"], source_rows=merged, rows_inserted=_inserted(changes, "merged_on"))
     return _entries(fact, counts, F.col("source_rows") - F.col("rows_inserted"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
-from tillhouse.jobs.gold import dimensions_first, merge_batches, replay_orphans, with_dimensions
+from tillhouse.jobs.gold import dimensions_first, merge_batches, retry_orphans, with_dimensions
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.operators.frames import stack
 from tillhouse.plans import facts
@@ -149,12 +149,11 @@ def _merged(replay: Replay, target: GoldTable, merging: MergeOptions) -> Lakehou
     def merge(run_no: int, bronze: Delivery, table: GoldTable) -> None:
         silver = clean(table.entity, bronze[table.entity], run_no=run_no)
         if merging.replay_orphans and isinstance(table, Fact):
+            if run_no:
+                retry_orphans(lake, table)
             # Stored, because both the fact and its orphans are read from it.
             silver = lake.silver(table.entity).append(silver, f"run-{run_no}")
-            merge_batches(lake, table, silver, run_no)
-            replay_orphans(lake, table)
-        else:
-            merge_batches(lake, table, silver, run_no)
+        merge_batches(lake, table, silver, run_no)
 
     entities = [table.entity for table in with_dimensions([target])]
     for run_no, half in enumerate(replay.in_halves(entities)):

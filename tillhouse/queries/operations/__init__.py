@@ -15,7 +15,6 @@ from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import snapshot_diff
-from tillhouse.plans.dimensions import MergeOptions
 from tillhouse.plans.facts import FACTS
 from tillhouse.plans.silver import clean_latest
 from tillhouse.plans.summaries import DAILY_SALES
@@ -47,10 +46,10 @@ def landing_to_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
 def always_on_lakehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve all layers side by side, with new files landing during a restart; give control totals.
 
-    Sales wait for late dimension rows, so the totals do not depend on which job ran first.
+    Whichever job runs first, the totals are those of :func:`landing_to_summaries`.
     """
     replay = Replay(spark, sf_dir)
-    lake, zone = replay.new_lakehouse(MergeOptions(replay_orphans=True)), replay.new_zone()
+    lake, zone = replay.new_lakehouse(), replay.new_zone()
     adopt_history(lake, replay)
     with Service(lake, zone, REPLAY_INTERVAL) as service:
         service.settle()

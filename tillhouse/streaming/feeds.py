@@ -15,6 +15,8 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.merge import INSERT
+from tillhouse.plans.facts import Fact
 from tillhouse.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
@@ -79,6 +81,16 @@ def silver_feed(lake: Lakehouse, table: GoldTable) -> Feed:
     return Feed(lake, f"gold/{table.name}", lake.silver(table.entity).stream())
 
 
+def dimension_feed(lake: Lakehouse, fact: Fact) -> Feed:
+    """The ``known_from`` days of the dimension rows that are new to a fact's waiting sales."""
+    is_new = F.col("change_type") == INSERT
+    days = stack(
+        lake.gold(d).stream().where(is_new).select(F.col(d.known_from).alias("known_from"))
+        for d in fact.dimensions
+    )
+    return Feed(lake, f"rejected/orphan_{fact.entity.name}", days, skips_withdrawn=False)
+
+
 def joint_stream(layer: Callable[[Entity], Table], entities: Sequence[Entity]) -> DataFrame:
     """Several tables as one stream, so that they advance together. :func:`rows_of` parts them."""
     return stack(layer(e).stream().withColumn("entity", F.lit(e.name)) for e in entities)

@@ -10,17 +10,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.jobs.bronze import load_lines
-from tillhouse.jobs.gold import dimensions_first, merge_and_log, replay_orphans, with_dimensions
+from tillhouse.jobs.gold import dimensions_first, merge_and_log, retry_orphans, with_dimensions
 from tillhouse.jobs.silver import clean_batches
 from tillhouse.jobs.summaries import rebuild_summaries
 from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
 from tillhouse.plans.facts import Fact
 from tillhouse.sources.landing import LandingZone
-from tillhouse.streaming.feeds import Feed, await_all, bronze_feed, joint_stream, silver_feed
+from tillhouse.streaming.feeds import (
+    Feed,
+    await_all,
+    bronze_feed,
+    dimension_feed,
+    joint_stream,
+    silver_feed,
+)
 
 
 def start_loading(
@@ -45,8 +54,8 @@ def start_merging(
     This query only sets the graph off. Each merge reads its rows from a position of its own.
     """
     sources = [table.entity for table in with_dimensions(tables)]
-    consumer = "gold_graph/" + "+".join(entity.name for entity in sources)
-    feed = Feed(lake, consumer, joint_stream(lake.silver, sources))
+    names = "all" if len(sources) == len(ENTITIES) else "+".join(e.name for e in sources)
+    feed = Feed(lake, f"gold_graph/{names}", joint_stream(lake.silver, sources))
     return feed.start(lambda rows, run_no: _run_gold_graph(lake, tables), every)
 
 
@@ -88,8 +97,16 @@ def catch_up(lake: Lakehouse, zone: LandingZone) -> None:
 
 def _run_gold_graph(lake: Lakehouse, tables: Sequence[GoldTable]) -> None:
     def merge(table: GoldTable) -> None:
+        if isinstance(table, Fact) and lake.orphans(table).version():
+            dimension_feed(lake, table).start(partial(_retry, lake, table)).awaitTermination()
         silver_feed(lake, table).start(partial(merge_and_log, lake, table)).awaitTermination()
-        if lake.merging.replay_orphans and isinstance(table, Fact):
-            replay_orphans(lake, table)
 
     dimensions_first(lake.spark, tables, merge)
+
+
+def _retry(lake: Lakehouse, fact: Fact, new_rows: DataFrame, run_no: int) -> None:
+    """Without replay, new dimension rows can only help the sales from their own day on."""
+    if lake.merging.replay_orphans:
+        retry_orphans(lake, fact)
+    else:
+        retry_orphans(lake, fact, since=new_rows.agg(F.min("known_from")).first()[0])

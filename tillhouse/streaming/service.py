@@ -15,12 +15,14 @@ from tillhouse.streaming.layers import start_cleaning, start_loading, start_merg
 class Service:
     """Fifteen streaming queries that run for the length of a ``with`` block.
 
-    The layers do not wait for each other, so a sale may reach gold before its customer does. Give
-    the lakehouse ``MergeOptions(replay_orphans=True)`` to have it merged on a later tick. Summaries
-    read whole tables and are left to a slower schedule.
+    The layers do not wait for each other, so a sale may reach gold before its customer does. It
+    then waits among the orphans until a later tick. Summaries read whole tables and are left to a
+    slower schedule.
     """
 
     def __init__(self, lake: Lakehouse, zone: LandingZone, every: str = EVERY_MINUTE) -> None:
+        if not lake.keep_rejected:
+            raise ValueError("Unless rejected rows are kept, sales that come early would be lost.")
         self.lake, self.zone, self.every = lake, zone, every
         self.layers: list[list[StreamingQuery]] = [[], [], []]
 
