@@ -63,11 +63,11 @@ def test_a_fact_row_shows_its_last_complete_delivery_and_its_first_file():
         sale("early", FEB, store_id="S2"),
         sale("plain", FEB),
     )
-    fact = facts.build_fact(HEADER_FACT, sales, dimensions)
-    shown = facts.with_business_keys(HEADER_FACT, fact, dimensions)
+    keyed = facts.with_keys(HEADER_FACT, sales, dimensions)
+    shown = facts.with_business_keys(HEADER_FACT, facts.fact_rows(HEADER_FACT, keyed), dimensions)
     found = bag(shown, "transaction_id", "customer_start_date", "total_amount", "source_file")
     assert found == bag([("resent", MAR, None, "first"), ("plain", JAN, 10, "a")])
-    orphans = facts.orphans_of(HEADER_FACT, facts.with_keys(HEADER_FACT, sales, dimensions))
+    orphans = facts.orphans_of(HEADER_FACT, keyed)
     assert bag(orphans, "transaction_id", "missing_customer", "missing_store") == bag(
         [("resent", True, False), ("early", False, True)]
     )

@@ -97,10 +97,13 @@ class Commands:
         backfill(self.lake)
         return control_totals(self.lake)
 
-    def rollback(self, files: Sequence[str], reclean: bool) -> DataFrame:
+    def rollback(self, files: Sequence[str], restate: bool) -> DataFrame:
         """Take the rows of faulty files out of bronze, silver and the facts."""
         requests = self.lake.spark.createDataFrame(list(zip(files)), "source_file string")
-        return roll_back(self.lake, requests, reclean)
+        if restate:
+            layers.refresh_silver(self.lake)
+            layers.refresh_gold(self.lake)
+        return roll_back(self.lake, requests, restating=restate)
 
     def audit(self) -> DataFrame:
         """Check the landed files for wrong folders, endings, headers and widths."""
@@ -152,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.backfill)
     rollback = add(Commands.rollback)
     rollback.add_argument("files", nargs="+", help="paths below the landing folder")
-    rollback.add_argument("--reclean", action="store_true", help="bring back superseded rows")
+    rollback.add_argument("--restate", action="store_true", help="also undo what they overwrote")
     add(Commands.audit)
     add(Commands.compact)
     add(Commands.report).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")

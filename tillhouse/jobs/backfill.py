@@ -11,7 +11,7 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.jobs.gold import dimensions_first
 from tillhouse.jobs.summaries import rebuild_summaries
 from tillhouse.lakehouse import GOLD_TABLES, GoldTable, Lakehouse
-from tillhouse.operators.frames import no_rows, stack
+from tillhouse.operators.frames import stack
 from tillhouse.plans import facts, ledgers, silver
 from tillhouse.plans.dimensions import Dimension, build_dimension
 from tillhouse.session import side_by_side
@@ -58,5 +58,5 @@ def _fill_gold(lake: Lakehouse, table: GoldTable) -> DataFrame:
     orphans = facts.orphans_of(table, keyed)
     if lake.keep_rejected:
         orphans = lake.orphans(table).replace(orphans)
-    filled = stored.replace(facts.fact_changes(table, no_rows(lake.spark, table.schema), keyed))
+    filled = stored.replace(facts.fact_rows(table, keyed))
     return ledgers.merge_entries(table, rows, filled, orphans)

@@ -87,6 +87,15 @@ def retry_orphans(lake: Lakehouse, fact: Fact, since: date | None = None) -> Non
     waiting.compact()
 
 
+def merge_anew(lake: Lakehouse, fact: Fact, ids: DataFrame) -> None:
+    """Replace the fact rows and orphans of some ``ids`` by those that stored silver gives."""
+    chosen = Lookup(ids)
+    with cached(_looked_up(lake, fact, chosen.matching(lake.silver(fact.entity).read()))) as keyed:
+        lake.gold(fact).delete_matching(chosen, facts.fact_rows(fact, keyed))
+        if lake.keep_rejected:
+            lake.orphans(fact).delete_matching(chosen, facts.orphans_of(fact, keyed))
+
+
 def _looked_up(lake: Lakehouse, fact: Fact, sales: DataFrame) -> DataFrame:
     look_up = facts.with_awaited_keys if lake.merging.replay_orphans else facts.with_keys
     return look_up(fact, sales, lake.dimensions_of(fact))

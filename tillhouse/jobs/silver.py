@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.lakehouse import Lakehouse
@@ -18,6 +22,16 @@ def clean_batches(lake: Lakehouse, entity: Entity, bronze: DataFrame, run_no: in
         lake.rejected_rows().append(dropped, f"{entity.name}-{run_no}")
 
 
+def clean_anew(lake: Lakehouse, entity: Entity, bronze: DataFrame, days: Sequence[date]) -> None:
+    """Replace the silver and rejected rows of some load dates by those that ``bronze`` gives."""
+    affected = F.col("load_date").isin(*days)
+    batches, stored = bronze.where(affected), lake.silver(entity)
+    stored.delete_where(affected, silver.clean(entity, batches, lake.cleaning))
+    if lake.keep_rejected:
+        dropped = silver.rejected(entity, batches, stored.read().where(affected), lake.cleaning)
+        lake.rejected_rows().delete_where(affected & (F.col("entity") == entity.name), dropped)
+
+
 def build_first(lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None) -> DataFrame:
     """Replace a document entity's silver table by all its bronze documents, unfiltered."""
     documents = lake.bronze(entity).read() if bronze is None else bronze

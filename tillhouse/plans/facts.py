@@ -168,10 +168,9 @@ def fact_changes(
     return merge_changes(stored, rows, fact.key, _INSERT_ONLY, newer)
 
 
-def build_fact(fact: Fact, silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact after all batches in ``silver`` were merged into an empty table."""
-    empty = no_rows(silver.sparkSession, fact.schema)
-    return fact_changes(fact, empty, with_keys(fact, silver, dimensions))
+def fact_rows(fact: Fact, keyed: DataFrame) -> DataFrame:
+    """The fact after the looked-up batches were merged into an empty table."""
+    return fact_changes(fact, no_rows(keyed.sparkSession, fact.schema), keyed)
 
 
 def with_business_keys(fact: Fact, rows: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -17,6 +17,8 @@ from tillhouse.plans.silver import SUPERSEDED
 from tillhouse.plans.summaries import DAILY_SALES, SALES_BY_STORE, TOP_PRODUCTS, TOTAL_SALES
 from tillhouse.schemas import MONEY
 
+Place = tuple[str, Entity]
+
 
 def tally(by: Sequence[str], **counted: DataFrame) -> DataFrame:
     """Count the rows of several frames side by side, in one shuffle and without a join."""
@@ -106,6 +108,20 @@ def merge_history(log: DataFrame) -> DataFrame:
     return by_day.withColumn("rows_after", F.sum("rows_inserted").over(so_far))
 
 
+def removals(before: Mapping[Place, DataFrame], after: Mapping[Place, DataFrame]) -> DataFrame:
+    """Per layer and entity, how many rows a table had, lost and has left, even if it is empty."""
+    sizes = stack(
+        rows.agg(F.lit(layer), F.lit(entity.name), F.count("*")).toDF("layer", "entity", name)
+        for name, tables in (("rows_before", before), ("rows_after", after))
+        for (layer, entity), rows in tables.items()
+    )
+    return sizes.groupBy("layer", "entity").agg(
+        F.sum("rows_before").alias("rows_before"),
+        (F.sum("rows_before") - F.sum("rows_after")).alias("rows_removed"),
+        F.sum("rows_after").alias("rows_after"),
+    )
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per gold or summary table, its number of rows and, where it holds money, the sum of that."""
     amounts = {

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, LINE_ITEMS, SALES_HEADER, Entity
+from tillhouse.entities import CUSTOMERS, ENTITIES, LINE_ITEMS, SALES_HEADER, STORES, Entity
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.bronze import adopt_history
 from tillhouse.jobs.gold import dimensions_first, merge_batches
-from tillhouse.jobs.rollback import restate_daily_sales, roll_back
+from tillhouse.jobs.rollback import restate, restate_daily_sales, roll_back
 from tillhouse.jobs.silver import clean_batches
 from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import snapshot_diff
-from tillhouse.plans.facts import FACTS
+from tillhouse.plans.facts import FACTS, HEADER_FACT, Fact, with_business_keys
 from tillhouse.plans.silver import clean_latest
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.queries.replay import Replay
@@ -71,23 +73,26 @@ def initial_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 def batch_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the requested files out of bronze, silver and the facts; count what each table lost."""
     replay = Replay(spark, sf_dir)
-    lake = _with_bronze_and_silver(replay, *ENTITIES)
-
-    def fill(table: GoldTable) -> None:
-        merge_batches(lake, table, lake.silver(table.entity).read(), run_no=0)
-
-    dimensions_first(spark, FACTS, fill)
-    return roll_back(lake, replay.rollback_requests())
+    return roll_back(_stored_copies(replay, ENTITIES, FACTS), replay.rollback_requests())
 
 
 def rollback_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue as published, and as it would be had the requested files never been loaded."""
     replay = Replay(spark, sf_dir)
-    lake = _with_bronze_and_silver(replay, SALES_HEADER)
+    lake = _stored_copies(replay, [SALES_HEADER], facts=[])
     rebuild_summaries(lake, [DAILY_SALES])
     return restate_daily_sales(lake, replay.rollback_requests())
 
 
+def restated_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The header fact, repaired in place as if the requested header files had never been loaded."""
+    replay = Replay(spark, sf_dir)
+    lake = _stored_copies(replay, [SALES_HEADER, CUSTOMERS, STORES], [HEADER_FACT])
+    restate(lake, SALES_HEADER, replay.rollback_requests())
+    rows = lake.gold(HEADER_FACT).read().select(*HEADER_FACT.published.names)
+    return with_business_keys(HEADER_FACT, rows, lake.dimensions_of(HEADER_FACT))
+
+
 def sales_line_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the last batch and the rollbacks make to the lines."""
     replay = Replay(spark, sf_dir)
@@ -101,13 +106,17 @@ def sales_line_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _with_bronze_and_silver(replay: Replay, *entities: Entity) -> Lakehouse:
-    """Stored copies for a rollback to work on."""
+def _stored_copies(replay: Replay, entities: Sequence[Entity], facts: Sequence[Fact]) -> Lakehouse:
+    """Bronze, silver and gold tables for a rollback to work on."""
     lake = replay.new_lakehouse(keep_rejected=False)
 
     def store(entity: Entity) -> None:
         adopt_history(lake, replay, [entity])
         clean_batches(lake, entity, lake.bronze(entity).read(), run_no=0)
 
+    def merge(table: GoldTable) -> None:
+        merge_batches(lake, table, lake.silver(table.entity).read(), run_no=0)
+
     side_by_side(replay.spark, store, entities)
+    dimensions_first(replay.spark, facts, merge)
     return lake

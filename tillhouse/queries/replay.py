@@ -11,7 +11,7 @@ from tillhouse.entities import Entity
 from tillhouse.jobs.gold import with_dimensions
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.plans.dimensions import DEFAULT_MERGING, Dimension, MergeOptions, build_dimension
-from tillhouse.plans.facts import Fact, build_fact, orphans_of, with_keys
+from tillhouse.plans.facts import Fact, fact_rows, orphans_of, with_keys
 from tillhouse.plans.silver import clean, clean_latest
 from tillhouse.session import materialize, scratch_folder, side_by_side
 from tillhouse.sources.archive import RestoredZone
@@ -48,16 +48,12 @@ class Replay(History):
 
         wanted = [table for table in with_dimensions(tables) if table not in self._dimensions]
         side_by_side(self.spark, store, (t for t in wanted if isinstance(t, Dimension)))
-        return self._dimensions | {
-            table: build_fact(table, self.silver(table.entity), self._dimensions)
-            for table in wanted
-            if isinstance(table, Fact)
-        }
+        facts = {t: fact_rows(t, self._looked_up(t)) for t in wanted if isinstance(t, Fact)}
+        return self._dimensions | facts
 
     def orphans(self, fact: Fact) -> DataFrame:
         """The silver rows that lacked a dimension row in their batch."""
-        dimensions = self.gold(*fact.dimensions)
-        return orphans_of(fact, with_keys(fact, self.silver(fact.entity), dimensions))
+        return orphans_of(fact, self._looked_up(fact))
 
     def new_lakehouse(
         self, merging: MergeOptions = DEFAULT_MERGING, keep_rejected: bool = True
@@ -95,5 +91,8 @@ class Replay(History):
             self._deliver(lake.silver, cleaned, f"history-{number}")
             yield number
 
+    def _looked_up(self, fact: Fact) -> DataFrame:
+        return with_keys(fact, self.silver(fact.entity), self.gold(*fact.dimensions))
+
     def _deliver(self, layer: Callable[[Entity], Table], delivery: Delivery, label: str) -> None:
         side_by_side(self.spark, lambda e: layer(e).append(delivery[e], label), delivery)

@@ -154,9 +154,9 @@ class Table:
             replacement,
         )
 
-    def delete_matching(self, keys: Lookup) -> None:
-        """Remove the rows that match one of ``keys``, in one step."""
-        self._delete(keys.matching, keys.not_matching)
+    def delete_matching(self, keys: Lookup, replacement: DataFrame | None = None) -> None:
+        """Remove the rows that match one of ``keys`` and add ``replacement``, in one step."""
+        self._delete(keys.matching, keys.not_matching, replacement)
 
     def compact(self, min_commits: int = COMMITS_BEFORE_COMPACTION) -> None:
         """Once there are ``min_commits``, fold them into one with well-sized files.
@@ -211,9 +211,7 @@ class Table:
     def _to_rewrite(self, commits: list[Commit], doomed: RowFilter) -> list[Commit]:
         return self._holding(commits, doomed)
 
-    def _delete(
-        self, doomed: RowFilter, spared: RowFilter, replacement: DataFrame | None = None
-    ) -> None:
+    def _delete(self, doomed: RowFilter, spared: RowFilter, replacement: DataFrame | None) -> None:
         """Rewrite only the commits that hold a doomed row."""
         touched = self._to_rewrite(self.live_commits(), doomed)
         if not touched and replacement is None:
