@@ -8,16 +8,25 @@ from tillhouse import Lakehouse, LandingZone
 from tillhouse.session import build_session
 from tillhouse.sources.files import Folder
 
+# For tiny jobs, an optimising compiler and checksum files cost more than the work itself.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    settings = {
-        "spark.driver.memory": "6g",
-        # Tiny jobs are over before an optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
+    settings = FOR_TINY_JOBS | {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, since no result may depend on the time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -19,7 +19,8 @@ from tillhouse.session import materialize
 
 TREND_WEEKS, MIN_TREND_WEEKS = 26, 12
 HALF_LIFE_DAYS = 90
-BULK_ORDER_QUANTILE = 0.995
+# On a log scale, a bulk order is this many standard deviations larger than the mean order.
+BULK_ORDER_DEVIATIONS = 2.5
 
 
 def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
@@ -35,7 +36,8 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
 
     # Shares are learned with bulk orders toned down, and recent sales weigh more.
     size = F.abs("total_amount").cast("double")
-    (bulk,) = training.agg(F.percentile_approx(size, BULK_ORDER_QUANTILE)).first()
+    log_bulk = F.avg(F.log1p(size)) + F.stddev_pop(F.log1p(size)) * BULK_ORDER_DEVIATIONS
+    (bulk,) = training.agg(F.expm1(log_bulk)).first()
     usual = F.signum("total_amount") * F.least(size, F.lit(bulk))
     weight = F.greatest(F.sum(usual * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)), F.lit(0.0))
     stores = training.groupBy("clean_store_id").agg(weight.alias("store_weight"))

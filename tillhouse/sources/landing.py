@@ -14,7 +14,7 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.formats import CsvFormat, JsonFormat
 
 SECONDS_PER_DAY = 86_400
-FILES_PER_BATCH = 100_000
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
