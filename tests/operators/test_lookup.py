@@ -44,6 +44,12 @@ def test_a_hot_key_is_spread_over_tasks(sales, names, nothing_is_small, configur
     assert max(per_task.values()) <= per_task.total() / 4
 
 
+def test_a_huge_lookup_is_not_copied_for_even_keys(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(lookup, "KEY_SLOTS", 4)
+    monkeypatch.setattr(lookup, "_join", lambda rows, lookup_side, *_: lookup_side)
+    assert Lookup(spark.range(1600)).join(spark.range(1600)).count() == 1600
+
+
 def test_size_is_measured_on_the_values():
     assert measured_bytes(frame("text string")) == 0
     assert measured_bytes(frame("text string", ("x" * 10_000,), (None,))) > 10_000

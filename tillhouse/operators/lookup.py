@@ -9,38 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_SETTING, BROADCAST_BYTES = "spark.tillhouse.broadcastBytes", 64 * 2**20
-ROWS_PER_SALT = 500_000
-_KEY_SLOTS = 2**22
+ROWS_PER_SALT = 100_000
+KEY_SLOTS = 2**22
 _BYTES_PER_FIELD = 12
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, found by one aggregate rather than estimated."""
-    return rows.agg(_total_bytes(rows)).first()[0]
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if their measured size allows."""
-    return F.broadcast(rows) if measured_bytes(rows) <= _broadcast_limit(rows) else rows
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
-def _total_bytes(rows: DataFrame) -> Column:
-    row_bytes = sum(map(_variable_bytes, rows.schema), F.lit(_BYTES_PER_FIELD * len(rows.schema)))
-    return F.zeroifnull(F.sum(row_bytes))
-
-
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return 0
-    return F.zeroifnull(F.octet_length(F.to_json(field.name)))
-
-
 class Lookup:
     """The side of a join that has few rows per key and is cheap to read twice.
 
@@ -51,14 +24,14 @@ class Lookup:
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.rows = rows
         self.keys = keys or tuple(rows.columns)
-        size = measured_bytes(rows)
-        self.is_empty, self.is_small = size == 0, size <= _broadcast_limit(rows)
+        self.size = measured_bytes(rows)
+        self.is_empty, self.is_small = self.size == 0, self.size <= _broadcast_limit(rows)
 
     def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join ``rows`` on equal keys and an optional further condition; ``inner`` or ``left``."""
         if self.is_small:
             return _join(rows, F.broadcast(self.rows), self.keys, how, where)
-        return salted_join(rows, self.rows, self.keys, how, where)
+        return self._salted_join(rows, how, where)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is in the lookup."""
@@ -68,6 +41,42 @@ class Lookup:
         """The ``rows`` whose key is not in the lookup."""
         return self.join(rows, "left_anti")
 
+    def _salted_join(self, rows: DataFrame, how: str, where: Column | None) -> DataFrame:
+        """A shuffle join that spreads each hot key over as many tasks as its rows need.
+
+        Keys are counted by hash slot, which bounds the broadcast list of hot slots. Only lookup
+        rows in those slots are copied. A row's salt comes from its input partition, so exact
+        copies spread too and a recomputed task gives every row the same salt again.
+        """
+        # Salts grow with a huge lookup, so that its copies stay near one byte per joined row.
+        rows_per_salt = max(ROWS_PER_SALT, self.size // KEY_SLOTS)
+        slot = F.pmod(F.hash(*self.keys), F.lit(KEY_SLOTS))
+        hot_slots = F.broadcast(
+            rows.groupBy(slot.alias("_slot"))
+            .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
+            .where(F.col("_salts") > 1)
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot_slots, slot == F.col("_slot"), "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Catalyst would still broadcast a large lookup whose files are well compressed.
+        return _join(spread, copied.hint("merge"), [*self.keys, "_salt"], how, where).drop("_salt")
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, found by one aggregate rather than estimated."""
+    return rows.agg(_total_bytes(rows)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if their measured size allows."""
+    return F.broadcast(rows) if measured_bytes(rows) <= _broadcast_limit(rows) else rows
+
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that needs no shuffle and keeps at least the rows matching the column ``keys``.
@@ -87,37 +96,6 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return narrowed
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """A shuffle join that spreads each hot key over as many tasks as its rows need.
-
-    Keys are counted by hash slot, which bounds the broadcast list of hot slots. Only lookup
-    rows in those slots are copied. A row's salt comes from its input partition, so exact copies
-    spread too and a recomputed task gives every row the same salt again.
-    """
-    slot = F.pmod(F.hash(*keys), F.lit(_KEY_SLOTS))
-    hot_slots = F.broadcast(
-        rows.groupBy(slot.alias("_slot"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_slots, slot == F.col("_slot"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Catalyst would still broadcast a large lookup whose files are well compressed.
-    return _join(spread, copied.hint("merge"), [*keys, "_salt"], how, where).drop("_salt")
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
@@ -126,3 +104,20 @@ def _join(
     if where is not None:
         conditions.append(where)
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    row_bytes = sum(map(_variable_bytes, rows.schema), F.lit(_BYTES_PER_FIELD * len(rows.schema)))
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def _variable_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 0
+    return F.zeroifnull(F.octet_length(F.to_json(field.name)))

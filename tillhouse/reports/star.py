@@ -83,8 +83,8 @@ def best_products_per_store(
         .where(F.isnotnull("revenue"))
     )
     product = ["clean_product_id", "product_name"]
-    sales = Lookup(products.select("product_sk", *product), "product_sk").join(sales)
-    sales = Lookup(stores.select("store_sk", "clean_store_id"), "store_sk").join(sales)
+    sales = sales.join(products.select("product_sk", *product), "product_sk")
+    sales = sales.join(stores.select("store_sk", "clean_store_id"), "store_sk")
     ranking = Window.partitionBy("clean_store_id").orderBy(F.desc("revenue"), "clean_product_id")
     sales_rank = F.row_number().over(ranking).alias("sales_rank")
     ranked = sales.select("clean_store_id", sales_rank, *product, "units", "revenue")
