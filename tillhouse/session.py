@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,10 +60,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()``
     it computes the rows once and leaves Catalyst their true size and prunable columns.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a job its own :func:`materialize`, whose tables are removed when the block ends."""
     folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
