@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,13 +11,19 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How a forest is grown. ``smoothing`` is the L2 penalty on leaf values."""
+    """How a forest is grown. ``smoothing`` is the L2 penalty on leaf values.
+
+    Each tree sees only ``feature_share`` of the features, so that the forest does not rest on the
+    one feature that happens to part the training rows.
+    """
 
     trees: int = 60
     depth: int = 4
     bins: int = 64
     learning_rate: float = 0.2
     smoothing: float = 1.0
+    feature_share: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,14 +62,16 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     binned = np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, rows.T)])
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     margin, trees = np.full(len(labels), bias), []
+    lots = np.random.default_rng(boosting.seed)
     for _ in range(boosting.trees):
         chance = _sigmoid(margin)
         gradient, hessian = chance - labels, chance * (1 - chance)
-        feature, last_left_bin, leaf = _grow_tree(binned, gradient, hessian, boosting)
+        seen = lots.permutation(len(edges))[: math.ceil(len(edges) * boosting.feature_share)]
+        feature, last_left_bin, leaf = _grow_tree(binned[:, seen], gradient, hessian, boosting)
         slope, curvature = (np.bincount(leaf, w, 2**boosting.depth) for w in (gradient, hessian))
         leaf_value = -boosting.learning_rate * slope / (curvature + boosting.smoothing)
         margin += leaf_value[leaf]
-        trees.append((feature, edges[feature, last_left_bin], leaf_value))
+        trees.append((seen[feature], edges[seen[feature], last_left_bin], leaf_value))
     return Forest(bias, *map(np.stack, zip(*trees)))
 
 

@@ -47,7 +47,7 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     suspects = nodes.where(F.col("level") == ROOT_LEVEL)
     for level in reversed(range(ROOT_LEVEL)):
         children = nodes.where(F.col("level") == level).withColumn("parent", _parent(level))
-        parents = _mismatches(suspects).withColumnRenamed("offset", "parent")
+        parents = materialize(_mismatches(suspects).toDF("file", "parent"), "mismatches")
         suspects = children.join(parents, ["file", "parent"], "left_semi")
 
     twins = F.count("*").over(Window.partitionBy("file", "offset", "digest"))

@@ -19,7 +19,7 @@ from tillhouse.session import materialize
 
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 4096
-PRUNING_FACTOR = 2.0
+PRUNING_FACTOR = 1.5
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
