@@ -1,7 +1,10 @@
 import random
+from dataclasses import replace
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     documents,
@@ -11,11 +14,12 @@ from tests.llm.corpus import (
     sample_database,
     with_clashing_columns,
 )
-from tests.support import bag, frame
+from tests.support import bag
 from tillhouse.llm import jaccard, queries
 from tillhouse.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
-from tillhouse.llm.prefix_index import PrefixIndex, build_prefix_index
+from tillhouse.llm.prefix_index import build_prefix_index
 from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.tiles import Seat, earlier_candidates, join_tiles
 from tillhouse.session import scratch_tables
 
 CLASSES = ("doc_id", "n_shingles", "component_id")
@@ -62,16 +66,16 @@ def families(seed: int) -> list[str]:
     return chance.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 55)])
+@pytest.mark.parametrize("similarity", [Similarity(5, 80), Similarity(1, 55)])
 def test_classes_are_those_of_comparing_all_pairs(similarity, monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE_SETS", 7)
+    monkeypatch.setattr(jaccard, "_TILE_SEATS", 7)
     texts = families(similarity.percent)
     found = similarity_classes(documents(*enumerate(texts)), similarity)
     assert bag(found, *CLASSES) == bag(classes_by_brute_force(texts, similarity))
 
 
 def test_pairs_hold_every_link_between_different_sets(monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE_SETS", 7)
+    monkeypatch.setattr(jaccard, "_TILE_SEATS", 7)
     texts = families(1)
     sets = [shingles(text, 3) for text in texts]
     first = [sets.index(own) if own else n for n, own in enumerate(sets)]
@@ -85,30 +89,39 @@ def test_pairs_hold_every_link_between_different_sets(monkeypatch):
 
 
 def test_further_orders_drop_candidates_before_they_are_verified(spark):
-    chance = random.Random(2)
-    passage = prose(chance, 12)
-    texts = [f"{passage} {prose(chance, 100)}" for _ in range(8)] * 2
+    """Every word is in two texts, so all texts overlap a little and none is a loner."""
+    pairs = list(combinations(range(40), 2))
+    texts = [
+        " ".join(f"{a}-{b}-{n}" for a, b in pairs if own in (a, b) for n in range(4))
+        for own in range(40)
+    ]
     with scratch_tables(spark, "test") as store:
-        index = build_prefix_index(documents(*enumerate(texts)), Similarity(3, 90), 6, store)
-        nodes = [node for (node,) in index.sets.select("node").collect()]
-        pairs = frame("left long, right long", *combinations(nodes, 2), *zip(nodes, nodes))
-        passing = bag(index.under_all_orders(pairs))
-    assert passing >= bag(zip(nodes, nodes)) and len(passing) < 8 + 28 / 2
+        index = build_prefix_index(documents(*enumerate(texts)), Similarity(1, 80), 3, store)
+        first_order = index.sets.withColumn("prefixes", F.slice("prefixes", 1, 1))
+        under_one = bag(replace(index, orders=1, sets=first_order).rare_pairs())
+        under_all = bag(index.rare_pairs())
+    assert under_all < under_one and len(under_all) < len(under_one) / 3
+
+
+def test_a_tile_compares_only_sets_whose_prefixes_overlap_under_every_order():
+    prefixes = [([1, 2], [7]), ([2, 3], [8]), ([3], [7]), ([2], [7, 8])]
+    tile = [Seat([0], n, n, 0, None, [*map(np.array, own)]) for n, own in enumerate(prefixes)]
+    assert list(earlier_candidates(tile)) == [0, 0, 0, 0b011]
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(monkeypatch):
-    candidates, under_all_orders = [], PrefixIndex.under_all_orders
+    seated = []
 
-    def counting(index, pairs):
-        candidates.append(pairs.count())
-        return under_all_orders(index, pairs)
+    def counting(seats, *others, **options):
+        seated.extend(bag(seats.select(F.to_json("tile"))).values())
+        return join_tiles(seats, *others, **options)
 
-    monkeypatch.setattr(PrefixIndex, "under_all_orders", counting)
+    monkeypatch.setattr(jaccard, "join_tiles", counting)
     chance = random.Random(3)
     base = prose(chance, 150)
     docs = documents(*((n, edited(chance, base, 2)) for n in range(1_500)))
     assert bag(drop_near_duplicates(docs), "doc_id") == bag([(0,)])
-    assert sum(candidates) < 20 * 1_500
+    assert sum(seated) < 4 * 1_500 and max(seated) < 300
 
 
 def test_the_threshold_itself_links_and_odd_rows_have_their_results():

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, sample_corpus, sample_database, with_clashing_columns
@@ -14,6 +15,7 @@ from tillhouse.llm.quality import (
     quality_score,
     statistics_of,
 )
+from tillhouse.llm.words import words_of
 
 LABELS = "doc_id long, quality int"
 
@@ -56,12 +58,12 @@ def test_the_flat_arrays_give_what_walking_each_tree_gives():
 
 
 def test_statistics_of_a_hand_worked_text():
-    found = statistics_of(b"Go go go.\nGo go go.\n\nAB 12")
+    found, empty = map(statistics_of, words_of(pa.array(["Go go go.\nGo go go.\n\nAB 12", ""])))
     assert (found.n_bytes, found.n_words, found.longest_word) == (26, 8, 3)
     assert (found.upper_case, found.digits) == pytest.approx((4 / 26, 2 / 26))
     assert (found.distinct_words, found.commonest_word) == (5 / 8, 2 / 8)
     assert (found.distinct_lines, found.finished_lines) == (2 / 3, 2 / 3)
-    assert set(statistics_of(b"")) == {0}
+    assert set(empty) == {0}
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark):

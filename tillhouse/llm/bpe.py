@@ -7,6 +7,7 @@ no column but ``doc_id``. A null text is empty. Nothing is truncated, padded or
 from __future__ import annotations
 
 import json
+import pickle
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -36,6 +37,14 @@ _PRINTABLE = [byte for byte in range(33, 256) if chr(byte).isprintable()]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = dict(enumerate(_UNPRINTABLE, start=256))
 
+# Whether a byte can be the last one of a white-space character. U+3000 is the highest of those.
+_SPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+_ENDS_NO_SPACE = bytes(byte not in _SPACE_ENDINGS for byte in range(256))
+
+_CHUNK_SIZE = 2**22
+# A tokenizer forgets the words that it has encoded when they take up more than this.
+_MEMORY_BYTES = 2**25
+
 
 class Tokenizer:
     """A byte-level BPE vocabulary that encodes and decodes Arrow arrays."""
@@ -60,14 +69,11 @@ class Tokenizer:
         spelling |= {id_: token.encode() for token, id_ in added.items()}
         self._spelling = pa.array([spelling.get(id_, b"") for id_ in range(max(spelling) + 2)])
         self._unknown_letters = unknown_letters
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. A piece that occurs many times is merged only once."""
-        pieces = [pa.array(self._pieces(text), pa.string()) for text in texts.to_pylist()]
-        coded = pa.concat_arrays([pa.array([], pa.string()), *pieces]).dictionary_encode()
-        tokens = self._tokens_of(coded.dictionary).take(coded.indices)
-        first_pieces = offsets_of([len(of_text) for of_text in pieces])
-        return pa.ListArray.from_arrays(tokens.offsets.take(first_pieces), tokens.values)
+        """The token ids of each text. A word that occurs many times is encoded only once."""
+        return _joined_per_list(_cut_before_spaces(texts), self._tokens_of_words)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list. Null and unknown ids are skipped, and broken UTF-8 is U+FFFD."""
@@ -77,6 +83,21 @@ class Tokenizer:
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def _forget(self) -> None:
+        self._words, self._word_tokens = pa.array([], pa.string()), self._added_ids[:0]
+
+    def _tokens_of_words(self, words: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._word_tokens.nbytes > _MEMORY_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        pieces = pa.array(map(self._pieces, new.to_pylist()), pa.list_(pa.string()))
+        tokens = _joined_per_list(pieces, self._tokens_of_pieces)
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_tokens = pa.concat_arrays([self._word_tokens, tokens])
+        return self._word_tokens.take(places)
+
     def _pieces(self, text: str) -> list[str]:
         pieces = []
         for number, part in enumerate(self._added.split(text)):
@@ -89,7 +110,7 @@ class Tokenizer:
                 pieces += [part[piece.start() : piece.end()] for piece in PIECES.finditer(masked)]
         return pieces
 
-    def _tokens_of(self, pieces: pa.Array) -> pa.ListArray:
+    def _tokens_of_pieces(self, pieces: pa.Array) -> pa.ListArray:
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), "")[0]
         symbols = self._id_of_byte[np.frombuffer(joined.as_buffer(), np.uint8)]
         offsets = offsets_of(pc.binary_length(pieces).to_numpy())
@@ -129,6 +150,38 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return _mapped(docs, decodable_text(), tokenizer, fields, there_and_back)
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text in parts that no piece reaches across: a space after a word starts a new one."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    joined, text_starts = b"".join(encoded), offsets_of([len(text) for text in encoded])
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & np.frombuffer(joined.translate(_ENDS_NO_SPACE), bool)[:-1]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), parts)
+
+
+def _joined_per_list(
+    parts: pa.ListArray, tokens_of: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """The tokens of each list's parts in a row. ``tokens_of`` sees every distinct part once."""
+    coded = parts.values.dictionary_encode()
+    tokens = tokens_of(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(tokens.offsets.take(parts.offsets), tokens.values)
+
+
+class _WithItsCode:
+    """Unpickles as ``value``, even in a process that cannot import the value's class."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _mapped(
     rows: DataFrame,
     column: Column,
@@ -137,14 +190,14 @@ def _mapped(
     work: Callable[[Tokenizer, pa.Array], list[pa.Array]],
 ) -> DataFrame:
     # The size of a vocabulary does not depend on the corpus.
-    shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tokenizer))
+    shared = rows.sparkSession.sparkContext.broadcast(_WithItsCode(tokenizer))
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = cloudpickle.loads(shared.value)
         for batch in batches:
             ids, values = batch.columns
-            for chunk in chunks(values):
-                yield pa.record_batch([ids[chunk], *work(own, values[chunk])], schema.names)
+            for chunk in chunks(values, _CHUNK_SIZE):
+                results = work(shared.value, values[chunk])
+                yield pa.record_batch([ids[chunk], *results], schema.names)
 
     inputs = rows.select("doc_id", column.alias("value"))
     schema = StructType([inputs.schema[0], *StructType.fromDDL(fields)])
@@ -157,7 +210,7 @@ def _require_plain_byte_level(description: dict) -> None:
     extras = [description.get("normalizer"), splitter.get("add_prefix_space")]
     extras += [not splitter.get("use_regex", True), *map(model.get, model_options)]
     for token in description["added_tokens"]:
-        extras += map(token.get, ("single_word", "lstrip", "rstrip"))
+        extras += [" " in token["content"], *map(token.get, ("single_word", "lstrip", "rstrip"))]
     if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         raise ValueError("Only byte-level BPE without normaliser or further options is supported.")
 

@@ -1,29 +1,32 @@
 """An exact Jaccard join over word shingles, and near-duplicate removal built on it.
 
-No link is lost to sampling or caps. Shingles are compared as 64-bit hashes. A text that is null or
-has no words links with nothing. Every input row is a document of its own, even if its id is null
-or repeated; columns other than ``doc_id`` and ``text`` play no part.
+A pair is compared in full only if its prefixes overlap under each of several global orders. No link
+is lost to sampling or caps. Shingles are compared as 64-bit hashes. A text that is null or has no
+words links with nothing. Every input row is a document of its own, even if its id is null or
+repeated; columns other than ``doc_id`` and ``text`` play no part.
 
-A *bucket* is all the sets with one shingle in their first prefix. Its *outsiders* are those not
-yet known to be connected with its largest component. Only pairs with an outsider can add anything.
+Sets that may link meet in a *cell*, and a task takes a cell in *tiles* of a bounded size. The pairs
+within a large group of near copies are never listed, and need not all be compared.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.prefix_index import RARE_UP_TO, PrefixIndex, build_prefix_index
-from tillhouse.llm.rows import kept_rows, smallest_id_first
+from tillhouse.llm.prefix_index import FINGERPRINT, PrefixIndex, build_prefix_index
+from tillhouse.llm.rows import kept_rows
 from tillhouse.llm.shingles import Similarity
+from tillhouse.llm.tiles import join_tiles
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import Store, materialize, scratch_tables
 
 ORDERS = 3
-_TILE_SETS = 256
+# A tile seats about this many sets a side. A larger set than a seat holds counts as several.
+_TILE_SEATS, _SEAT_SHINGLES = 128, 2**13
+# How often a crowded cell is dealt into tiles at random. Twice lets its tiles overlap.
+_DEALS = 2
 
 
 def similarity_classes(
@@ -36,15 +39,15 @@ def similarity_classes(
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         index = build_prefix_index(docs, similarity, orders, store)
-        members = Lookup(_components(index, store), "node").join(index.members, "left")
-        members = store(members.withColumn("root", F.coalesce("root", "node")))
-        leaders = members.where("root IS NOT NULL").groupBy("root").agg(_leader())
-        leader = F.coalesce("leader", "row_key")
-        classes = Lookup(store(leaders), "root").join(members, "left").select(
+        heads = index.nodes.select("node", "leader").toDF("root", "head")
+        nodes = index.nodes.join(_components(index, store).join(heads, "root"), "node", "left")
+        nodes = nodes.select(*FINGERPRINT, F.coalesce("head", "leader").alias("head"))
+        head = F.coalesce("head", "row_key")
+        classes = index.documents.join(nodes, FINGERPRINT, "left").select(
             "row_key.doc_id",
             F.col("size").alias("n_shingles"),
-            leader["doc_id"].alias("component_id"),
-            (leader == F.col("row_key")).alias("kept"),
+            head["doc_id"].alias("component_id"),
+            (head == F.col("row_key")).alias("kept"),
             "row_key",
         )
         return materialize(classes, "classes")
@@ -62,21 +65,14 @@ def similar_pairs(
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         index = build_prefix_index(docs, similarity, orders, store)
-        postings = index.postings().withColumn("root", F.col("node"))
-        postings = _in_open_buckets(postings, similarity, store)
-        links = _links(index, _outsider_pairs(postings, similarity), store)
-
-        leaders = index.members.where("node IS NOT NULL").groupBy("node").agg(_leader())
-        leaders = store(leaders)
-        for side in ("left", "right"):
-            ids = leaders.select("node", "leader.doc_id").toDF(side, f"{side}_id")
-            links = Lookup(ids, side).join(links)
-        ends = F.array_sort(F.array("left_id", "right_id"))
-        jaccard = F.col("shared") / F.col("joint")
-        links = links.select(ends[0], ends[1], jaccard).toDF("doc_id", "other_id", "jaccard")
-        members = Lookup(leaders, "node").join(index.members, "left")
-        representative = F.coalesce("leader", "row_key")["doc_id"].alias("representative_id")
-        members = members.select("row_key.doc_id", representative)
+        seats = _outsiders_against_all(store(_cells(index)).withColumn("root", F.col("node")))
+        links = join_tiles(seats, index.sets, similarity, spanning=False).distinct()
+        for end, name in (("left", "doc_id"), ("right", "other_id")):
+            links = links.join(index.nodes.select("node", "leader.doc_id").toDF(end, name), end)
+        links = links.selectExpr("doc_id", "other_id", "shared / joint AS jaccard")
+        members = index.documents.join(index.nodes, FINGERPRINT, "left").selectExpr(
+            "row_key.doc_id", "coalesce(leader, row_key).doc_id AS representative_id"
+        )
         return materialize(links, "links"), materialize(members, "members")
 
 
@@ -85,100 +81,85 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept_rows(docs, similarity_classes(docs, similarity))
 
 
-def _leader() -> Column:
-    return F.min(smallest_id_first())["row_key"].alias("leader")
-
-
 def _components(index: PrefixIndex, store: Store) -> DataFrame:
-    """Connect the nodes without listing the pairs within a large group of near copies.
+    """Each linked ``node`` but the smallest of its component, with that one as ``root``.
 
-    A bucket with many outsiders is first compared with a single pivot, which connects most of such
-    a group in linear time. That is repeated while it halves the outsiders. Whatever then remains
-    open is compared in full, so the pivots save work but cannot change the result.
+    Joining the tiles of a crowded cell each by itself connects most of a group of near copies in
+    linear time. Whatever is then outside the cell's largest component meets the whole cell, so the
+    first step saves work but cannot change the result.
     """
-    postings = index.postings().withColumn("root", F.col("node"))
-    roots, waiting_before = postings.select("node", "root").limit(0), math.inf
-    crowded, outside = F.col("outsiders") > RARE_UP_TO, F.col("root") != F.col("largest")
-
-    def with_links_among(pairs: DataFrame) -> DataFrame:
-        return component_roots(roots.union(store(_links(index, pairs, store)["left", "right"])))
-
-    while True:
-        postings = _in_open_buckets(postings, index.similarity, store)
-        waiting = postings.where(crowded & outside).count()
-        if not 0 < waiting <= waiting_before / 2:
-            return with_links_among(_outsider_pairs(postings, index.similarity))
-        rest, postings = postings.where(~crowded), postings.where(crowded)
-        pairs = _pivot_pairs(postings, index.similarity, store)
-        roots = with_links_among(pairs.union(_outsider_pairs(rest, index.similarity)))
-        postings = Lookup(roots, "node").join(postings["shingle", "node", "size", "position"], "left")
-        postings, waiting_before = postings.withColumn("root", F.coalesce("root", "node")), waiting
-
-
-def _in_open_buckets(postings: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The postings that may still join two components, with the figures of their buckets."""
-    largest = F.max(F.struct("sets", "root"))
-    buckets = (
-        postings.groupBy("shingle", "root")
-        .agg(F.count("*").alias("sets"), F.min("size").alias("size"))
-        .groupBy("shingle")
-        .agg(
-            largest["root"].alias("largest"),
-            F.sum("sets").alias("members"),
-            (F.sum("sets") - largest["sets"]).alias("outsiders"),
-            F.min("size").alias("least_size"),
-        )
-        .where("outsiders > 0")
-    )
-    size = F.col("size")
-    hopeful = similarity.reached_by(size - F.col("position"), size, F.col("least_size"))
-    return store(Lookup(store(buckets), "shingle").join(postings).where(hopeful))
 
+    def links_among(seats: DataFrame) -> DataFrame:
+        links = join_tiles(seats, index.sets, index.similarity, spanning=True)
+        return store(links.select("left", "right"))
 
-def _pivot_pairs(postings: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Pair each set with its bucket's pivot: the outsider that has the fewest rarer shingles."""
-    outsiders = postings.where("root != largest")
-    pivots = store(outsiders.groupBy("shingle").agg(F.min(_entry()).alias("one")))
-    paired = Lookup(pivots, "shingle").join(postings.select("shingle", _entry().alias("other")))
-    return _hopeful(paired, similarity)
+    cells = store(_cells(index))
+    sizes = cells.groupBy("cell").agg(F.ceil(F.sum("seats") / _TILE_SEATS).alias("tiles"))
+    crowded = Lookup(sizes.where("tiles > 1"), "cell")
+    roots = component_roots(links_among(_dealt(crowded.join(cells, "left"))))
+    if crowded.is_empty:
+        return roots
+    rooted = crowded.matching(cells).join(roots, "node", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
+    missed = links_among(_outsiders_against_all(rooted))
+    return roots if missed.isEmpty() else component_roots(roots.union(missed))
 
 
-def _outsider_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each outsider with the rest of its bucket. Large buckets are cut into square tiles."""
+def _cells(index: PrefixIndex) -> DataFrame:
+    """Rows of ``cell``, ``node`` and ``seats``. Any two linked sets have a cell in common.
 
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE_SETS))
-
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE_SETS) - 1))
-
-    tile, inside = ("shingle", "row", "column"), F.col("root") == F.col("largest")
-    outsiders = postings.where(~inside).select(
-        "shingle", own_tile("outsiders"), every_tile("members"), _entry()
-    )
-    members = postings.select(
-        "shingle", every_tile("outsiders"), own_tile("members"), _entry(), inside
+    A pair that shares rare shingles goes to the cell of its first set. All sets with one common
+    shingle in their prefixes go to the cell of their *pivot*, the one with the fewest rare
+    shingles. Near copies share many such shingles, but mostly with the same pivot.
+    """
+    pairs = index.rare_pairs().select(F.col("one.node"), F.inline(F.array("one", "other")))
+    postings = index.common_postings()
+    pivots = (
+        postings.groupBy("shingle")
+        .agg(F.min(F.struct("rare", "node"))["node"].alias("cell"), F.count("*").alias("sets"))
+        .where("sets > 1")
     )
-    paired = outsiders.toDF(*tile, "one").join(
-        members.toDF(*tile, "other", "inside").hint("merge"), list(tile)
+    members = Lookup(pivots.drop("sets"), "shingle").join(postings).select("cell", "node", "size")
+    seats = F.ceil(F.col("size") / _SEAT_SHINGLES).alias("seats")
+    return members.union(pairs).distinct().select("cell", "node", seats)
+
+
+def _dealt(cells: DataFrame) -> DataFrame:
+    """Seat each cell in its number of ``tiles``, or else in one. Its pivot sits in all of them."""
+    node, tiles = F.col("node"), F.coalesce("tiles", F.lit(1))
+    deals = cells.withColumn("deal", F.explode(_all_of(F.least(tiles, F.lit(_DEALS)))))
+    chosen = F.when(node == F.col("cell"), _all_of(tiles)).otherwise(_one_of(tiles, "deal"))
+    return _seated(deals.withColumn("root", node), F.array("deal"), chosen, side=0)
+
+
+def _outsiders_against_all(cells: DataFrame) -> DataFrame:
+    """Seat the sets outside each cell's largest component opposite all its sets, in a grid."""
+    largest = F.max(F.struct("seats", "root"))
+    grids = (
+        cells.groupBy("cell", "root")
+        .agg(F.sum("seats").alias("seats"))
+        .groupBy("cell")
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil((F.sum("seats") - largest["seats"]) / _TILE_SEATS).alias("rows"),
+            F.ceil(F.sum("seats") / _TILE_SEATS).alias("columns"),
+        )
     )
-    return _hopeful(paired.where("inside OR one.node < other.node"), similarity)
+    members = Lookup(grids.where("rows > 0"), "cell").join(cells)
+    rows, columns = F.col("rows"), F.col("columns")
+    outsiders = _seated(members.where("root != largest"), _one_of(rows), _all_of(columns), side=1)
+    return outsiders.union(_seated(members, _all_of(rows), _one_of(columns), side=2))
 
 
-def _entry() -> Column:
-    return F.struct("position", "node", "size", "root")
+def _seated(members: DataFrame, rows: Column, columns: Column, side: int) -> DataFrame:
+    placed = members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
+    tile = F.array("cell", "row", "column").alias("tile")
+    return placed.select(tile, "node", "root", F.lit(side).alias("side"))
 
 
-def _hopeful(paired: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs across components that could link if their bucket's shingle is the first they share."""
-    one, other = F.col("one"), F.col("other")
-    at_most = F.least(one["size"] - one["position"], other["size"] - other["position"])
-    possible = similarity.reached_by(at_most, one["size"], other["size"])
-    return paired.where((one["root"] != other["root"]) & possible).select(
-        F.least(one["node"], other["node"]).alias("left"),
-        F.greatest(one["node"], other["node"]).alias("right"),
-    )
+def _all_of(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
-def _links(index: PrefixIndex, pairs: DataFrame, store: Store) -> DataFrame:
-    return index.verified(store(index.under_all_orders(store(pairs.distinct()))))
+def _one_of(count: Column, *salt: str) -> Column:
+    return F.array(F.pmod(F.xxhash64("node", *salt), count))

@@ -8,7 +8,7 @@ changes three leaves, and each change climbs to the root in log(width) steps.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -16,6 +16,8 @@ from tillhouse.llm.arrays import offsets_of
 
 # Below this many pieces of one width, numpy's cost per call outweighs merging them side by side.
 _FEWEST_FOR_LOCKSTEP = 24
+# The trees that are merged side by side have this many leaves, and fit into the processor's cache.
+_LEAVES_AT_ONCE = 2**15
 _GONE = -1
 
 
@@ -45,9 +47,8 @@ def merge_pieces(
     Returns the tokens and their offsets in the same form.
     """
     merged, lengths = symbols.astype(np.int64), np.diff(offsets)
-    heights = np.frexp(lengths)[1]  # A tree has at least one spare leaf, which ends the piece.
-    for height in np.unique(heights[lengths > 1]).tolist():
-        pieces, leaf = np.flatnonzero(heights == height), np.arange(2**height)
+    for pieces, width in _by_width(lengths):
+        leaf = np.arange(width)
         filled = leaf < lengths[pieces, None]
         places = (offsets[pieces, None] + leaf)[filled]
         rows = np.full(filled.shape, _GONE)
@@ -63,6 +64,15 @@ def merge_pieces(
     return merged[left_over], offsets_of(left_over)[offsets]
 
 
+def _by_width(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The pieces that have a pair, in groups whose trees have the same number of leaves."""
+    heights = np.frexp(lengths)[1]  # A tree has at least one spare leaf, which ends the piece.
+    for height in np.unique(heights[lengths > 1]).tolist():
+        pieces, at_once = np.flatnonzero(heights == height), max(_LEAVES_AT_ONCE >> height, 1)
+        for start in range(0, len(pieces), at_once):
+            yield pieces[start : start + at_once], 2**height
+
+
 def _pair(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
     """One number for two ids. It is negative, and so has no rank, if either of them is gone."""
     return left << 32 | right

@@ -1,8 +1,8 @@
 """The index of the Jaccard join: each distinct shingle set with its prefixes under several orders.
 
-See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (2013). Sets that
-share a shingle in their prefixes under the first order are candidates. Only those whose prefixes
-also overlap under every further order are compared in full.
+See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (2013). Two sets can
+only link if their prefixes overlap under every global order of the shingles, so each further order
+is another filter that a pair must pass before it is compared in full.
 """
 
 from __future__ import annotations
@@ -12,108 +12,110 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import row_key, text_of
-from tillhouse.llm.shingles import Similarity, shingle_set
-from tillhouse.operators.frames import stack
-from tillhouse.operators.lookup import Lookup, key_filter
+from tillhouse.llm.rows import row_key, smallest_id_first, text_of
+from tillhouse.llm.shingles import Similarity, set_outline, shingle_set
+from tillhouse.operators.lookup import Lookup
 from tillhouse.session import Store, scratch_tables
 
+FINGERPRINT = ["high", "low"]
 # A shingle in more sets than this is common. Every order puts the common shingles last.
 RARE_UP_TO = 8
 # The share of all shingles that is counted to find loners exceeds that of a prefix by this much.
-_SPARE_PERCENT = 15
+_SPARE_PERCENT = 10
 
 
 @dataclass(frozen=True)
 class PrefixIndex:
-    """``members`` has ``row_key``, ``size`` and ``node`` for every document.
+    """Three stored tables. A *node* numbers a distinct set, in the order of its smallest id.
 
-    Documents with equal sets share a node, and it is null if they can link with nothing. ``sets``
-    has a row per node: ``size``, ``shingles``, the first order's ``prefix`` and ``more_prefixes``.
+    Attributes:
+        documents: ``row_key``, ``size`` and fingerprint of every document.
+        nodes: Fingerprint, ``node`` and ``leader``, the first row key, of every set but the empty.
+        sets: Of the nodes that may have links, the ``size``, the ``shingles``, how many of them
+            are ``rare``, and the ``prefixes`` under all orders.
     """
 
     similarity: Similarity
-    members: DataFrame
+    orders: int
+    documents: DataFrame
+    nodes: DataFrame
     sets: DataFrame
 
-    def postings(self) -> DataFrame:
-        """A row for each ``shingle`` of a ``node``'s first prefix, with ``position`` and ``size``."""
-        return self.sets.select("node", "size", F.posexplode("prefix").alias("position", "shingle"))
-
-    def under_all_orders(self, pairs: DataFrame) -> DataFrame:
-        """Of stored pairs of nodes ``left`` and ``right``, those that no further order rules out."""
-        overlaps = F.zip_with("of_left", "of_right", lambda a, b: F.arrays_overlap(a, b))
-        paired = self._with_both(pairs, "more_prefixes")
-        return paired.where(~F.array_contains(overlaps, False)).select("left", "right")
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Of stored pairs, those that link, with the sizes of their ``shared`` and ``joint`` sets."""
-        size, other_size = (F.size(side).cast("long") for side in ("of_left", "of_right"))
-        # As a generator's output, the intersection is not computed again for the filter.
-        shared = F.explode(F.array(F.size(F.array_intersect("of_left", "of_right"))))
+    def rare_pairs(self) -> DataFrame:
+        """The pairs ``one`` and ``other`` whose prefixes share a rare shingle under every order.
+
+        These include all links between sets that have any rare shingle in common.
+        """
+        rest = (F.col("size") - F.col("position")).alias("rest")
+        postings = self._postings().where("position < rare")
+        postings = postings.select("order", "shingle", F.struct("node", "size").alias("one"), rest)
+        at_most = F.least("rest", "other_rest")
+        possible = self.similarity.reached_by(at_most, F.col("one.size"), F.col("other.size"))
+        others = postings.toDF("order", "shingle", "other", "other_rest").hint("merge")
         return (
-            self._with_both(pairs, "shingles")
-            .withColumn("shared", shared)
-            .where(self.similarity.reached_by(F.col("shared"), size, other_size))
-            .select("left", "right", "shared", (size + other_size - F.col("shared")).alias("joint"))
+            postings.join(others, ["order", "shingle"])
+            .where((F.col("one.node") < F.col("other.node")) & possible)
+            .groupBy("one", "other")
+            .agg(F.expr("bit_count(bit_or(shiftleft(1L, order))) AS passed"))
+            .where(F.col("passed") == self.orders)
+            .drop("passed")
         )
 
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        involved = key_filter(pairs.select(F.explode(F.array("left", "right")).alias("node")))
-        sets = involved(self.sets.select("node", column))
-        for side in ("left", "right"):
-            pairs = pairs.join(sets.toDF(side, f"of_{side}").hint("merge"), side)
-        return pairs
+    def common_postings(self) -> DataFrame:
+        """The common shingles of the first order's prefixes, where all other links meet."""
+        return self._postings().where("order = 0 AND position >= rare")
+
+    def _postings(self) -> DataFrame:
+        own = ("node", "size", "rare")
+        prefixes = self.sets.select(*own, F.posexplode("prefixes").alias("order", "prefix"))
+        return prefixes.select(*own, "order", F.posexplode("prefix").alias("position", "shingle"))
 
 
 def build_prefix_index(
     docs: DataFrame, similarity: Similarity, orders: int, store: Store
 ) -> PrefixIndex:
     """Index all documents under ``orders`` global orders of the shingles."""
-    texts = docs.select(row_key(), text_of().alias("text"))
-    loners = store(_loners(_shingled(texts, similarity), similarity))
-    others = _shingled(Lookup(loners.select("row_key")).not_matching(texts), similarity)
-
+    if not 0 < orders < 64:
+        raise ValueError("The number of orders must be from 1 to 63.")
+    outline = set_outline(text_of(), similarity.words, 100 - similarity.percent + _SPARE_PERCENT)
+    outlines = docs.select(row_key(), outline.alias("outline")).select("row_key", "outline.*")
+    with scratch_tables(docs.sparkSession, "outlines") as store_briefly:
+        outlines = store_briefly(outlines)
+        documents, nodes = store(outlines.drop("lowest")), store(_nodes(outlines, similarity))
+
+    sociable = nodes.where("NOT is_loner").select(F.col("leader").alias("row_key"), "node", "size")
+    texts = Lookup(sociable, "row_key").join(docs.select(row_key(), text_of().alias("text")))
+    shingles = shingle_set(F.col("text"), similarity.words).alias("shingles")
     with scratch_tables(docs.sparkSession, "shingles") as store_briefly:
-        fingerprint = {name: F.xxhash64(F.lit(name), "shingles") for name in ("high", "low")}
-        numbered = others.withColumns(fingerprint | {"row_no": F.monotonically_increasing_id()})
-        rows = store_briefly(numbered)
-        firsts = rows.where("size > 0").groupBy(*fingerprint).agg(F.min("row_no").alias("node"))
-        nodes = store_briefly(firsts)
-        members = store(Lookup(nodes, *fingerprint).join(rows, "left")["row_key", "size", "node"])
-
-        sets = rows.select(F.col("row_no").alias("node"), "size", "shingles")
-        sets = Lookup(nodes.select("node")).matching(sets)
+        sets = store_briefly(texts.dropDuplicates(["node"]).select("node", "size", shingles))
         sets = store(_with_prefixes(sets, similarity, orders, store_briefly))
-    return PrefixIndex(similarity, stack([members, loners]), sets)
-
-
-def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sets = texts.select("row_key", shingle_set(F.col("text"), similarity.words).alias("shingles"))
-    return sets.withColumn("size", F.size("shingles").cast("long"))
+    return PrefixIndex(similarity, orders, documents, nodes, sets)
 
 
-def _loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Documents that can fill a whole prefix with shingles that no other document has.
+def _nodes(outlines: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct sets. A *loner* can fill a whole prefix with shingles that no other set has.
 
-    They have no candidate under an order that puts such shingles first, and most documents are
-    like that. To prove it, it is enough to count the shingles in the lower part of the hash range.
-    A document for which the proof fails just stays in the join.
+    It has no candidate under an order that puts such shingles first, and most sets are like that.
+    To prove it, it is enough to count the shingles in the lowest part of the range of hashes. A set
+    for which the proof fails just stays in the join.
     """
-    counted_percent = min(100 - similarity.percent + _SPARE_PERCENT, 100)
-    highest = -(2**63) + (2**64 - 1) * counted_percent // 100
-    owner = ("doc_id", "text_hash", "size")
-    return (
-        # A plain explode would make Catalyst shingle the texts twice, once to skip empty sets.
-        sets.select("row_key.*", "size", F.explode_outer("shingles").alias("shingle"))
-        .where(F.col("shingle") <= highest)
+    exclusive = (
+        outlines.select("high", F.explode("lowest").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), *(F.min(name).alias(name) for name in owner))
-        .where("owners = 1")
-        .groupBy(*owner)
+        .agg(F.min("high").alias("high"), F.max("high").alias("last_owner"))
+        .where("high = last_owner")
+        .groupBy("high")
         .count()
-        .where(F.col("count") >= similarity.prefix_length(F.col("size")))
-        .select(F.struct("doc_id", "text_hash").alias("row_key"), "size")
+    )
+    is_loner = F.zeroifnull("count") >= similarity.prefix_length(F.col("size"))
+    return (
+        outlines.where("size > 0")
+        .groupBy(*FINGERPRINT, "size")
+        .agg(F.min(smallest_id_first()).alias("first"))
+        .join(exclusive.hint("merge"), "high", "left")
+        .orderBy("first")
+        .withColumns({"node": F.monotonically_increasing_id(), "leader": F.col("first.row_key")})
+        .select(*FINGERPRINT, "node", "leader", "size", is_loner.alias("is_loner"))
     )
 
 
@@ -134,14 +136,11 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity, orders: int, store:
     def rehashed(part: str, order: int) -> Column:
         return F.sort_array(F.transform(part, lambda shingle: F.xxhash64(F.lit(order), shingle)))
 
-    more = [prefix(rehashed("rare", n), rehashed("common", n)) for n in range(1, orders)]
+    further = (prefix(rehashed("rare", n), rehashed("common", n)) for n in range(1, orders))
+    prefixes = F.array(prefix("rare", "common"), *further)
     return (
         sets.join(commons.hint("merge"), "node", "left")
         .withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
         .withColumn("rare", F.array_except("shingles", "common"))
-        .select(
-            *sets.columns,
-            prefix("rare", "common").alias("prefix"),
-            F.array(*more).cast("array<array<long>>").alias("more_prefixes"),
-        )
+        .select(*sets.columns, F.size("rare").alias("rare"), prefixes.alias("prefixes"))
     )

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 import string
-from collections import Counter
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import GOLDEN_RATIO, sorted_distinct
 from tillhouse.llm.boosting import Boosting, Forest, fit_forest
 from tillhouse.llm.rows import text_of
+from tillhouse.llm.words import Words, words_of
 
 MAX_TRAINING_ROWS = 50_000
 
+_SYMBOLS = b"#$%&*+/<=>@[\\]^_`{|}~"
 # The kinds of bytes whose shares are statistics, in the order of their fields below.
 _BYTE_KINDS = (
     string.ascii_lowercase.encode(),
@@ -26,7 +26,7 @@ _BYTE_KINDS = (
     string.whitespace.encode(),
     b".,;:",
     b"!?",
-    b"#$%&*+/<=>@[\\]^_`{|}~",
+    _SYMBOLS,
     bytes(range(128, 256)),
 )
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], float)
@@ -40,6 +40,7 @@ class Statistics(NamedTuple):
     bytes_per_word: float
     longest_word: int
     words_per_line: float
+    symbols_per_word: float
     byte_entropy: float
     lower_case: float
     upper_case: float
@@ -58,26 +59,31 @@ class Statistics(NamedTuple):
     finished_lines: float
 
 
-def statistics_of(text: bytes) -> Statistics:
-    """Measure a UTF-8 text. Words end at ASCII white space. An empty text gives zeros."""
-    words, lines = text.split(), [line for line in map(bytes.strip, text.splitlines()) if line]
-    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
-    uses, lengths = Counter(words), np.fromiter(map(len, words), np.int64, len(words))
+def statistics_of(words: Words) -> Statistics:
+    """Measure a text. An empty one gives zeros."""
+    text, hashes, lengths = words
+    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
+    n_words, n_lines = max(len(hashes), 1), max(len(lines), 1)
+    in_order = np.sort(hashes)
+    changes = np.flatnonzero(in_order[1:] != in_order[:-1])
+    uses = np.diff(np.concatenate([[-1], changes, [len(hashes) - 1]]))
+    pairs = sorted_distinct(hashes[:-1] * GOLDEN_RATIO + hashes[1:])
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
     present = shares[shares > 0]
     return Statistics(
         len(text),
-        len(words),
+        len(hashes),
         lengths.sum() / n_words,
         lengths.max(initial=0),
-        len(words) / n_lines,
-        -(present * np.log2(present)).sum(),
-        *(shares @ _KIND_OF_BYTE),
+        len(hashes) / n_lines,
+        (len(text) - len(text.translate(None, _SYMBOLS))) / n_words,
+        -present @ np.log2(present),
+        *(shares @ _KIND_OF_BYTE).tolist(),
         short_words=np.count_nonzero(lengths <= 3) / n_words,
-        distinct_words=len(uses) / n_words,
-        commonest_word=max(uses.values(), default=0) / n_words,
-        doubled_words=sum(map(operator.eq, words, words[1:])) / n_words,
-        distinct_word_pairs=len(set(map(hash, pairwise(words)))) / max(n_words - 1, 1),
+        distinct_words=np.count_nonzero(uses) / n_words,
+        commonest_word=uses.max() / n_words,
+        doubled_words=np.count_nonzero(hashes[1:] == hashes[:-1]) / n_words,
+        distinct_word_pairs=len(pairs) / max(n_words - 1, 1),
         distinct_lines=len(set(lines)) / n_lines,
         finished_lines=sum(line[-1] in b'.!?"' for line in lines) / n_lines,
     )
@@ -128,5 +134,5 @@ def keep_good_documents(docs: DataFrame, model: Forest, min_score: float = 0.5)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
-    rows = [statistics_of(text.as_buffer().to_pybytes()) for text in texts]
+    rows = [statistics_of(words) for words in words_of(texts)]
     return np.array(rows, dtype=float).reshape(-1, len(Statistics._fields))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chunks, offsets_of, scrambled
+from tillhouse.llm.arrays import GOLDEN_RATIO, as_lists, sorted_distinct
+from tillhouse.llm.words import words_of
+
+Count = TypeVar("Count", int, Column)
 
 
 @dataclass(frozen=True)
@@ -26,14 +30,15 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("Shingles need a word or more, and percent must be from 1 to 100.")
 
-    def reached_by(self, shared: Column, size: Column, other_size: Column) -> Column:
+    def reached_by(self, shared: Count, size: Count, other_size: Count) -> bool | Column:
         """Whether two sets of these sizes link if they have ``shared`` shingles in common."""
-        return 100 * shared.cast("long") >= self.percent * (size + other_size - shared)
+        return 100 * shared >= self.percent * (size + other_size - shared)
 
     def prefix_length(self, size: Column) -> Column:
         """One more than the number of a set's shingles that a linked set can lack.
 
-        Under any one order of all shingles, prefixes of this length of two linked sets overlap.
+        Under any one order of all shingles, the first shingle that two linked sets share lies
+        within the prefixes of this length of both.
         """
         return (F.floor(size * (100 - self.percent) / 100) + 1).cast("int")
 
@@ -47,32 +52,36 @@ def shingle_set(text: Column, words: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def shingled(texts: pa.Array) -> pa.Array:
-        sets = [found for chunk in chunks(texts) for found in _shingle_sets(texts[chunk], words)]
-        values = np.concatenate([np.empty(0, np.int64), *sets])
-        return pa.ListArray.from_arrays(offsets_of([len(found) for found in sets]), values)
+        return as_lists(list(_shingle_sets(texts, words)))
 
     return shingled(text)
 
 
-def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    word_hashes, offsets = _hashed_words(texts)
-    following = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(word_hashes))
-    shingles = np.zeros(len(word_hashes), dtype=np.uint64)
-    for step in range(words):
-        shingles = scrambled(shingles + np.roll(word_hashes, -step) * (following > step))
-
-    sets = []
-    for start, end in pairwise(offsets.tolist()):
-        found = np.sort(shingles[start:end][: max(end - start - words + 1, 1)].view(np.int64))
-        sets.append(np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]))
-    return sets
-
-
-def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and the offsets of each text's words among them."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.binary())
-    filled = pc.binary_length(words).to_numpy() > 0
-    coded = words.filter(filled).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return hashes[coded.indices.to_numpy()], offsets_of(filled)[split.offsets.to_numpy()]
+def set_outline(text: Column, words: int, percent: int) -> Column:
+    """A struct that stands in for a text's :func:`shingle_set` at a fraction of its bytes.
+
+    It has the set's ``size``, the ``high`` and ``low`` half of a 128-bit fingerprint, and as
+    ``lowest`` the shingles that lie in the lowest ``percent`` of the range of hashes.
+    """
+    highest = -(2**63) + (2**64 - 1) * min(percent, 100) // 100
+
+    @F.arrow_udf("size long, high long, low long, lowest array<long>")
+    def outlined(texts: pa.Array) -> pa.Array:
+        sizes, fingerprints, lowest = [], bytearray(), []
+        for shingles in _shingle_sets(texts, words):
+            sizes.append(len(shingles))
+            fingerprints += xxhash.xxh3_128_digest(shingles)
+            lowest.append(shingles[: shingles.searchsorted(highest, "right")].copy())
+        high, low = np.frombuffer(fingerprints, np.int64).reshape(-1, 2).T
+        fields = [pa.array(sizes, pa.int64()), pa.array(high), pa.array(low), as_lists(lowest)]
+        return pa.StructArray.from_arrays(fields, ["size", "high", "low", "lowest"])
+
+    return outlined(text)
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """A shingle's hash is a polynomial in the hashes of its words."""
+    powers = np.cumprod(np.full(words, GOLDEN_RATIO, np.uint64))
+    for _, hashes, _ in words_of(pc.ascii_lower(texts)):
+        shingles = np.correlate(hashes, powers[: len(hashes)]) if len(hashes) else hashes
+        yield sorted_distinct(shingles.view(np.int64))
