@@ -23,12 +23,20 @@ def random_texts(count: int) -> list[str]:
     return ["".join(chance.choices("aaaé \n", k=chance.randrange(14))) for _ in range(count)]
 
 
-def test_tiny_blocks_that_are_hot_at_every_level_give_the_plain_groups():
+def test_tiny_blocks_that_are_hot_at_every_level_give_the_plain_groups(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_PARTS_PER_PARTITION", 50)
     texts = random_texts(2_000) + ["a third of all rows"] * 1_000
     marked = mark_exact_duplicates(documents(*enumerate(texts)), block_bytes=3)
     assert bag(marked, *MARKS) == bag(grouped_by_hand(texts))
 
 
+def test_a_block_of_a_third_of_the_rows_is_sorted_in_parts(spark):
+    value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("value")
+    blocks = spark.range(4_800).select(value)
+    split = exact_dedup._with_parts(blocks, blocks).where("parts > 1")
+    assert bag(split.distinct()) == bag([(-1, 6)])
+
+
 def test_names_stay_apart_when_the_hashes_of_all_values_collide(monkeypatch):
     real = F.xxhash64
 

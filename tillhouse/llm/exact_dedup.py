@@ -5,7 +5,8 @@ Adjacent pairs of names are named in the same way, level by level, until one nam
 text. Two texts end with the same name at the same level exactly if they are equal: hashes only
 choose where a value is sorted, and never decide that two values are the same.
 
-The bytes of the texts are shuffled once. All steps are DataFrame operations.
+The texts are normalised once and their bytes are shuffled once.
+All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import kept_rows, row_key, smallest_id_first, text_of
 from tillhouse.operators.frames import stack
-from tillhouse.operators.lookup import Lookup
 from tillhouse.session import Store, materialize, scratch_tables
 
 Normaliser = Callable[[Column], Column]
@@ -27,8 +27,10 @@ WHITE_SPACE = " \n\t\r\x0b\x0c"
 
 # Values are sorted in lanes, each of which hands out its own series of names.
 _LANES = 2**24
-# A frequent value is sorted in parts of this many rows, or of this fraction of all rows if larger.
-_PART_ROWS, _MOST_PARTS = 256, 2**17
+# Frequent blocks are spotted in this share of the rows. That decides where they are sorted, not
+# what their names say. Too few sightings are no evidence that a block is frequent.
+_SCOUTED_SHARE, _FEWEST_SIGHTINGS = 0.02, 4
+_PARTS_PER_PARTITION = 4
 
 
 def without_white_space(text: Column) -> Column:
@@ -51,16 +53,17 @@ def mark_exact_duplicates(
     repeated whole, each counts and exactly one is kept. ``carry`` names further columns to compute
     from the documents; they are returned in the struct ``carried``.
     """
+    about = F.struct(
+        F.length(text_of()).alias("length"), F.struct(*(carry or ["doc_id"])).alias("carried")
+    )
+    content = normalise(text_of()).cast("binary").alias("content")
+    scouted = _blocks(docs.sample(_SCOUTED_SHARE, seed=0).select(content), block_bytes)
+    blocks = _blocks(docs.select(row_key(), about.alias("about"), content), block_bytes)
+    blocks = blocks.withColumn("about", F.when(F.col("position") == 0, F.col("about")))
     with scratch_tables(docs.sparkSession, "block-names") as store:
-        content = normalise(text_of()).cast("binary").alias("content")
-        identities = store(_identities(docs.select(row_key(), content), block_bytes, store))
-        slim = docs.select(
-            row_key(),
-            F.length(text_of()).alias("length"),
-            F.struct(*(carry or ["doc_id"])).alias("carried"),
-        )
-        members = Lookup(identities, "row_key").join(slim)
-        members = materialize(members.withColumn("row_no", F.monotonically_increasing_id()), "texts")
+        members = _identified(_with_parts(blocks, scouted), store)
+        members = members.select("*", "about.*", F.monotonically_increasing_id().alias("row_no"))
+        members = materialize(members.drop("about"), "identities")
 
     claim = F.struct(-F.col("length"), smallest_id_first().alias("id"), "row_no")
     groups = (
@@ -70,8 +73,7 @@ def mark_exact_duplicates(
         .selectExpr("level", "name", "rows", "best.id.row_key.doc_id", "best.row_no AS kept_row")
     )
     alone = F.isnull("rows")
-    grouped = Lookup(materialize(groups, "groups"), "level", "name").join(members, "left")
-    return grouped.select(
+    return members.join(materialize(groups, "groups"), ["level", "name"], "left").select(
         "row_key.doc_id",
         F.when(alone, F.col("row_key.doc_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("rows", F.lit(1)).alias("group_size"),
@@ -88,62 +90,83 @@ def drop_exact_duplicates(
     return kept_rows(docs, mark_exact_duplicates(docs, normalise))
 
 
-def _identities(texts: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """The last ``level`` and ``name`` of each ``row_key``. ``width`` counts a text's values."""
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each block's ``value`` and ``position``. ``width`` counts a text's blocks, one at least."""
     width = F.greatest(F.ceil(F.length("content") / block_bytes), F.lit(1)).cast("int")
     position = F.explode(F.sequence(F.lit(0), F.col("width") - 1))
     block = F.substring("content", F.col("position") * block_bytes + 1, block_bytes)
     blocks = texts.withColumn("width", width).withColumn("position", position)
-    levels = [_named(blocks.withColumn("value", block).drop("content"), store)]
+    return blocks.withColumn("value", block).drop("content")
+
+
+def _with_parts(blocks: DataFrame, scouted: DataFrame) -> DataFrame:
+    """Add the number of ``parts`` in which each value is sorted, lest it overfill a partition.
 
+    Fewer than ``_PARTS_PER_PARTITION`` values per shuffle partition can be frequent enough to be
+    split, into fewer than twice as many parts. That bounds the broadcasts of this module.
+    """
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = scouted.groupBy(F.xxhash64("value").alias("hash")).count()
+    fair_share = F.sum("count") / (partitions * _PARTS_PER_PARTITION)
+    per_part = counts.agg(F.greatest(fair_share, F.lit(_FEWEST_SIGHTINGS))).scalar()
+    splits = counts.select("hash", F.ceil(F.col("count") / per_part).alias("parts"))
+    hashed = blocks.withColumn("hash", F.xxhash64("value"))
+    marked = hashed.join(F.broadcast(splits.where("parts > 1")), "hash", "left")
+    return marked.fillna({"parts": 1}).drop("hash")
+
+
+def _identified(blocks: DataFrame, store: Store) -> DataFrame:
+    """Each row's ``row_key`` and ``about``, with the ``level`` and ``name`` that it ends with."""
+    levels = [_named(blocks, store)]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):
         levels.append(_named(_adjacent_pairs(levels[-1].where("width > 1")), store))
-    return stack(
-        names.where("width = 1").select("row_key", F.lit(level).alias("level"), "name")
+
+    short, *longer = (
+        names.where("width = 1").withColumn("level", F.lit(level))
         for level, names in enumerate(levels)
-    ).distinct()
+    )
+    rows = [short]
+    if longer:
+        long_rows = levels[0].where("position = 0 AND width > 1").select("row_key", "about")
+        rows.append(long_rows.join(stack(longer), "row_key"))
+    return stack(rows).select("row_key", "about", "level", "name")
 
 
 def _adjacent_pairs(names: DataFrame) -> DataFrame:
-    """The next level's values. A last name without a partner is paired with null."""
+    """The next level's values. A last name without a partner is paired with null.
+
+    A pair is at most as frequent as the rarer of its names, so it needs no more parts than that.
+    """
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
+    pair = F.struct(left.alias("left"), right.alias("right"))
     return names.groupBy(
         "row_key",
         F.shiftright(F.col("width") + 1, 1).alias("width"),
         F.shiftright("position", 1).alias("position"),
-    ).agg(F.struct(left.alias("left"), right.alias("right")).alias("value"))
+    ).agg(pair.alias("value"), F.min("parts").alias("parts"))
 
 
 def _named(values: DataFrame, store: Store) -> DataFrame:
     """Replace each ``value`` by an integer ``name`` that only equal values share.
 
-    A frequent value is split over several lanes, gets a name in each and then takes the least of
-    them. Fewer than ``_MOST_PARTS`` values are split, into fewer than twice as many parts in all,
-    which bounds both broadcasts. No choice depends on the order of rows, so retries agree.
+    A value in several parts gets a name in the lane of each, and then takes the least of them.
+    No choice depends on the order of rows, so retries agree.
     """
-    hashed = values.withColumn("hash", F.xxhash64("value"))
-    counts = hashed.groupBy("hash").count()
-    part_rows = counts.agg(F.greatest(F.sum("count") / _MOST_PARTS, F.lit(_PART_ROWS))).scalar()
-    splits = counts.select("hash", F.ceil(F.col("count") / part_rows).alias("parts"))
-
-    part = F.pmod(F.xxhash64("row_key", "position"), "parts")
-    lane = F.pmod(F.xxhash64("hash", part), F.lit(_LANES))
+    part = F.pmod(F.xxhash64("row_key", "position", F.spark_partition_id()), "parts")
+    lane = F.pmod(F.xxhash64("value", part), F.lit(_LANES))
     in_lane = Window.partitionBy("lane").orderBy("value")
-    opens_part = F.isnotnull("parts") & (F.row_number().over(in_lane) == F.rank().over(in_lane))
+    name = F.dense_rank().over(in_lane).cast("long") * _LANES + F.col("lane")
+    opens_part = (F.col("parts") > 1) & (F.row_number().over(in_lane) == F.rank().over(in_lane))
     names = store(
-        hashed.join(F.broadcast(splits.where("parts > 1")), "hash", "left")
-        .withColumn("lane", lane)
-        .select(
-            "row_key",
-            "width",
-            "position",
-            (F.dense_rank().over(in_lane).cast("long") * _LANES + F.col("lane")).alias("name"),
-            F.when(opens_part, F.col("value")).alias("split_value"),
-        )
+        values.withColumn("lane", lane)
+        .withColumns({"name": name, "split_value": F.when(opens_part, F.col("value"))})
+        .drop("lane", "value")
     )
     least = F.min("name").over(Window.partitionBy("split_value")).alias("least")
     synonyms = names.where("split_value IS NOT NULL").select("name", least)
-    return names.join(F.broadcast(synonyms), "name", "left").select(
-        "row_key", "width", "position", F.coalesce("least", "name").alias("name")
+    return (
+        names.join(F.broadcast(synonyms), "name", "left")
+        .withColumn("name", F.coalesce("least", "name"))
+        .drop("least", "split_value")
     )
