@@ -27,13 +27,9 @@ class PatternRule:
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """Runs of a character class in which some ``window`` has ``min_bits`` bits per character.
-
-    ``characters`` is the class as a pattern, and ``alphabet`` spells it out.
-    """
+    """Runs of an ``alphabet`` in which some ``window`` has ``min_bits`` bits per character."""
 
     kind: str
-    characters: str
     alphabet: str
     min_bits: float
     window: int = 20
@@ -51,11 +47,9 @@ PATTERN_RULES = (
 )
 
 ENTROPY_RULES = (
-    EntropyRule("entropy_hex", "[0-9a-fA-F]", string.hexdigits, 3.0),
-    EntropyRule("entropy_upper", "[0-9A-Z]", string.digits + string.ascii_uppercase, 3.4),
-    EntropyRule(
-        "entropy_mixed", "[a-zA-Z0-9+/_-]", string.ascii_letters + string.digits + "+/_-", 3.8
-    ),
+    EntropyRule("entropy_hex", string.hexdigits, 3.0),
+    EntropyRule("entropy_upper", string.digits + string.ascii_uppercase, 3.4),
+    EntropyRule("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 3.8),
 )
 
 # Strings that look random but are harmless: words, names and paths; numbers; UUIDs; placeholders.
@@ -83,15 +77,18 @@ def secret_spans(
     pattern of ``allow_list`` matches all of it. A null or empty text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
-    findings = [_pattern_matches(text, rule) for rule in pattern_rules]
-    findings += [_random_runs(text, rule, allow_list) for rule in entropy_rules]
+
+    def findings(candidates: Column) -> Column:
+        by_pattern = (_pattern_matches(text, rule) for rule in pattern_rules)
+        by_entropy = (_random_runs(candidates, rule, allow_list) for rule in entropy_rules)
+        return F.flatten(F.transform(F.array(*by_pattern, *by_entropy), numbered))
 
     def numbered(matches: Column, rule: Column) -> Column:
         return F.transform(matches, lambda match: F.array(match.start, rule, match.end))
 
     kinds = F.lit([rule.kind for rule in (*pattern_rules, *entropy_rules)])
     return F.transform(
-        F.sort_array(F.flatten(F.transform(F.array(*findings), numbered))),
+        F.sort_array(_with(_matches(text, _run_pattern(entropy_rules)), findings)),
         lambda span: _struct(kind=kinds[span[1]], start=span[0], end=span[2]),
     )
 
@@ -136,14 +133,31 @@ def _pattern_matches(text: Column, rule: PatternRule) -> Column:
     return F.filter(_matches(text, rule.pattern), long_enough)
 
 
-def _random_runs(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
+def _run_pattern(rules: Sequence[EntropyRule]) -> str:
+    """Whole runs of the rules' characters that fill a window. Without rules, nothing matches."""
+    if not rules:
+        return "(?!)"
+    characters = sorted({char for rule in rules for char in rule.alphabet})
+    any_of = "[" + "".join(rf"\x{{{ord(char):x}}}" for char in characters) + "]"
+    return f"{any_of}{{{min(rule.window for rule in rules)},}}"
+
+
+def _random_runs(candidates: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
+    """The rule's runs within the candidate strings, which were cut out once for all rules."""
     harmless = "|".join(f"(?:{pattern})" for pattern in allow_list)
 
     def suspicious(run: Column) -> Column:
         bits = peak_entropy(run.text, rule.alphabet, rule.window)
         return ~run.text.rlike(rf"\A(?:{harmless})\z") & (bits >= rule.min_bits)
 
-    return F.filter(_matches(text, f"{rule.characters}{{{rule.window},}}"), suspicious)
+    def within(candidate: Column) -> Column:
+        runs, shift = _matches(candidate.text, _run_pattern([rule])), candidate.start
+        return F.transform(
+            F.filter(runs, suspicious),
+            lambda run: _struct(text=run.text, start=run.start + shift, end=run.end + shift),
+        )
+
+    return F.flatten(F.transform(candidates, within))
 
 
 def _matches(text: Column, pattern: str) -> Column:
