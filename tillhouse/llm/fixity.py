@@ -25,13 +25,14 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     Rows without a file or an offset belong to no tree, and a repeated row counts once.
     """
     leaves = records.select("file", "offset", "length", "record_id", "digest")
-    levels = [materialize(leaves.dropna(subset=["file", "offset"]).distinct(), "merkle")]
+    levels = [leaves.dropna(subset=["file", "offset"]).distinct()]
     child = F.concat_ws(":", F.format_string("%016x", "offset"), F.hex("digest"))
     digest = F.unhex(F.sha2(F.array_join(F.sort_array(F.collect_list(child)), ","), 256))
     for level in range(ROOT_LEVEL):
         parents = levels[-1].groupBy("file", _parent(level).alias("offset"))
-        levels.append(materialize(parents.agg(digest.alias("digest")), "merkle"))
-    return stack(nodes.withColumn("level", F.lit(level)) for level, nodes in enumerate(levels))
+        levels.append(parents.agg(digest.alias("digest")))
+    trees = stack(nodes.withColumn("level", F.lit(level)) for level, nodes in enumerate(levels))
+    return materialize(trees, "merkle")
 
 
 def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     suspects = nodes.where(F.col("level") == ROOT_LEVEL)
     for level in reversed(range(ROOT_LEVEL)):
         children = nodes.where(F.col("level") == level).withColumn("parent", _parent(level))
-        parents = materialize(_mismatches(suspects).toDF("file", "parent"), "mismatches")
+        parents = _mismatches(suspects).toDF("file", "parent")
         suspects = children.join(parents, ["file", "parent"], "left_semi")
 
     twins = F.count("*").over(Window.partitionBy("file", "offset", "digest"))
