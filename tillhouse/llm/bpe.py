@@ -11,6 +11,7 @@ import pickle
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -41,7 +42,7 @@ _BYTE_OF = dict(enumerate(_UNPRINTABLE, start=256))
 _SPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 _ENDS_NO_SPACE = bytes(byte not in _SPACE_ENDINGS for byte in range(256))
 
-_CHUNK_SIZE = 2**22
+_CHUNK_SIZE = 2**20
 # A tokenizer forgets the words that it has encoded when they take up more than this.
 _MEMORY_BYTES = 2**25
 
@@ -215,9 +216,12 @@ def _require_plain_byte_level(description: dict) -> None:
         raise ValueError("Only byte-level BPE without normaliser or further options is supported.")
 
 
+@cache
 def _letters_unknown_to_tokenizers() -> frozenset[str]:
     """Letters and digits too new for the library's Unicode tables. It cuts them like symbols."""
-    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    characters = code_points.decode("utf-32-le", "surrogatepass")
+    letters = (match[0] for match in regex.finditer(r"[\p{L}\p{N}]", characters))
     recent = (char for char in letters if unicodedata.category(char) == "Cn")
     splitter = ByteLevel(add_prefix_space=False)
     return frozenset(char for char in recent if len(splitter.pre_tokenize_str(f"#{char}")) == 1)
