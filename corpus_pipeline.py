@@ -40,9 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``token_ids`` and ``n_tokens`` for each row, repeated ones included."""
-    encoded = bpe.encode_documents(docs, queries.default_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Give each row's ``doc_id``, ``token_ids``, ``n_tokens`` and a digest of the decoded text."""
+    return bpe.round_trip(docs, queries.default_tokenizer()).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
