@@ -1,5 +1,11 @@
 from tests.support import evaluated
-from tillhouse.functions.documents import field_text, json_type, parse_document, top_level_fields
+from tillhouse.functions.documents import (
+    field_text,
+    json_type,
+    named_field_text,
+    parse_document,
+    top_level_fields,
+)
 
 
 def test_a_document_is_exactly_one_json_value():
@@ -41,6 +47,12 @@ def test_field_text_is_a_strings_content_or_compact_json():
     assert evaluated(field_text(top_level_fields("text")["a"]), expected) == expected
 
 
+def test_a_whole_number_keeps_all_its_digits():
+    numbers = {"1" * 40: "1" * 40, f"-{'1' * 39}2": f"-{'1' * 39}2", "1e2": "100", "2.50": "2.5"}
+    expected = {f'{{"a": {written}}}': text for written, text in numbers.items()}
+    assert evaluated(named_field_text("text", top_level_fields("text"), "a"), expected) == expected
+
+
 def test_json_types():
     values = {"null": "json_null", '"1"': "string", "1": "number", "1.5": "number", "1e9": "number"}
     values |= {"false": "boolean", "[]": "array", '{"b": 1}': "object"}

@@ -23,6 +23,10 @@ def test_decimals_round_half_away_from_zero_and_must_fit():
         "99999999.995": None,
         "1e-999999999": 0,
         "1e999999999": None,
+        "1e2147483647": None,
+        "-12.5E+2147483646": None,
+        "1e99999999999999999999": None,
+        "1e-2147483648": 0,
         "0e999999999": 0,
         "0" * 50 + "7": 7,
         "0." + "4" * 60: Decimal("0.44"),
@@ -35,6 +39,7 @@ def test_whole_numbers_keep_all_their_digits():
         "2.5": 3,
         "-2.5": -3,
         "1e3": 1000,
+        "1e2147483647": None,
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         "9223372036854775807.5": None,

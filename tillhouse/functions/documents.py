@@ -35,6 +35,16 @@ def field_text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", text).otherwise(compact)
 
 
+def named_field_text(document: str, fields: Column, name: str) -> Column:
+    """The :func:`field_text` of one of a document's ``fields``, with all digits of a whole number.
+
+    A variant holds numbers of over 38 digits as doubles, so those are read from the text again.
+    """
+    value, written = fields[name], F.get_json_object(document, f"$.{name}")
+    is_rounded = (F.schema_of_variant(value) == "DOUBLE") & written.rlike(r"\A-?\d+\z")
+    return F.when(is_rounded, written).otherwise(field_text(value))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a field's value."""
     kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))

@@ -14,6 +14,7 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 NUMBER_FORM = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 DATE_FORM = rf"\A *{_DAY} *\z"
 TIMESTAMP_FORM = rf"\A *{_DAY}([ T]\d\d:\d\d:\d\d(\.\d+)?)? *\z"
+_BEYOND_ANY_DECIMAL = 1e39
 
 
 def parse_double(text: Column) -> Column:
@@ -23,9 +24,9 @@ def parse_double(text: Column) -> Column:
 
 def parse_decimal(text: Column, kind: T.DecimalType) -> Column:
     """The number rounded half away from zero to ``kind``, or null if it does not fit."""
-    # Texts like 1e-999999999 are zero; casting them would compute a billion-digit divisor.
-    vanishes = (text.contains("e") | text.contains("E")) & (text.try_cast("double") == 0)
-    number = F.when(vanishes, "0").otherwise(text)
+    # Casting texts like 1e-999999999 or 1e2147483647 would compute a billion digits, or fail.
+    size = F.when(text.contains("e") | text.contains("E"), F.abs(text.try_cast("double")))
+    number = F.when(size == 0, "0").when(size > _BEYOND_ANY_DECIMAL, None).otherwise(text)
     return F.when(text.rlike(NUMBER_FORM), number.try_cast(kind))
 
 
