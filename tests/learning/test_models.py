@@ -41,6 +41,14 @@ def test_the_forecast_follows_a_trend_but_not_a_freak_order():
     assert sum(day.forecast_revenue for day in forecast) == pytest.approx(7 * 100 + 7 * 101)
 
 
+@pytest.mark.parametrize("days", [3, 9, 25, 200])
+def test_the_forecast_of_steady_sales_is_right_after_a_history_of_any_length(days):
+    past = [on_day(day, buyer) for day in range(-days, 0) for buyer in range(20)]
+    headers = silver(SALES_HEADER, *past, on_day(-300))
+    forecast = forecast_store_sales(headers, APR).collect()
+    assert [day.forecast_revenue for day in forecast] == pytest.approx([200] * 28, rel=0.01)
+
+
 def test_the_forecast_is_finite_when_there_were_only_returns():
     days = forecast_store_sales(silver(SALES_HEADER, on_day(-3, total_amount=-5)), APR).collect()
     assert len(days) == 28 and all(math.isfinite(day.forecast_revenue) for day in days)
@@ -57,6 +65,16 @@ def test_lapse_scores_rise_with_absence_and_never_see_the_future():
     assert [customer.lapse_score > 0.5 for customer in customers] == [False] * 5 + [True] * 5
 
 
+@pytest.mark.parametrize(("days", "visits"), [(3, 3), (9, 9), (25, 1), (25, 25), (200, 80)])
+def test_lapse_scores_part_those_who_left_after_a_history_of_any_length(days, visits):
+    staying = [on_day(day, buyer) for buyer in range(100) for day in range(-visits, 1)]
+    gone = [on_day(-days, buyer) for buyer in range(100, 200)]
+    customers = sorted(lapse_scores(silver(SALES_HEADER, *staying, *gone), APR).collect())
+    scores = [customer.lapse_score for customer in customers]
+    assert max(scores[:100]) < min(scores[100:])
+    assert sum((c.lapse_score - c.lapsed) ** 2 for c in customers) < 0.25 * len(customers)
+
+
 def test_equal_customers_share_a_segment_even_if_there_are_few():
     rows = [("a", 1, 1, -5.0), ("b", 1, 1, 0.0), ("c", 1, 90, 1e9)]
     behaviour = frame("name string, recency_days int, frequency long, monetary double", *rows)

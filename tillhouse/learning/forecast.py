@@ -1,15 +1,16 @@
 """Daily revenue per store, forecast as chain trend times store share times weekday share.
 
 One store's day is mostly noise, so the trend and the weekday pattern are learned from the whole
-chain. Only a few chain-wide numbers leave the cluster.
+chain. Only the chain's totals per day leave the cluster.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
-from itertools import combinations
-from statistics import median
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from tillhouse.functions.sales import money_or_zero, money_sum
 from tillhouse.reports.customers import plausible_sales
 from tillhouse.session import materialize
 
-TREND_WEEKS, MIN_TREND_WEEKS = 26, 12
+# A trend that was seen for this many weeks is believed by about two thirds, and a longer one more.
+TREND_DOUBT_WEEKS = 5
 HALF_LIFE_DAYS = 90
 # On a log scale, a bulk order is this many standard deviations larger than the mean order.
 BULK_ORDER_DEVIATIONS = 2.5
@@ -39,14 +41,15 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
     log_bulk = F.avg(F.log1p(size)) + F.stddev_pop(F.log1p(size)) * BULK_ORDER_DEVIATIONS
     (bulk,) = training.agg(F.expm1(log_bulk)).first()
     usual = F.signum("total_amount") * F.least(size, F.lit(bulk))
-    weight = F.greatest(F.sum(usual * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)), F.lit(0.0))
-    stores = training.groupBy("clean_store_id").agg(weight.alias("store_weight"))
-    weekdays = dict(training.groupBy(F.weekday("sales_date")).agg(weight).collect())
+    weight = F.sum(usual * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    stores = training.groupBy("clean_store_id").agg(weight.alias("weight"))
+    totals = training.groupBy("age").agg(F.count("*"), F.sum("total_amount"), weight).collect()
+    history = _Days(*np.array(totals, float).reshape(-1, len(_Days._fields)).T)
 
-    total = sum(weekdays.values()) or 1.0
-    shares = F.lit([weekdays.get(weekday, 0.0) / total for weekday in range(7)])
-    level, growth = _weekly_trend(training)
-    chain = (level + growth * F.floor(-age / 7)) * F.get(shares, F.weekday("sales_date"))
+    shares = _weekday_shares(history)
+    level, growth = _weekly_trend(history, shares)
+    chain = (level + growth * F.floor(-age / 7)) * F.get(F.lit(shares.tolist()), F.pmod(age, 7))
+    store_share = F.greatest("weight", F.lit(0.0)) / (max(float(history.weight.sum()), 0) or 1)
 
     days = F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), horizon_days - 1))
     later = sales.where(F.col("sales_date") >= cutoff)
@@ -57,21 +60,56 @@ def forecast_store_sales(headers: DataFrame, cutoff: date, horizon_days: int = 2
         .select(
             *store_day,
             money_or_zero("revenue").alias("actual_revenue"),
-            (chain * F.col("store_weight") / total).alias("forecast_revenue"),
+            (chain * store_share).alias("forecast_revenue"),
         )
     )
 
 
-def _weekly_trend(training: DataFrame) -> tuple[float, float]:
+class _Days(NamedTuple):
+    """The chain's days with sales: how long before the cutoff they lie, and their totals."""
+
+    age: np.ndarray
+    sales: np.ndarray
+    revenue: np.ndarray
+    weight: np.ndarray
+
+    def observed(self) -> np.ndarray:
+        """The ages of all days since trade began, which a few misdated sales do not move."""
+        is_busy = 10 * self.sales * len(self.sales) >= self.sales.sum()
+        return np.arange(1, int(self.age[is_busy].max(initial=1)) + 1)
+
+
+def _weekday_shares(days: _Days) -> np.ndarray:
+    """The share of a week's revenue by age modulo 7. A weekday not yet observed is average."""
+    observed = days.observed()
+    exposure = np.bincount(observed % 7, 0.5 ** (observed / HALF_LIFE_DAYS), 7)
+    weights, seen = np.bincount(days.age.astype(int) % 7, days.weight, 7), exposure > 0
+    known = weights[seen].clip(0) / exposure[seen]
+    rates = np.full(7, known.mean())
+    rates[seen] = known
+    return rates / rates.sum() if rates.any() else np.full(7, 1 / 7)
+
+
+def _weekly_trend(days: _Days, shares: np.ndarray) -> tuple[float, float]:
     """The chain's expected revenue in the week from the cutoff, and its growth per week.
 
-    This is the Theil-Sen line through the last weeks with sales, which a freak week does not move.
-    A short history gives a flat line.
+    This is a Theil-Sen line through all weeks, which a freak week does not move. Recent weeks
+    weigh more, and one that was only partly observed is scaled up and weighs less.
     """
-    weeks = training.groupBy(F.floor(-F.col("age") / 7).alias("week")).sum("total_amount")
-    last = {week: float(total) for week, total in weeks.orderBy(F.desc("week")).take(TREND_WEEKS)}
-    if not last:
-        return 0.0, 0.0
-    slopes = [(last[a] - last[b]) / (a - b) for a, b in combinations(last, 2)]
-    growth = median(slopes) if len(last) >= MIN_TREND_WEEKS else 0.0
-    return median(total - growth * week for week, total in last.items()), growth
+    observed = days.observed()
+    covered = np.bincount((observed - 1) // 7, shares[observed % 7])
+    back = np.flatnonzero(covered)
+    totals = np.bincount((days.age.astype(int) - 1) // 7, days.revenue, len(covered))
+    week, total = -1 - back, totals[back] / covered[back]
+    weight = covered[back] * 0.5 ** (7 * back / HALF_LIFE_DAYS)
+
+    a, b = np.triu_indices(len(week), 1)
+    slope = _weighted_median((total[a] - total[b]) / (week[a] - week[b]), weight[a] * weight[b])
+    growth = slope * -math.expm1(-((covered.sum() / TREND_DOUBT_WEEKS) ** 2))
+    return _weighted_median(total - growth * week, weight), growth
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    if not len(values):
+        return 0.0
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,34 +15,44 @@ from tillhouse.session import materialize
 
 # Visits per day are measured over a short and a long memory, in days.
 MEMORIES = (14, 90)
+# The question is asked on this many earlier days, at most a week apart.
+SNAPSHOTS = 3
+# The rule that longer absence means more risk counts as much as this many examples of each outcome.
+PRIOR_EXAMPLES = 3
 
 
 def lapse_scores(headers: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """Score each customer's chance of no sale in the ``horizon_days`` from ``cutoff`` on.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers
-    all lie before the cutoff. ``lapsed`` is what the ``headers`` say really happened.
+    A logistic regression learns from the same question asked on earlier days, whose answers all
+    lie before the cutoff. A short history can only answer it for fewer days, and the chance is
+    then compounded to the horizon. ``lapsed`` is what the ``headers`` say really happened.
     """
     sales = plausible_sales(headers, "clean_customer_id")
-    visits = materialize(sales.select("clean_customer_id", "sales_date").distinct(), "visits")
-    earlier = cutoff - timedelta(horizon_days)
-    past = materialize(_customers_at(visits, earlier, horizon_days), "past")
-    present = _customers_at(visits, cutoff, horizon_days)
+    ages = sales.select("clean_customer_id", F.datediff(F.lit(cutoff), "sales_date").alias("age"))
+    visits = materialize(ages.distinct(), "visits")
+    present = materialize(_customers_at(visits, [0], horizon_days), "present")
+    span, usual_idle = present.agg(F.zeroifnull(F.max("tenure")), F.avg("idle_days")).first()
 
+    window = max(min(span // 2, horizon_days), 1)
+    step = min(max(span - window, 0) // SNAPSHOTS, 7)
+    earlier = sorted({window + step * snapshot for snapshot in range(SNAPSHOTS)})
+    past = materialize(_customers_at(visits, earlier, window), "past")
+
+    score = F.col("idle_days") / (F.col("idle_days") + (usual_idle or 1))
     examples, lapses = past.agg(F.count("*"), F.count_if("lapsed")).first()
-    if 0 < lapses < examples:
+    if evidence := min(lapses, examples - lapses):
         regression = LogisticRegression(regParam=1 / examples, maxIter=50, tol=1e-5)
         model = regression.fit(past.withColumn("label", F.col("lapsed").cast("double")))
-        present, score = model.transform(present), vector_to_array(F.col("probability"))[1]
-    else:
-        # With one outcome or none there is nothing to tell apart; use the smoothed base rate.
-        score = F.lit((lapses + 1) / (examples + 2))
+        learned = F.pow(vector_to_array(F.col("probability"))[1], horizon_days / window)
+        score = (learned * evidence + score * PRIOR_EXAMPLES) / (evidence + PRIOR_EXAMPLES)
+        present = model.transform(present)
     return present.select("clean_customer_id", "idle_days", "lapsed", score.alias("lapse_score"))
 
 
-def _customers_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
-    """The customers known before ``day``: their habits until then, and whether they lapsed."""
-    days_ago = F.datediff(F.lit(day), "sales_date")
+def _customers_at(visits: DataFrame, days_back: Iterable[int], horizon_days: int) -> DataFrame:
+    """The customers known some days before the cutoff: their habits, and whether they lapsed."""
+    days_ago = F.col("age") - F.col("back")
     age = F.when(days_ago > 0, days_ago)
     idle, tenure = F.min(age), F.max(age)
     # A week is added to the tenure so that a single first visit does not look like a daily habit.
@@ -52,11 +63,14 @@ def _customers_at(visits: DataFrame, day: date, horizon_days: int) -> DataFrame:
     missed_visits = rates[-1] * idle
     habits = F.array(F.log(idle), F.log(tenure), F.log1p(missed_visits), *map(F.sqrt, rates))
     return (
-        visits.groupBy("clean_customer_id")
+        visits.withColumn("back", F.explode(F.lit(list(days_back))))
+        .groupBy("clean_customer_id", "back")
         .agg(
             idle.alias("idle_days"),
+            tenure.alias("tenure"),
             (F.count_if(days_ago.between(1 - horizon_days, 0)) == 0).alias("lapsed"),
-            habits.alias("habits"),
+            # In single precision, a habit that all share has no spread from rounding to learn from.
+            habits.cast("array<float>").alias("habits"),
         )
         .where(F.isnotnull("idle_days"))
         .withColumn("features", array_to_vector(F.col("habits")))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import sales_date
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.running import magnitude_band, with_total_before
 from tillhouse.session import materialize
 
-MAX_TASTES = 32
-MIN_CUSTOMERS_PER_TASTE = 50
-TASTE_DIMENSIONS = 2**14
+TASTES = 32
+# A customer's products are hashed to this many traits, and those to the dimensions of the model.
+TRAITS, TASTE_DIMENSIONS = 2**16, 2**14
 # A taste's ranking leans on the chain's as if this many average customers were among its own.
 PRIOR_CUSTOMERS = 10
 
@@ -36,21 +37,25 @@ def purchases_before(lines: DataFrame, headers: DataFrame, cutoff: date) -> Data
     return by_transaction.join(bought).select(_CUSTOMER, _PRODUCT)
 
 
-def recommend(purchases: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
-    """For each customer, the ``k`` best products that others have bought and they have not."""
-    # A customer's set is built before the shuffle and cannot outgrow the million clean product ids.
-    owned = purchases.groupBy(_CUSTOMER).agg(F.collect_set(_PRODUCT).alias("products"))
-    customers = materialize(owned, "purchases")
-    population = customers.count()
-    tastes = min(MAX_TASTES, max(1, population // MIN_CUSTOMERS_PER_TASTE))
+def recommend(purchases: DataFrame, k: int = 10, tastes: int = TASTES, seed: int = 0) -> DataFrame:
+    """For each customer, the ``k`` best products that others have bought and they have not.
+
+    The customers form up to ``tastes`` clusters, two at least. A small one leans on the chain.
+    """
+    pairs = materialize(purchases.select(_CUSTOMER, _PRODUCT).distinct(), "purchases")
+    traits = F.collect_set(F.pmod(F.hash(_PRODUCT), TRAITS)).alias("traits")
+    profiles = pairs.groupBy(_CUSTOMER).agg(traits, F.count("*").alias("products"))
+    customers = materialize(profiles, "customers")
+    if not (population := customers.count()):
+        return pairs.select(_CUSTOMER, F.lit(1).alias("pick_rank"), _PRODUCT)
     customers = materialize(_with_taste(customers, tastes, seed), "tastes")
 
-    bought = customers.select(_CUSTOMER, "taste", F.explode("products").alias(_PRODUCT))
-    places = F.explode(F.sequence(F.lit(1), F.size("products") + k)).alias("place")
+    bought = Lookup(customers.select(_CUSTOMER, "taste"), _CUSTOMER).join(pairs)
+    places = F.explode(F.sequence(F.lit(1), F.col("products") + k)).alias("place")
     candidates = (
         customers.select(_CUSTOMER, "taste", places)
         .join(_rankings(bought, tastes, population), ["taste", "place"])
-        .join(bought, [_CUSTOMER, _PRODUCT], "left_anti")
+        .join(pairs, [_CUSTOMER, _PRODUCT], "left_anti")
     )
     pick_rank = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy("place"))
     picks = candidates.select(_CUSTOMER, pick_rank.alias("pick_rank"), _PRODUCT)
@@ -59,9 +64,7 @@ def recommend(purchases: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
 
 def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Cluster by the angle between purchase vectors, so that light and heavy buyers mix."""
-    if tastes == 1:
-        return customers.withColumn("taste", F.lit(0))
-    hashing = HashingTF(inputCol="products", outputCol="features", numFeatures=TASTE_DIMENSIONS)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=TASTE_DIMENSIONS)
     vectors = hashing.transform(customers)
     k_means = KMeans(
         k=tastes,
@@ -71,7 +74,7 @@ def _with_taste(customers: DataFrame, tastes: int, seed: int) -> DataFrame:
         maxIter=10,
         seed=seed,
     )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    return k_means.fit(vectors).transform(vectors).drop("features", "traits")
 
 
 def _rankings(bought: DataFrame, tastes: int, population: int) -> DataFrame:
@@ -90,6 +93,9 @@ def _rankings(bought: DataFrame, tastes: int, population: int) -> DataFrame:
         .withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
     )
     in_taste = F.zeroifnull(F.try_element_at("by_taste", "taste"))
-    appeal = in_taste + F.col("overall") * (PRIOR_CUSTOMERS / max(population, 1))
-    ranking = Window.partitionBy("taste").orderBy(appeal.desc(), _PRODUCT)
-    return buyers.select("taste", F.row_number().over(ranking).alias("place"), _PRODUCT)
+    appeal = in_taste + F.col("overall") * (PRIOR_CUSTOMERS / population)
+    order = F.struct((-appeal).alias("key"), _PRODUCT).alias("order")
+    ranked = buyers.select("taste", _PRODUCT, order, F.lit(1).alias("one"))
+    band = magnitude_band(F.col("order.key") * population)
+    numbered = with_total_before(ranked, "taste", "order", band, "one")
+    return numbered.select("taste", (F.col("total_before") + 1).alias("place"), _PRODUCT)
