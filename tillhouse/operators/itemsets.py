@@ -43,7 +43,7 @@ def frequent_itemsets(
     )
     is_frequent = F.col("baskets") >= min_baskets
     levels = [materialize(singles.where(is_frequent), "itemsets")]
-    occurrences = _first_items(marked.where(F.col("bits") == 0))
+    occurrences = _first_items(_thinned(marked.where(F.col("bits") == 0), levels[0]))
 
     for size in count(1):
         if size == max_size:
@@ -69,6 +69,14 @@ def _bit_of_widest(baskets: DataFrame, at_most: int) -> Column:
     return bit
 
 
+def _thinned(baskets: DataFrame, singles: DataFrame) -> DataFrame:
+    """The baskets without the items that are not frequent even by themselves."""
+    frequent = Lookup(singles.select(F.get("itemset", 0).alias("item")))
+    items = frequent.matching(baskets.select("basket", F.explode("items").alias("item")))
+    thinned = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return materialize(thinned.where(F.size("items") > 1), "baskets")
+
+
 def _first_items(baskets: DataFrame) -> DataFrame:
     """One row per item of a basket, as an ``itemset`` of one with the ``rest`` that follows it."""
     is_wide = F.size("items") > WIDE_BASKET

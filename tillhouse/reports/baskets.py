@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ids import ID_WIDTHS
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.lookup import Lookup
 from tillhouse.session import materialize
 
 
@@ -23,8 +24,7 @@ def product_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
         F.get(itemset, 0).alias("a"), F.get(itemset, 1).alias("b"), "baskets"
     )
     for side in "ab":
-        # One count per clean product id, so at most a million pairs of numbers.
-        pairs = pairs.join(F.broadcast(singles.toDF(side, f"baskets_{side}")), side)
+        pairs = Lookup(singles.toDF(side, f"baskets_{side}"), side).join(pairs)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.select(
         _as_clean_id(F.col("a")).alias("product_a"),
