@@ -41,3 +41,11 @@ def test_resent_sales_and_stores_multiply_each_other():
     headers = silver(SALES_HEADER, sale("T1"), sale("T1", FEB))
     stores = silver(STORES, store("S1"), store("S1", FEB), store("S2"))
     assert bag(sales.overstated_sales(headers, stores)) == bag([("S1", 2, 40, 10, 30)])
+
+
+def test_the_bridge_does_not_take_a_lost_sale_for_an_overwritten_one():
+    merged, waiting = sale("resent", FEB, total_amount=2), sale("waiting", total_amount=4)
+    others = sale("resent", total_amount=1), sale("lost", total_amount=8)
+    tables = ([merged, waiting, *others], [waiting], [merged])
+    bridge = sales.revenue_bridge(*(silver(SALES_HEADER, *rows) for rows in tables))
+    assert bag(bridge) == bag([(None, 15, 4, 1, 2, 8)])

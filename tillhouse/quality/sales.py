@@ -117,19 +117,20 @@ def revenue_bridge(headers: DataFrame, orphans: DataFrame, fact: DataFrame) -> D
     """Per month, the way from the revenue in silver ``headers`` to that in the header ``fact``.
 
     The summaries publish the former. The fact lacks the ``orphans`` and every delivery that a
-    later one overwrote.
+    later one overwrote. Each is summed by itself, so what is lost or not yet merged is unexplained.
     """
-    parts = {"published": headers, "orphaned": orphans, "fact": fact}
+    counting = headers.join(orphans, ["transaction_id", "load_date", "source_file"], "left_anti")
+    successor = F.lead("load_date").over(Window.partitionBy("transaction_id").orderBy(arrival()))
+    overwritten = counting.withColumn("next", successor).where(F.isnotnull("next"))
+    parts = {"published": headers, "orphaned": orphans, "overwritten": overwritten, "fact": fact}
     amounts = stack(
         rows.select(sales_month().alias("sales_month"), F.col("total_amount").alias(name))
         for name, rows in parts.items()
     )
-    published, orphaned, merged = (money_or_zero(F.sum(name)) for name in parts)
+    published, *explained = sums = [money_or_zero(F.sum(name)) for name in parts]
     return amounts.groupBy("sales_month").agg(
-        published.alias("published_revenue"),
-        orphaned.alias("orphaned_revenue"),
-        (published - orphaned - merged).alias("overwritten_revenue"),
-        merged.alias("fact_revenue"),
+        *(total.alias(f"{name}_revenue") for name, total in zip(parts, sums)),
+        (published - sum(explained)).alias("unexplained_revenue"),
     )
 
 

@@ -9,6 +9,7 @@ SELECT date_trunc('month', transaction_timestamp)::DATE AS sales_month,
        coalesce(sum(total_amount), 0) AS published_revenue,
        coalesce(sum(total_amount) FILTER (stands IS NULL), 0) AS orphaned_revenue,
        coalesce(sum(total_amount) FILTER (NOT stands), 0) AS overwritten_revenue,
-       coalesce(sum(total_amount) FILTER (stands), 0) AS fact_revenue
+       coalesce(sum(total_amount) FILTER (stands), 0) AS fact_revenue,
+       0 AS unexplained_revenue
 FROM silver_sales_header LEFT JOIN fates USING (transaction_id, load_date)
 GROUP BY ALL
