@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, physical_plan
 from tillhouse.operators import lookup
-from tillhouse.operators.lookup import Lookup, broadcast_if_small, key_filter, measured_bytes
+from tillhouse.operators.lookup import Lookup, key_filter, measured_bytes
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_size_is_measured_on_the_values():
 
 
 def test_rows_over_the_limit_are_not_broadcast(sales, names, nothing_is_small):
-    assert "Broadcast" not in physical_plan(sales.join(broadcast_if_small(names), "key"))
+    assert "SortMergeJoin" in physical_plan(Lookup(names, "key").join(sales))
 
 
 def test_a_key_filter_is_exact_for_few_keys(sales):
@@ -66,7 +66,7 @@ def test_a_key_filter_is_exact_for_few_keys(sales):
     assert key_filter(frame("key long"))(sales).isEmpty()
 
 
-def test_a_key_filter_falls_back_to_the_range_of_many_keys(sales, nothing_is_small):
-    narrowed = key_filter(frame("key long", (3,), (9,)))(sales)
-    assert bag(narrowed, "key") == bag([(3,), (5,), (9,)])
-    assert "Exchange" not in physical_plan(narrowed)
+def test_many_keys_filter_through_a_bloom_filter_however_wide_their_range(sales, nothing_is_small):
+    narrowed = key_filter(frame("key long", (3,), (1599,)))(sales)
+    assert bag(narrowed, "key") == bag([(3,), (1599,)])
+    assert "SortMergeJoin" not in physical_plan(narrowed)

@@ -18,14 +18,15 @@ def test_files_are_restored_day_by_day_with_their_lines_in_order(tmp_path):
     lines = lines_of("b.csv", ["1", "", "3"]) + lines_of("a.csv", ["x"], FEB)
     deliveries = RestoredZone(str(tmp_path)).deliveries(frame(LANDING_LINES, *reversed(lines)))
     assert next(deliveries) == JAN
-    assert (tmp_path / "b.csv").read_text() == "1\n\n3\n" and not (tmp_path / "a.csv").exists()
-    assert list(deliveries) == [FEB] and (tmp_path / "a.csv").exists()
+    assert (tmp_path / f"{JAN}/b.csv").read_text() == "1\n\n3\n"
+    assert not (tmp_path / str(FEB)).exists()
+    assert list(deliveries) == [FEB] and (tmp_path / f"{FEB}/a.csv").exists()
 
 
 def test_odd_names_and_files_in_pieces_load_as_they_were_archived(lake, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 2)
     zone = RestoredZone(str(tmp_path / "zone"))
-    names = [f"{STORES.folder}/{name}.csv" for name in ODD_NAMES]
+    names = [f"{STORES.folder}/{name}.csv" for name in ["", *ODD_NAMES]]
     lines = frame(LANDING_LINES, *(row for name in names for row in lines_of(name, "H1234", FEB)))
     for _ in range(2):
         zone.restore(lines)

@@ -3,9 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan
-from tillhouse.operators.lookup import Lookup
-from tillhouse.schemas import INTEGER, TEXT, columns
+from tests.support import FEB, JAN, MAR, bag, frame, physical_plan
+from tillhouse.operators.lookup import BROADCAST_SETTING, Lookup
+from tillhouse.schemas import DATE, INTEGER, TEXT, columns
 from tillhouse.session import side_by_side
 from tillhouse.sources import tables
 from tillhouse.sources.tables import SchemaMismatch, Table
@@ -18,6 +18,10 @@ def numbers(*values):
     return frame(NUMBERS, *zip(values))
 
 
+def labels(table):
+    return [part.split("/")[1].partition(".")[2] for part in table.parts()]
+
+
 @pytest.fixture
 def table(lake):
     return lake.table("numbers, odd name", NUMBERS)
@@ -65,18 +69,21 @@ def test_a_delete_rewrites_only_the_commits_it_touches(table):
     table.delete_where(F.col("number") == 2)
     table.delete_matching(Lookup(numbers(3, 9)))
     assert bag(table.read()) == bag(numbers(1, None))
-    assert [commit.label for commit in table.live_commits()] == ["spared", "rewritten"]
+    assert labels(table) == ["spared", "rewritten"]
     version = table.version()
     table.delete_matching(Lookup(numbers(3)))
     assert table.version() == version
 
 
-def test_compaction_keeps_the_rows_and_spares_a_large_old_commit(table):
+def test_compaction_keeps_the_rows_and_spares_a_large_old_commit(table, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_BYTES", 50_000)
     table.append(numbers(*range(100, 50_000)), "large")
     side_by_side(table.spark, lambda n: table.append(numbers(n), f"small-{n}"), range(4))
     before = bag(table.read())
-    table.compact(min_commits=5)
-    assert [commit.label for commit in table.live_commits()] == ["large", "rewritten"]
+    table.compact(min_parts=5)
+    assert len(labels(table)) == 5
+    table.compact(min_parts=4)
+    assert labels(table) == ["large", "rewritten"]
     assert bag(table.read()) == before and before.total() == 49_904
     assert len(table.obsolete_folders()) == 4
 
@@ -89,7 +96,7 @@ def test_an_append_during_compaction_is_not_lost(table, monkeypatch):
     table.append(numbers(1), "first")
     table.append(numbers(2), "second")
     monkeypatch.setattr(Table, "_arranged", append_meanwhile)
-    table.compact(min_commits=2)
+    table.compact(min_parts=2)
     assert bag(table.read()) == bag(numbers(1, 2, 3))
 
 
@@ -117,7 +124,7 @@ def test_a_declaration_that_contradicts_the_stored_one_is_refused(spark, table):
 def test_a_keyed_table_shows_each_keys_newest_row(keyed):
     expected = bag([(1, "c"), (2, "a"), (3, None)])
     assert bag(keyed.read(), "key", "value") == expected
-    keyed.compact(min_commits=2)
+    keyed.compact(min_parts=2)
     assert bag(keyed.read(), "key", "value") == expected
 
 
@@ -133,9 +140,25 @@ def test_a_delete_judges_a_key_by_its_newest_row(keyed):
 
 def test_a_large_keyed_table_is_read_and_narrowed_without_a_shuffle(keyed, monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(tables, "TINY_BYTES", 0)
     monkeypatch.setattr(tables, "SMALL_BYTES", 0)
     around = keyed.read_around(frame("key int", (1,), (3,)))
     assert "hashpartitioning" not in physical_plan(keyed.read()) + physical_plan(around)
     assert "GreaterThanOrEqual(key,1)" in physical_plan(around)
     assert bag(around, "key", "value") == bag([(1, "c"), (3, None)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_merge_rewrites_only_the_days_of_its_keys_and_a_read_is_a_scan(
+    spark, lake, request, broadcast_bytes
+):
+    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    request.addfinalizer(lambda: spark.conf.unset(BROADCAST_SETTING))
+    schema = columns(VERSIONS, since=DATE)
+    table = lake.keyed_table("by day", schema, "key", partition_by="since")
+    stored = [(1, "a", "insert", JAN), (2, "a", "insert", JAN), (3, "a", "insert", FEB)]
+    before = set(table.upsert(frame(schema, *stored), "first run").inputFiles())
+    changes = [(1, "b", "update", JAN), (4, "b", "insert", MAR)]
+    assert bag(table.upsert(frame(schema, *changes), "second run")) == bag(changes)
+    assert bag(table.read()) == bag([*changes, *stored[1:]])
+    assert before & set(table.read().inputFiles()) == {f for f in before if f"day={FEB}" in f}
+    assert "Join" not in physical_plan(table.read())

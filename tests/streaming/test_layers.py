@@ -18,8 +18,9 @@ from tests.support import (
     store,
 )
 from tillhouse import MergeOptions
-from tillhouse.entities import CUSTOMERS, LINE_ITEMS, PRODUCTS, SALES_HEADER, STORES
-from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
+from tillhouse.entities import CUSTOMERS, LINE_ITEMS, PRODUCTS, PROMOTIONS, SALES_HEADER, STORES
+from tillhouse.jobs.silver import build_first
+from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, PROMOTION
 from tillhouse.plans.facts import HEADER_FACT, LINE_FACT, with_business_keys
 from tillhouse.plans.ledgers import merge_history
 from tillhouse.streaming.layers import refresh_gold, refresh_silver
@@ -46,11 +47,18 @@ def test_a_job_without_new_rows_does_nothing(lake):
 def test_compacting_bronze_does_not_feed_its_rows_again(lake):
     for number in range(2):
         lake.bronze(STORES).append(bronze(STORES, store(f"S{number}")), f"load-{number}")
-    lake.bronze(STORES).compact(min_commits=2)
+    lake.bronze(STORES).compact(min_parts=2)
     refresh_silver(lake, [STORES])
     assert bag(lake.silver(STORES).read(), "store_id", "bronze_rows") == bag([("S0", 1), ("S1", 1)])
 
 
+def test_a_first_build_reaches_a_merge_job_that_has_run_before(lake):
+    refresh_gold(lake, [PROMOTION])
+    build_first(lake, PROMOTIONS, bronze(PROMOTIONS, {"raw": '{"promotion_id": "A"}'}))
+    refresh_gold(lake, [PROMOTION])
+    assert bag(lake.gold(PROMOTION).read(), "promotion_id") == bag([("A",)])
+
+
 def test_surrogate_keys_outlast_updates(lake):
     keys = []
     for day, ids in ((JAN, ["P1", "P2"]), (FEB, ["P-2", "P3"])):

@@ -1,6 +1,7 @@
 """The files here are made up, and some are broken on purpose."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,8 +23,14 @@ def test_only_files_in_the_folder_and_with_the_ending_are_loaded(lake, zone):
     others = ["raw_csv/stores/a.CSV", "raw_csv/stores/a.csv.tmp", "raw_csv/stores_old/a.csv"]
     for name in chosen + others:
         land(zone.root, name, "header\nS1\n", FEB)
-    loaded = loaded_stores(lake, zone, "source_file", "load_date")
-    assert loaded == bag(("S1", name, FEB) for name in chosen)
+    assert loaded_stores(lake, zone, "source_file") == bag(("S1", name) for name in chosen)
+
+
+def test_a_file_with_an_old_time_is_loaded_on_the_day_of_the_run(lake, zone):
+    land(zone.root, "raw_csv/stores/a.csv", "header\nS1", JAN)
+    began = datetime.now(UTC).date()
+    ((_, day),) = loaded_stores(lake, zone, "load_date")
+    assert began <= day <= datetime.now(UTC).date()
 
 
 def test_a_pattern_narrows_the_choice(lake, zone):

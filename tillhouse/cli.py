@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.entities import LOYALTY_RULES, PROMOTIONS
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.bronze import adopt_history
 from tillhouse.jobs.rollback import roll_back
-from tillhouse.jobs.silver import compact_latest
+from tillhouse.jobs.silver import build_first, compact_latest
 from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans.facts import FACTS
@@ -24,9 +25,8 @@ from tillhouse.settings import Settings
 from tillhouse.sources.history import History
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming import layers
-from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
-from tillhouse.streaming.live import LiveDailySales, LiveTopProducts, LiveTotalSales
-from tillhouse.streaming.matching import HeaderLineMatch
+from tillhouse.streaming.feeds import EVERY_MINUTE, await_all, bronze_feed
+from tillhouse.streaming.results import LIVE_RESULTS
 from tillhouse.streaming.service import Service
 
 PRINTED_ROWS = 50
@@ -37,12 +37,6 @@ REPORTS = {
     for name, query in vars(module).items()
     if inspect.getmodule(query) is module and not name.startswith("_")
 }
-LIVE_RESULTS = {
-    "daily_sales": LiveDailySales,
-    "total_sales": LiveTotalSales,
-    "top_products": LiveTopProducts,
-    "matched_lines": HeaderLineMatch,
-}
 
 
 @dataclass(frozen=True)
@@ -92,6 +86,12 @@ class Commands:
         """Start bronze from the tables that another system has exported."""
         adopt_history(self.lake, History(self.lake.spark, history))
 
+    def prime(self) -> None:
+        """Fill silver with all bronze promotions and loyalty rules, unfiltered and unrounded."""
+        for entity in (PROMOTIONS, LOYALTY_RULES):
+            bronze_feed(self.lake, entity).skip().awaitTermination()
+            build_first(self.lake, entity)
+
     def backfill(self) -> DataFrame:
         """Replace silver, gold and the summaries from all of bronze, as one batch."""
         backfill(self.lake)
@@ -110,7 +110,7 @@ class Commands:
         return audit_files(self.zone.read(self.lake.spark), self.zone.csv)
 
     def compact(self) -> None:
-        """Fold small commits, and list the folders that no table consists of any more."""
+        """Fold small files, and list the folders that no table consists of any more."""
         self.lake.compact()
         for folder in self.lake.obsolete_folders():
             print(folder)
@@ -152,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("name", choices=LIVE_RESULTS)
     follow.add_argument("--every", help=interval)
     add(Commands.adopt).add_argument("history", help="a folder of bronze_<entity>.parquet tables")
+    add(Commands.prime)
     add(Commands.backfill)
     rollback = add(Commands.rollback)
     rollback.add_argument("files", nargs="+", help="paths below the landing folder")

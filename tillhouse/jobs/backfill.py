@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ def backfill(lake: Lakehouse, bronze: Callable[[Entity], DataFrame] | None = Non
     lake.create()
     skip_backlog(lake)
     history = {e: bronze(e) if bronze else lake.bronze(e).read() for e in ENTITIES}
-    today = F.lit(max(load_dates(*history.values()), default=None)).cast("date")
-    batch = {entity: rows.withColumn("load_date", today) for entity, rows in history.items()}
+    today = max(load_dates(*history.values()), default=None)
+    dated = {"load_date": F.lit(today).cast("date")}
+    batch = {entity: rows.withColumns(dated) for entity, rows in history.items()}
 
     def fill_silver(entity: Entity) -> None:
         lake.silver(entity).replace(silver.clean(entity, batch[entity], lake.cleaning))
@@ -43,20 +45,22 @@ def backfill(lake: Lakehouse, bronze: Callable[[Entity], DataFrame] | None = Non
         lake.rejected_rows().replace(stack(side_by_side(lake.spark, dropped, ENTITIES)))
 
     entries: list[DataFrame] = []
-    dimensions_first(lake.spark, GOLD_TABLES, lambda table: entries.append(_fill_gold(lake, table)))
-    lake.merge_log().replace(stack(entries))
-    rebuild_summaries(lake)
 
+    def fill_star() -> None:
+        dimensions_first(lake.spark, GOLD_TABLES, lambda t: entries.append(_fill(lake, t, today)))
+        lake.merge_log().replace(stack(entries))
 
-def _fill_gold(lake: Lakehouse, table: GoldTable) -> DataFrame:
+    side_by_side(lake.spark, lambda step: step(), [fill_star, lambda: rebuild_summaries(lake)])
+
+
+def _fill(lake: Lakehouse, table: GoldTable, today: date | None) -> DataFrame:
     """Replace a gold table from all of its silver rows, and return its merge log entries."""
     rows, stored = lake.silver(table.entity).read(), lake.gold(table)
     if isinstance(table, Dimension):
         filled = stored.replace(build_dimension(table, rows, lake.merging))
-        return ledgers.merge_entries(table, rows, filled)
-    keyed = facts.with_keys(table, rows, lake.dimensions_of(table))
-    orphans = facts.orphans_of(table, keyed)
-    if lake.keep_rejected:
-        orphans = lake.orphans(table).replace(orphans)
-    filled = stored.replace(facts.fact_rows(table, keyed))
-    return ledgers.merge_entries(table, rows, filled, orphans)
+    else:
+        keyed = facts.with_keys(table, rows, lake.dimensions_of(table))
+        if lake.keep_rejected:
+            lake.orphans(table).replace(facts.orphans_of(table, keyed))
+        filled = stored.replace(facts.first_fact_rows(table, keyed))
+    return ledgers.merge_entries(table, rows, filled, today)

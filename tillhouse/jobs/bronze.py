@@ -19,8 +19,8 @@ def load_lines(
 ) -> None:
     """Append the good lines of a micro-batch to bronze and the bad ones to the rejected layer."""
     is_bad = F.isnotnull("reason")
-    parsed = zone.parse(entity, lines).withColumn("line_text", F.when(is_bad, F.col("line_text")))
-    with cached(parsed):
+    bad_text = {"line_text": F.when(is_bad, F.col("line_text"))}
+    with zone.parsed(entity, lines) as rows, cached(rows.withColumns(bad_text)) as parsed:
         good = parsed.where(~is_bad).select(*entity.bronze_schema.names)
         bad = parsed.where(is_bad).withColumn("entity", F.lit(entity.name))
         lake.bronze(entity).append(good, f"load-{run_no}")

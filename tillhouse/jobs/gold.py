@@ -15,6 +15,7 @@ from tillhouse.plans import facts, ledgers
 from tillhouse.plans.dimensions import Dimension, dimension_changes
 from tillhouse.plans.facts import Fact
 from tillhouse.session import cached, side_by_side
+from tillhouse.sources.history import load_dates
 
 
 class Merged(NamedTuple):
@@ -61,7 +62,11 @@ def merge_batches(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no:
 
 def merge_and_log(lake: Lakehouse, table: GoldTable, silver: DataFrame, run_no: int) -> None:
     """Merge new silver batches into a gold table and record what that did."""
-    entries = ledgers.merge_entries(table, silver, *merge_batches(lake, table, silver, run_no))
+    merged, days = merge_batches(lake, table, silver, run_no), load_dates(silver)
+    if len(days) == 1:
+        entries = ledgers.merge_entries(table, silver, merged.changes, *days)
+    else:
+        entries = ledgers.backlog_entries(table, silver, *merged)
     lake.merge_log().append(entries, f"{table.name}-{run_no}")
 
 

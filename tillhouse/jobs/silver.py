@@ -35,7 +35,7 @@ def clean_anew(lake: Lakehouse, entity: Entity, bronze: DataFrame, days: Sequenc
 def build_first(lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None) -> DataFrame:
     """Replace a document entity's silver table by all its bronze documents, unfiltered."""
     documents = lake.bronze(entity).read() if bronze is None else bronze
-    return lake.silver(entity).replace(silver.first_build(entity, documents))
+    return lake.silver(entity).replace(silver.first_build(entity, documents), as_new=True)
 
 
 def compact_latest(lake: Lakehouse, entity: Entity, rows: DataFrame | None = None) -> DataFrame:

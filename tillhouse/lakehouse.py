@@ -50,13 +50,15 @@ class Lakehouse:
         """Whether the folder holds a lakehouse already."""
         return Folder(self.spark, self.root).exists("bronze")
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
         """The table in the subfolder ``name``."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
-    def keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType, key: str, partition_by: str | None = None
+    ) -> KeyedTable:
         """The table in the subfolder ``name``, which has one row per ``key``."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, partition_by)
 
     def position(self, job: str) -> str:
         """The checkpoint folder in which a streaming job remembers what it has consumed."""
@@ -64,11 +66,11 @@ class Lakehouse:
 
     def bronze(self, entity: Entity) -> Table:
         """Rows as they were delivered, with their file."""
-        return self.table(f"bronze/{entity.name}", entity.bronze_schema)
+        return self.table(f"bronze/{entity.name}", entity.bronze_schema, "load_date")
 
     def silver(self, entity: Entity) -> Table:
         """Cleaned rows, one per id and batch."""
-        return self.table(f"silver/{entity.name}", entity.silver_schema)
+        return self.table(f"silver/{entity.name}", entity.silver_schema, "load_date")
 
     def latest(self, entity: Entity) -> Table:
         """Silver compacted to one row per id."""
@@ -76,8 +78,9 @@ class Lakehouse:
         return self.table(f"silver/latest_{entity.name}", schema)
 
     def gold(self, table: GoldTable) -> KeyedTable:
-        """A dimension or fact of the star schema."""
-        return self.keyed_table(f"gold/{table.name}", table.schema, table.key)
+        """A dimension or fact of the star schema. A fact row stays with the day of its insert."""
+        day = "inserted_on" if isinstance(table, Fact) else None
+        return self.keyed_table(f"gold/{table.name}", table.schema, table.key, day)
 
     def dimensions_of(self, fact: Fact) -> Dimensions:
         """The present rows of the dimensions that ``fact`` points to."""
@@ -97,7 +100,7 @@ class Lakehouse:
 
     def rejected_rows(self) -> Table:
         """Bronze rows that cleaning dropped."""
-        return self.table("rejected/bronze_rows", REJECTED_ROWS)
+        return self.table("rejected/bronze_rows", REJECTED_ROWS, "load_date")
 
     def orphans(self, fact: Fact) -> Table:
         """Sales that wait for a dimension row."""

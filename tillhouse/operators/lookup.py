@@ -12,6 +12,7 @@ BROADCAST_SETTING, BROADCAST_BYTES = "spark.tillhouse.broadcastBytes", 64 * 2**2
 ROWS_PER_SALT = 100_000
 KEY_SLOTS = 2**22
 _BYTES_PER_FIELD = 12
+_FEWEST_BLOOM_WORDS, _BLOOM_BITS_PER_KEY = 2**10, 3
 
 
 class Lookup:
@@ -73,16 +74,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(_total_bytes(rows)).first()[0]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if their measured size allows."""
-    return F.broadcast(rows) if measured_bytes(rows) <= _broadcast_limit(rows) else rows
-
-
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that needs no shuffle and keeps at least the rows matching the column ``keys``.
 
-    The range of the keys lets Parquet skip files. The keys themselves are only used if they are
-    few enough to broadcast.
+    The range of the keys lets Parquet skip files. Keys that are too many to broadcast are
+    stood in for by a Bloom filter of the largest size that is not.
     """
     (key,) = keys.columns
     lowest, highest, size = keys.agg(F.min(key), F.max(key), _total_bytes(keys)).first()
@@ -90,12 +86,24 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def narrowed(rows: DataFrame) -> DataFrame:
         in_range = rows.where(F.col(key).between(lowest, highest))
         if size > _broadcast_limit(keys):
-            return in_range
+            return _probably_among(keys, in_range)
         return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
 
     return narrowed
 
 
+def _probably_among(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A Bloom filter as a table of 64-bit words, in one of which each key sets a few bits."""
+    (key,) = keys.columns
+    words = max(_broadcast_limit(keys) // (2 * _BYTES_PER_FIELD), _FEWEST_BLOOM_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = (f"shiftleft(1L, hash(`{key}`, {n}) & 63)" for n in range(_BLOOM_BITS_PER_KEY))
+    own = F.expr(" | ".join(bits))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(own).alias("_bits"))
+    all_set = (word == F.col("_word")) & (own.bitwiseAND(F.col("_bits")) == own)
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.entities import LINE_ITEMS, SALES_HEADER, Entity
 from tillhouse.functions.batches import arrival
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.lookup import Lookup
-from tillhouse.operators.merge import merge_changes, net_effect
+from tillhouse.operators.merge import INSERT, merge_changes, net_effect
 from tillhouse.operators.versions import in_force_on
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, STORE, Dimension
 from tillhouse.schemas import AMOUNT, DATE, FLAG, PRICE, TEXT, TIMESTAMP, WHOLE, columns
@@ -173,6 +173,12 @@ def fact_rows(fact: Fact, keyed: DataFrame) -> DataFrame:
     return fact_changes(fact, no_rows(keyed.sparkSession, fact.schema), keyed)
 
 
+def first_fact_rows(fact: Fact, keyed: DataFrame) -> DataFrame:
+    """What :func:`fact_rows` gives for a single batch, which takes no shuffle."""
+    inserted = {"inserted_on": F.col("load_date"), "change_type": F.lit(INSERT)}
+    return keyed.where(~is_orphan(fact)).withColumns(inserted).select(*fact.schema.names)
+
+
 def with_business_keys(fact: Fact, rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the clean ids, and the customer version's start, that the fact rows' keys point to."""
     for dimension in fact.dimensions:
@@ -181,22 +187,13 @@ def with_business_keys(fact: Fact, rows: DataFrame, dimensions: Dimensions) -> D
             start = F.col("start_date").alias(key.replace("_sk", "_start_date"))
             rows = Lookup(stored.select(key, dimension.business_key, start), key).join(rows)
         else:
-            clean_ids = _key_map(dimension, stored).drop("inserted_on")
-            rows = rows.join(clean_ids, key).select(*rows.columns, dimension.business_key)
+            rows = Lookup(stored.select(key, dimension.business_key), key).join(rows)
     return rows
 
 
-def _key_map(dimension: Dimension, stored: DataFrame) -> DataFrame:
-    """The keys of the product or store dimension, marked for broadcast.
-
-    There is one short, fixed-width row per clean id, so at most a million.
-    """
-    keys = stored.select(dimension.business_key, dimension.surrogate_key, "inserted_on")
-    return F.broadcast(keys)
-
-
 def _by_clean_id(rows: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
-    return rows.join(_key_map(dimension, stored), dimension.business_key, "left")
+    keys = stored.select(dimension.business_key, dimension.surrogate_key, "inserted_on")
+    return Lookup(keys, dimension.business_key).join(rows, "left")
 
 
 def _with_previous_end(dimension: Dimension, stored: DataFrame) -> DataFrame:

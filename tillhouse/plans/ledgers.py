@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,11 +68,24 @@ def rejections(rejected: DataFrame) -> DataFrame:
 
 
 def merge_entries(
+    table: Dimension | Fact, silver: DataFrame, changes: DataFrame, day: date | None
+) -> DataFrame:
+    """The merge log's row for the batch of one ``day``, counted from its stored ``changes``."""
+    changes = changes.withColumn("load_date", F.lit(day).cast("date"))
+    is_new = F.col("change_type") == INSERT
+    is_versioned = isinstance(table, Dimension) and table.versioned
+    updated = changes.where(F.isnotnull("end_date") if is_versioned else ~is_new)
+    inserted = changes.where(is_new)
+    counts = tally(["load_date"], source_rows=silver, rows_inserted=inserted, updated=updated)
+    return _entries(table, counts, F.col("updated"))
+
+
+def backlog_entries(
     table: Dimension | Fact, silver: DataFrame, changes: DataFrame, orphans: DataFrame | None = None
 ) -> DataFrame:
     """The merge log's rows for the ``changes`` that the batches in ``silver`` made to a table.
 
-    One merge may take several batches, so its changes do not show every overwrite. These are the
+    The changes of one merge over several days do not show every overwrite. These are the
     rows that counted, less those that were inserted.
     """
     if isinstance(table, Fact):
@@ -108,6 +122,12 @@ def merge_history(log: DataFrame) -> DataFrame:
     return by_day.withColumn("rows_after", F.sum("rows_inserted").over(so_far))
 
 
+def table_sizes(tables: Mapping[str, DataFrame], day: date) -> DataFrame:
+    """The ``rows_after`` a load date of each of the tables that is not empty."""
+    names = stack(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
+    return tally(["table_name"], rows_after=names).withColumn("load_date", F.lit(day))
+
+
 def removals(before: Mapping[Place, DataFrame], after: Mapping[Place, DataFrame]) -> DataFrame:
     """Per layer and entity, how many rows a table had, lost and has left, even if it is empty."""
     sizes = stack(

@@ -23,7 +23,7 @@ from tillhouse.entities import (
     Entity,
 )
 from tillhouse.functions.batches import arrival
-from tillhouse.functions.documents import field_text, top_level_fields
+from tillhouse.functions.documents import named_field_text, top_level_fields
 from tillhouse.functions.ids import clean_id
 from tillhouse.functions.parsing import parse_date, parse_double, parse_rounded
 from tillhouse.functions.text import WORD_DELIMITERS, title_case
@@ -142,7 +142,8 @@ def clean(
     Ties go to the greatest ``source_file`` and then the greatest values, so reruns agree.
     """
     valid = _validated(entity, bronze, options).where(F.isnull("reason")).drop("reason")
-    keys = [entity.id_column, "load_date"]
+    # With the date first, the rows come out in the order that a partitioned write needs.
+    keys = ["load_date", entity.id_column]
     chosen = greatest_per_key(valid, keys, _ranking(entity, options), count_as="bronze_rows")
     tidied = chosen.withColumns(
         {**_RULES[entity].tidy(options), "run_no": F.lit(run_no).cast("bigint")}
@@ -216,7 +217,7 @@ def _validated(entity: Entity, bronze: DataFrame, options: CleaningOptions) -> D
     rows, lacks_id = bronze.select(*entity.bronze_schema.names), F.isnull(entity.id_column)
     if entity.is_document:
         fields = F.col("_fields")
-        texts = {name: field_text(fields[name]) for name in entity.cleaned.names}
+        texts = {name: named_field_text("raw", fields, name) for name in entity.cleaned.names}
         # Filters cannot be pushed through the explode, where they would parse a second time.
         parsed = F.explode(F.array(top_level_fields("raw")))
         rows = rows.withColumn("_fields", parsed).withColumns(texts)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
-from tillhouse.jobs.gold import dimensions_first, merge_batches, retry_orphans, with_dimensions
-from tillhouse.lakehouse import GoldTable, Lakehouse
+from tillhouse.lakehouse import GOLD_TABLES
 from tillhouse.operators.frames import stack
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import (
@@ -24,10 +21,9 @@ from tillhouse.plans.dimensions import (
     MergeOptions,
 )
 from tillhouse.plans.facts import FACTS, HEADER_FACT, LINE_FACT, Fact
-from tillhouse.plans.ledgers import merge_history
-from tillhouse.plans.silver import clean
+from tillhouse.plans.ledgers import merge_history, table_sizes
 from tillhouse.quality.sales import orphan_report
-from tillhouse.queries.replay import Delivery, Replay
+from tillhouse.queries.replay import Replay
 from tillhouse.session import side_by_side
 from tillhouse.streaming.layers import refresh_gold
 
@@ -81,15 +77,21 @@ def fact_sales_line_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_gold_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the gold graph over the silver streams, and report what each merge did per load date."""
+    """Run the gold graph once per load date; report each merge's changes and its table's size."""
     replay = Replay(spark, sf_dir)
-    lake = replay.new_lakehouse()
-    for is_resumed in replay.into_silver(lake, ENTITIES):
-        if is_resumed:
+    lake, sizes = replay.new_lakehouse(), []
+    for number, (day, delivery) in enumerate(replay.by_day(ENTITIES).items()):
+        replay.deliver_cleaned(lake, delivery, str(day))
+        if number == 1:
             # A run that ends before the facts; the next one finds the dimensions done.
             refresh_gold(lake, DIMENSIONS)
         refresh_gold(lake)
-    return merge_history(lake.merge_log().read())
+        sizes.append(table_sizes({t.name: lake.gold(t).read() for t in GOLD_TABLES}, day))
+    history = merge_history(lake.merge_log().read())
+    if not sizes:
+        return history
+    counted = history.drop("rows_after").join(stack(sizes), ["table_name", "load_date"], "left")
+    return counted.fillna({"rows_after": 0})
 
 
 def orphan_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,37 +127,18 @@ def orphan_line_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _dimension(
     replay: Replay, dimension: Dimension, merging: MergeOptions = DEFAULT_MERGING
 ) -> DataFrame:
-    lake = _merged(replay, dimension, merging)
+    lake = replay.merged(dimension, merging=merging)
     return lake.gold(dimension).read().select(*dimension.published.names)
 
 
 def _fact(replay: Replay, fact: Fact, merging: MergeOptions = DEFAULT_MERGING) -> DataFrame:
-    lake = _merged(replay, fact, merging)
+    lake = replay.merged(fact, merging=merging)
     rows = lake.gold(fact).read().select(*fact.published.names)
     return facts.with_business_keys(fact, rows, lake.dimensions_of(fact))
 
 
 def _replayed(replay: Replay, fact: Fact, *shown: str) -> DataFrame:
-    lake = _merged(replay, fact, WITH_REPLAY)
+    lake = replay.merged(fact, merging=WITH_REPLAY)
     rows = facts.with_business_keys(fact, lake.gold(fact).read(), lake.dimensions_of(fact))
     replayed = (F.col("merged_on") > F.col("load_date")).alias("replayed")
     return rows.select(fact.key, *shown, "load_date", "merged_on", replayed)
-
-
-def _merged(replay: Replay, target: GoldTable, merging: MergeOptions) -> Lakehouse:
-    """Merge the history into a stored gold table and the dimensions it needs, in two runs."""
-    lake = replay.new_lakehouse(merging, keep_rejected=merging.replay_orphans)
-
-    def merge(run_no: int, bronze: Delivery, table: GoldTable) -> None:
-        silver = clean(table.entity, bronze[table.entity], run_no=run_no)
-        if merging.replay_orphans and isinstance(table, Fact):
-            if run_no:
-                retry_orphans(lake, table)
-            # Stored, because both the fact and its orphans are read from it.
-            silver = lake.silver(table.entity).append(silver, f"run-{run_no}")
-        merge_batches(lake, table, silver, run_no)
-
-    entities = [table.entity for table in with_dimensions([target])]
-    for run_no, half in enumerate(replay.in_halves(entities)):
-        dimensions_first(replay.spark, [target], partial(merge, run_no, half))
-    return lake

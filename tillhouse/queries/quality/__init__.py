@@ -10,7 +10,8 @@ from tillhouse.operators.frames import stack
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, STORE
 from tillhouse.plans.facts import FACTS, HEADER_FACT
 from tillhouse.quality import documents, ids, lineage, sales, star
-from tillhouse.queries.inputs import layers_in
+from tillhouse.queries.inputs import StoredLayers, layers_in
+from tillhouse.queries.replay import Replay
 
 
 def merge_duplicate_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,5 +77,11 @@ def missing_master_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def star_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often each key rule of the star schema, none of which Parquet enforces, is broken."""
-    return star.integrity_audit(layers_in(spark, sf_dir).gold(*GOLD_TABLES))
+    """How often each key rule of the star schema, none of which Parquet enforces, is broken.
+
+    An exported history is first merged into stored tables, since merges are what breaks the rules.
+    """
+    layers = layers_in(spark, sf_dir)
+    if isinstance(layers, Replay):
+        layers = StoredLayers(layers.merged(*GOLD_TABLES))
+    return star.integrity_audit(layers.gold(*GOLD_TABLES))

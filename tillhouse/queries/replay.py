@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.jobs.gold import with_dimensions
+from tillhouse.jobs.gold import dimensions_first, merge_batches, retry_orphans, with_dimensions
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.plans.dimensions import DEFAULT_MERGING, Dimension, MergeOptions, build_dimension
 from tillhouse.plans.facts import Fact, fact_rows, orphans_of, with_keys
@@ -78,6 +80,39 @@ class Replay(History):
         older = F.col("load_date") < days[len(days) // 2]
         return [{e: rows.where(half) for e, rows in bronze.items()} for half in (older, ~older)]
 
+    def by_day(self, entities: Sequence[Entity]) -> dict[date, Delivery]:
+        """The bronze rows of each load date, oldest first, for the entities that have any."""
+        deliveries: dict[date, Delivery] = {}
+        for entity in entities:
+            rows = self.bronze(entity)
+            for day in load_dates(rows):
+                deliveries.setdefault(day, {})[entity] = rows.where(F.col("load_date") == day)
+        return dict(sorted(deliveries.items()))
+
+    def merged(self, *targets: GoldTable, merging: MergeOptions = DEFAULT_MERGING) -> Lakehouse:
+        """A lakehouse in which the history was merged into some gold tables and their dimensions.
+
+        That takes two runs, or one per load date if orphans are to wait and be retried.
+        """
+        lake = self.new_lakehouse(merging, keep_rejected=merging.replay_orphans)
+
+        def merge(run_no: int, bronze: Delivery, table: GoldTable) -> None:
+            awaits = merging.replay_orphans and isinstance(table, Fact)
+            if awaits and run_no:
+                retry_orphans(lake, table)
+            if table.entity in bronze:
+                silver = clean(table.entity, bronze[table.entity], run_no=run_no)
+                if awaits:
+                    # Stored, because both the fact and its orphans are read from it.
+                    silver = lake.silver(table.entity).append(silver, f"run-{run_no}")
+                merge_batches(lake, table, silver, run_no)
+
+        sources = [table.entity for table in with_dimensions(targets)]
+        runs = self.by_day(sources).values() if merging.replay_orphans else self.in_halves(sources)
+        for run_no, delivery in enumerate(runs):
+            dimensions_first(self.spark, targets, partial(merge, run_no, delivery))
+        return lake
+
     def into_bronze(self, lake: Lakehouse, entities: Sequence[Entity]) -> Iterator[int]:
         """Append the history to bronze half by half, pausing after each for the caller's jobs."""
         for number, half in enumerate(self.in_halves(entities)):
@@ -87,10 +122,14 @@ class Replay(History):
     def into_silver(self, lake: Lakehouse, entities: Sequence[Entity]) -> Iterator[int]:
         """As :meth:`into_bronze`, but cleaned and straight into silver."""
         for number, half in enumerate(self.in_halves(entities)):
-            cleaned = {entity: clean(entity, rows, lake.cleaning) for entity, rows in half.items()}
-            self._deliver(lake.silver, cleaned, f"history-{number}")
+            self.deliver_cleaned(lake, half, f"history-{number}")
             yield number
 
+    def deliver_cleaned(self, lake: Lakehouse, bronze: Delivery, label: str) -> None:
+        """Clean some bronze rows and append them to silver."""
+        cleaned = {entity: clean(entity, rows, lake.cleaning) for entity, rows in bronze.items()}
+        self._deliver(lake.silver, cleaned, label)
+
     def _looked_up(self, fact: Fact) -> DataFrame:
         return with_keys(fact, self.silver(fact.entity), self.gold(*fact.dimensions))
 

@@ -51,5 +51,5 @@ def deduplicated_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _rebuilt(replay: Replay, summary: summaries.Summary, latest_only: bool = False) -> DataFrame:
     lake = replay.new_lakehouse()
-    rebuild_summaries(lake, [summary], latest_only, replay.silver)
+    rebuild_summaries(lake, [summary], silver=replay.latest if latest_only else replay.silver)
     return read_summary(lake, summary)

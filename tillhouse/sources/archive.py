@@ -9,11 +9,13 @@ import re
 import uuid
 from calendar import timegm
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import percent_decoded
@@ -21,10 +23,12 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.landing import LandingZone
 
 LINES_PER_PIECE = 250_000
+_RENAMING_THREADS, _RENAMES_AT_ONCE = 8, 4_096
 
-# Characters that a file system might refuse, that would hide a file from Spark, or that would
-# lead out of the zone: all but plain ones, a leading dot or underscore, a slash without a name.
-_UNSAFE = re.compile(r"[^A-Za-z0-9 ._/-]|(?<![^/])[._/]|/\Z")
+# Characters that a file system might refuse: all but plain ones, and a slash without a name.
+_UNSAFE = re.compile(r"[^A-Za-z0-9 ._/-]|(?<![^/])/|/\Z")
+# The start of a name that Spark would skip, or that would lead out of the zone.
+_HIDDEN = re.compile(r"(?<![^/])(?=[._])")
 # The start of a name that encoding has brought close to the usual limit of 255 bytes.
 _TOO_LONG = re.compile(r"[^/]{200}(?=[^/]{10})")
 
@@ -32,10 +36,10 @@ _TOO_LONG = re.compile(r"[^/]{200}(?=[^/]{10})")
 class RestoredZone(LandingZone):
     """A landing zone that is filled from a line archive.
 
-    Files get their own paths and landing days back, with exceptions that the zone undoes when it
-    reads them. Unsafe characters are percent-encoded and overlong names are broken by ``@/@``.
-    And so that no single task has to write a huge ``name``, it continues in ``~1~name``,
-    ``~2~name`` and so on.
+    Each load date is a folder, in which files get their own paths and times back, with exceptions
+    that the zone undoes when it reads them. Unsafe characters are percent-encoded, hidden names
+    start with ``@@`` and overlong ones are broken by ``@/@``. And so that no single task has to
+    write a huge ``name``, it continues in ``~1~name``, ``~2~name`` and so on.
     """
 
     def restore(self, archive: DataFrame) -> list[date]:
@@ -45,24 +49,29 @@ class RestoredZone(LandingZone):
     def deliveries(self, archive: DataFrame) -> Iterator[date]:
         """Land the archive's files one load date after another, and yield each when it is done.
 
-        Files that are there already stay as they are. Executors write the lines; as in Spark's
-        own job commit, one rename per file remains.
+        A date's files appear all at once, and a date that is there already stays as it is.
+        Executors write the lines; as in Spark's own job commit, a pool of threads names the files.
         """
         folder, draft = Folder(archive.sparkSession, self.root), f"_drafts/{uuid.uuid4().hex}"
         catalogue = _write_pieces(archive, f"{folder.path}/{draft}").orderBy("load_date")
         for day, pieces in groupby(catalogue.toLocalIterator(), attrgetter("load_date")):
-            for piece in pieces:
-                name = _stored_name(piece.source_file, piece.piece_no)
-                if not folder.exists(name):
-                    written = f"{draft}/piece_id={piece.piece_id}"
-                    (part,) = folder.names_in(written)
-                    folder.set_modified(f"{written}/{part}", timegm(day.timetuple()))
-                    folder.publish(f"{written}/{part}", name)
+            if not folder.exists(str(day)):
+                with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+                    while some := list(islice(pieces, _RENAMES_AT_ONCE)):
+                        list(pool.map(partial(_name_piece, folder, draft), some))
+                folder.publish(f"{draft}/{day}", str(day))
             yield day
 
+    def _trees(self) -> str:
+        return f"{super()._trees()}/[0-9]*"
+
+    def _arrival(self) -> Column:
+        return F.col("_metadata.file_modification_time")
+
     def _source_file(self, path: Column) -> Column:
+        path = F.substr(path, F.instr(path, "/") + 1)
         is_altered = path.contains("~") | path.contains("@") | path.contains("%")
-        original = percent_decoded(F.regexp_replace(path, r"@/(~\d+~)?@|~\d+~", ""))
+        original = percent_decoded(F.regexp_replace(path, r"@/(~\d+~)?@|~\d+~|@@", ""))
         return F.when(is_altered, original).otherwise(path)
 
     def _in_first_split(self) -> Column:
@@ -85,8 +94,16 @@ def _write_pieces(archive: DataFrame, path: str) -> DataFrame:
     return lines.select("source_file", "piece_no", "load_date").distinct().select("*", piece_id)
 
 
+def _name_piece(folder: Folder, draft: str, piece: Row) -> None:
+    written = f"{draft}/piece_id={piece.piece_id}"
+    (part,) = folder.names_in(written)
+    name = _stored_name(piece.source_file, piece.piece_no)
+    folder.set_modified(f"{written}/{part}", timegm(piece.load_date.timetuple()))
+    folder.publish(f"{written}/{part}", f"{draft}/{piece.load_date}/{name}")
+
+
 def _stored_name(source_file: str, piece_no: int) -> str:
     encoded = _UNSAFE.sub(lambda hit: "%" + hit[0].encode().hex("%"), source_file)
-    safe = _TOO_LONG.sub(r"\g<0>@/@", encoded)
+    safe = _TOO_LONG.sub(r"\g<0>@/@", _HIDDEN.sub("@@", encoded))
     parent, slash, name = safe.rpartition("/")
     return f"{parent}{slash}~{piece_no}~{name}" if piece_no else safe

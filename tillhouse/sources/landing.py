@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.text import percent_decoded
+from tillhouse.operators.lookup import Lookup
+from tillhouse.session import cached
 from tillhouse.sources.files import Folder
 from tillhouse.sources.formats import CsvFormat, JsonFormat
 
 SECONDS_PER_DAY = 86_400
-FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class LandingZone:
 
     A file belongs to an entity if it lies in the entity's folder, at any depth, and has its ending.
     ``patterns`` may narrow that, per entity name, to the paths that match a regular expression.
-    A file's load date is the UTC day on which it landed. Files must appear whole, as by a rename.
+    A run loads all files that it finds, and their load date is its UTC day, also when it is retried
+    later. Files must appear whole, as by a rename.
     """
 
     root: str
@@ -36,12 +39,11 @@ class LandingZone:
         reader = spark.readStream.options(
             recursiveFileLookup=True,
             pathGlobFilter=f"*{entity.file_ending}",
-            maxFilesPerTrigger=FILES_PER_BATCH,
             maxFileAge="36500d",
         )
         parent, _, name = entity.folder.rpartition("/")
         # As a glob, the folder need not exist yet.
-        folder = f"{self.root.rstrip('/')}/{parent}/{{{name}}}"
+        folder = f"{self._trees()}/{parent}/{{{name}}}"
         lines = self._lines(reader.text(folder, entity.is_document and self.json.whole_file))
         if pattern := self.patterns.get(entity.name):
             lines = lines.where(F.col("source_file").rlike(rf"\A(?:{pattern})\z"))
@@ -49,23 +51,23 @@ class LandingZone:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of all files in the zone, with a ``line_no`` that only serves to order them."""
-        lines = self._lines(spark.read.text(self.root, recursiveFileLookup=True))
+        lines = self._lines(spark.read.text(self._trees(), recursiveFileLookup=True))
         line_no = F.struct(~F.col("in_first_split"), F.monotonically_increasing_id())
         return lines.withColumn("line_no", line_no).drop("in_first_split")
 
-    def parse(self, entity: Entity, lines: DataFrame) -> DataFrame:
-        """Turn a micro-batch of :meth:`stream` into typed rows, flagging the bad ones."""
+    @contextmanager
+    def parsed(self, entity: Entity, lines: DataFrame) -> Iterator[DataFrame]:
+        """A micro-batch of :meth:`stream` as typed rows, with the bad ones flagged."""
         file_format = self.json if entity.is_document else self.csv
-        if file_format.header:
-            lines = _without_first_lines(lines)
-        return file_format.parse(lines.drop("in_first_split"), entity.delivered)
+        with _without_first_lines(lines) if file_format.header else nullcontext(lines) as body:
+            yield file_format.parse(body.drop("in_first_split"), entity.delivered)
 
     def _lines(self, text: DataFrame) -> DataFrame:
         root = Folder(text.sparkSession, self.root).uri_path().rstrip("/") + "/"
         uri = F.col("_metadata.file_path")
         path_start = F.call_function("locate", F.lit(root), uri, F.instr(uri, "://") + 3)
         path = percent_decoded(F.substr(uri, path_start + len(root)))
-        landed = F.floor(F.unix_seconds("_metadata.file_modification_time") / SECONDS_PER_DAY)
+        landed = F.floor(F.unix_seconds(self._arrival()) / SECONDS_PER_DAY)
         return text.withColumn("path", path).select(
             F.col("value").alias("line_text"),
             self._source_file(F.col("path")).alias("source_file"),
@@ -73,6 +75,14 @@ class LandingZone:
             self._in_first_split().alias("in_first_split"),
         )
 
+    def _trees(self) -> str:
+        """The folder, or a glob of the folders, in which the entities' folders lie."""
+        return self.root.rstrip("/")
+
+    def _arrival(self) -> Column:
+        """In a stream, Spark stores this time with the micro-batch's position."""
+        return F.current_timestamp()
+
     def _source_file(self, path: Column) -> Column:
         return path
 
@@ -80,11 +90,11 @@ class LandingZone:
         return F.col("_metadata.file_block_start") == 0
 
 
-def _without_first_lines(lines: DataFrame) -> DataFrame:
+@contextmanager
+def _without_first_lines(lines: DataFrame) -> Iterator[DataFrame]:
     """Drop line 1 of each file while large files are still read by many tasks.
 
-    The splits of a micro-batch are fixed, so both passes number the lines alike. The broadcast
-    holds one number per file, at most ``FILES_PER_BATCH``.
+    The splits of a micro-batch are fixed, so both passes number the lines alike.
     """
     numbered = lines.withColumn("_position", F.monotonically_increasing_id())
     first_lines = (
@@ -93,4 +103,5 @@ def _without_first_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("_position").alias("_position"))
         .select("_position")
     )
-    return numbered.join(F.broadcast(first_lines), "_position", "left_anti").drop("_position")
+    with cached(first_lines):
+        yield Lookup(first_lines).not_matching(numbered).drop("_position")

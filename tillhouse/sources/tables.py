@@ -3,9 +3,12 @@
 Spark's ``overwrite`` deletes a table before it writes, and its ``append`` doubles the rows of a
 retried job. So Spark writes each change to a draft folder, and one rename makes it a commit::
 
-    appended/00000000.run-0/      new rows; streams watch this folder
-    rewritten/00000001.rewritten/ stands in for the commits that its _replaces file lists
-    schema/007.json               the declared columns, one file per width
+    appended/00000000.run-0/day=2025-01-01/        new rows; streams watch ``appended``
+    rewritten/00000001r.rewritten/day=2025-01-01/  stands in for the parts in its _replaces file
+    schema/007.json                                the declared columns, one file per width
+
+Spark partitions a large table by a date. One date's folder in a commit is a *part*. A delete or a
+merge rewrites only the parts that hold a row which it changes, and a read is a plain scan.
 
 A commit carries its writer's label, such as the number of a micro-batch. A second write under the
 same label does nothing, which is what makes a retried job harmless. No file is ever changed or
@@ -19,23 +22,29 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from posixpath import basename
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tillhouse.functions.text import percent_decoded
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.lookup import Lookup, broadcast_if_small, key_filter
+from tillhouse.operators.lookup import Lookup, key_filter
 from tillhouse.operators.merge import UPDATE
 from tillhouse.schemas import columns
 from tillhouse.sources.files import Folder
 
 APPENDED, REWRITTEN = "appended", "rewritten"
-COMMITS_BEFORE_COMPACTION = 16
-# Up to these sizes on disk, Spark broadcasts rows by itself, or shuffles them in no time.
-TINY_BYTES, SMALL_BYTES = 8 * 2**20, 128 * 2**20
+PARTS_BEFORE_COMPACTION = 16
+# Up to this size on disk, rows are shuffled or rewritten in no time.
+SMALL_BYTES = 128 * 2**20
+# Where a merge puts the unchanged rows of the parts that it replaces. Streams skip such names.
+_KEPT = "_kept"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -50,14 +59,16 @@ class Commit(NamedTuple):
     number: int
     label: str
     kind: str
+    replaces: bool
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}.{self.label}"
+    @classmethod
+    def named(cls, kind: str, name: str) -> Commit:
+        number, _, label = name.partition(".")
+        return cls(int(number.removesuffix("r")), label, kind, number.endswith("r"))
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}/{self.name}"
+        return f"{self.kind}/{self.number:08d}{'r' if self.replaces else ''}.{self.label}"
 
 
 def _all(rows: DataFrame) -> DataFrame:
@@ -65,11 +76,12 @@ def _all(rows: DataFrame) -> DataFrame:
 
 
 class Table:
-    """A stored table with a declared schema."""
+    """A stored table with a declared schema, optionally in parts by the date ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark = spark
-        self.schema = schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
+        self.spark, self.schema, self.partition_by = spark, schema, partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -82,14 +94,7 @@ class Table:
                 raise SchemaMismatch(f"{self.path} has the columns {stored}, not {declared}")
             if stored == declared:
                 return
-        draft, name = _new_draft(), f"schema/{len(declared):03d}.json"
-        self._folder.write_text(draft, json.dumps(declared))
-        try:
-            self._folder.publish(draft, name)
-        except OSError:
-            # Another job that appends to this table may have recorded it just now.
-            if not self._folder.exists(name):
-                raise
+        self._record(f"schema/{len(declared):03d}.json", declared)
 
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a last column. Stored files stay as they are, and their rows read it as null."""
@@ -100,51 +105,63 @@ class Table:
 
     def history(self) -> list[Commit]:
         """All commits, live or replaced, oldest first."""
-        return sorted(
-            Commit(int(name.partition(".")[0]), name.partition(".")[2], kind)
-            for kind in (REWRITTEN, APPENDED)
-            for name in self._folder.names_in(kind)
-        )
+        kinds = (REWRITTEN, APPENDED)
+        return sorted(Commit.named(k, name) for k in kinds for name in self._folder.names_in(k))
 
     def version(self) -> int:
         """A number that starts at 0 and grows with every commit."""
         return max((commit.number + 1 for commit in self.history()), default=0)
 
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now, oldest first."""
-        history = self.history()
-        return sorted(set(history) - self._replaced(history))
+    def parts(self) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        return self._live_parts(self.history())
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced commits, which only earlier readers and lagging streams need."""
-        return [f"{self.path}/{commit.folder}" for commit in sorted(self._replaced(self.history()))]
+        """The folders that were replaced, which only earlier readers and lagging streams need."""
+        return [f"{self.path}/{folder}" for folder in sorted(self._replaced(self.history()))]
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        return self._rows_of(self.live_commits())
+        return self._scan(self.parts())
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows that match the one column of ``keys``.
 
         A batch that is joined to these does not make Spark shuffle the whole of a large table.
         """
-        commits = self.live_commits()
-        is_large = sum(self._sizes(commits)) > SMALL_BYTES
-        return self._rows_of(commits, key_filter(keys) if is_large else _all)
-
-    def stream(self) -> DataFrame:
-        """The change feed: every appended row, starting with those that are there already."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        # As a glob, the folder need not exist yet.
-        return reader.parquet(f"{self.path}/{{{APPENDED}}}")
+        parts = self.parts()
+        is_large = sum(map(self._folder.bytes_in, parts)) > SMALL_BYTES
+        return (key_filter(keys) if is_large else _all)(self._scan(parts))
+
+    def changes(self) -> DataFrame:
+        """A stream of every row that was ever appended or merged in, even if it is gone by now."""
+        return self._stream([APPENDED])
+
+    def stream(self, reader: str) -> DataFrame:
+        """The rows that the table had when ``reader`` first asked, and all appended since."""
+        name = f"readers/{quote(reader, safe='')}.json"
+        if not self._folder.exists(name):
+            history = self.history()
+            gone = self._replaced(history)
+            rewritten = {commit.folder for commit in history if commit.kind == REWRITTEN}
+            self._record(name, {"take": sorted(rewritten - gone), "skip": sorted(gone - rewritten)})
+        start = json.loads(self._folder.read_text(name))
+        rows, part = self._stream([APPENDED, *start["take"]]), _part_of("_metadata.file_path")
+        if skipped := start["skip"]:
+            rows = rows.where(~part.isin(skipped) & ~F.substring_index(part, "/", 2).isin(skipped))
+        return rows
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless ``label`` was used before, and return what is stored under it."""
         return self._commit(rows, APPENDED, label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        return self._commit(rows, REWRITTEN, label, replaces=self.history())
+    def replace(self, rows: DataFrame, label: str | None = None, as_new: bool = False) -> DataFrame:
+        """Make ``rows``, which may be computed from this table, its whole content.
+
+        Streams that have begun already get these rows only if they are written ``as_new``.
+        """
+        parts = self.parts()
+        return self._commit(rows, APPENDED if as_new else REWRITTEN, label, lambda _: parts)
 
     def delete_where(self, condition: Column, replacement: DataFrame | None = None) -> None:
         """Remove the rows for which ``condition`` is true and add ``replacement``, in one step."""
@@ -158,68 +175,84 @@ class Table:
         """Remove the rows that match one of ``keys`` and add ``replacement``, in one step."""
         self._delete(keys.matching, keys.not_matching, replacement)
 
-    def compact(self, min_commits: int = COMMITS_BEFORE_COMPACTION) -> None:
-        """Once there are ``min_commits``, fold them into one with well-sized files.
-
-        Leading commits that outweigh all that follow are spared, so a row is rewritten only
-        each time the data behind it doubles.
-        """
-        commits = self.live_commits()
-        if len(commits) < max(min_commits, 2):
-            return
-        sizes, start = self._sizes(commits), 0
-        while start < len(commits) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        folded = commits[start:]
-        self._commit(self._arranged(self._rows_of(folded)), REWRITTEN, replaces=folded)
+    def compact(self, min_parts: int = PARTS_BEFORE_COMPACTION) -> None:
+        """Rewrite the small parts of each date that has ``min_parts`` of them as one."""
+        folded = []
+        for _, of_day in groupby(sorted(self.parts(), key=basename), basename):
+            if len(parts := list(of_day)) >= min_parts:
+                small = [part for part in parts if self._folder.bytes_in(part) <= SMALL_BYTES]
+                folded += small if len(small) >= max(min_parts, 2) else []
+        if folded:
+            self._commit(self._arranged(self._scan(folded)), REWRITTEN, None, lambda _: folded)
+
+    def _record(self, name: str, content: object) -> None:
+        """Write a JSON file in one step. Another job may have written it just now."""
+        draft = _new_draft()
+        self._folder.write_text(draft, json.dumps(content))
+        try:
+            self._folder.publish(draft, name)
+        except OSError:
+            if not self._folder.exists(name):
+                raise
 
-    def _replaced(self, history: list[Commit]) -> set[Commit]:
+    def _replaced(self, history: list[Commit]) -> set[str]:
         """Each rewrite also lists what earlier ones replaced, so only the last must be read."""
-        rewrites = [commit for commit in history if commit.kind == REWRITTEN]
+        rewrites = [commit for commit in history if commit.replaces]
         if not rewrites:
             return set()
-        names = set(self._folder.read_text(f"{rewrites[-1].folder}/_replaces").splitlines())
-        return {commit for commit in history if commit.name in names}
-
-    def _sizes(self, commits: Sequence[Commit]) -> list[int]:
-        return [self._folder.bytes_in(commit.folder) for commit in commits]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+        listed = self._folder.read_text(f"{rewrites[-1].folder}/_replaces").splitlines()
+        existing = {commit.folder for commit in history}
+        return {folder for folder in listed if _commit_of(folder) in existing}
+
+    def _live_parts(self, history: list[Commit]) -> list[str]:
+        gone = self._replaced(history)
+        folders = (commit.folder for commit in history if commit.folder not in gone)
+        return [part for folder in folders for part in self._parts_in(folder) if part not in gone]
+
+    def _parts_in(self, folder: str) -> Iterator[str]:
+        for name in self._folder.names_in(folder):
+            if name == _KEPT:
+                yield from self._parts_in(f"{folder}/{name}")
+            elif not name.startswith(("_", ".")):
+                yield f"{folder}/{name}"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        folders = (f"{self.path}/{commit.folder}" for commit in commits)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _located(self, commits: Sequence[Commit]) -> DataFrame:
-        """The stored rows, each with the name of the ``_commit`` that it lies in."""
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return self._scan(commits).withColumn("_commit", F.substring_index(folder_and_file, "/", 1))
+    def _stream(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        # As a glob, the folders need not exist yet.
+        return reader.parquet(f"{self.path}/{{{','.join(folders)}}}")
 
-    def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
-        return wanted(self._scan(commits))
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by:
+            by_day = rows.withColumn("day", F.col(self.partition_by)).write.partitionBy("day")
+            by_day.parquet(f"{self.path}/{folder}")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}/all")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
-    def _holding(self, commits: list[Commit], chosen: RowFilter) -> list[Commit]:
-        if not commits:
+    def _holding(self, parts: list[str], chosen: RowFilter) -> list[str]:
+        """The parts with a ``chosen`` row. Only the columns that choose it are read."""
+        if not parts:
             return []
-        found = chosen(self._located(commits)).select("_commit").distinct()
-        names = {name for (name,) in found.collect()}
-        return [commit for commit in commits if commit.name in names]
-
-    def _to_rewrite(self, commits: list[Commit], doomed: RowFilter) -> list[Commit]:
-        return self._holding(commits, doomed)
+        located = self._scan(parts).withColumn("_file", F.col("_metadata.file_path"))
+        found = {part for (part,) in chosen(located).select(_part_of("_file")).distinct().collect()}
+        return [part for part in parts if part in found]
 
     def _delete(self, doomed: RowFilter, spared: RowFilter, replacement: DataFrame | None) -> None:
-        """Rewrite only the commits that hold a doomed row."""
-        touched = self._to_rewrite(self.live_commits(), doomed)
+        touched = self._holding(self.parts(), doomed)
         if not touched and replacement is None:
             return
-        rows = spared(self._rows_of(touched))
+        rows = spared(self._scan(touched))
         if replacement is not None:
             rows = rows.unionByName(self._checked(replacement))
-        self._commit(rows, REWRITTEN, replaces=touched)
+        self._commit(rows, REWRITTEN, None, lambda _: touched)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         declared, given = _layout(self.schema), _layout(rows.schema)
@@ -228,64 +261,78 @@ class Table:
         return rows if declared == given else rows.select(*self.schema.names)
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str | None = None, replaces: Sequence[Commit] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        supersede: Callable[[str], Sequence[str]] | None = None,
     ) -> DataFrame:
+        """``supersede`` is given the written draft, and names the parts that it replaces."""
         rows, history = self._checked(rows), self.history()
-        if done := [commit for commit in history if commit.label == label]:
+        if done := [commit.folder for commit in history if commit.label == label]:
             return self._scan(done)
         self.create()
         draft = _new_draft()
-        rows.write.parquet(f"{self.path}/{draft}")
-        if kind == REWRITTEN:
-            names = sorted(commit.name for commit in {*replaces, *self._replaced(history)})
-            self._folder.write_text(f"{draft}/_replaces", "\n".join(names))
-        commit = Commit(self.version(), label or kind, kind)
+        self._write(rows, draft)
+        if supersede:
+            gone = self._replaced(history).union(supersede(draft))
+            left = {_commit_of(part) for part in self._live_parts(history) if part not in gone}
+            emptied = [commit.folder for commit in history if commit.folder not in left]
+            listed = sorted([*emptied, *(part for part in gone if _commit_of(part) in left)])
+            self._folder.write_text(f"{draft}/_replaces", "\n".join(listed))
+        commit = Commit(self.version(), label or kind, kind, supersede is not None)
         self._folder.publish(draft, commit.folder)
-        return self._scan([commit])
+        return self._scan([commit.folder])
 
 
 class KeyedTable(Table):
-    """A table with one row per key, to which a merge adds only the rows that it changes.
-
-    Their ``change_type`` column must tell the updates from the inserts. Reading hides the versions
-    that were updated since, which takes no shuffle while those keys are few enough to broadcast.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        super().__init__(spark, path, schema)
+    """A table with one row per key. Without ``partition_by``, each merge rewrites all of it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        partition_by: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
         self.key = key
 
     def upsert(self, changes: DataFrame, label: str) -> DataFrame:
-        """Store whole rows, at most one per key, and return what is stored under ``label``."""
-        self.compact()
-        return self.append(changes, label)
-
-    def _rows_of(self, commits: Sequence[Commit], wanted: RowFilter = _all) -> DataFrame:
-        """``wanted`` may only look at the key, and so applies before versions are compared."""
-        if len(commits) < 2:
-            return super()._rows_of(commits, wanted)
-        later = commits[1:]
-        updates = wanted(self._located(later).where(F.col("change_type") == UPDATE))
-        updates = updates.select(self.key, "_commit").toDF("_updated_key", "_updated_in")
-        # Catalyst goes by the size of the files, of which the updated keys are a small part.
-        if sum(self._sizes(later)) > TINY_BYTES:
-            updates = broadcast_if_small(updates)
-        is_stale = F.expr(f"`{self.key}` = _updated_key AND _commit < _updated_in")
-        return wanted(self._located(commits)).join(updates, is_stale, "left_anti").drop("_commit")
+        """Merge in whole rows, at most one per key, and return those stored under ``label``.
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """In key order, so that later merges can skip files by the range of their keys."""
-        return rows.orderBy(self.key)
+        Their ``change_type`` column must tell the updates from the inserts.
+        """
+        if self.partition_by:
+            self.compact()
+        return self._commit(changes, APPENDED, label, self._keep_unchanged)
 
-    def _to_rewrite(self, commits: list[Commit], doomed: RowFilter) -> list[Commit]:
-        """All commits from a doomed key's first version on, lest an older one show again."""
-        holding = self._holding(commits, doomed)
-        if not holding:
+    def _keep_unchanged(self, draft: str) -> list[str]:
+        """Add the other rows of the parts in which a draft updates any, and name those parts."""
+        if not (touched := self.parts()):
             return []
-        keys = doomed(self._scan(holding)).select(self.key)
-        older = commits[: commits.index(holding[0])]
-        first, *_ = self._holding(older, lambda rows: rows.join(keys, self.key, "semi")) or holding
-        return commits[commits.index(first) :]
+        updated = self._scan([draft]).where(F.col("change_type") == UPDATE).select(self.key)
+        if self.partition_by:
+            keys = Lookup(updated)
+            if keys.is_empty:
+                return []
+            narrowed = _all if keys.is_small else key_filter(updated)
+            touched = self._holding(touched, lambda rows: keys.matching(narrowed(rows)))
+            unchanged = keys.not_matching(self._scan(touched))
+        else:
+            unchanged = self._scan(touched).join(updated, self.key, "left_anti")
+        self._write(self._checked(unchanged), f"{draft}/{_KEPT}")
+        return touched
+
+
+def _part_of(file_uri: str) -> Column:
+    part = rf"/((?:{APPENDED}|{REWRITTEN})/\d[^/]*(?:/{_KEPT})?/[^/]+)/[^/]+\z"
+    return percent_decoded(F.regexp_extract(file_uri, part, 1))
+
+
+def _commit_of(part: str) -> str:
+    return "/".join(part.split("/")[:2])
 
 
 def _layout(schema: StructType) -> list[str]:

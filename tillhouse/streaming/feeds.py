@@ -17,7 +17,6 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import INSERT
 from tillhouse.plans.facts import Fact
-from tillhouse.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
 
@@ -59,6 +58,10 @@ class Feed:
         writer = self.rows.writeStream.queryName(position).option("checkpointLocation", position)
         return writer.trigger(**trigger).foreachBatch(run).start()
 
+    def skip(self) -> StreamingQuery:
+        """Move the position past all rows that are there now."""
+        return self.start(lambda rows, run_no: None)
+
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Block until all ``queries`` have ended. The first failure stops the others and is raised."""
@@ -73,27 +76,29 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def bronze_feed(lake: Lakehouse, entity: Entity) -> Feed:
     """The bronze rows that the entity's cleaning job has yet to take."""
-    return Feed(lake, f"silver/{entity.name}", lake.bronze(entity).stream())
+    consumer = f"silver/{entity.name}"
+    return Feed(lake, consumer, lake.bronze(entity).stream(consumer))
 
 
 def silver_feed(lake: Lakehouse, table: GoldTable) -> Feed:
     """The silver rows that a gold table has yet to take."""
-    return Feed(lake, f"gold/{table.name}", lake.silver(table.entity).stream())
+    consumer = f"gold/{table.name}"
+    return Feed(lake, consumer, lake.silver(table.entity).stream(consumer))
 
 
 def dimension_feed(lake: Lakehouse, fact: Fact) -> Feed:
     """The ``known_from`` days of the dimension rows that are new to a fact's waiting sales."""
     is_new = F.col("change_type") == INSERT
     days = stack(
-        lake.gold(d).stream().where(is_new).select(F.col(d.known_from).alias("known_from"))
+        lake.gold(d).changes().where(is_new).select(F.col(d.known_from).alias("known_from"))
         for d in fact.dimensions
     )
     return Feed(lake, f"rejected/orphan_{fact.entity.name}", days, skips_withdrawn=False)
 
 
-def joint_stream(layer: Callable[[Entity], Table], entities: Sequence[Entity]) -> DataFrame:
+def joint_stream(stream: Callable[[Entity], DataFrame], entities: Sequence[Entity]) -> DataFrame:
     """Several tables as one stream, so that they advance together. :func:`rows_of` parts them."""
-    return stack(layer(e).stream().withColumn("entity", F.lit(e.name)) for e in entities)
+    return stack(stream(e).withColumn("entity", F.lit(e.name)) for e in entities)
 
 
 def rows_of(entity: Entity, joint: DataFrame) -> DataFrame:
@@ -103,6 +108,6 @@ def rows_of(entity: Entity, joint: DataFrame) -> DataFrame:
 
 def skip_backlog(lake: Lakehouse) -> None:
     """Move the cleaning and merge jobs past all rows that are stored now, without running them."""
-    feeds = [bronze_feed(lake, entity) for entity in ENTITIES if lake.bronze(entity).history()]
-    feeds += [silver_feed(lake, t) for t in GOLD_TABLES if lake.silver(t.entity).history()]
-    await_all([feed.start(lambda rows, run_no: None) for feed in feeds])
+    feeds = [(lake.bronze(entity), bronze_feed(lake, entity)) for entity in ENTITIES]
+    feeds += [(lake.silver(table.entity), silver_feed(lake, table)) for table in GOLD_TABLES]
+    await_all([feed.skip() for source, feed in feeds if source.history()])

@@ -55,7 +55,8 @@ def start_merging(
     """
     sources = [table.entity for table in with_dimensions(tables)]
     names = "all" if len(sources) == len(ENTITIES) else "+".join(e.name for e in sources)
-    feed = Feed(lake, f"gold_graph/{names}", joint_stream(lake.silver, sources))
+    arrivals = joint_stream(lambda entity: lake.silver(entity).changes(), sources)
+    feed = Feed(lake, f"gold_graph/{names}", arrivals)
     return feed.start(lambda rows, run_no: _run_gold_graph(lake, tables), every)
 
 
