@@ -42,7 +42,10 @@ def lapse_scores(headers: DataFrame, cutoff: date, horizon_days: int = 28) -> Da
     score = F.col("idle_days") / (F.col("idle_days") + (usual_idle or 1))
     examples, lapses = past.agg(F.count("*"), F.count_if("lapsed")).first()
     if evidence := min(lapses, examples - lapses):
-        regression = LogisticRegression(regParam=1 / examples, maxIter=50, tol=1e-5)
+        # Standardised, a habit that hardly varies in a short history could get a huge weight.
+        regression = LogisticRegression(
+            regParam=1 / examples, standardization=False, maxIter=50, tol=1e-5
+        )
         model = regression.fit(past.withColumn("label", F.col("lapsed").cast("double")))
         learned = F.pow(vector_to_array(F.col("probability"))[1], horizon_days / window)
         score = (learned * evidence + score * PRIOR_EXAMPLES) / (evidence + PRIOR_EXAMPLES)
@@ -69,8 +72,7 @@ def _customers_at(visits: DataFrame, days_back: Iterable[int], horizon_days: int
             idle.alias("idle_days"),
             tenure.alias("tenure"),
             (F.count_if(days_ago.between(1 - horizon_days, 0)) == 0).alias("lapsed"),
-            # In single precision, a habit that all share has no spread from rounding to learn from.
-            habits.cast("array<float>").alias("habits"),
+            habits.alias("habits"),
         )
         .where(F.isnotnull("idle_days"))
         .withColumn("features", array_to_vector(F.col("habits")))
