@@ -46,7 +46,7 @@ def landing_to_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def always_on_lakehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Serve all layers side by side, with new files landing during a restart; give control totals.
+    """Serve all layers side by side, restart them and land files as they run; give control totals.
 
     Whichever job runs first, the totals are those of :func:`landing_to_summaries`.
     """
@@ -55,8 +55,8 @@ def always_on_lakehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     adopt_history(lake, replay)
     with Service(lake, zone, REPLAY_INTERVAL) as service:
         service.settle()
-    zone.restore(replay.landing_lines())
     with Service(lake, zone, REPLAY_INTERVAL) as service:
+        zone.restore(replay.landing_lines())
         service.settle()
     rebuild_summaries(lake)
     return control_totals(lake)
