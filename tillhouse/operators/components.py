@@ -27,8 +27,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """By aggregate and join rather than by window, so that Spark can split a hub's edges."""
-    return edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    """By aggregate and join rather than by window, so that Spark can split a hub's edges.
+
+    It splits a skewed join only if both sides come straight from a shuffle. The aggregate is
+    therefore grouped by a wrapped key, whose partitioning the join cannot reuse.
+    """
+    by_node = edges.groupBy(F.struct("node").alias("key")).agg(F.min("root").alias("smallest"))
+    return edges.join(by_node.select("key.node", "smallest").hint("merge"), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
