@@ -25,7 +25,7 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     Rows without a file or an offset belong to no tree, and a repeated row counts once.
     """
     leaves = records.select("file", "offset", "length", "record_id", "digest")
-    levels = [leaves.dropna(subset=["file", "offset"]).distinct()]
+    levels = [materialize(leaves.dropna(subset=["file", "offset"]).distinct(), "leaves")]
     child = F.concat_ws(":", F.format_string("%016x", "offset"), F.hex("digest"))
     digest = F.unhex(F.sha2(F.array_join(F.sort_array(F.collect_list(child)), ","), 256))
     for level in range(ROOT_LEVEL):
