@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support import FEB, JAN, bag, land
 from tillhouse import CsvFormat, JsonFormat
 from tillhouse.entities import LINE_ITEMS, PROMOTIONS, STORES
+from tillhouse.operators import lookup
 from tillhouse.quality.landing import audit_files
-from tillhouse.streaming.layers import refresh_bronze
+from tillhouse.streaming.layers import refresh_bronze, start_loading
 
 
 def loaded_stores(lake, zone, *columns):
@@ -69,6 +70,17 @@ def test_each_path_is_loaded_once_and_a_run_without_files_writes_nothing(lake, z
     assert loaded_stores(lake, zone) == bag([("S1",)] * 2)
 
 
+def test_a_delivery_too_large_to_broadcast_is_still_one_batch(lake, zone, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    for number in range(30):
+        land(zone.root, f"raw_csv/stores/{number}.csv", "header\nS1")
+    loader = start_loading(lake, zone, STORES, every="1 second")
+    loader.processAllAvailable()
+    loader.stop()
+    assert lake.bronze(STORES).version() == 1
+    assert bag(lake.bronze(STORES).read(), "store_id") == bag([("S1",)] * 30)
+
+
 def test_a_crash_between_good_and_bad_lines_loses_and_repeats_neither(lake, zone, crash_after):
     land(zone.root, "raw_csv/sales_line_items/a.csv", "header\n1,T,P,1,2\n2,T,P,many,2")
     crash_after("bronze/line_items")
