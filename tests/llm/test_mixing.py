@@ -23,6 +23,12 @@ def test_duels_keep_the_words_and_each_documents_expectation():
     assert outcomes.mean(axis=0) == pytest.approx(chances, abs=0.02)
 
 
+def test_a_huge_document_is_decided_by_the_small_ones_together():
+    sizes = [2_000] + [10] * 400
+    for draws in np.random.default_rng(2).random((20, len(sizes))).tolist():
+        assert pivotal_duels(sizes, [0.5] * len(sizes), draws)[0] in (0, 1)
+
+
 def test_sources_take_turns_by_code_point_with_null_last():
     sources = ["b", None, "a", "B", "😀", "￿", "", "a"]
     found = cyclic_weights(documents(*((1, "", source) for source in sources)), (5, 2, 1))

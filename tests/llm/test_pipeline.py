@@ -5,7 +5,7 @@ from tests.llm.corpus import documents, sample_corpus, sample_database, with_cla
 from tests.llm.test_exact_dedup import grouped_by_hand
 from tests.llm.test_jaccard import classes_by_brute_force
 from tests.support import bag
-from tillhouse.llm import bpe, queries
+from tillhouse.llm import bpe, mixing, queries
 from tillhouse.llm.shingles import Similarity
 from tillhouse.operators.lookup import BROADCAST_SETTING
 from tillhouse.session import materialize
@@ -13,7 +13,7 @@ from tillhouse.session import materialize
 
 @pytest.fixture(scope="module")
 def results(spark):
-    """What each stage of one run stored. No lookup is broadcast, as on a corpus too large for it."""
+    """What each stage of one run stored. No lookup is broadcast, as on a large corpus."""
     stored = {}
 
     def recording(rows, name):
@@ -59,10 +59,13 @@ def test_one_document_of_each_group_of_near_copies_stays(results):
 
 
 def test_the_mix_repeats_documents_and_keeps_the_number_of_words(results):
-    before, after = (bag(results[name], "text") for name in ("ngram_jaccard_join", "source_mixing"))
+    kept = results["ngram_jaccard_join"]
+    before, after = bag(kept, "text"), bag(results["source_mixing"], "text")
     words = [sum(len(text.split()) for (text,) in rows.elements()) for rows in (before, after)]
     assert words[1] == pytest.approx(words[0], rel=0.01)
-    assert set(after.values()) == {1, 2, 3}
+    plan = mixing.plan_mix(kept, mixing.cyclic_weights(kept, queries.SOURCE_WEIGHTS))
+    planned = {(row.doc_id,): row.copies for row in plan.collect() if row.copies}
+    assert bag(results["source_mixing"], "doc_id") == planned and 1 < max(planned.values()) <= 3
 
 
 def test_the_tokens_decode_to_the_mix(results):

@@ -62,8 +62,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
                 if main_text.is_valid:
                     _count_tokens(read_page(html.as_py()), main_text.as_py(), counts)
             if counts:
-                columns = [*zip(*counts), counts.values()]
-                yield pa.record_batch(dict(zip(("zone", "token", "content", "n"), map(list, columns))))
+                columns = map(list, [*zip(*counts), counts.values()])
+                yield pa.record_batch(dict(zip(("zone", "token", "content", "n"), columns)))
 
     examples = labelled.select(decodable_text("html"), F.make_valid_utf8("main_text"))
     counts = (
@@ -94,7 +94,7 @@ def main_text(weights: Weights, column: str = "html") -> Column:
 
 
 def best_region(page: Page, weights: Weights) -> range:
-    """The run of blocks with the highest score, the tags between them included; of ties the first."""
+    """The first run of blocks with the highest score, the tags between them included."""
 
     def scores() -> Iterator[tuple[float, float]]:
         for block, (gap_zone, zone) in zip(page.blocks, _zones(page)):

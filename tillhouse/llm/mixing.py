@@ -91,22 +91,35 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 def pivotal_duels(sizes: list[int], chances: list[float], draws: list[float]) -> list[float]:
     """Turn all ``chances`` but at most one into 0 or 1, keeping the sum of size times chance.
 
-    The undecided document meets each of the others in turn. ``draws`` are uniform from 0 to 1.
+    The undecided document meets each of the others in turn. One that is too large for those who
+    are left to decide it one by one first meets them all together. So with descending ``sizes``,
+    the one that stays undecided is small. ``draws`` are uniform from 0 to 1.
     """
-    words = [size * chance for size, chance in zip(sizes, chances)]
-    holder = 0
+    chances, holder = list(chances), 0
+
+    def duel(rivals: slice, draw: float) -> None:
+        """Move words one way or the other until a chance is 0 or 1, keeping all expectations."""
+        own, theirs = sizes[holder], sum(sizes[rivals])
+        gain = min(own * (1 - chances[holder]), theirs * min(chances[rivals]))
+        loss = min(own * chances[holder], theirs * (1 - max(chances[rivals])))
+        moved = gain if draw * (gain + loss) < loss else -loss
+        chances[holder] = _snapped(chances[holder] + moved / own)
+        chances[rivals] = [_snapped(chance - moved / theirs) for chance in chances[rivals]]
+
+    squares_left = sum(size**2 for size in sizes[1:])
     for rival in range(1, len(sizes)):
-        gain = min(sizes[holder] - words[holder], words[rival])
-        loss = min(sizes[rival] - words[rival], words[holder])
-        if gain > 0 and loss > 0:
-            holder_wins = draws[rival] * (gain + loss) < loss
-            winner, loser = (holder, rival) if holder_wins else (rival, holder)
-            pooled = words[holder] + words[rival]
-            words[winner] = min(pooled, sizes[winner])
-            words[loser] = pooled - words[winner]
-        if not 0 < words[holder] < sizes[holder]:
+        if sizes[holder] ** 2 > squares_left:
+            duel(slice(rival, None), draws[rival] * 2**26 % 1)  # The low bits are a draw too.
+        duel(slice(rival, rival + 1), draws[rival])
+        squares_left -= sizes[rival] ** 2
+        if not 0 < chances[holder] < 1:
             holder = rival
-    return [held / size for held, size in zip(words, sizes)]
+    return chances
+
+
+def _snapped(chance: float) -> float:
+    """A chance without the rounding error that would keep it from being 0 or 1."""
+    return float(round(chance)) if abs(chance - round(chance)) < 1e-12 else chance
 
 
 def _source_key() -> Column:
@@ -150,7 +163,6 @@ def _round(chances: DataFrame, seed: int, fan_in: int, store: Store) -> DataFram
         raise ValueError("A node of the reduction tree needs at least two children.")
 
     def settled(node: pa.Table) -> pa.Table:
-        # Large documents go first, so the one that stays undecided tends to be small.
         node = node.sort_by([("size", "descending"), ("draw", "ascending")])
         after = pivotal_duels(*(node[name].to_pylist() for name in ("size", "chance", "draw")))
         is_root = node["members"][0].as_py() == 1
