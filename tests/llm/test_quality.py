@@ -53,7 +53,7 @@ def test_the_flat_arrays_give_what_walking_each_tree_gives():
         goes_left = row[forest.feature[tree][node]] <= forest.threshold[tree][node]
         return leaf_value(row, tree, 2 * node + (1 if goes_left else 2))
 
-    margins = np.array([forest.bias + sum(leaf_value(row, t) for t in range(7)) for row in rows])
+    margins = np.array([sum(leaf_value(row, t) for t in range(7)) for row in rows])
     assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
@@ -97,10 +97,11 @@ def test_odd_labels_and_repeated_rows_do_not_change_the_model(training, model):
     assert fit_quality_model(docs, labels).to_json() == model.to_json()
 
 
-def test_the_training_sample_is_bounded(training):
-    docs, labels = training
-    forest = fit_quality_model(docs, labels.where("quality = 1"), max_training_rows=9)
-    assert forest.bias == pytest.approx(np.log(9 + 1))
+def test_the_training_sample_is_bounded(monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.quality.fit_forest", lambda rows, *_: len(rows))
+    docs = documents(*((n, "text") for n in range(40)))
+    labels = frame(LABELS, *((n, n % 2) for n in range(40)))
+    assert fit_quality_model(docs, labels, max_training_rows=9) == 9
 
 
 def test_without_labels_every_text_scores_one_half():

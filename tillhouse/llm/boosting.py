@@ -33,7 +33,6 @@ class Forest:
     A row goes right if its value of ``feature`` is above ``threshold``.
     """
 
-    bias: float
     feature: np.ndarray
     threshold: np.ndarray
     leaf_value: np.ndarray
@@ -45,34 +44,36 @@ class Forest:
         for _ in range(inner_nodes.bit_length()):
             values = np.take_along_axis(rows, self.feature[tree, node], axis=1)
             node = 2 * node + 1 + (values > self.threshold[tree, node])
-        return _sigmoid(self.bias + self.leaf_value[tree, node - inner_nodes].sum(axis=1))
+        return _sigmoid(self.leaf_value[tree, node - inner_nodes].sum(axis=1))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=np.ndarray.tolist)
 
     @classmethod
     def from_json(cls, text: str) -> Forest:
-        fields = json.loads(text)
-        return cls(fields.pop("bias"), **{name: np.array(rows) for name, rows in fields.items()})
+        return cls(**{name: np.array(rows) for name, rows in json.loads(text).items()})
 
 
 def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
-    """Fit labels of 0 and 1 under logistic loss. Without rows, every probability is one half."""
+    """Fit labels of 0 and 1 under logistic loss. Without rows, every probability is one half.
+
+    Both classes weigh the same, so the rarer one is not given up in doubtful cases.
+    """
     edges = _bin_edges(rows, boosting.bins)
     binned = np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, rows.T)])
-    bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    margin, trees = np.full(len(labels), bias), []
+    weight = len(labels) / 2 / np.where(labels == 1, labels.sum(), len(labels) - labels.sum())
+    margin, trees = np.zeros(len(labels)), []
     lots = np.random.default_rng(boosting.seed)
     for _ in range(boosting.trees):
         chance = _sigmoid(margin)
-        gradient, hessian = chance - labels, chance * (1 - chance)
+        gradient, hessian = weight * (chance - labels), weight * chance * (1 - chance)
         seen = lots.permutation(len(edges))[: math.ceil(len(edges) * boosting.feature_share)]
         feature, last_left_bin, leaf = _grow_tree(binned[:, seen], gradient, hessian, boosting)
         slope, curvature = (np.bincount(leaf, w, 2**boosting.depth) for w in (gradient, hessian))
         leaf_value = -boosting.learning_rate * slope / (curvature + boosting.smoothing)
         margin += leaf_value[leaf]
         trees.append((seen[feature], edges[seen[feature], last_left_bin], leaf_value))
-    return Forest(bias, *map(np.stack, zip(*trees)))
+    return Forest(*map(np.stack, zip(*trees)))
 
 
 def _bin_edges(rows: np.ndarray, bins: int) -> np.ndarray:
@@ -110,11 +111,23 @@ def _grow_tree(
         right_slope, right_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
         gain = slope**2 / (curvature + boosting.smoothing)
         gain += right_slope**2 / (right_curvature + boosting.smoothing)
-        feature, last_left_bin = np.divmod(gain.reshape(2**level, -1).argmax(axis=1), boosting.bins)
+        feature, last_left_bin = _roomiest_of_best(gain)
         node = 2 * node + (binned[np.arange(count), feature[node]] > last_left_bin[node])
         splits.append((feature, last_left_bin))
     return *map(np.concatenate, zip(*splits)), node
 
 
+def _roomiest_of_best(gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and bin with the highest gain.
+
+    Splits that part the rows alike are equally good. Of those, the one in the middle of the most
+    empty bins leaves the widest margin for rows that were not seen.
+    """
+    is_best = gain >= gain.max(axis=(1, 2), keepdims=True) * (1 - 1e-9)
+    feature = is_best.sum(axis=2).argmax(axis=1)
+    so_far = is_best[np.arange(len(gain)), feature].cumsum(axis=1)
+    return feature, (2 * so_far >= so_far[:, -1:]).argmax(axis=1)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
