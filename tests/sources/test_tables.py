@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import FEB, JAN, MAR, bag, frame, physical_plan
-from tillhouse.operators.lookup import BROADCAST_SETTING, Lookup
+from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import DATE, INTEGER, TEXT, columns
 from tillhouse.session import side_by_side
 from tillhouse.sources import tables
@@ -149,10 +149,10 @@ def test_a_large_keyed_table_is_read_and_narrowed_without_a_shuffle(keyed, monke
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_a_merge_rewrites_only_the_days_of_its_keys_and_a_read_is_a_scan(
-    spark, lake, request, broadcast_bytes
+    lake, monkeypatch, broadcast_bytes
 ):
-    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
-    request.addfinalizer(lambda: spark.conf.unset(BROADCAST_SETTING))
+    monkeypatch.setattr(tables, "SMALL_BYTES", 0)
+    monkeypatch.setattr("tillhouse.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
     schema = columns(VERSIONS, since=DATE)
     table = lake.keyed_table("by day", schema, "key", partition_by="since")
     stored = [(1, "a", "insert", JAN), (2, "a", "insert", JAN), (3, "a", "insert", FEB)]

@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from posixpath import basename
 from typing import NamedTuple
 from urllib.parse import quote
@@ -130,22 +130,25 @@ class Table:
         A batch that is joined to these does not make Spark shuffle the whole of a large table.
         """
         parts = self.parts()
-        is_large = sum(map(self._folder.bytes_in, parts)) > SMALL_BYTES
-        return (key_filter(keys) if is_large else _all)(self._scan(parts))
+        return (key_filter(keys) if self._are_large(parts) else _all)(self._scan(parts))
 
     def changes(self) -> DataFrame:
         """A stream of every row that was ever appended or merged in, even if it is gone by now."""
         return self._stream([APPENDED])
 
-    def stream(self, reader: str) -> DataFrame:
-        """The rows that the table had when ``reader`` first asked, and all appended since."""
+    def enrol(self, reader: str) -> str:
+        """Record, once, which rows ``reader`` is to begin with. Returns the record's name."""
         name = f"readers/{quote(reader, safe='')}.json"
         if not self._folder.exists(name):
             history = self.history()
             gone = self._replaced(history)
             rewritten = {commit.folder for commit in history if commit.kind == REWRITTEN}
             self._record(name, {"take": sorted(rewritten - gone), "skip": sorted(gone - rewritten)})
-        start = json.loads(self._folder.read_text(name))
+        return name
+
+    def stream(self, reader: str) -> DataFrame:
+        """The rows that the table had when ``reader`` first asked, and all appended since."""
+        start = json.loads(self._folder.read_text(self.enrol(reader)))
         rows, part = self._stream([APPENDED, *start["take"]]), _part_of("_metadata.file_path")
         if skipped := start["skip"]:
             rows = rows.where(~part.isin(skipped) & ~F.substring_index(part, "/", 2).isin(skipped))
@@ -216,6 +219,9 @@ class Table:
             elif not name.startswith(("_", ".")):
                 yield f"{folder}/{name}"
 
+    def _are_large(self, parts: Sequence[str]) -> bool:
+        return any(size > SMALL_BYTES for size in accumulate(map(self._folder.bytes_in, parts)))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -229,10 +235,12 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
-            by_day = rows.withColumn("day", F.col(self.partition_by)).write.partitionBy("day")
-            by_day.parquet(f"{self.path}/{folder}")
+            writer = rows.withColumn("day", F.col(self.partition_by)).write.partitionBy("day")
         else:
-            rows.write.parquet(f"{self.path}/{folder}/all")
+            writer, folder = rows.write, f"{folder}/all"
+        # The rename of the draft marks success, so no marker file is needed.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{self.path}/{folder}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *filter(None, [self.partition_by]))
@@ -313,16 +321,15 @@ class KeyedTable(Table):
         if not (touched := self.parts()):
             return []
         updated = self._scan([draft]).where(F.col("change_type") == UPDATE).select(self.key)
+        is_large = self._are_large(touched)
+        if is_large and Lookup(updated).is_small:
+            updated, is_large = F.broadcast(updated), False
         if self.partition_by:
-            keys = Lookup(updated)
-            if keys.is_empty:
-                return []
-            narrowed = _all if keys.is_small else key_filter(updated)
-            touched = self._holding(touched, lambda rows: keys.matching(narrowed(rows)))
-            unchanged = keys.not_matching(self._scan(touched))
-        else:
-            unchanged = self._scan(touched).join(updated, self.key, "left_anti")
-        self._write(self._checked(unchanged), f"{draft}/{_KEPT}")
+            near = key_filter(updated) if is_large else _all
+            touched = self._holding(touched, lambda old: near(old).join(updated, self.key, "semi"))
+        if touched:
+            unchanged = self._scan(touched).join(updated, self.key, "anti")
+            self._write(self._checked(unchanged), f"{draft}/{_KEPT}")
         return touched
 
 

@@ -17,6 +17,8 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import INSERT
 from tillhouse.plans.facts import Fact
+from tillhouse.session import side_by_side
+from tillhouse.sources.tables import Table
 
 EVERY_MINUTE = "1 minute"
 
@@ -76,14 +78,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def bronze_feed(lake: Lakehouse, entity: Entity) -> Feed:
     """The bronze rows that the entity's cleaning job has yet to take."""
-    consumer = f"silver/{entity.name}"
-    return Feed(lake, consumer, lake.bronze(entity).stream(consumer))
+    return _feed(lake, *_cleaner(lake, entity))
 
 
 def silver_feed(lake: Lakehouse, table: GoldTable) -> Feed:
     """The silver rows that a gold table has yet to take."""
-    consumer = f"gold/{table.name}"
-    return Feed(lake, consumer, lake.silver(table.entity).stream(consumer))
+    return _feed(lake, *_merger(lake, table))
 
 
 def dimension_feed(lake: Lakehouse, fact: Fact) -> Feed:
@@ -108,6 +108,18 @@ def rows_of(entity: Entity, joint: DataFrame) -> DataFrame:
 
 def skip_backlog(lake: Lakehouse) -> None:
     """Move the cleaning and merge jobs past all rows that are stored now, without running them."""
-    feeds = [(lake.bronze(entity), bronze_feed(lake, entity)) for entity in ENTITIES]
-    feeds += [(lake.silver(table.entity), silver_feed(lake, table)) for table in GOLD_TABLES]
-    await_all([feed.skip() for source, feed in feeds if source.history()])
+    readers = [_cleaner(lake, e) for e in ENTITIES] + [_merger(lake, t) for t in GOLD_TABLES]
+    side_by_side(lake.spark, lambda reader: Table.enrol(*reader), readers)
+    await_all([_feed(lake, source, name).skip() for source, name in readers if source.history()])
+
+
+def _cleaner(lake: Lakehouse, entity: Entity) -> tuple[Table, str]:
+    return lake.bronze(entity), f"silver/{entity.name}"
+
+
+def _merger(lake: Lakehouse, table: GoldTable) -> tuple[Table, str]:
+    return lake.silver(table.entity), f"gold/{table.name}"
+
+
+def _feed(lake: Lakehouse, source: Table, consumer: str) -> Feed:
+    return Feed(lake, consumer, source.stream(consumer))
