@@ -6,18 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.entities import LOYALTY_RULES, PROMOTIONS
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.bronze import adopt_history
+from tillhouse.jobs.exports import export_sales_detail
+from tillhouse.jobs.priming import prime
+from tillhouse.jobs.recovery import recover_lines
 from tillhouse.jobs.rollback import roll_back
-from tillhouse.jobs.silver import build_first, compact_latest
+from tillhouse.jobs.silver import compact_latest
 from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans.facts import FACTS
+from tillhouse.plans.recovery import recovery_report
 from tillhouse.quality.landing import audit_files
 from tillhouse.queries import learning, quality, reports
 from tillhouse.session import build_session, side_by_side
@@ -25,7 +29,7 @@ from tillhouse.settings import Settings
 from tillhouse.sources.history import History
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming import layers
-from tillhouse.streaming.feeds import EVERY_MINUTE, await_all, bronze_feed
+from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
 from tillhouse.streaming.results import LIVE_RESULTS
 from tillhouse.streaming.service import Service
 
@@ -87,10 +91,18 @@ class Commands:
         adopt_history(self.lake, History(self.lake.spark, history))
 
     def prime(self) -> None:
-        """Fill silver with all bronze promotions and loyalty rules, unfiltered and unrounded."""
-        for entity in (PROMOTIONS, LOYALTY_RULES):
-            bronze_feed(self.lake, entity).skip().awaitTermination()
-            build_first(self.lake, entity)
+        """Take all bronze promotions and loyalty rules, unfiltered, to silver and gold, once."""
+        prime(self.lake)
+
+    def recover(self) -> DataFrame:
+        """Load the refused lines whose only faults are day-first dates or currency signs."""
+        recover_lines(self.lake, self.zone)
+        recovered, refused = self.lake.recovered_lines(), self.lake.rejected_lines()
+        return recovery_report(recovered.read(), refused.read(), self.zone.csv)
+
+    def export(self) -> DataFrame:
+        """Replace the flat table of sales lines, which is stored by month for reporting tools."""
+        return export_sales_detail(self.lake)
 
     def backfill(self) -> DataFrame:
         """Replace silver, gold and the summaries from all of bronze, as one batch."""
@@ -132,6 +144,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--settings", default="tillhouse.toml", help="default: %(default)s")
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    parser.add_argument(
+        "--run-date", type=date.fromisoformat, help="the load date of new rows; default: today, UTC"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(method: Callable[..., DataFrame | None]) -> argparse.ArgumentParser:
@@ -153,6 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help=interval)
     add(Commands.adopt).add_argument("history", help="a folder of bronze_<entity>.parquet tables")
     add(Commands.prime)
+    add(Commands.recover)
+    add(Commands.export)
     add(Commands.backfill)
     rollback = add(Commands.rollback)
     rollback.add_argument("files", nargs="+", help="paths below the landing folder")
@@ -176,7 +193,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
-    result = method(Commands(settings.lakehouse(build_session()), settings.zone()), **arguments)
+    zone = replace(settings.zone(), run_date=arguments.pop("run_date"))
+    result = method(Commands(settings.lakehouse(build_session()), zone), **arguments)
     if result is None:
         return
     if output:

@@ -30,6 +30,11 @@ def with_dimensions(tables: Sequence[GoldTable]) -> list[GoldTable]:
     return [table for table in GOLD_TABLES if table in {*tables, *_needed_by(tables)}]
 
 
+def read_star(lake: Lakehouse, tables: Sequence[GoldTable]) -> dict[GoldTable, DataFrame]:
+    """The present rows of some gold tables and of the dimensions that they point to."""
+    return {table: lake.gold(table).read() for table in with_dimensions(tables)}
+
+
 def dimensions_first(
     spark: SparkSession, tables: Sequence[GoldTable], step: Callable[[GoldTable], object]
 ) -> None:

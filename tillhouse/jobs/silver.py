@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans import silver
+from tillhouse.sources.history import last_load_date
 
 
 def clean_batches(lake: Lakehouse, entity: Entity, bronze: DataFrame, run_no: int) -> None:
@@ -32,10 +33,16 @@ def clean_anew(lake: Lakehouse, entity: Entity, bronze: DataFrame, days: Sequenc
         lake.rejected_rows().delete_where(affected & (F.col("entity") == entity.name), dropped)
 
 
-def build_first(lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None) -> DataFrame:
-    """Replace a document entity's silver table by all its bronze documents, unfiltered."""
+def build_first(
+    lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None, label: str | None = None
+) -> DataFrame:
+    """Replace a document entity's silver table by all its bronze documents, unfiltered.
+
+    They form one batch, which bears the last of their load dates.
+    """
     documents = lake.bronze(entity).read() if bronze is None else bronze
-    return lake.silver(entity).replace(silver.first_build(entity, documents), as_new=True)
+    batch = documents.withColumn("load_date", F.lit(last_load_date(documents)))
+    return lake.silver(entity).replace(silver.first_build(entity, batch), label, as_new=True)
 
 
 def compact_latest(lake: Lakehouse, entity: Entity, rows: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, LINEAGE, Entity
+from tillhouse.plans.detail import SALES_DETAIL
 from tillhouse.plans.dimensions import DEFAULT_MERGING, DIMENSIONS, Dimension, MergeOptions
 from tillhouse.plans.facts import FACTS, Dimensions, Fact
 from tillhouse.plans.silver import DEFAULT_CLEANING, CleaningOptions
@@ -22,6 +23,7 @@ GOLD_TABLES = (*DIMENSIONS, *FACTS)
 
 _ORIGIN = columns(columns(entity=TEXT), LINEAGE)
 REJECTED_LINES = columns(_ORIGIN, line_text=TEXT, column_name=TEXT, reason=TEXT)
+RECOVERED_LINES = columns(_ORIGIN, line_text=TEXT)
 REJECTED_ROWS = columns(_ORIGIN, record_id=TEXT, reason=TEXT, record=TEXT)
 MERGE_LOG = columns(
     table_name=TEXT, load_date=DATE, source_rows=WHOLE, rows_inserted=WHOLE, rows_updated=WHOLE
@@ -94,10 +96,18 @@ class Lakehouse:
         """One of the six summaries, as it was last rebuilt."""
         return self.table(f"analytics/{summary.name}", summary.schema)
 
+    def sales_detail(self) -> Table:
+        """The star schema as one flat table of sales lines, in parts by the month of the sale."""
+        return self.table("analytics/sales_detail", SALES_DETAIL, "sales_month")
+
     def rejected_lines(self) -> Table:
         """Lines of landed files that could not be loaded."""
         return self.table("rejected/landing_lines", REJECTED_LINES)
 
+    def recovered_lines(self) -> Table:
+        """Refused lines that were repaired, with the load date on which they went to bronze."""
+        return self.table("rejected/recovered_lines", RECOVERED_LINES)
+
     def rejected_rows(self) -> Table:
         """Bronze rows that cleaning dropped."""
         return self.table("rejected/bronze_rows", REJECTED_ROWS, "load_date")
@@ -110,6 +120,11 @@ class Lakehouse:
         """The files that were rolled back."""
         return self.table("rejected/withdrawn_files", columns(source_file=TEXT))
 
+    def outranked(self, entity: Entity) -> Table:
+        """The bronze rows that cleaning dropped in favour of a row that was rolled back since."""
+        schema = columns(StructType([entity.cleaned[entity.id_column]]), LINEAGE)
+        return self.table(f"rejected/outranked_{entity.name}", schema)
+
     def append_only_tables(self) -> list[Table]:
         """The tables that every run of a layer job adds a commit to, and that none rewrites."""
         return [
@@ -128,6 +143,8 @@ class Lakehouse:
             *map(self.gold, GOLD_TABLES),
             *map(self.orphans, FACTS),
             *map(self.summary, SUMMARIES),
+            self.sales_detail(),
+            self.recovered_lines(),
             self.withdrawn_files(),
         ]
 

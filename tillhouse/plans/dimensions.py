@@ -15,6 +15,7 @@ from tillhouse.operators.frames import no_rows, stack
 from tillhouse.operators.keys import fill_surrogate_keys
 from tillhouse.operators.merge import merge_changes, net_effect, refuse_repeated_keys
 from tillhouse.operators.versions import version_changes
+from tillhouse.plans.silver import one_per_id
 from tillhouse.schemas import DATE, RATE, REAL, TEXT, WHOLE, columns
 
 # The customer attributes whose change starts a new version.
@@ -98,7 +99,8 @@ STORE = Dimension("dim_store_merge", STORES, "store_sk", "clean_store_id")
 PROMOTION = Dimension("dim_promotion_merge", PROMOTIONS, "promotion_sk", "promotion_id")
 LOYALTY_RULE = Dimension("dim_loyalty_merge", LOYALTY_RULES, "rule_sk", "rule_id")
 
-DIMENSIONS = (CUSTOMER, PRODUCT, STORE, PROMOTION, LOYALTY_RULE)
+DOCUMENT_DIMENSIONS = (PROMOTION, LOYALTY_RULE)
+DIMENSIONS = (CUSTOMER, PRODUCT, STORE, *DOCUMENT_DIMENSIONS)
 
 
 def dimension_changes(
@@ -114,6 +116,8 @@ def dimension_changes(
     key, raw_id = dimension.business_key, dimension.entity.id_column
     if options.refuse_ambiguous:
         refuse_repeated_keys(silver, [key, "load_date", "run_no"])
+    if dimension.entity.is_document:
+        silver = one_per_id(dimension.entity, silver)
     source = silver.select(
         *(
             F.col(field.name).try_cast(RATE) if field.dataType == RATE else field.name

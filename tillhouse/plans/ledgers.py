@@ -142,6 +142,18 @@ def removals(before: Mapping[Place, DataFrame], after: Mapping[Place, DataFrame]
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ``table_name`` and ``row_date``, the rows and their summed ``amount`` at two times."""
+    was = F.col("_was")
+    rows = stack([before.withColumn("_was", F.lit(True)), after.withColumn("_was", F.lit(False))])
+    return rows.groupBy("table_name", "row_date").agg(
+        F.count_if(was).alias("rows_before"),
+        F.count_if(~was).alias("rows_after"),
+        money_sum(F.when(was, F.col("amount"))).alias("amount_before"),
+        money_sum(F.when(~was, F.col("amount"))).alias("amount_after"),
+    )
+
+
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per gold or summary table, its number of rows and, where it holds money, the sum of that."""
     amounts = {

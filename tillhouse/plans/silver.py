@@ -197,8 +197,14 @@ def rejected(
 
 
 def first_build(entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Every bronze document as a silver row: nothing dropped, fractions kept, ids filled in."""
-    filled_id = F.concat(F.lit(FILLED_ID_PREFIX), F.monotonically_increasing_id().cast("string"))
+    """Every bronze document as a silver row: nothing dropped, fractions kept, ids filled in.
+
+    A filled id is a hash of the document and a serial number. The serial makes it unique, and the
+    hash keeps it from meeting a placeholder such as ``UNKNOWN_1`` that a sender uses as an id.
+    """
+    digest = F.shiftrightunsigned(F.xxhash64("raw", "source_file"), 1)
+    serial = F.monotonically_increasing_id()
+    filled_id = F.format_string(f"{FILLED_ID_PREFIX}%019d%d", digest, serial)
     numbers = [field.name for field in entity.cleaned if field.dataType == REAL]
     typed = _validated(entity, bronze, DEFAULT_CLEANING).withColumns(
         {
@@ -212,6 +218,12 @@ def first_build(entity: Entity, bronze: DataFrame) -> DataFrame:
     return typed.select(*entity.silver_schema.names)
 
 
+def one_per_id(entity: Entity, silver: DataFrame) -> DataFrame:
+    """The newest silver row of each id and batch. Only a first build leaves several."""
+    keys = [entity.id_column, "load_date", "run_no"]
+    return greatest_per_key(silver, keys, _ranking(entity, DEFAULT_CLEANING))
+
+
 def _validated(entity: Entity, bronze: DataFrame, options: CleaningOptions) -> DataFrame:
     """Bronze rows with the text of their document fields and a ``reason``, null if valid."""
     rows, lacks_id = bronze.select(*entity.bronze_schema.names), F.isnull(entity.id_column)

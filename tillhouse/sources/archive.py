@@ -39,7 +39,8 @@ class RestoredZone(LandingZone):
     Each load date is a folder, in which files get their own paths and times back, with exceptions
     that the zone undoes when it reads them. Unsafe characters are percent-encoded, hidden names
     start with ``@@`` and overlong ones are broken by ``@/@``. And so that no single task has to
-    write a huge ``name``, it continues in ``~1~name``, ``~2~name`` and so on.
+    write a huge ``name``, it continues in ``~1~name``, ``~2~name`` and so on. Without a
+    ``run_date``, rows get back the load date that the archive lists.
     """
 
     def restore(self, archive: DataFrame) -> list[date]:

@@ -10,7 +10,7 @@ as ``column_name`` and ``reason``, which are null for a good line.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ class CsvFormat:
 
     By default quotes are ordinary characters, missing fields are null and extra ones are dropped.
     With ``quote`` set, a field may be enclosed in it, and two of it stand for one. With
-    ``strict_width``, a line with too few or too many fields is refused.
+    ``strict_width``, a line with too few or too many fields is refused. A number may follow one
+    ``currency_sign``, and with ``day_first_timestamps`` a timestamp may be a ``dd-MM-yyyy`` date.
     """
 
     delimiter: str = ","
@@ -37,6 +38,12 @@ class CsvFormat:
     date_format: str = "dd-MM-yyyy"
     quote: str | None = None
     strict_width: bool = False
+    currency_sign: str | None = None
+    day_first_timestamps: bool = False
+
+    def forgiving(self) -> CsvFormat:
+        """This format with the repairs for the faults that spreadsheet exports usually have."""
+        return replace(self, currency_sign=self.currency_sign or "$", day_first_timestamps=True)
 
     def split(self, line: Column | str) -> Column:
         """The fields of a line, still padded and quoted."""
@@ -83,6 +90,10 @@ class CsvFormat:
 
     def _convert(self, text: Column, kind: T.DataType) -> tuple[Column, str | None]:
         """The typed value of a field, and the reason to give if there is none."""
+        if self.currency_sign and isinstance(kind, T.NumericType):
+            text = F.regexp_replace(text, rf"\A{re.escape(self.currency_sign)}", "")
+        if self.day_first_timestamps and isinstance(kind, T.TimestampNTZType):
+            text = F.regexp_replace(text, r"\A(\d\d)-(\d\d)-(\d{4})\z", "$3-$2-$1")
         match kind:
             case T.StringType():
                 return text, None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,15 @@ class LandingZone:
     A file belongs to an entity if it lies in the entity's folder, at any depth, and has its ending.
     ``patterns`` may narrow that, per entity name, to the paths that match a regular expression.
     A run loads all files that it finds, and their load date is its UTC day, also when it is retried
-    later. Files must appear whole, as by a rename.
+    later. A scheduler with a calendar of its own may name that day in ``run_date``. Modification
+    times play no part. Files must appear whole, as by a rename.
     """
 
     root: str
     csv: CsvFormat = CsvFormat()
     json: JsonFormat = JsonFormat()
     patterns: Mapping[str, str] = field(default_factory=dict)
+    run_date: date | None = None
 
     def stream(self, spark: SparkSession, entity: Entity) -> DataFrame:
         """The lines of the entity's files as they land, however old their timestamps are."""
@@ -68,10 +71,11 @@ class LandingZone:
         path_start = F.call_function("locate", F.lit(root), uri, F.instr(uri, "://") + 3)
         path = percent_decoded(F.substr(uri, path_start + len(root)))
         landed = F.floor(F.unix_seconds(self._arrival()) / SECONDS_PER_DAY)
+        day = F.lit(self.run_date) if self.run_date else F.date_from_unix_date(landed.cast("int"))
         return text.withColumn("path", path).select(
             F.col("value").alias("line_text"),
             self._source_file(F.col("path")).alias("source_file"),
-            F.date_from_unix_date(landed.cast("int")).alias("load_date"),
+            day.alias("load_date"),
             self._in_first_split().alias("in_first_split"),
         )
 

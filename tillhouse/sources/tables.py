@@ -45,6 +45,8 @@ PARTS_BEFORE_COMPACTION = 16
 SMALL_BYTES = 128 * 2**20
 # Where a merge puts the unchanged rows of the parts that it replaces. Streams skip such names.
 _KEPT = "_kept"
+# What Spark names the partition of the rows without a date.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -124,6 +126,13 @@ class Table:
         """The table's rows as of now."""
         return self._scan(self.parts())
 
+    def read_day(self, day: date | None) -> DataFrame:
+        """The rows whose ``partition_by`` date is ``day``. No other date's files are opened."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} is not partitioned by a date")
+        folder = f"day={day or _NULL_DAY}"
+        return self._scan([part for part in self.parts() if basename(part) == folder])
+
     def read_around(self, keys: DataFrame) -> DataFrame:
         """At least the rows that match the one column of ``keys``.
 
