@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import Entity
-from tillhouse.jobs.gold import with_dimensions
+from tillhouse.jobs.gold import read_star
 from tillhouse.lakehouse import GoldTable, Lakehouse
 from tillhouse.plans.facts import Fact
 from tillhouse.plans.silver import latest
@@ -30,7 +30,7 @@ class StoredLayers:
         return latest(entity, self.silver(entity)).drop("deliveries")
 
     def gold(self, *tables: GoldTable) -> dict[GoldTable, DataFrame]:
-        return {table: self.lake.gold(table).read() for table in with_dimensions(tables)}
+        return read_star(self.lake, tables)
 
     def orphans(self, fact: Fact) -> DataFrame:
         return self.lake.orphans(fact).read()

@@ -18,8 +18,10 @@ from tillhouse.entities import (
     STORES,
     Entity,
 )
+from tillhouse.jobs.recovery import recover_lines
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.plans.ledgers import load_history
+from tillhouse.plans.recovery import recovery_report
 from tillhouse.quality.landing import audit_files
 from tillhouse.queries.replay import Replay
 from tillhouse.streaming.layers import refresh_bronze
@@ -75,6 +77,17 @@ def rejected_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.rejected_lines().read().drop("load_date")
 
 
+def rejected_line_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the refused lines that had only day-first dates or dollar signs; give each line's fate.
+
+    The recovery gets an empty landing zone, since it needs only the format and not the files.
+    """
+    replay = Replay(spark, sf_dir)
+    lake, zone = _land_and_load(replay, replay.landing_lines(), ENTITIES), replay.new_zone()
+    recover_lines(lake, zone)
+    return recovery_report(lake.recovered_lines().read(), lake.rejected_lines().read(), zone.csv)
+
+
 def landing_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The waiting files that no loader would pick up, or whose header or width is off."""
     return audit_files(Replay(spark, sf_dir).landing_lines())

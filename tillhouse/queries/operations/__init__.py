@@ -3,27 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ENTITIES, LINE_ITEMS, SALES_HEADER, STORES, Entity
+from tillhouse.entities import (
+    CUSTOMERS,
+    ENTITIES,
+    LINE_ITEMS,
+    PRODUCTS,
+    SALES_HEADER,
+    STORES,
+    Entity,
+)
+from tillhouse.functions.sales import line_amount
 from tillhouse.jobs.backfill import backfill
 from tillhouse.jobs.bronze import adopt_history
-from tillhouse.jobs.gold import dimensions_first, merge_batches
+from tillhouse.jobs.exports import export_sales_detail
+from tillhouse.jobs.gold import dimensions_first, merge_batches, read_star
+from tillhouse.jobs.priming import prime
 from tillhouse.jobs.rollback import restate, restate_daily_sales, roll_back
-from tillhouse.jobs.silver import clean_batches
+from tillhouse.jobs.silver import clean_batches, compact_latest
 from tillhouse.jobs.summaries import control_totals, rebuild_summaries
 from tillhouse.lakehouse import GoldTable, Lakehouse
+from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.merge import snapshot_diff
+from tillhouse.plans.detail import fact_records, offer_records
+from tillhouse.plans.dimensions import DOCUMENT_DIMENSIONS
 from tillhouse.plans.facts import FACTS, HEADER_FACT, Fact, with_business_keys
+from tillhouse.plans.ledgers import restatements
 from tillhouse.plans.silver import clean_latest
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.queries.replay import Replay
+from tillhouse.schemas import MONEY
 from tillhouse.session import side_by_side
-from tillhouse.sources.history import last_load_date
-from tillhouse.streaming.layers import catch_up, refresh_bronze, refresh_silver
+from tillhouse.sources.history import last_load_date, load_dates
+from tillhouse.streaming.feeds import await_all
+from tillhouse.streaming.layers import catch_up, refresh_bronze, refresh_gold, refresh_silver
+from tillhouse.streaming.live import LiveDailySales, LiveTopProducts, LiveTotalSales
+from tillhouse.streaming.matching import HeaderLineMatch
+from tillhouse.streaming.results import LIVE_RESULTS
 from tillhouse.streaming.service import Service
 
 # A replay has all its files at hand, so it need not wait a minute between ticks.
@@ -70,6 +92,50 @@ def initial_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return control_totals(lake)
 
 
+def arrival_day_processing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both facts, after the scheduled jobs have gone on from a backfill for two days.
+
+    The oldest waiting files are held up and come on the second day, after the newer ones. All keep
+    their old modification times, and count as of the day on which they arrive.
+    """
+    replay = Replay(spark, sf_dir)
+    lake, zone, archive = replay.new_lakehouse(), replay.new_zone(), replay.landing_lines()
+    adopt_history(lake, replay)
+    backfill(lake)
+    tables = [archive, *map(replay.bronze, ENTITIES)]
+    last_day = last_load_date(stack(rows.select("load_date") for rows in tables))
+    held_up = F.col("load_date").isin(load_dates(archive)[:1])
+    for days_later, arriving in enumerate([~held_up, held_up], start=1):
+        zone.restore(archive.where(arriving))
+        refresh_bronze(lake, replace(zone, run_date=last_day + timedelta(days_later)))
+        refresh_silver(lake)
+        refresh_gold(lake)
+    return fact_records(read_star(lake, FACTS))
+
+
+def first_build_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The promotion and loyalty dimensions, primed from all but the last batch and then updated."""
+    replay = Replay(spark, sf_dir)
+    lake, last_batches = replay.new_lakehouse(), {}
+    for entity in (dimension.entity for dimension in DOCUMENT_DIMENSIONS):
+        documents = replay.bronze(entity)
+        is_last = F.col("load_date") == last_load_date(documents)
+        lake.bronze(entity).append(documents.where(~is_last), "history")
+        last_batches[entity] = documents.where(is_last)
+    prime(lake)
+    for entity, batch in last_batches.items():
+        lake.bronze(entity).append(batch, "last-batch")
+    refresh_silver(lake, list(last_batches))
+    refresh_gold(lake, DOCUMENT_DIMENSIONS)
+    return offer_records(read_star(lake, DOCUMENT_DIMENSIONS))
+
+
+def sales_detail_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sales line with its product, store and customer, as a flat table stored by month."""
+    replay = Replay(spark, sf_dir)
+    return export_sales_detail(replay.new_lakehouse(), replay.gold(*FACTS))
+
+
 def batch_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the requested files out of bronze, silver and the facts; count what each table lost."""
     replay = Replay(spark, sf_dir)
@@ -84,6 +150,22 @@ def rollback_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restate_daily_sales(lake, replay.rollback_requests())
 
 
+def rollback_propagation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and money per date in the latest and live tables, before and after a rollback.
+
+    The live jobs resume once before the second figures are taken.
+    """
+    replay = Replay(spark, sf_dir)
+    lake = _stored_copies(replay, [SALES_HEADER, LINE_ITEMS, PRODUCTS], facts=[])
+    side_by_side(spark, lambda fact: compact_latest(lake, fact.entity), FACTS)
+    await_all([kind(lake).start() for kind in LIVE_RESULTS.values()])
+    HeaderLineMatch(lake).finish()
+    before = _published_amounts(lake)
+    roll_back(lake, replay.rollback_requests())
+    await_all([kind(lake).start() for kind in LIVE_RESULTS.values()])
+    return restatements(before, _published_amounts(lake))
+
+
 def restated_sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header fact, repaired in place as if the requested header files had never been loaded."""
     replay = Replay(spark, sf_dir)
@@ -120,3 +202,23 @@ def _stored_copies(replay: Replay, entities: Sequence[Entity], facts: Sequence[F
     side_by_side(replay.spark, store, entities)
     dimensions_first(replay.spark, facts, merge)
     return lake
+
+
+def _published_amounts(lake: Lakehouse) -> DataFrame:
+    """The date and the amount of each row that the latest and live tables hold now."""
+    tables = {
+        "latest_sales_header": (lake.latest(SALES_HEADER), "load_date", F.col("total_amount")),
+        "latest_sales_lines": (lake.latest(LINE_ITEMS), "load_date", line_amount()),
+        "stream_daily_sales": (LiveDailySales(lake), "sales_date", F.col("daily_revenue")),
+        "stream_total_sales": (LiveTotalSales(lake), "load_date", F.col("total_revenue")),
+        "stream_top_products": (LiveTopProducts(lake), "load_date", F.col("revenue")),
+        "stream_header_line_match": (HeaderLineMatch(lake), "line_load_date", F.col("line_amount")),
+    }
+    return stack(
+        table.read().select(
+            F.lit(name).alias("table_name"),
+            F.col(day).alias("row_date"),
+            amount.cast(MONEY).alias("amount"),
+        )
+        for name, (table, day, amount) in tables.items()
+    )

@@ -6,6 +6,7 @@ A file may build on others, which it names in a comment such as ``-- uses: silve
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from pathlib import Path
 
 SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
@@ -13,9 +14,13 @@ SQL_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.
 _USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
-def statement(name: str) -> str:
-    """The named SQL as one statement, with all that it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{SQL_FILES[step].read_text()})" for step in _steps(name))
+def statement(name: str, stored: Container[str] = ()) -> str:
+    """The named SQL as one statement, with all that it builds on as common table expressions.
+
+    The steps in ``stored`` are left out, so that they are read from tables of their names.
+    """
+    needed = (step for step in _steps(name) if step not in stored)
+    steps = ",\n".join(f"{step} AS (\n{SQL_FILES[step].read_text()})" for step in needed)
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
