@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import chunks, offsets_of
 from tillhouse.llm.merge_trees import MergeTable, merge_pieces
-from tillhouse.llm.rows import decodable_text
+from tillhouse.llm.rows import bound_arrow_batches, decodable_text
 
 # The pieces that byte-level tokenizers cut a text into. No merge reaches across two of them.
 PIECES = regex.compile(
@@ -190,6 +190,7 @@ def _mapped(
     fields: str,
     work: Callable[[Tokenizer, pa.Array], list[pa.Array]],
 ) -> DataFrame:
+    bound_arrow_batches(rows.sparkSession)
     # The size of a vocabulary does not depend on the corpus.
     shared = rows.sparkSession.sparkContext.broadcast(_WithItsCode(tokenizer))
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import row_key, smallest_id_first, text_of
+from tillhouse.llm.rows import bound_arrow_batches, row_key, smallest_id_first, text_of
 from tillhouse.llm.shingles import Similarity, set_outline, shingle_set
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import Store, scratch_tables
@@ -77,6 +77,7 @@ def build_prefix_index(
     """Index all documents under ``orders`` global orders of the shingles."""
     if not 0 < orders < 64:
         raise ValueError("The number of orders must be from 1 to 63.")
+    bound_arrow_batches(docs.sparkSession)
     outline = set_outline(text_of(), similarity.words, 100 - similarity.percent + _SPARE_PERCENT)
     outlines = docs.select(row_key(), outline.alias("outline")).select("row_key", "outline.*")
     with scratch_tables(docs.sparkSession, "outlines") as store_briefly:

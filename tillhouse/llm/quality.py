@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN_RATIO, sorted_distinct
 from tillhouse.llm.boosting import Boosting, Forest, fit_forest
-from tillhouse.llm.rows import text_of
+from tillhouse.llm.rows import bound_arrow_batches, text_of
 from tillhouse.llm.words import Words, words_of
 
 MAX_TRAINING_ROWS = 50_000
@@ -110,6 +110,7 @@ def fit_quality_model(
     def sampled(rows: DataFrame) -> DataFrame:
         return rows.distinct().orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_training_rows)
 
+    bound_arrow_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     known = sampled(known.where("doc_id IS NOT NULL AND label IN (0, 1)"))
     examples = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(known), "doc_id")
@@ -130,6 +131,7 @@ def quality_score(model: Forest, column: str = "text") -> Column:
 
 def keep_good_documents(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
     """The rows that score ``min_score`` or more, unchanged. Each row is judged by itself."""
+    bound_arrow_batches(docs.sparkSession)
     return docs.where(quality_score(model) >= min_score)
 
 

@@ -5,12 +5,24 @@ Documents have a ``doc_id`` and a ``text``. Either may be null, and ids or whole
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import materialize
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in small batches, unless it names a size of its own.
+
+    A batch is held several times outside the heap, by the executor and by its Python worker. At
+    Spark's default size, texts take over 100 MB per task that way. A longer row still passes whole.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
