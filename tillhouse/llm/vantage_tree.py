@@ -49,12 +49,23 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> VantageTree:
     return VantageTree(ids[order], vectors[order], np.argsort(order)[vantage], radius)
 
 
+def relaxed_bound(longer: np.ndarray, shorter: np.ndarray, factor: float) -> np.ndarray:
+    """The least third side of a triangle with these two sides, overstated by up to ``factor``.
+
+    The shorter side always keeps 1/``factor`` of its length. Otherwise a tight cloud far from the
+    query would be skipped even where it holds the nearest vectors, and a single long vector is
+    enough to scale all others of its shard into such a cloud.
+    """
+    longer = longer - _DISTANCE_SLACK
+    return np.minimum((longer - shorter) * factor, longer - shorter / factor)
+
+
 class TreeSearch:
     """The ``k`` best slots of a tree for many queries, which walk down it together.
 
-    A half is skipped if ``factor`` times the least distance that the triangle inequality allows
-    for it exceeds that of the k-th best so far. ``slots`` is -1 where fewer than ``k`` exist, and
-    ``compared`` counts the pairs of a query and a vector that were looked at.
+    A half is skipped if its :func:`relaxed_bound` exceeds the distance of the k-th best so far.
+    ``slots`` is -1 where fewer than ``k`` exist, and ``compared`` counts the pairs of a query and
+    a vector that were looked at.
     """
 
     def __init__(
@@ -83,11 +94,13 @@ class TreeSearch:
             return
         middle = (start + end) // 2
         vantage = self._points[self._tree.vantage[middle]]
-        beyond = _distance(self._directions[asking] @ vantage) - self._tree.radius[middle]
-        halves = ((start, middle, beyond, beyond <= 0), (middle, end, -beyond, beyond > 0))
-        for first, last, gap, inside in halves:
-            reach = _distance(self._cosines[asking, -1])
-            enters = inside if first_walk else (gap - _DISTANCE_SLACK) * self._factor <= reach
+        away, radius = _distance(self._directions[asking] @ vantage), self._tree.radius[middle]
+        halves = (
+            (start, middle, away <= radius, relaxed_bound(away, radius, self._factor)),
+            (middle, end, away > radius, relaxed_bound(radius, away, self._factor)),
+        )
+        for first, last, inside, bound in halves:
+            enters = inside if first_walk else bound <= _distance(self._cosines[asking, -1])
             self._walk(first, last, asking[enters], first_walk)
 
     def _scan(self, start: int, end: int, asking: np.ndarray) -> None:
