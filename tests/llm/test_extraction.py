@@ -66,12 +66,47 @@ def test_the_scan_finds_the_best_of_all_regions():
         ("<form>Search<article><p>inside a form</p></article></form>", ["inside a form"]),
         ('<div class="has-sidebar"><p>stays</p><div id="sideBar">goes</div></div>', ["stays"]),
         ("<p>cut off <a href='x", ["cut off"]),
+        ("<!--><p>kept<!-- c --!> too<!-- c -->", ["kept too"]),
+        ("<svg><title>icon</svg><p>text", ["text"]),
+        ('<script src=/a/>var x;</script><script src="b"/><p>text', ["text"]),
+        ("<main><ul><li class=ad><div>Buy<li>one<ol><li>two</ol></ul>", ["one", "two"]),
+        ("<main><table><tr><td class=ad><div>Buy<tr><td>cell</table>", ["cell"]),
+        ('<main><a class="ad"><div>Buy</a></div><p>text', ["text"]),
     ],
 )
 def test_blocks_of_hand_worked_pages(markup, blocks):
     assert extracted(markup) == blocks
 
 
+def test_character_references_of_any_length_are_decoded():
+    assert extracted(f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000}; &#0;") == ["A \ufffd \ufffd"]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        '<article class="post comments-open">',
+        '<div class="fixed-header"><div class="nav-left">',
+        "<form><div>",
+    ],
+)
+def test_an_article_within_layout_that_is_named_like_furniture_is_found(wrapper):
+    title, story = "A title of several words", prose(random.Random(3), 80)
+    markup = (
+        f"<header><h1>Site</h1></header>{wrapper}<h1>{title}</h1><p>{story}</p>"
+        f'<div id="comments">{story}</div><div class="sidebar">{story}</div>'
+    )
+    assert extracted(markup) == [title, story]
+
+
+def test_furniture_with_a_title_does_not_stand_in_for_a_short_or_missing_article():
+    comments = f'<div id="comments"><h1>Comments</h1><p>{"A long comment. " * 90}</div>'
+    assert extracted(f"<main><h1>Title</h1><p>Short.</p>{comments}") == ["Title", "Short."]
+    assert extracted('<div class="masthead"><h1>Site</h1><p>Our motto</div>') == []
+    assert extracted(f'<aside><h1>Also</h1><p>{"A long aside. " * 90}</aside>') == []
+
+
 def test_furniture_within_the_article_is_left_out_and_short_ends_stay():
     markup = f"""
         <header><h1>Site</h1></header><div class="cookie-notice">{"We use cookies. " * 40}</div>
@@ -83,7 +118,9 @@ def test_furniture_within_the_article_is_left_out_and_short_ends_stay():
     assert extracted(markup) == ["Title", "First linked part.", "Bye."]
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</p>", "<b><p>", "<a href='", "<", "<!--", "<p a=\"", "&"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "</p>", "<b><p>", "<a href='", "<", "<!--", '<p a="', "&", "<h1>", "<ul><li>"]
+)
 def test_broken_markup_of_any_length_is_read_in_one_pass(piece):
     assert read_page("<p>start</p>" + piece * 50_000).blocks[0].text == "start"
 

@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 
@@ -45,18 +46,20 @@ REMARK_WORDS = _names("category has no tag with without")
 ARTICLE_WORDS = _names("article articlebody entry post story")
 MAIN_WORDS = _names("content main")
 
-# An open element that the start of another one ends. A paragraph ends at any block.
-_ENDED_BY = {
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th", "tr"),
-    "th": ("td", "th", "tr"),
-    "tr": ("tr",),
-    "p": BLOCK_TAGS,
+# A page with less text than this and no title seems to have no article.
+SHORTEST_ARTICLE = 200
+
+# The open elements that a start tag ends, and the lists or tables beyond which it does not reach.
+_ENDS = {
+    "li": (("li",), ("menu", "ol", "ul")),
+    "dd": (("dd", "dt"), ("dl",)),
+    "dt": (("dd", "dt"), ("dl",)),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("td", "th", "tr"), ("table",)),
 }
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL,
 )
@@ -66,6 +69,8 @@ _TELLING = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTER = re.compile(r"\w")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # A frame is a header or form. It is furniture, but may have the article or its title inside.
 _CONTENT, _FRAME, _FURNITURE = range(3)
@@ -87,8 +92,25 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Cut a page into blocks, with character references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
+    """Cut a page into blocks, with character references decoded and white space collapsed.
+
+    A form, or a class such as ``content-sidebar-wrap``, may enclose the whole article. A page that
+    seems to have none is therefore read again with such elements around a title taken as layout.
+    """
+    reader = _Reader(layout=set())
+    page = _read(html, reader)
+    if reader.has_title or _length(page) >= SHORTEST_ARTICLE or not reader.around_titles:
+        return page
+    again = _read(html, _Reader(layout=reader.around_titles))
+    return again if _length(again) - _length(page) >= SHORTEST_ARTICLE else page
+
+
+def _length(page: Page) -> int:
+    return sum(len(block.text) for block in page.blocks)
+
+
+def _read(html: str, reader: _Reader) -> Page:
+    position = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
@@ -96,7 +118,7 @@ def read_page(html: str) -> Page:
         name = name.lower()
         if closes:
             reader.close(name)
-        elif name in RAW_TAGS and not attributes.endswith("/"):
+        elif name in RAW_TAGS and not (_closes_itself(attributes) or reader.depth_of("svg")):
             position = _RAW_ENDS[name].search(html, position).start()
         elif name:
             reader.open(name, attributes)
@@ -104,6 +126,11 @@ def read_page(html: str) -> Page:
     return reader.finish()
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
+
+
 @dataclass(slots=True)
 class _Element:
     name: str
@@ -112,10 +139,16 @@ class _Element:
     mark: int = 0
     within_mark: bool = False
     first_block: int = 0
+    number: int = 0
+    ended: bool = False  # Its end tag came too early, inside a block that is still open.
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """Elements are numbered as they open. Those in ``layout`` are no furniture for their class."""
+
+    def __init__(self, layout: set[int]) -> None:
+        self.around_titles: set[int] = set()
+        self._layout, self._opened = layout, 0
         self._stack, self._depths_of = [_Element("", 0)], defaultdict(list)
         self._blocks: list[Block] = []
         self._marks: list[tuple[int, range]] = []
@@ -125,10 +158,19 @@ class _Reader:
         self._text_from = self._text_to = 0
         self._unlinked = self._after_break = False
 
+    @property
+    def has_title(self) -> bool:
+        return self._titles_before[-1] > 0
+
+    def depth_of(self, name: str) -> int:
+        """The place on the stack of the innermost open element of a name, or else 0."""
+        return depths[-1] if (depths := self._depths_of[name]) else 0
+
     def add_text(self, text: str) -> None:
         if self._stack[-1].standing != _CONTENT:
             return
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
         if text and not text.isspace():
             if not self._parts:
                 self._text_from = len(self._tags)
@@ -141,24 +183,27 @@ class _Reader:
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCK_TAGS or (name == "br" and self._after_break):
             self._end_block()
-            while name in _ENDED_BY.get(self._block_element().name, ()):
-                self._pop_to(self._stack[-1].block_depth)
+            self._end_unclosed(name)
         elif name == "br":
             self.add_text(" ")
             self._after_break = True
         self._tags.append(name)
-        if name in VOID_TAGS or (attributes.endswith("/") and name != "a"):
+        if name in VOID_TAGS or (_closes_itself(attributes) and name != "a"):
             return
 
         parent, depth = self._stack[-1], len(self._stack)
-        standing, mark = _declared(name, attributes)
+        self._opened += 1
+        standing, mark = _declared(name, attributes, self._opened in self._layout)
         reopens = mark > 1 or (name == "h1" and parent.within_mark)
         if not (name == "main" or (parent.standing == _FRAME and reopens)):
             standing = max(standing, parent.standing)
         block_depth = depth if name in BLOCK_TAGS else parent.block_depth
         within_mark = parent.within_mark or mark > 1
-        element = _Element(name, block_depth, standing, mark, within_mark, len(self._blocks))
-        self._stack.append(element)
+        if name == "h1":
+            numbers = (element.number for element in reversed(self._stack))
+            self.around_titles |= set(takewhile(lambda n: n not in self.around_titles, numbers))
+        place = len(self._blocks), self._opened
+        self._stack.append(_Element(name, block_depth, standing, mark, within_mark, *place))
         self._depths_of[name].append(depth)
 
     def close(self, name: str) -> None:
@@ -167,6 +212,8 @@ class _Reader:
             self._end_block()
         if depths and (is_block or depths[-1] > self._stack[-1].block_depth):
             self._pop_to(depths[-1])
+        elif depths:
+            self._stack[depths[-1]].ended = True
         self._tags.append(f"/{name}")
 
     def finish(self) -> Page:
@@ -184,8 +231,17 @@ class _Reader:
     def _block_element(self) -> _Element:
         return self._stack[self._stack[-1].block_depth]
 
+    def _end_unclosed(self, name: str) -> None:
+        """End the paragraph, list item or cell whose end tag a start tag stands in for."""
+        while name in BLOCK_TAGS and self._block_element().name == "p":
+            self._pop_to(self._stack[-1].block_depth)
+        siblings, containers = _ENDS.get(name, ((), ()))
+        for sibling in siblings:
+            if self.depth_of(sibling) > max(map(self.depth_of, containers)):
+                self._pop_to(self.depth_of(sibling))
+
     def _pop_to(self, depth: int) -> None:
-        while len(self._stack) > depth:
+        while len(self._stack) > depth or self._stack[-1].ended:
             element = self._stack.pop()
             self._depths_of[element.name].pop()
             span = range(element.first_block, len(self._blocks))
@@ -207,7 +263,7 @@ class _Reader:
         self._parts, self._unlinked = [], False
 
 
-def _declared(name: str, attributes: str) -> tuple[int, int]:
+def _declared(name: str, attributes: str, is_layout: bool) -> tuple[int, int]:
     """An element's standing, and how surely it marks the article, from 0 to 3."""
     words: set[str] = set()
     if name not in ("html", "body", "main") and _TELLING.search(attributes):
@@ -220,11 +276,11 @@ def _declared(name: str, attributes: str) -> tuple[int, int]:
             for label in () if key == "id" and name in PROSE_TAGS else values.get(key, "").split():
                 parts = [part.lower() for part in _NAME_PARTS.findall(label)]
                 words.update(parts if REMARK_WORDS.isdisjoint(parts) else ())
-    if name in FURNITURE_TAGS or words & FURNITURE_WORDS:
+    if name in FURNITURE_TAGS or (words & FURNITURE_WORDS and not is_layout):
         return _FURNITURE, 0
     if name in PROSE_TAGS or name not in BLOCK_TAGS:
         return _CONTENT, 0
-    if name in ("header", "form") or "header" in words:
+    if name == "header" or ((name == "form" or "header" in words) and not is_layout):
         return _FRAME, 0
     marks = (name == "main" or words & MAIN_WORDS, words & ARTICLE_WORDS, name == "article")
     return _CONTENT, max((mark for mark, shown in enumerate(marks, 1) if shown), default=0)
