@@ -43,7 +43,8 @@ def recover_lines(lake: Lakehouse, zone: LandingZone) -> None:
 
 
 def _move_journalled(lake: Lakehouse, csv: CsvFormat) -> None:
-    feed = Feed(lake, _CONSUMER, lake.recovered_lines().changes())
+    journal = lake.recovered_lines()
+    feed = Feed(lake, _CONSUMER, journal.changes(_CONSUMER), [journal])
     feed.start(partial(_move, lake, csv)).awaitTermination()
 
 
