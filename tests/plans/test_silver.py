@@ -14,7 +14,14 @@ from tillhouse.entities import (
     PROMOTIONS,
     SALES_HEADER,
 )
-from tillhouse.plans.silver import clean, clean_latest, first_build, latest, rejected
+from tillhouse.plans.silver import (
+    clean,
+    clean_latest,
+    first_build,
+    latest,
+    latest_of_bronze,
+    rejected,
+)
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -120,3 +127,14 @@ def test_cleaning_takes_one_shuffle_and_no_python(lake, entity):
     stored = lake.bronze(entity).append(bronze(entity, {}), "rows")
     plan = physical_plan(clean(entity, stored))
     assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_latest_rows_and_their_deliveries_take_one_shuffle_from_bronze(lake):
+    rows = bronze(LINE_ITEMS, line(1), line(1, quantity=2), line(1, FEB), line(2), line(None))
+    stored = lake.bronze(LINE_ITEMS).append(rows, "rows")
+    found = latest_of_bronze(LINE_ITEMS, stored)
+    in_two_steps = latest(LINE_ITEMS, clean(LINE_ITEMS, stored))
+    assert physical_plan(found).count("Exchange") == 1
+    assert "collect_set" not in physical_plan(clean_latest(LINE_ITEMS, stored))
+    assert bag(found, "line_item_id", "deliveries") == bag([(1, 2), (2, 1)])
+    assert bag(found) == bag(in_two_steps) and found.dtypes == in_two_steps.dtypes

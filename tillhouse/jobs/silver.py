@@ -45,7 +45,11 @@ def build_first(
     return lake.silver(entity).replace(silver.first_build(entity, batch), label, as_new=True)
 
 
-def compact_latest(lake: Lakehouse, entity: Entity, rows: DataFrame | None = None) -> DataFrame:
-    """Replace the table of each id's last silver row, in which a re-sent record counts once."""
-    deliveries = lake.silver(entity).read() if rows is None else rows
-    return lake.latest(entity).replace(silver.latest(entity, deliveries))
+def compact_latest(lake: Lakehouse, entity: Entity, bronze: DataFrame | None = None) -> DataFrame:
+    """Replace the table of each id's last silver row, in which a re-sent record counts once.
+
+    The rows come from stored silver, or else are cleaned from the given ``bronze`` on the way.
+    """
+    if bronze is None:
+        return lake.latest(entity).replace(silver.latest(entity, lake.silver(entity).read()))
+    return lake.latest(entity).replace(silver.latest_of_bronze(entity, bronze, lake.cleaning))

@@ -20,20 +20,25 @@ def newest_first(column: str, null_wins: bool = True) -> Order:
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order = (), count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order = (),
+    count_as: str | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """Keep the greatest row of each key, optionally with the number of rows that the key had.
 
     As an aggregate this is combined before the shuffle: however often a key repeats, each
-    task sends one row for it.
+    task sends one row for it. ``totals`` are further aggregates over all of a key's rows.
     """
-    counted = [count_as] if count_as else []
+    if count_as:
+        totals[count_as] = F.count("*")
     winners = rows.groupBy(*keys).agg(
         F.max(_ranked_row(rows, keys, order)).alias("_winner"),
-        *(F.count("*").alias(name) for name in counted),
+        *(total.alias(name) for name, total in totals.items()),
     )
     kept = (name if name in keys else f"_winner.{name}" for name in rows.columns)
-    return winners.select(*kept, *counted)
+    return winners.select(*kept, *totals)
 
 
 def all_but_greatest(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> DataFrame:

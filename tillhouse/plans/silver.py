@@ -157,13 +157,22 @@ def latest(entity: Entity, silver: DataFrame) -> DataFrame:
     return newest.select(*entity.silver_columns, "deliveries")
 
 
-def clean_latest(
+def latest_of_bronze(
     entity: Entity, bronze: DataFrame, options: CleaningOptions = DEFAULT_CLEANING
 ) -> DataFrame:
-    """The rows of :func:`latest` after :func:`clean`, without the count but in one shuffle."""
+    """What :func:`latest` gives after :func:`clean`, in one shuffle."""
     valid = _validated(entity, bronze, options).where(F.isnull("reason")).drop("reason")
-    chosen = greatest_per_key(valid, [entity.id_column], ["load_date", *_ranking(entity, options)])
-    return chosen.withColumns(_RULES[entity].tidy(options)).select(*entity.silver_columns)
+    order, batches = ["load_date", *_ranking(entity, options)], F.size(F.collect_set("load_date"))
+    chosen = greatest_per_key(valid, [entity.id_column], order, deliveries=batches)
+    tidied = chosen.withColumns(_RULES[entity].tidy(options))
+    return tidied.select(*entity.silver_columns, F.col("deliveries").cast("bigint"))
+
+
+def clean_latest(
+    entity: Entity, bronze: DataFrame, options: CleaningOptions = DEFAULT_CLEANING
+) -> DataFrame:
+    """Each id's last silver row, straight from bronze and without the cost of counting."""
+    return latest_of_bronze(entity, bronze, options).drop("deliveries")
 
 
 def rejected(

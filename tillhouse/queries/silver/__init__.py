@@ -92,13 +92,13 @@ def rejected_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_sales_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver headers compacted to each transaction's last delivery."""
     replay = Replay(spark, sf_dir)
-    return compact_latest(replay.new_lakehouse(), SALES_HEADER, replay.silver(SALES_HEADER))
+    return compact_latest(replay.new_lakehouse(), SALES_HEADER, replay.bronze(SALES_HEADER))
 
 
 def latest_sales_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver lines compacted to each line item's last delivery."""
     replay = Replay(spark, sf_dir)
-    return compact_latest(replay.new_lakehouse(), LINE_ITEMS, replay.silver(LINE_ITEMS))
+    return compact_latest(replay.new_lakehouse(), LINE_ITEMS, replay.bronze(LINE_ITEMS))
 
 
 def _silver(replay: Replay, entity: Entity) -> DataFrame:
