@@ -60,6 +60,17 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(window):
     assert found == pytest.approx(best, abs=1e-8)
 
 
+def test_stopping_at_enough_bits_changes_no_verdict():
+    chance, enough = random.Random(4), 2.9
+    alphabets = (string.hexdigits[: chance.randint(5, 14)] for _ in range(200))
+    texts = ["".join(chance.choices(used, k=chance.randint(20, 90))) for used in alphabets]
+    windows = {t: [entropy(t[i : i + 20]) for i in range(len(t) - 19)] for t in texts}
+    wanted = {t: next((b for b in bits if b >= enough), max(bits)) for t, bits in windows.items()}
+    assert {bits >= enough for bits in wanted.values()} == {False, True}
+    found = evaluated(peak_entropy(F.col("text"), string.hexdigits, 20, enough), texts)
+    assert found == pytest.approx(wanted, abs=1e-8)
+
+
 def test_entropy_finds_a_token_that_no_pattern_knows_even_in_padding():
     padded = "z" * 300 + RANDOM_TOKEN + "z" * 300
     assert spans_of(f"é {RANDOM_TOKEN}.", padded) == [

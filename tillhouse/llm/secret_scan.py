@@ -93,11 +93,12 @@ def secret_spans(
     )
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
     With c the count of each character, the entropy is log2(window) - sum(c log2 c) / window. A
-    step of the window changes two counts, so the sum is corrected rather than made anew.
+    step of the window changes two counts, so the sum is corrected rather than made anew. The first
+    window to reach ``enough`` bits gives the result, which spares counting through a long blob.
     """
     terms = [round(count * math.log2(max(count, 1)) / _UNIT) for count in range(window + 1)]
     rise_from = F.lit([higher - lower for lower, higher in pairwise(terms)])
@@ -105,8 +106,14 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return _struct(counts=counts, total=total.cast("long"), lowest=lowest.cast("long"))
 
+    def bits(total: Column) -> Column:
+        return math.log2(window) - total * (_UNIT / window)
+
     def slid_over(symbols: Column) -> Column:
         def step(last: Column, position: Column) -> Column:
+            return F.when(bits(last.lowest) >= enough, last).otherwise(moved(last, position))
+
+        def moved(last: Column, position: Column) -> Column:
             enters, leaves = F.get(symbols, position), F.get(symbols, position - window)
             rise = F.get(rise_from, F.get(last.counts, enters))
             fall = F.coalesce(F.get(rise_from, F.get(last.counts, leaves) - 1), F.lit(0))
@@ -123,7 +130,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step).lowest
 
     symbols = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
-    return math.log2(window) - _with(symbols, slid_over) * (_UNIT / window)
+    return bits(_with(symbols, slid_over))
 
 
 def _pattern_matches(text: Column, rule: PatternRule) -> Column:
@@ -147,7 +154,7 @@ def _random_runs(candidates: Column, rule: EntropyRule, allow_list: Sequence[str
     harmless = "|".join(f"(?:{pattern})" for pattern in allow_list)
 
     def suspicious(run: Column) -> Column:
-        bits = peak_entropy(run.text, rule.alphabet, rule.window)
+        bits = peak_entropy(run.text, rule.alphabet, rule.window, enough=rule.min_bits)
         return ~run.text.rlike(rf"\A(?:{harmless})\z") & (bits >= rule.min_bits)
 
     def within(candidate: Column) -> Column:
