@@ -98,6 +98,11 @@ def test_very_long_texts_and_runs_are_scanned_whole():
     assert spans_of(many, one_run) == [matched_by_hand(many), [("entropy_mixed", 500_001, 500_029)]]
 
 
+def test_a_token_at_the_end_of_a_long_dull_run_is_found():
+    dull = "x9" * 25_000
+    assert spans_of(dull, dull + RANDOM_TOKEN) == [[], [("entropy_mixed", 0, 50_028)]]
+
+
 def test_null_empty_and_repeated_rows():
     assert spans_of(None, "") == [[], []]
     docs = with_clashing_columns(documents((1, "0" * 16), (1, "0" * 16), (None, None)))

@@ -109,6 +109,11 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
     def bits(total: Column) -> Column:
         return math.log2(window) - total * (_UNIT / window)
 
+    def changed(counts: Column, symbol: Column, by: int) -> Column:
+        before, after = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, len(alphabet))
+        spliced = F.concat(before, F.array(F.get(counts, symbol) + by), after)
+        return F.when(F.isnull(symbol), counts).otherwise(spliced)
+
     def slid_over(symbols: Column) -> Column:
         def step(last: Column, position: Column) -> Column:
             return F.when(bits(last.lowest) >= enough, last).otherwise(moved(last, position))
@@ -118,18 +123,14 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
             rise = F.get(rise_from, F.get(last.counts, enters))
             fall = F.coalesce(F.get(rise_from, F.get(last.counts, leaves) - 1), F.lit(0))
             total = F.when(enters == leaves, last.total).otherwise(last.total + rise - fall)
-            counts = F.transform(
-                last.counts,
-                lambda count, symbol: (
-                    count + (symbol == enters).cast("int") - symbol.eqNullSafe(leaves).cast("int")
-                ),
-            )
+            counts = _with(changed(last.counts, enters, 1), lambda more: changed(more, leaves, -1))
             return state(counts, total, F.least(last.lowest, F.when(position >= window - 1, total)))
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0), F.lit(terms[window]))
+        empty = state(F.array_repeat(F.lit(0), len(alphabet) + 1), F.lit(0), F.lit(terms[window]))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step).lowest
 
-    symbols = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
+    # Characters outside the alphabet all count as the symbol 0.
+    symbols = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char))
     return bits(_with(symbols, slid_over))
 
 
