@@ -11,6 +11,7 @@ from tests.support import bag, frame
 from tillhouse.llm import queries
 from tillhouse.llm.extraction import (
     WORD,
+    Weights,
     best_region,
     fit_weights,
     main_text,
@@ -22,9 +23,9 @@ from tillhouse.llm.markup import read_page
 PAGES = "page_id long, url string, html string"
 
 
-def extracted(markup: str) -> list[str]:
+def extracted(markup: str, weights: Weights | None = None) -> list[str]:
     page = read_page(markup)
-    return [page.blocks[index].text for index in best_region(page, {})]
+    return [page.blocks[index].text for index in best_region(page, weights or {})]
 
 
 def site_page(chance: random.Random, container: str) -> tuple[str, str]:
@@ -107,15 +108,59 @@ def test_furniture_with_a_title_does_not_stand_in_for_a_short_or_missing_article
     assert extracted(f'<aside><h1>Also</h1><p>{"A long aside. " * 90}</aside>') == []
 
 
-def test_furniture_within_the_article_is_left_out_and_short_ends_stay():
+@pytest.mark.parametrize(("sentences", "outweighs_its_tags"), [(1, False), (90, True)])
+def test_furniture_within_the_article_is_left_out_and_short_ends_stay(sentences, outweighs_its_tags):
+    trailing = " ".join(["Unnamed trailing text."] * sentences)
     markup = f"""
         <header><h1>Site</h1></header><div class="cookie-notice">{"We use cookies. " * 40}</div>
         <main><article><header><h1>Title</h1><span>By someone</span></header>
           <p>First <a href="/x">linked</a> part.</p><div class="ad-slot"><p>Buy!</p></div>
           <ul><li><a href="/1">Read also</a></ul><aside>Aside</aside><p>Bye.</p>
           <section id="comments"><article><p>{"A long comment. " * 90}</p></article></section>
-        </article><div>{"Unnamed trailing text. " * 90}</div></main>"""
-    assert extracted(markup) == ["Title", "First linked part.", "Bye."]
+        </article><div>{trailing}</div></main>"""
+    article = ["Title", "First linked part.", "Bye."]
+    assert extracted(markup) == ([*article, trailing] if outweighs_its_tags else article)
+
+
+@pytest.mark.parametrize(
+    ("first", "later", "parts"),
+    [
+        ("div class=post-intro", "div class=post-body", 1),
+        ("div class=post-intro", "div", 1),
+        ("article", "article", 2),
+        ("article", "section", 2),
+        ("div class=entry", "div class=entry", 8),
+    ],
+)
+def test_an_article_split_over_sibling_containers_is_whole(first, later, parts):
+    chance = random.Random(5)
+
+    def split_page() -> tuple[str, str]:
+        texts = [prose(chance, 2_000 // parts) for _ in range(parts)]
+        intro = f"<{first}><h1>T</h1><p>By X</p></{first.split()[0]}>"
+        body = "".join(f"<{later}><p>{text}</p></{later.split()[0]}>" for text in texts)
+        menu = "<li><a href=/>Home</a></li>" * 6
+        markup = f"<main>{intro}{body}</main><ul>{menu}</ul><div>Small print</div>"
+        return markup, "\n\n".join(["T", "By X", *texts])
+
+    held_out = [split_page() for _ in range(10)]
+    for examples in ([], [site_page(chance, "article")] * 20, [split_page()] * 20):
+        pages = frame(PAGES, *((n, "", markup) for n, (markup, _) in enumerate(examples)))
+        weights = fit_weights(self_labelled(pages)) if examples else {}
+        for markup, wanted in held_out:
+            assert "\n\n".join(extracted(markup, weights)) == wanted
+
+
+def test_the_scan_can_overrule_the_mark():
+    story, menu = prose(random.Random(6), 200), "<li><a href=/>Home</a></li>" * 20
+    assert extracted(f"<article><h1>Teaser</h1><p>More</article><ul>{menu}</ul>{story}") == [story]
+    assert extracted(f"<main><p>{story}</p><ul>{menu}</ul><p>Small print</main>") == [story]
+
+
+def test_a_large_widget_does_not_cut_the_article_in_two():
+    chance, widget = random.Random(7), "<div><a href=/><img></a></div>" * 200
+    halves = [prose(chance, 40), prose(chance, 60)]
+    assert extracted(f"<article><p>{halves[0]}<aside>{widget}</aside><p>{halves[1]}") == halves
 
 
 @pytest.mark.parametrize(
@@ -135,7 +180,7 @@ def test_learned_weights_find_the_article_of_held_out_pages_without_marks(labels
         pages = [(n, "", site_page(chance, "article")[0]) for n in range(100)]
         labelled = self_labelled(frame(PAGES, *pages))
     weights = fit_weights(labelled)
-    assert all((w > 0) == (token == WORD) for zone in weights.values() for token, w in zone.items())
+    assert all((weight > 0) == (token == WORD) for token, weight in weights.items())
 
     held_out = frame("html string, wanted string", *(site_page(chance, "div") for _ in range(50)))
     learned, untrained = (held_out.where(main_text(w) == held_out.wanted) for w in (weights, {}))

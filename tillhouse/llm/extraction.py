@@ -2,15 +2,15 @@
 
 See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence
 Segmentation" (2009). Words score positive and tags negative, by their log odds of lying in the
-article of a labelled page, and one linear scan finds the best contiguous region. Tokens are told
-apart by their zone: ``inside`` or ``outside`` the element that a page marks as its article, or
-``unmarked`` where it marks none.
+article of a labelled page, and one linear scan finds the best contiguous region. All blocks are
+scored with the same weights. What a page marks as its article only earns a bounded bonus, so the
+region may reach beyond the mark, stop short of it or lie elsewhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -20,28 +20,33 @@ from pyspark.sql import functions as F
 from tillhouse.llm.markup import Page, read_page
 from tillhouse.llm.rows import decodable_text
 
-Weights = Mapping[str, Mapping[str, float]]
-"""The score of each token, a tag name or ``WORD``, by zone."""
+Weights = Mapping[str, float]
+"""The score of each token, a tag name or ``WORD``."""
 
 WORD, BLOCK_BREAK = "#word", "\n\n"
 TRAINING_PAGES = 5_000
 
-# The scores of a word and of a tag in each zone, where the labelled pages say nothing.
-PRIOR_WEIGHTS = {"inside": (4.0, -0.01), "outside": (1e-4, -4.0), "unmarked": (1.0, -1.5)}
+# The scores of a word and of a tag, where the labelled pages say nothing.
+PRIOR_WORD_SCORE, PRIOR_TAG_SCORE = 1.0, -1.5
 
 _MOST_TOKENS = 2_000
-_LEAST_WORD_SCORE, _TAG_SCORES = 1e-4, (-6.0, -0.01)
+# However poor the labels, no tag outweighs more than 30 words.
+_LEAST_WORD_SCORE, _TAG_SCORES = 0.2, (-6.0, -0.01)
+# Enough for the four tags between two rows of a table.
+_MARK_BONUS = -4 * _TAG_SCORES[0]
 
 
 def self_labelled(pages: DataFrame, sample_pages: int = TRAINING_PAGES) -> DataFrame:
     """``html`` and ``main_text`` of about ``sample_pages`` pages, labelled by their own markup.
 
     This stands in for labels made by hand: what the pages that mark their article teach about
-    tags carries over to those that do not, whose ``main_text`` is null.
+    tags carries over to those that do not, whose ``main_text`` is null. It is null as well where
+    the mark leaves out most of a page's text, since that may well be the rest of the article.
     """
 
     def marked_text(page: Page) -> str | None:
-        return _text_of(page, page.marked) if page.marked else None
+        text, chars = _text_of(page, page.marked), sum(len(block.text) for block in page.blocks)
+        return text if 2 * len(text) > chars else None
 
     draw = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 11) / 2**53
     sample = pages.where(draw * pages.count() < sample_pages)
@@ -51,8 +56,8 @@ def self_labelled(pages: DataFrame, sample_pages: int = TRAINING_PAGES) -> DataF
 def fit_weights(labelled: DataFrame) -> Weights:
     """Learn the scores from rows of ``html`` and ``main_text``; those with a null are ignored.
 
-    A block is content if it is one of the label's blocks. Every page is counted twice, with its
-    marks and as if it had none. Executors count, and only the commonest tokens get a weight.
+    A block is content if it is one of the label's blocks. Executors count, and only the commonest
+    tokens get a weight.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,26 +68,26 @@ def fit_weights(labelled: DataFrame) -> Weights:
                     _count_tokens(read_page(html.as_py()), main_text.as_py(), counts)
             if counts:
                 columns = map(list, [*zip(*counts), counts.values()])
-                yield pa.record_batch(dict(zip(("zone", "token", "content", "n"), columns)))
+                yield pa.record_batch(dict(zip(("token", "content", "n"), columns)))
 
     examples = labelled.select(decodable_text("html"), F.make_valid_utf8("main_text"))
     counts = (
         examples.toDF("html", "main_text")
-        .mapInArrow(counted, "zone string, token string, content boolean, n long")
-        .groupBy("zone", "token")
+        .mapInArrow(counted, "token string, content boolean, n long")
+        .groupBy("token")
         .agg(F.expr("sum(if(content, n, 0)) AS within"), F.expr("sum(if(content, 0, n)) AS beyond"))
-        .orderBy(F.expr("-within - beyond"), "zone", "token")
+        .orderBy(F.expr("-within - beyond"), "token")
         .take(_MOST_TOKENS)
     )
     within, beyond = (sum(row[side] for row in counts) + 1 for side in ("within", "beyond"))
-    weights: dict[str, dict[str, float]] = defaultdict(dict)
+    weights: dict[str, float] = {}
     for row in counts:
         # Smoothed towards even odds by one made-up sighting, shared out as the classes are.
         sighting = 1 / (within + beyond)
         odds = math.log((row.within / within + sighting) / (row.beyond / beyond + sighting))
         lowest, highest = (_LEAST_WORD_SCORE, math.inf) if row.token == WORD else _TAG_SCORES
-        weights[row.zone][row.token] = min(max(odds, lowest), highest)
-    return dict(weights)
+        weights[row.token] = min(max(odds, lowest), highest)
+    return weights
 
 
 def main_text(weights: Weights, column: str = "html") -> Column:
@@ -94,13 +99,25 @@ def main_text(weights: Weights, column: str = "html") -> Column:
 
 
 def best_region(page: Page, weights: Weights) -> range:
-    """The first run of blocks with the highest score, the tags between them included."""
+    """The first run of blocks with the highest score, the tags between them included.
+
+    The first marked block, usually a short title, gets the whole bonus. Each later one gets no more
+    of it than its tags cost, so the mark never lifts a region above its words and one bonus.
+    """
+    word = weights.get(WORD, PRIOR_WORD_SCORE)
+
+    def score_of(tags: list[str]) -> float:
+        return sum(weights.get(tag, PRIOR_TAG_SCORE) for tag in tags)
 
     def scores() -> Iterator[tuple[float, float]]:
-        for block, (gap_zone, zone) in zip(page.blocks, _zones(page)):
-            gap = sum(_score(weights, gap_zone, tag) for tag in block.gap)
-            inline = sum(_score(weights, zone, tag) for tag in block.inline)
-            yield gap, _word_count(block.text) * _score(weights, zone, WORD) + inline
+        for index, block in enumerate(page.blocks):
+            gap, inline = score_of(block.gap), score_of(block.inline)
+            own = _word_count(block.text) * word + inline
+            if index in page.marked[1:]:
+                gap += min(_MARK_BONUS, -gap - inline)
+            elif index in page.marked:
+                own += _MARK_BONUS
+            yield gap, own
 
     return maximum_subsequence(scores())
 
@@ -131,31 +148,17 @@ def _text_of(page: Page, region: range) -> str:
     return BLOCK_BREAK.join(page.blocks[index].text for index in region)
 
 
-def _zones(page: Page) -> Iterator[tuple[str, str]]:
-    """For each block, the zone of the gap before it and its own."""
-    elsewhere = "outside" if page.marked else "unmarked"
-    for index in range(len(page.blocks)):
-        zone = "inside" if index in page.marked else elsewhere
-        yield (zone if index - 1 in page.marked else elsewhere), zone
-
-
 def _word_count(text: str) -> int:
     """Words between spaces, or an estimate for scripts that are written without them."""
     return max(text.count(" ") + 1, len(text) // 12)
 
 
-def _score(weights: Weights, zone: str, token: str) -> float:
-    learned = weights.get(zone, {}).get(token)
-    return PRIOR_WEIGHTS[zone][token != WORD] if learned is None else learned
-
-
 def _count_tokens(page: Page, label: str, counts: Counter) -> None:
     wanted = {" ".join(block.split()) for block in label.split(BLOCK_BREAK)}
-    for view in [page, page._replace(marked=range(0))] if page.marked else [page]:
-        follows_content = False
-        for block, (gap_zone, zone) in zip(view.blocks, _zones(view)):
-            content = block.text in wanted
-            counts.update((gap_zone, tag, content and follows_content) for tag in block.gap)
-            counts.update((zone, tag, content) for tag in block.inline)
-            counts[zone, WORD, content] += _word_count(block.text)
-            follows_content = content
+    follows_content = False
+    for block in page.blocks:
+        content = block.text in wanted
+        counts.update((tag, content and follows_content) for tag in block.gap)
+        counts.update((tag, content) for tag in block.inline)
+        counts[WORD, content] += _word_count(block.text)
+        follows_content = content

@@ -1,7 +1,8 @@
 """Reading HTML, however broken, as a sequence of text blocks and the tags around them.
 
 *Furniture* is what a page itself declares not to be its article: menus, adverts, comments and the
-like. Its tags stay in the sequence and its words do not.
+like. Its tags stay in the sequence and its words do not. Within an article only its outermost tags
+stay, so that a large widget does not part the text around it.
 """
 
 from __future__ import annotations
@@ -187,7 +188,7 @@ class _Reader:
         elif name == "br":
             self.add_text(" ")
             self._after_break = True
-        self._tags.append(name)
+        self._add_tag(name)
         if name in VOID_TAGS or (_closes_itself(attributes) and name != "a"):
             return
 
@@ -214,7 +215,7 @@ class _Reader:
             self._pop_to(depths[-1])
         elif depths:
             self._stack[depths[-1]].ended = True
-        self._tags.append(f"/{name}")
+        self._add_tag(f"/{name}")
 
     def finish(self) -> Page:
         self._end_block()
@@ -226,7 +227,15 @@ class _Reader:
             # Teasers are often tagged as articles too, but they are short and lack the title.
             if titled or 4 * chars >= self._chars_before[-1]:
                 claims.append(((mark, titled, chars), span))
-        return Page(self._blocks, max(claims, key=lambda c: c[0], default=(None, range(0)))[1])
+        surest = max(claims, key=lambda c: c[0], default=(None, range(0)))[1]
+        # An article may go on in other containers beside the surest one.
+        spans = [surest, *(s for _, s in claims if s.stop <= surest.start or s.start >= surest.stop)]
+        return Page(self._blocks, range(min(s.start for s in spans), max(s.stop for s in spans)))
+
+    def _add_tag(self, tag: str) -> None:
+        around = self._stack[-1]
+        if not (around.standing == _FURNITURE and around.within_mark):
+            self._tags.append(tag)
 
     def _block_element(self) -> _Element:
         return self._stack[self._stack[-1].block_depth]
