@@ -79,6 +79,21 @@ def test_entropy_finds_a_token_that_no_pattern_knows_even_in_padding():
     ]
 
 
+@pytest.mark.parametrize("length", [20, 24, 32])
+def test_random_tokens_of_lower_case_and_digits_are_found(length):
+    chance, alphabet = random.Random(length), string.ascii_lowercase + string.digits
+    tokens = ["".join(chance.choices(alphabet, k=length)) for _ in range(500)]
+    assert sum(("entropy_lower", 0, length) in spans for spans in spans_of(*tokens)) >= 490
+
+
+def test_a_long_run_of_random_letters_does_not_pass_for_a_word():
+    letters = "qzpxvcrtnbkmywhdfsjgleuaoi"
+    assert ("entropy_lower", 0, 26) in spans_of(letters)[0]
+    assert ("entropy_upper", 0, 26) in spans_of(letters.upper())[0]
+    words = ["internationalization", "quick_brown_fox_jumps_over", "QUICK_BROWN_FOX_JUMPS_OVER"]
+    assert spans_of(*words) == [[], [], []]
+
+
 @pytest.mark.parametrize(
     "harmless",
     ["quickBrownFoxJumpsOverLazyDog", "/usr/local/share/backup_2024", RANDOM_TOKEN + "EXAMPLE"],

@@ -49,12 +49,14 @@ PATTERN_RULES = (
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", string.hexdigits, 3.0),
     EntropyRule("entropy_upper", string.digits + string.ascii_uppercase, 3.4),
+    EntropyRule("entropy_lower", string.digits + string.ascii_lowercase, 3.4),
     EntropyRule("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 3.8),
 )
 
 # Strings that look random but are harmless: words, names and paths; numbers; UUIDs; placeholders.
+# Letters of one case that fill a window are not taken for a word, but judged by their entropy.
 ALLOW_LIST = (
-    r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[+/_-])++",
+    r"(?:[A-Z]?[a-z]{2,19}+(?![a-z])|(?:[A-Z]{2,19}+|[0-9]{1,4}+)(?![A-Za-z0-9])|[+/_-])++",
     r"[0-9+/_-]++",
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
     r"(?i).*(?:example|placeholder|changeme|redacted|abcdefgh|01234567).*",
