@@ -1,4 +1,4 @@
-"""Streams stop listing the commits that they have passed, and still take each row once."""
+"""Streams take each row once, with no position but that in their checkpoint."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,19 +8,14 @@ from pyspark.errors import StreamingQueryException
 from tests.support import bag, bronze, frame, store
 from tillhouse.entities import STORES
 from tillhouse.schemas import INTEGER, columns
-from tillhouse.sources import tables
+from tillhouse.sources.files import Folder
 from tillhouse.streaming import service as service_module
-from tillhouse.streaming.feeds import Feed
+from tillhouse.streaming.feeds import Feed, bronze_feed
 from tillhouse.streaming.service import Service
 
 NUMBERS = columns(number=INTEGER)
 
 
-@pytest.fixture(autouse=True)
-def frequent_marks(monkeypatch):
-    monkeypatch.setattr(tables, "COMMITS_PER_MARK", 1)
-
-
 @pytest.fixture
 def table(lake):
     return lake.table("numbers", NUMBERS)
@@ -37,9 +32,9 @@ def taken(feed):
     return sorted(found)
 
 
-def test_passed_commits_are_not_listed_and_none_is_lost_around_a_retry(lake, table):
+def test_no_commit_is_lost_or_repeated_around_a_retry(lake, table):
     def feed(reader="job"):
-        return Feed(lake, reader, table.stream(reader), [table])
+        return Feed(lake, reader, table.stream(reader))
 
     def fail(rows, run_no):
         raise RuntimeError("staged crash")
@@ -55,30 +50,42 @@ def test_passed_commits_are_not_listed_and_none_is_lost_around_a_retry(lake, tab
     append(table, 11)
     assert taken(feed()) == [11]
 
-    # From a position of its own, the job's stream shows all that it still lists.
-    assert taken(Feed(lake, "onlooker", table.stream("job"))) == [9, 10, 11]
+    # From a position of its own, the job's stream starts over.
+    assert taken(Feed(lake, "onlooker", table.stream("job"))) == list(range(12))
     assert taken(feed("newcomer")) == list(range(12))
 
 
-def test_a_mark_counts_only_two_runs_later(lake, table):
-    for run_no in (0, 0, 1):
-        append(table, table.version())
-        table.note_run("job", run_no)
-    assert taken(Feed(lake, "early", table.changes("job"))) == [0, 1, 2]
-    table.note_run("job", 2)
-    assert taken(Feed(lake, "late", table.changes("job"))) == [1, 2]
+def test_a_commit_is_taken_however_many_others_overtake_it(lake, monkeypatch):
+    stores, publish, found = lake.bronze(STORES), Folder.publish, []
+
+    def load(number):
+        stores.append(bronze(STORES, store(f"S{number}")), f"load-{number}")
+
+    def take():
+        feed = bronze_feed(lake, STORES)
+        feed.start(lambda rows, run_no: found.extend(rows.collect())).awaitTermination()
+
+    def stall_the_first(folder, draft, name):
+        if name.endswith(".load-0"):
+            for numbers in (range(1, 13), range(13, 19), range(19, 25)):
+                for number in numbers:
+                    load(number)
+                take()
+        publish(folder, draft, name)
+
+    monkeypatch.setattr(Folder, "publish", stall_the_first)
+    load(0)
+    take()
+    assert sorted(row.store_id for row in found) == sorted(f"S{n}" for n in range(25))
 
 
-def test_a_renewed_service_goes_on_where_it_was_and_can_be_stopped(lake, zone, monkeypatch):
+def test_a_restarted_service_goes_on_where_it_was_and_can_be_stopped(lake, zone, monkeypatch):
     monkeypatch.setattr(service_module, "ENTITIES", [STORES])
     monkeypatch.setattr("tillhouse.streaming.layers._run_gold_graph", lambda lake, tables: None)
-    with ThreadPoolExecutor(1) as pool, Service(lake, zone, every="1 second") as service:
-        for number in range(2):
+    for number in range(2):
+        with ThreadPoolExecutor(1) as pool, Service(lake, zone, every="1 second") as service:
             lake.bronze(STORES).append(bronze(STORES, store(f"S{number}")), f"load-{number}")
             service.settle()
-            (cleaner,) = service.layers[1]
-            while cleaner.isActive:
-                service.renew(older_than=0)
-        waiting = pool.submit(service.run_until_stopped)
-    waiting.result()
+            waiting = pool.submit(service.run_until_stopped)
+        waiting.result()
     assert bag(lake.silver(STORES).read(), "store_id") == bag(zip(["S0", "S1"]))

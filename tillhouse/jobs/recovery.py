@@ -44,7 +44,7 @@ def recover_lines(lake: Lakehouse, zone: LandingZone) -> None:
 
 def _move_journalled(lake: Lakehouse, csv: CsvFormat) -> None:
     journal = lake.recovered_lines()
-    feed = Feed(lake, _CONSUMER, journal.changes(_CONSUMER), [journal])
+    feed = Feed(lake, _CONSUMER, journal.changes())
     feed.start(partial(_move, lake, csv)).awaitTermination()
 
 

@@ -6,7 +6,7 @@ retried job. So Spark writes each change to a draft folder, and one rename makes
     appended/00000000.run-0/day=2025-01-01/        new rows; streams watch ``appended``
     rewritten/00000001r.rewritten/day=2025-01-01/  stands in for the parts in its _replaces file
     schema/007.json                                the declared columns, one file per width
-    readers/                                       where each stream began, and how far it has got
+    readers/                                       the rows with which each stream began
 
 Spark partitions a large table by a date. One date's folder in a commit is a *part*. A delete or a
 merge rewrites only the parts that hold a row which it changes, and a read is a plain scan.
@@ -43,8 +43,6 @@ from tillhouse.sources.files import Folder
 
 APPENDED, REWRITTEN = "appended", "rewritten"
 PARTS_BEFORE_COMPACTION = 16
-# A stream's progress is marked after so many commits. It starts out listing up to twice as many.
-COMMITS_PER_MARK = 12
 # Up to this size on disk, rows are shuffled or rewritten in no time.
 SMALL_BYTES = 128 * 2**20
 # Where a merge puts the unchanged rows of the parts that it replaces. Streams skip such names.
@@ -77,13 +75,6 @@ class Commit(NamedTuple):
         return f"{self.kind}/{self.number:08d}{'r' if self.replaces else ''}.{self.label}"
 
 
-class Mark(NamedTuple):
-    """The version that a table had during one run of a reader."""
-
-    version: int
-    run_no: int
-
-
 def _all(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -152,13 +143,13 @@ class Table:
         parts = self.parts()
         return (key_filter(keys) if self._are_large(parts) else _all)(self._scan(parts))
 
-    def changes(self, reader: str) -> DataFrame:
+    def changes(self) -> DataFrame:
         """A stream of every row that was ever appended or merged in, even if it is gone by now."""
-        return self._stream([_appended_from(self._passed_by(reader))])
+        return self._stream([APPENDED])
 
     def enrol(self, reader: str) -> str:
         """Record, once, which rows ``reader`` is to begin with. Returns the record's name."""
-        name = f"{_records_of(reader)}.json"
+        name = f"readers/{quote(reader, safe='')}.json"
         if not self._folder.exists(name):
             history = self.history()
             gone = self._replaced(history)
@@ -168,25 +159,12 @@ class Table:
 
     def stream(self, reader: str) -> DataFrame:
         """The rows that the table had when ``reader`` first asked, and all appended since."""
-        if self._passed_by(reader):
-            return self.changes(reader)
         start = json.loads(self._folder.read_text(self.enrol(reader)))
         rows, part = self._stream([APPENDED, *start["take"]]), _part_of("_metadata.file_path")
         if skipped := start["skip"]:
             rows = rows.where(~part.isin(skipped) & ~F.substring_index(part, "/", 2).isin(skipped))
         return rows
 
-    def note_run(self, reader: str, run_no: int) -> None:
-        """Mark a reader's progress, so that its stream need not list old commits when next started.
-
-        What the table holds during one run is given to the reader by the run after next, even if
-        this one is a retry. Marks are that far apart, so each vouches for the one before it.
-        """
-        now, marks = Mark(self.version(), run_no), self._marks(reader)
-        last = marks[-1] if marks else Mark(0, -2)
-        if now.version >= last.version + COMMITS_PER_MARK and now.run_no >= last.run_no + 2:
-            self._folder.write_text(f"{_records_of(reader)}.marks/{now.version:08d}.{run_no}", "")
-
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless ``label`` was used before, and return what is stored under it."""
         return self._commit(rows, APPENDED, label)
@@ -231,15 +209,6 @@ class Table:
             if not self._folder.exists(name):
                 raise
 
-    def _marks(self, reader: str) -> list[Mark]:
-        names = self._folder.names_in(f"{_records_of(reader)}.marks")
-        return [Mark(*map(int, name.split("."))) for name in names if not name.startswith(".")]
-
-    def _passed_by(self, reader: str) -> int:
-        """A commit number below which Spark has logged all files in the reader's position."""
-        marks = self._marks(reader)
-        return marks[-2].version if len(marks) > 1 else 0
-
     def _replaced(self, history: list[Commit]) -> set[str]:
         """Each rewrite also lists what earlier ones replaced, so only the last must be read."""
         rewrites = [commit for commit in history if commit.replaces]
@@ -375,19 +344,6 @@ class KeyedTable(Table):
         return touched
 
 
-def _records_of(reader: str) -> str:
-    return f"readers/{quote(reader, safe='')}"
-
-
-def _appended_from(number: int) -> str:
-    """A glob of the appended commits from ``number`` on."""
-    if not number:
-        return APPENDED
-    last = f"{number - 1:08d}"
-    higher = (f"{last[:n]}[{int(digit) + 1}-9]*" for n, digit in enumerate(last) if digit != "9")
-    return f"{APPENDED}/{{{','.join(higher)}}}"
-
-
 def _part_of(file_uri: str) -> Column:
     part = rf"/((?:{APPENDED}|{REWRITTEN})/\d[^/]*(?:/{_KEPT})?/[^/]+)/[^/]+\z"
     return percent_decoded(F.regexp_extract(file_uri, part, 1))

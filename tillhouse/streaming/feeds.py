@@ -31,14 +31,12 @@ log = logging.getLogger(__name__)
 class Feed:
     """The streaming ``rows`` that the job called ``consumer`` has not seen yet.
 
-    The ``sources`` are the tables that the rows come from; they are told how far the job has got.
     With ``skips_withdrawn``, rows that were rolled back before the job got to them are left out.
     """
 
     lake: Lakehouse
     consumer: str
     rows: DataFrame
-    sources: Sequence[Table] = ()
     skips_withdrawn: bool = True
 
     def start(self, job: BatchJob, every: str | None = None) -> StreamingQuery:
@@ -49,8 +47,6 @@ class Feed:
         """
 
         def run(rows: DataFrame, run_no: int) -> None:
-            for source in self.sources:
-                source.note_run(self.consumer, run_no)
             withdrawn = self.lake.withdrawn_files()
             if self.skips_withdrawn and withdrawn.history():
                 rows = Lookup(withdrawn.read()).not_matching(rows)
@@ -93,12 +89,11 @@ def silver_feed(lake: Lakehouse, table: GoldTable) -> Feed:
 def dimension_feed(lake: Lakehouse, fact: Fact) -> Feed:
     """The ``known_from`` days of the dimension rows that are new to a fact's waiting sales."""
     consumer, is_new = f"rejected/orphan_{fact.entity.name}", F.col("change_type") == INSERT
-    sources = [lake.gold(dimension) for dimension in fact.dimensions]
     days = stack(
-        source.changes(consumer).where(is_new).select(dimension.known_from).toDF("known_from")
-        for source, dimension in zip(sources, fact.dimensions)
+        lake.gold(dimension).changes().where(is_new).select(dimension.known_from).toDF("known_from")
+        for dimension in fact.dimensions
     )
-    return Feed(lake, consumer, days, sources, skips_withdrawn=False)
+    return Feed(lake, consumer, days, skips_withdrawn=False)
 
 
 def joint_stream(stream: Callable[[Entity], DataFrame], entities: Sequence[Entity]) -> DataFrame:
@@ -127,4 +122,4 @@ def _merger(lake: Lakehouse, table: GoldTable) -> tuple[Table, str]:
 
 
 def _feed(lake: Lakehouse, source: Table, consumer: str) -> Feed:
-    return Feed(lake, consumer, source.stream(consumer), [source])
+    return Feed(lake, consumer, source.stream(consumer))

@@ -56,8 +56,8 @@ def start_merging(
     sources = [table.entity for table in with_dimensions(tables)]
     names = "all" if len(sources) == len(ENTITIES) else "+".join(e.name for e in sources)
     consumer = f"gold_graph/{names}"
-    arrivals = joint_stream(lambda entity: lake.silver(entity).changes(consumer), sources)
-    feed = Feed(lake, consumer, arrivals, [lake.silver(entity) for entity in sources])
+    arrivals = joint_stream(lambda entity: lake.silver(entity).changes(), sources)
+    feed = Feed(lake, consumer, arrivals)
     return feed.start(lambda rows, run_no: _run_gold_graph(lake, tables), every)
 
 

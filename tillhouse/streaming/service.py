@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-from functools import partial
-from threading import RLock
-
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import ENTITIES
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingZone
-from tillhouse.streaming.feeds import EVERY_MINUTE
+from tillhouse.streaming.feeds import EVERY_MINUTE, await_all
 from tillhouse.streaming.layers import start_cleaning, start_loading, start_merging
 
-RENEWAL_SECONDS = 900
-
 
 class Service:
     """Fifteen streaming queries that run for the length of a ``with`` block.
@@ -32,8 +25,6 @@ class Service:
             raise ValueError("Unless rejected rows are kept, sales that come early would be lost.")
         self.lake, self.zone, self.every = lake, zone, every
         self.layers: list[list[StreamingQuery]] = [[], [], []]
-        self._origins: dict[str, tuple[Callable[[], StreamingQuery], float]] = {}
-        self._changing = RLock()
 
     def __enter__(self) -> Service:
         self.lake.create()
@@ -41,8 +32,8 @@ class Service:
         try:
             for entity in ENTITIES:
                 loading.append(start_loading(self.lake, self.zone, entity, self.every))
-                cleaning.append(self._start(partial(start_cleaning, self.lake, entity, self.every)))
-            merging.append(self._start(partial(start_merging, self.lake, every=self.every)))
+                cleaning.append(start_cleaning(self.lake, entity, self.every))
+            merging.append(start_merging(self.lake, every=self.every))
         except BaseException:
             self.stop()
             raise
@@ -58,37 +49,10 @@ class Service:
 
     def run_until_stopped(self) -> None:
         """Block until the queries are stopped, or one of them fails."""
-        try:
-            while not all([query.awaitTermination(timeout=1) for query in self._queries()]):
-                self.renew()
-        finally:
-            self.stop()
-
-    def renew(self, older_than: float = RENEWAL_SECONDS) -> None:
-        """Restart the idle queries over tables that have run for ``older_than`` seconds.
-
-        On each tick a query lists the commits made since its start, so this keeps ticks short.
-        """
-        with self._changing:
-            for layer in self.layers[1:]:
-                for place, query in enumerate(layer):
-                    start, started = self._origins[query.name]
-                    is_due = time.monotonic() - started >= older_than
-                    if is_due and query.isActive and not query.status["isTriggerActive"]:
-                        query.stop()
-                        layer[place] = self._start(start)
+        await_all([query for layer in self.layers for query in layer])
 
     def stop(self) -> None:
         """Stop all queries. A micro-batch that this cuts short is repeated on the next start."""
-        with self._changing:
-            for layer in self.layers:
-                while layer:
-                    layer.pop().stop()
-
-    def _queries(self) -> list[StreamingQuery]:
-        return [query for layer in self.layers for query in layer]
-
-    def _start(self, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-        query = start()
-        self._origins[query.name] = start, time.monotonic()
-        return query
+        for layer in self.layers:
+            while layer:
+                layer.pop().stop()
