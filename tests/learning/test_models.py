@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import APR, MAY, bag, frame, sale, silver
+from tests.support import APR, MAY, bag, frame, physical_plan, sale, silver
 from tillhouse.entities import SALES_HEADER
 from tillhouse.learning.forecast import forecast_store_sales
 from tillhouse.learning.lapse import lapse_scores
@@ -86,3 +86,11 @@ def test_a_customer_with_few_candidates_gets_them_all():
     bought = ["a1", "a1", "b1", "b3", "c1", "c2", "c3"]
     purchases = frame("clean_customer_id string, clean_product_id string", *map(tuple, bought))
     assert bag(recommend(purchases)) == bag([("a", 1, "3"), ("a", 2, "2"), ("b", 1, "2")])
+
+
+def test_neither_the_candidates_nor_the_purchases_are_broadcast():
+    bought = ["a1", "b1", "b3", "c2"]
+    purchases = frame("clean_customer_id string, clean_product_id string", *map(tuple, bought))
+    steps = physical_plan(recommend(purchases)).splitlines()
+    joins = [step for step in steps if "Join" in step and ("place#" in step or "LeftAnti" in step)]
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)

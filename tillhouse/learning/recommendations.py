@@ -52,10 +52,11 @@ def recommend(purchases: DataFrame, k: int = 10, tastes: int = TASTES, seed: int
 
     bought = Lookup(customers.select(_CUSTOMER, "taste"), _CUSTOMER).join(pairs)
     places = F.explode(F.sequence(F.lit(1), F.col("products") + k)).alias("place")
+    # Catalyst takes exploded rows for as few as they were before, and would broadcast them.
     candidates = (
         customers.select(_CUSTOMER, "taste", places)
-        .join(_rankings(bought, tastes, population), ["taste", "place"])
-        .join(pairs, [_CUSTOMER, _PRODUCT], "left_anti")
+        .join(_rankings(bought, tastes, population).hint("merge"), ["taste", "place"])
+        .join(pairs.hint("merge"), [_CUSTOMER, _PRODUCT], "left_anti")
     )
     pick_rank = F.row_number().over(Window.partitionBy(_CUSTOMER).orderBy("place"))
     picks = candidates.select(_CUSTOMER, pick_rank.alias("pick_rank"), _PRODUCT)
