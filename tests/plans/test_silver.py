@@ -138,3 +138,11 @@ def test_latest_rows_and_their_deliveries_take_one_shuffle_from_bronze(lake):
     assert "collect_set" not in physical_plan(clean_latest(LINE_ITEMS, stored))
     assert bag(found, "line_item_id", "deliveries") == bag([(1, 2), (2, 1)])
     assert bag(found) == bag(in_two_steps) and found.dtypes == in_two_steps.dtypes
+
+
+def test_rejected_rows_are_found_without_a_shuffled_join_however_many_ids_repeat(monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.lookup.BROADCAST_BYTES", 0)
+    rows = bronze(LINE_ITEMS, line(1), line(1, quantity=2), line(2), line(1, FEB), line(None))
+    dropped = rejected(LINE_ITEMS, rows, clean(LINE_ITEMS, rows))
+    assert "SortMergeJoin" not in physical_plan(dropped)
+    assert bag(dropped, "record_id", "reason") == bag([("1", "superseded"), (None, "missing_id")])

@@ -28,7 +28,7 @@ from tillhouse.functions.ids import clean_id
 from tillhouse.functions.parsing import parse_date, parse_double, parse_rounded
 from tillhouse.functions.text import WORD_DELIMITERS, title_case
 from tillhouse.operators.dedup import Order, all_but_greatest, greatest_per_key, newest_first
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import key_filter
 from tillhouse.operators.merge import net_effect
 from tillhouse.schemas import PRICE, REAL
 
@@ -183,13 +183,14 @@ def rejected(
 ) -> DataFrame:
     """The rows of ``bronze`` that did not make it into its ``silver``, each with the reason.
 
-    Silver tells which ids had several rows, so only those few are ranked a second time.
+    Silver tells which ids had several rows, so only those few are ranked a second time. If the
+    filter lets another id through, its only row wins and is not reported.
     """
     rows = _validated(entity, bronze, options)
     keys = [entity.id_column, "load_date"]
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    contested = Lookup(silver.where(F.col("bronze_rows") > 1).select(key_hash))
-    rivals = contested.matching(rows.where(F.isnull("reason")).select("*", key_hash))
+    contested = key_filter(silver.where(F.col("bronze_rows") > 1).select(key_hash))
+    rivals = contested(rows.where(F.isnull("reason")).select("*", key_hash))
     losers = all_but_greatest(rivals.drop("_key_hash"), keys, _ranking(entity, options))
     record = F.to_json(
         F.struct(*entity.bronze_schema.names),

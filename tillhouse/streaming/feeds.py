@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -126,4 +127,5 @@ def _merger(lake: Lakehouse, table: GoldTable) -> tuple[Table, str]:
 
 
 def _feed(lake: Lakehouse, source: Table, consumer: str) -> Feed:
-    return Feed(lake, consumer, source.stream(consumer))
+    opened = partial(source.read_files, consumer)
+    return Feed(lake, consumer, source.stream_files(consumer), opened=opened)
