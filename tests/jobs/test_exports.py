@@ -1,13 +1,29 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import FEB, JAN, MAR, bag, bronze, customer, frame, line, product, sale, store
+from tests.support import (
+    FEB,
+    JAN,
+    MAR,
+    bag,
+    bronze,
+    customer,
+    frame,
+    line,
+    physical_plan,
+    product,
+    sale,
+    store,
+)
 from tillhouse.entities import CUSTOMERS, LINE_ITEMS, PRODUCTS, SALES_HEADER, STORES
 from tillhouse.jobs.exports import export_sales_detail
+from tillhouse.jobs.gold import read_star
 from tillhouse.jobs.rollback import roll_back
 from tillhouse.operators.lookup import BROADCAST_SETTING
-from tillhouse.plans.facts import FACTS
+from tillhouse.plans.detail import sales_detail
+from tillhouse.plans.facts import FACTS, LINE_FACT
 from tillhouse.streaming.layers import refresh_gold, refresh_silver
 
 RECORDS = {
@@ -60,3 +76,17 @@ def test_a_rollback_reaches_the_export(lake):
     export_sales_detail(lake)
     roll_back(lake, frame("source_file string", ("bad",)))
     assert bag(lake.sales_detail().read(), "line_item_id") == bag(zip([1, 3, 4]))
+
+
+def test_names_are_looked_up_after_the_last_shuffle(lake):
+    plan = physical_plan(sales_detail(read_star(lake, FACTS)))
+    later_steps, shuffle, _ = plan.partition("Exchange hashpartitioning(sales_month")
+    assert shuffle and later_steps.count("BroadcastHashJoin") == 3
+
+
+def test_given_lines_are_computed_once_if_nothing_can_be_broadcast(spark, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.lookup.BROADCAST_BYTES", 0)
+    star, calls = read_star(lake, FACTS), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: calls.add(1) or text)
+    star[LINE_FACT] = star[LINE_FACT].withColumn("transaction_id", counted("transaction_id"))
+    assert export_sales_detail(lake, star).count() == calls.value == 4
