@@ -70,3 +70,12 @@ def test_many_keys_filter_through_a_bloom_filter_however_wide_their_range(sales,
     narrowed = key_filter(frame("key long", (3,), (1599,)))(sales)
     assert bag(narrowed, "key") == bag([(3,), (1599,)])
     assert "SortMergeJoin" not in physical_plan(narrowed)
+
+
+def test_keys_near_the_broadcast_limit_are_shipped_as_a_bloom_filter(spark, monkeypatch):
+    keys = spark.range(0, 200_000, 10)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", measured_bytes(keys))
+    narrowed = key_filter(keys)(spark.range(200_000))
+    assert "bit_or" in physical_plan(narrowed)
+    assert keys.subtract(narrowed).isEmpty()
+    assert narrowed.count() < 20_000 + 0.02 * 180_000
